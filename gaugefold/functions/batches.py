@@ -2,9 +2,11 @@
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
@@ -17,6 +19,15 @@ Batches = Iterator[pa.RecordBatch]
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
+class Segments(NamedTuple):
+    """Stretches of time series: one row of ``heads`` each, and all their points laid end to end."""
+
+    heads: pa.RecordBatch
+    counts: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], kept: Sequence[str], **added: DataType
 ) -> DataFrame:
@@ -29,9 +40,10 @@ def lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch[name].value_lengths().to_numpy().astype(np.int64)
 
 
-def elements(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    """The lists of a column, laid end to end."""
-    return batch[name].flatten().to_numpy()
+def elements(batch: pa.RecordBatch, name: str, missing: int | None = None) -> np.ndarray:
+    """The lists of a column, laid end to end. Null elements need a ``missing`` value to stand in."""
+    values = batch[name].flatten()
+    return (values.fill_null(missing) if values.null_count else values).to_numpy()
 
 
 def integers(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -47,6 +59,12 @@ def in_slices(batches: Batches, name: str, size: int = 1_000_000) -> Batches:
         yield from (batch.slice(start, count) for start, count in zip(starts, rows))
 
 
+def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The rows at which one of the non-null ``keys`` changes, the first row included."""
+    differences = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.flatnonzero(np.r_[True, np.logical_or.reduce(differences)])
+
+
 def output(batch: pa.RecordBatch, kept: Sequence[str], repeats: np.ndarray | int = 1, **added) -> pa.RecordBatch:
     """The ``kept`` columns with each row repeated as often as ``repeats`` says, then ``added``."""
     result = batch.select(list(kept)).take(np.arange(batch.num_rows).repeat(repeats))

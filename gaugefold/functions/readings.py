@@ -1,12 +1,17 @@
 """Expressions over the 60 readings of a message.
 
-Most of them work on the ``readings`` list that `packed` builds. They are spelled out element by
-element because that compiles to plain code, which is 2.5 times as fast as exploding the readings
-into rows and twice as fast as Spark's interpreted ``aggregate`` over the list.
+They work on the ``readings`` list that `packed` builds, and are spelled out element by element.
+That compiles to plain code, which runs close to the speed of the scan; exploding the readings into
+rows or folding the list with ``aggregate`` takes two to three times as long. Each expression must
+stay under the 8,000 bytes of bytecode that the JVM is willing to compile, hence ``get`` and not
+``readings[k]``, which brings its own error handling.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from gaugefold.schemas import READING, READINGS_PER_MESSAGE, SECONDS
 
@@ -30,38 +35,37 @@ def unpacked(messages: DataFrame) -> DataFrame:
 def per_second(template: str, first: int = 0) -> list[str]:
     """SQL ``template`` filled in for each second, as ``{second}``, ``{reading}``, ``{previous}``."""
     return [
-        template.format(second=k, reading=f"readings[{k}]", previous=f"readings[{k - 1}]")
+        template.format(second=k, reading=f"get(readings, {k})", previous=f"get(readings, {k - 1})")
         for k in range(first, READINGS_PER_MESSAGE)
     ]
 
 
-def _balanced_sum(terms: list[str]) -> str:
-    """Add pairwise: each level widens a decimal by one digit, so 60 terms still fit in a long."""
+def _pairwise(operator: str, terms: list[str]) -> str:
+    """Combine in a balanced tree. Each level widens a decimal by one digit, so a sum fits a long."""
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+    return f"({_pairwise(operator, terms[:middle])} {operator} {_pairwise(operator, terms[middle:])})"
 
 
 def sum_over_seconds(template: str, first: int = 0) -> Column:
     """Sum of a `per_second` template over one message."""
-    return F.expr(_balanced_sum(per_second(template, first)))
+    return F.expr(_pairwise("+", per_second(template, first)))
+
+
+def seconds_mask() -> Column:
+    """A bit for every second of a message that has a reading."""
+    return F.expr(_pairwise("|", per_second("if({reading} IS NULL, 0L, shiftleft(1L, {second}))")))
 
 
 def reading_count() -> Column:
     """Number of non-null readings in a message."""
-    return sum_over_seconds("int({reading} IS NOT NULL)")
+    return F.bit_count(seconds_mask())
 
 
 def reading_sum() -> Column:
-    """Exact sum of a message's readings, null if it has none."""
-    has_readings = F.expr(f"coalesce({', '.join(per_second('{reading}'))}) IS NOT NULL")
-    return F.when(has_readings, sum_over_seconds("coalesce({reading}, 0.0000BD)"))
-
-
-def seconds_mask() -> Column:
-    """A bit for every second of a message that has a reading."""
-    return sum_over_seconds("if({reading} IS NULL, 0L, shiftleft(1L, {second}))")
+    """Exact sum of a message's readings, zero if it has none."""
+    return sum_over_seconds(f"coalesce({{reading}}, cast(0 AS {READING.simpleString()}))")
 
 
 def ticks_sql(reading: str) -> str:
@@ -73,5 +77,6 @@ def to_ticks(column: str) -> Column:
     return F.expr(ticks_sql(column))
 
 
-def from_ticks(column: str) -> Column:
-    return F.expr(f"cast({column} AS decimal({READING.precision}, 0)) * 0.0001BD").cast(READING)
+def from_ticks(ticks: Column | str) -> Column:
+    whole = (F.col(ticks) if isinstance(ticks, str) else ticks).cast(DecimalType(READING.precision, 0))
+    return (whole * F.lit(Decimal(1) / TICKS_PER_UNIT)).cast(READING)

@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugefold.functions.times import floor_div, instant, utc
+from gaugefold.functions.times import FIRST_INSTANT, LAST_INSTANT, floor_div, instant
 from gaugefold.schemas import MAX_NAME_LENGTH, READING
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_FIRST_INSTANT = utc("0001-01-01")
-_LAST_INSTANT = utc("9999-12-31 23:59:59.999999")
 
 # Size units in steps of 1024, and the number at which the next unit takes over.
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
@@ -48,7 +46,7 @@ def parse_reading(text: Column) -> Column:
 def parse_instant(text: Column, pattern: str) -> Column:
     """A time written as ``pattern`` says; null otherwise, or if no such time exists."""
     moment = F.when(matches(text, pattern), text.try_cast("timestamp"))
-    return F.when(moment.between(instant(_FIRST_INSTANT), instant(_LAST_INSTANT)), moment)
+    return F.when(moment.between(instant(FIRST_INSTANT), instant(LAST_INSTANT)), moment)
 
 
 def size_text(size: Column) -> Column:

@@ -4,6 +4,7 @@ Everything is computed on microseconds since the epoch, so no result depends on
 the session or the machine.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -11,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+FIRST_INSTANT = datetime.min.replace(tzinfo=UTC)
+LAST_INSTANT = datetime.max.replace(tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 
 # Ways to close a range: a square bracket includes that end, a round one excludes it.
@@ -87,10 +90,10 @@ class Grain:
         return F.date_from_unix_date(DAY.number(self.start(times)).cast("int"))
 
     def floor(self, moment: datetime) -> datetime:
-        return moment - (moment - self.origin) % self.length
+        return self.origin + (moment - self.origin) // self.length * self.length
 
     def ceil(self, moment: datetime) -> datetime:
-        return moment + (self.origin - moment) % self.length
+        return self.origin - (self.origin - moment) // self.length * self.length
 
 
 SECOND = Grain("second", timedelta(seconds=1))
@@ -122,6 +125,15 @@ def between(column: str, start: datetime | None, end: datetime | None) -> Column
     return condition
 
 
+def in_buckets(column: str, grain: Grain, starts: Iterable[date]) -> Column:
+    """Whether a time falls in one of the days or weeks that begin on the given dates."""
+    starts = sorted(starts)
+    if not starts:
+        return F.lit(False)
+    first, after = instant(midnight(starts[0])), shifted(instant(midnight(starts[-1])), grain.length)
+    return (F.col(column) >= first) & (F.col(column) < after) & grain.date(column).isin(starts)
+
+
 def half_open(start: Column, end: Column, bounds: Column) -> tuple[Column, Column]:
     """A range with any of the `RANGE_BOUNDS`, as its first microsecond and the one after its last.
 

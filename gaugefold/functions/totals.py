@@ -68,6 +68,12 @@ def mean_of_totals() -> Column:
     return exact_mean(F.col("value_sum"), F.col("value_count"))
 
 
+def counted_readings() -> list[Column]:
+    """``reading_count`` and ``reading_sum`` of a row of totals; the sum of no readings is null."""
+    count = F.zeroifnull("value_count")
+    return [count.alias("reading_count"), F.when(count > 0, F.col("value_sum")).cast(READING_SUM).alias("reading_sum")]
+
+
 def rollup_values() -> list[Column]:
     """``avg_value``, ``min_value`` and ``max_value`` of a row of totals."""
     return [mean_of_totals().alias("avg_value"), F.col("min_value"), F.col("max_value")]

@@ -5,16 +5,17 @@ Instead the rows are summed once into cells (single times, ten minutes, hours an
 request fetches the few cells that tile its range: whole days in the middle, finer cells at the ends.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugefold.functions.batches import Batches, Segments, elements, in_slices, lengths
 from gaugefold.functions.readings import from_ticks, packed, to_ticks
 from gaugefold.functions.times import DAY, HOUR, MICROSECOND, MINUTE, RANGE_BOUNDS, elapsed, floor_div, half_open
 from gaugefold.functions.totals import merged_totals, reading_totals, rollup_totals, rollup_values
 from gaugefold.operators.combine import join_lookup
-from gaugefold.operators.downsample import thin_long_series
+from gaugefold.operators.downsample import placed, thin_long_series
 from gaugefold.schemas import SENSOR
 
 # Cell widths in microseconds, each with the width of the pages by which such cells are looked up.
@@ -138,8 +139,18 @@ def _line_segments(minutes: DataFrame) -> DataFrame:
     )
 
 
+def _requested_segments(batches: Batches) -> Iterator[Segments]:
+    for batch in in_slices(batches, "xs"):
+        yield Segments(batch, lengths(batch, "xs"), elements(batch, "xs"), elements(batch, "ys"))
+
+
 def thinned_charts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
-    """For every request and sensor of its name, the line in its range thinned to ``chart_points``."""
+    """For every request and sensor of its name, the line in its range thinned to ``chart_points``.
+
+    Which part of which segment a request needs is settled first, in narrow rows. The points are
+    joined in last, so they are not shuffled once for every request that asks for them.
+    """
+    keys = ["request_id", "sensor_id"]
     spans = _spans(requests.where(F.col("chart_points") >= 3), minutes)
     fetches = spans.withColumn("page", F.explode(F.sequence(*_end_pages(DAY.micros))))
     segments = _line_segments(minutes).withColumn("page", floor_div(F.col("min_x"), DAY.micros))
@@ -148,14 +159,17 @@ def thinned_charts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
         counted = F.size(F.filter("xs", lambda x: x < limit))
         return F.when(F.col("min_x") >= limit, 0).when(F.col("max_x") < limit, F.size("xs")).otherwise(counted)
 
-    skipped = points_before(F.col("first"))
-    taken = points_before(F.col("after")) - skipped
-    lines = (
+    needed = (
         fetches.join(segments, ["sensor_name", "page"])
         .where((F.col("max_x") >= F.col("first")) & (F.col("min_x") < F.col("after")))
-        .withColumns({axis: F.slice(axis, skipped + 1, taken) for axis in ("xs", "ys")})
-        .withColumnRenamed("chart_points", "threshold")
+        .withColumn("skipped", points_before(F.col("first")))
+        .withColumn("count", points_before(F.col("after")) - F.col("skipped"))
+        .select(*keys, "sensor_name", "min_x", "skipped", "count", F.col("chart_points").alias("threshold"))
     )
-    keys = ["request_id", "sensor_id"]
-    picks = thin_long_series(lines, keys, ["min_x"])
+    lines = (
+        join_lookup(placed(needed, keys, "min_x").where(F.col("count") > 0), segments, [*SENSOR, "min_x"])
+        .withColumns({axis: F.slice(axis, F.col("skipped") + 1, "count") for axis in ("xs", "ys")})
+        .select(*keys, "offset", "length", "threshold", "xs", "ys")
+    )
+    picks = thin_long_series(lines, _requested_segments, keys)
     return picks.select(*keys, F.timestamp_micros("x").alias("sensed_time"), from_ticks("y").alias("avg_value"))

@@ -1,11 +1,10 @@
 """Exact largest-triangle-three-buckets down-sampling of time series of any length.
 
-A series comes in segments: rows with a bounded stretch of its points as the lists ``xs`` (rising
-whole numbers) and ``ys`` (ticks, null where there is no point). A series with no more points than
-its threshold keeps them all.
+A series comes in segments: bounded stretches of its points, with x as rising whole numbers and y in
+ticks. A series with no more points than its threshold keeps them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,12 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from gaugefold.functions.batches import Batches, elements, in_slices, integers, lengths, map_batches, output
+from gaugefold.functions.batches import Batches, Segments, in_slices, integers, lengths, map_batches, output
 from gaugefold.functions.readings import from_ticks
 from gaugefold.functions.triangles import bucket_of, exact_for, largest_triangles, offsets, ranges, thin_integers
-from gaugefold.operators.points import hour_segments
+from gaugefold.operators.points import SENSOR_HOUR, hour_segments, in_hour_order, minute_bids, points_per_hour
 from gaugefold.schemas import SENSOR
 
+SegmentReader = Callable[[Batches], Iterator[Segments]]
+
 # A candidate stands for `weight` points: itself and the ruled-out ones up to the next candidate.
 # `x_rest` and `y_rest` add up how far those lie from it, so bucket means can still be had exactly.
 _CANDIDATE = ("bucket", "x", "y", "weight", "x_rest", "y_rest")
@@ -30,23 +31,6 @@ def _check_threshold(threshold: int) -> None:
         raise ValueError("a thinned line has at least three points")
 
 
-def _points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """x and y of the segments' points without the holes, and the number of points per segment."""
-    ys = batch["ys"].flatten()
-    present = ys.is_valid().to_numpy(zero_copy_only=False)
-    counts = np.add.reduceat(present, offsets(lengths(batch, "ys")), dtype=np.int64)
-    return elements(batch, "xs")[present], ys.drop_null().to_numpy(), counts
-
-
-def _thin_each_segment(batches: Batches, keys: Sequence[str], threshold: int) -> Batches:
-    for batch in in_slices(batches, "xs"):
-        x, y, counts = _points(batch)
-        if x.size:
-            kept = np.minimum(counts, threshold)
-            picks = thin_integers(x, y, counts[counts > 0], kept[counts > 0])
-            yield output(batch, keys, kept, x=x[picks], y=y[picks])
-
-
 def _outline(x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> np.ndarray:
     """Positions of points that include both ends and the whole convex hull of every piece.
 
@@ -64,13 +48,12 @@ def _outline(x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> np.ndarray:
     return np.flatnonzero(on_outline)
 
 
-def _shortlist(batches: Batches, keys: Sequence[str]) -> Batches:
+def _shortlist(batches: Batches, read: SegmentReader, keys: Sequence[str]) -> Batches:
     """Reduce each segment to its candidates."""
-    for batch in in_slices(batches, "xs"):
-        x, y, counts = _points(batch)
+    for heads, counts, x, y in read(batches):
         first = offsets(counts)
-        series = (integers(batch, name).repeat(counts) for name in ("length", "threshold"))
-        bucket = bucket_of(ranges(integers(batch, "offset"), counts), *series)
+        series = (integers(heads, name).repeat(counts) for name in ("length", "threshold"))
+        bucket = bucket_of(ranges(integers(heads, "offset"), counts), *series)
         opens_piece = np.diff(bucket, prepend=-1) != 0
         opens_piece[first] = True
         span = int((x[first + counts - 1] - x[first]).max())
@@ -80,7 +63,7 @@ def _shortlist(batches: Batches, keys: Sequence[str]) -> Batches:
         ends = pa.array(np.append(kept.searchsorted(first), len(kept)), pa.int32())
         fields = zip(_CANDIDATE, (bucket[kept], x[kept], y[kept], weight, *rests))
         lists = {name: pa.ListArray.from_arrays(ends, values) for name, values in fields}
-        yield output(batch, [*keys, "offset"], **lists)
+        yield output(heads, [*keys, "offset"], **lists)
 
 
 def _pick_candidates(candidates: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -116,24 +99,25 @@ def _walk(batches: Batches, keys: Sequence[str]) -> Batches:
         yield unsent
 
 
-def thin_long_series(segments: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Thin series of many segments, each to its ``threshold`` column; gives ``point_no``, ``x``, ``y``.
+def placed(segments: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """From each segment's ``count`` of points, its ``offset`` in its series and the series' ``length``."""
+    series, count = Window.partitionBy(*keys), F.col("count")
+    places = {"offset": F.sum(count).over(series.orderBy(order)) - count, "length": F.sum(count).over(series)}
+    return segments.withColumns(places)
+
+
+def thin_long_series(rows: DataFrame, read: SegmentReader, keys: Sequence[str]) -> DataFrame:
+    """Thin series of many segments; gives the ``keys``, ``point_no``, ``x`` and ``y``.
+
+    ``read`` finds the segments in ``rows``. They must be `placed` and carry their ``threshold``.
 
     Each pick depends on the one before, yet no task has to see a series' points. Whatever came
     before, the largest triangle has its tip at a corner of the bucket's convex hull. So segments
-    are numbered from their point counts alone, then cut down to those corners wherever they lie,
-    and only the corners, a few dozen per bucket, are brought together for the walk in order.
+    are cut down to those corners wherever they lie, and only the corners, a few dozen per bucket,
+    are brought together for the walk in order.
     """
-    series = Window.partitionBy(*keys)
-    places = (
-        segments.select(*keys, *order, F.size(F.array_compact("ys")).alias("count"))
-        .withColumn("length", F.sum("count").over(series))
-        .withColumn("offset", F.sum("count").over(series.orderBy(*order)) - F.col("count"))
-        .where(F.col("count") > 0)
-    )
-    numbered = segments.join(places, [*keys, *order]).select(*keys, "offset", "length", "threshold", "xs", "ys")
     lists = dict.fromkeys(_CANDIDATE, ArrayType(LongType()))
-    shortlists = map_batches(numbered, partial(_shortlist, keys=keys), [*keys, "offset"], **lists)
+    shortlists = map_batches(rows, partial(_shortlist, read=read, keys=keys), [*keys, "offset"], **lists)
     in_order = shortlists.repartition(*keys).sortWithinPartitions(*keys, "offset")
     picks = map_batches(in_order, partial(_walk, keys=keys), keys, bucket=LongType(), x=LongType(), y=LongType())
     return picks.select(*keys, F.col("bucket").cast(IntegerType()).alias("point_no"), "x", "y")
@@ -144,21 +128,28 @@ def _as_readings(picks: DataFrame, *columns: str) -> DataFrame:
     return picks.select(*SENSOR, *columns, *reading)
 
 
-def thin_hours(segments: DataFrame, threshold: int = 120) -> DataFrame:
-    """Thin each of the `hour_segments` on its own, where it lies."""
+def _thin_each_hour(batches: Batches, threshold: int) -> Batches:
+    for heads, counts, x, y in hour_segments(batches):
+        kept = np.minimum(counts, threshold)
+        picks = thin_integers(x, y, counts, kept)
+        yield output(heads, SENSOR_HOUR, kept, x=x[picks], y=y[picks])
+
+
+def thin_hours(bids: DataFrame, threshold: int = 120) -> DataFrame:
+    """Thin each sensor-hour of `minute_bids` on its own. It has at most 3,600 points."""
     _check_threshold(threshold)
-    keys = [*SENSOR, "hour_start"]
-    thin = partial(_thin_each_segment, keys=keys, threshold=threshold)
-    return _as_readings(map_batches(segments, thin, keys, x=LongType(), y=LongType()), "hour_start")
+    thin = partial(_thin_each_hour, threshold=threshold)
+    return _as_readings(map_batches(in_hour_order(bids), thin, SENSOR_HOUR, x=LongType(), y=LongType()), "hour_start")
 
 
 def hourly_chart_points(messages: DataFrame, threshold: int = 120) -> DataFrame:
     """Each sensor's per-second readings, thinned to ``threshold`` points per hour."""
-    return thin_hours(hour_segments(messages), threshold)
+    return thin_hours(minute_bids(messages), threshold)
 
 
 def overview_chart_points(messages: DataFrame, threshold: int = 1000) -> DataFrame:
     """Each sensor's whole per-second history, thinned to ``threshold`` points."""
     _check_threshold(threshold)
-    segments = hour_segments(messages).withColumn("threshold", F.lit(threshold))
-    return _as_readings(thin_long_series(segments, SENSOR, ["hour_start"]), "point_no")
+    bids = minute_bids(messages)
+    places = placed(points_per_hour(bids), SENSOR, "hour_start").withColumn("threshold", F.lit(threshold))
+    return _as_readings(thin_long_series(in_hour_order(bids, places), hour_segments, SENSOR), "point_no")

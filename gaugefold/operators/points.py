@@ -4,16 +4,32 @@ Reading ``sec_k`` is a point at the message's minute plus k seconds. Where sever
 sensor cover one second, the last to arrive wins, then the greatest value; a null never wins.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from gaugefold.functions.readings import from_ticks, packed, per_second, ticks_sql
-from gaugefold.functions.times import DAY, HOUR, MINUTE, SECOND, between, elapsed, floor_div, instant
-from gaugefold.schemas import READINGS_PER_MESSAGE, SECONDS, SENSOR
+from gaugefold.functions.batches import Batches, Segments, elements, group_starts, integers, map_batches, output
+from gaugefold.functions.bits import highest_bit
+from gaugefold.functions.readings import from_ticks, packed, per_second, seconds_mask, ticks_sql
+from gaugefold.functions.times import HOUR, MINUTE, SECOND, between, elapsed, instant
+from gaugefold.functions.triangles import offsets
+from gaugefold.schemas import READINGS_PER_MESSAGE, SENSOR
 
-_SECONDS_PER_DAY = DAY.length // SECOND.length
+SENSOR_HOUR = (*SENSOR, "hour_start")
+
+_SECONDS_PER_HOUR = HOUR.length // SECOND.length
+
+# A bid is one long with a reading's arrival in the high bits and its ticks, made positive, in the
+# low ones, so that a plain maximum finds the winner. The arrival bits cover a wave of 268 seconds.
+_ARRIVAL_BITS = 28
+_TICK_BITS = 35
+_TICK_OFFSET = 1 << (_TICK_BITS - 1)
 
 
 def _first_second() -> Column:
@@ -29,36 +45,8 @@ def unpivot(messages: DataFrame) -> DataFrame:
     return seconds.select(*SENSOR, reading_time.alias("reading_time"), "ingest_time", "reading")
 
 
-def winning_ticks() -> Column:
-    """Aggregate over the wide messages of one minute: each second's winning reading, in ticks.
-
-    Settling all 60 seconds in one row shuffles a sixtieth of the rows that unpivoting would.
-    """
-    winners = (f"max(if({name} IS NULL, NULL, struct(ingest_time, {name}))).{name}" for name in SECONDS)
-    return F.expr(f"array({', '.join(map(ticks_sql, winners))})").alias("ticks")
-
-
-def settled_minutes(messages: DataFrame) -> DataFrame:
-    """One row per sensor and ``minute`` with its 60 winning ``ticks``."""
-    return messages.groupBy(*SENSOR, MINUTE.start("sensed_time").alias("minute")).agg(winning_ticks())
-
-
-def segment_of_minutes() -> list[Column]:
-    """Aggregates over an hour's at most 60 settled minutes: ``xs`` in seconds, ``ys`` in ticks."""
-    minutes = F.sort_array(F.collect_list(F.struct(F.unix_seconds("minute").alias("start"), "ticks")))
-    seconds = F.transform(minutes["start"], lambda start: F.sequence(start, start + READINGS_PER_MESSAGE - 1))
-    return [F.flatten(seconds).alias("xs"), F.flatten(minutes["ticks"]).alias("ys")]
-
-
-def hour_segments(messages: DataFrame) -> DataFrame:
-    """One row per sensor and ``hour_start`` with its at most 3,600 points, in time order."""
-    hour = HOUR.start("minute").alias("hour_start")
-    return settled_minutes(messages).groupBy(*SENSOR, hour).agg(*segment_of_minutes())
-
-
 def latest_readings(messages: DataFrame, as_of: datetime) -> DataFrame:
     """Each sensor's newest point among the messages that arrived before ``as_of``, and its age."""
-    backwards = " ".join(reversed(per_second("WHEN {reading} IS NOT NULL THEN {second}")))
     arrived = packed(messages.where(between("ingest_time", None, as_of)))
     point = F.struct(
         F.timestamp_seconds(_first_second() + F.col("second")).alias("reading_time"),
@@ -66,71 +54,123 @@ def latest_readings(messages: DataFrame, as_of: datetime) -> DataFrame:
         F.get("readings", "second").alias("reading"),
     )
     newest = (
-        arrived.withColumn("second", F.expr(f"CASE {backwards} END"))
+        arrived.withColumn("second", highest_bit(seconds_mask()))
+        .select(*SENSOR, F.when(F.col("second") >= 0, point).alias("point"))
         .groupBy(*SENSOR)
-        .agg(F.max(point).alias("point"))
-        .where(F.col("point.reading").isNotNull())
+        .agg(F.max("point").alias("point"))
+        .where(F.col("point").isNotNull())
     )
     age = elapsed("point.reading_time", instant(as_of), SECOND.length).alias("age_seconds")
     return newest.select(*SENSOR, "point.reading_time", "point.reading", age)
 
 
-def _edge_stretch(edge: int, step: int) -> Column:
-    """How many seconds from a minute's ``edge`` inwards hold the edge's value."""
-    differences = (
-        f"WHEN NOT ticks[{edge + length * step}] <=> ticks[{edge}] THEN {length}"
-        for length in range(1, READINGS_PER_MESSAGE)
+def minute_bids(messages: DataFrame, *also_by: Column) -> DataFrame:
+    """The best ``bids`` for the 60 seconds of each sensor and minute, per wave of arrivals.
+
+    However many messages compete for a minute, each task passes on one row per wave, and nearly all
+    messages arrive in the first. Unpivoting first would shuffle sixty times as many rows.
+    """
+    delay = F.unix_micros("ingest_time") - F.unix_micros(MINUTE.start("sensed_time"))
+    base = F.shiftleft(delay.bitwiseAND((1 << _ARRIVAL_BITS) - 1), _TICK_BITS) + _TICK_OFFSET
+    best = per_second(f"max(base + {ticks_sql('{reading}')})")
+    wave = F.shiftright(delay, _ARRIVAL_BITS).alias("wave")
+    return (
+        packed(messages)
+        .withColumn("base", base)
+        .groupBy(*SENSOR, _first_second().alias("first_second"), wave, *also_by)
+        .agg(F.expr(f"array({', '.join(best)})").alias("bids"))
+        .withColumn("hour_start", HOUR.start(F.timestamp_seconds("first_second")))
     )
-    return F.expr(f"CASE {' '.join(differences)} ELSE {READINGS_PER_MESSAGE} END")
 
 
-def _join_stretches(stretches: DataFrame, *scope: str) -> DataFrame:
-    """Merge stretches ``[start, end)`` that touch and hold the same value."""
-    in_order = Window.partitionBy(*scope).orderBy("start")
-    continues = (F.lag("end").over(in_order) == F.col("start")) & (
-        F.lag("value").over(in_order) == F.col("value")
-    )
-    opening = stretches.withColumn("opens_at", F.when(~continues.eqNullSafe(True), F.col("start")))
-    runs = opening.withColumn("start", F.max("opens_at").over(in_order))
-    return runs.groupBy(*scope, "start", "value").agg(F.max("end").alias("end"))
+def points_per_hour(bids: DataFrame) -> DataFrame:
+    """The ``count`` of points in each sensor-hour of `minute_bids`."""
+    masks = bids.withColumnRenamed("bids", "readings").groupBy(*SENSOR_HOUR, "first_second")
+    minutes = masks.agg(F.bit_or(seconds_mask()).alias("seconds"))
+    return minutes.groupBy(*SENSOR_HOUR).agg(F.sum(F.bit_count("seconds")).alias("count"))
+
+
+def in_hour_order(bids: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """Arrange `minute_bids` for `hour_segments`, joined to ``details`` of each sensor-hour if given."""
+    hours = bids.repartition(*SENSOR_HOUR)
+    if details is not None:
+        hours = hours.join(details, list(SENSOR_HOUR))
+    return hours.sortWithinPartitions(*SENSOR_HOUR, "first_second", "wave")
+
+
+def _merge_waves(heads: pa.RecordBatch, ticks: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Reduce the rows of each minute to one, in which a later row's readings cover an earlier one's."""
+    starts = group_starts(heads, [*SENSOR, "first_second"])
+    ends = np.r_[starts[1:], len(ticks)]
+    merged = ticks[starts]
+    for row in np.setdiff1d(np.arange(len(ticks)), starts, assume_unique=True):
+        np.copyto(merged[ends.searchsorted(row, "right")], ticks[row], where=ticks[row] != 0)
+    return heads.take(starts), merged
+
+
+def _as_segments(heads: pa.RecordBatch, ticks: np.ndarray) -> Iterator[Segments]:
+    present = ticks != 0
+    if present.any():
+        starts = group_starts(heads, SENSOR_HOUR)
+        counts = np.add.reduceat(present.sum(axis=1), starts)
+        seconds = integers(heads, "first_second")[:, None] + np.arange(READINGS_PER_MESSAGE)
+        filled = counts > 0
+        yield Segments(heads.take(starts[filled]), counts[filled], seconds[present], ticks[present] - _TICK_OFFSET)
+
+
+def hour_segments(batches: Batches) -> Iterator[Segments]:
+    """The sensor-hours of a task's rows `in_hour_order`, with x in seconds and y in ticks.
+
+    A batch's last hour may go on in the next batch, so its at most 60 minutes are held back.
+    """
+    held_heads, held_ticks = [], []
+    for batch in batches:
+        bids = elements(batch, "bids", missing=0).reshape(-1, READINGS_PER_MESSAGE)
+        heads = pa.concat_batches([*held_heads, batch.drop_columns("bids")])
+        heads, ticks = _merge_waves(heads, np.concatenate([*held_ticks, bids & ((1 << _TICK_BITS) - 1)]))
+        last_hour = group_starts(heads, SENSOR_HOUR)[-1]
+        yield from _as_segments(heads[:last_hour], ticks[:last_hour])
+        held_heads, held_ticks = [heads[last_hour:]], [ticks[last_hour:]]
+    if held_heads:
+        yield from _as_segments(*held_heads, *held_ticks)
+
+
+def _still_stretches(batches: Batches, min_seconds: int) -> Batches:
+    """Per hour, the stretches of one value that are long enough or may go on in the next or last hour."""
+    for heads, counts, x, y in hour_segments(batches):
+        opens = np.r_[True, (np.diff(x) != 1) | (np.diff(y) != 0)]
+        opens[offsets(counts)] = True
+        first = np.flatnonzero(opens)
+        start, length = x[first], np.diff(first, append=len(x))
+        into_hour = start % _SECONDS_PER_HOUR
+        kept = (length >= min_seconds) | (into_hour == 0) | (into_hour + length == _SECONDS_PER_HOUR)
+        per_hour = np.diff(first[kept].searchsorted(offsets(counts)), append=kept.sum())
+        yield output(heads, SENSOR, per_hour, start=start[kept], end=(start + length)[kept], value=y[first[kept]])
 
 
 def frozen_runs(messages: DataFrame, min_seconds: int = 120) -> DataFrame:
     """The runs of at least ``min_seconds`` consecutive seconds in which a sensor's value stood still.
 
-    A run this long touches an edge of every minute it is in, so each minute passes on only its
-    leading and trailing stretch. Stretches are joined within a day first. Only runs that are long
-    enough or touch midnight go on to be joined per sensor.
+    Stretches are found hour by hour. Only a few per hour go on to be joined up per sensor.
     """
-    if min_seconds < READINGS_PER_MESSAGE:
-        raise ValueError("min_seconds must be a minute or more")
-    last = READINGS_PER_MESSAGE - 1
-    minutes = settled_minutes(messages).select(
-        *SENSOR,
-        F.unix_seconds("minute").alias("opens"),
-        (F.unix_seconds("minute") + READINGS_PER_MESSAGE).alias("closes"),
-        F.col("ticks")[0].alias("first"),
-        F.col("ticks")[last].alias("last"),
-        _edge_stretch(0, 1).alias("leading"),
-        _edge_stretch(last, -1).alias("trailing"),
-    )
-    leading = F.expr("struct(opens AS start, opens + leading AS end, first AS value)")
-    trailing = F.expr("struct(closes - trailing AS start, closes AS end, last AS value)")
-    both = F.array(leading, F.when(F.col("leading") < READINGS_PER_MESSAGE, trailing))
-    stretches = minutes.select(*SENSOR, F.inline(both)).where(F.col("value").isNotNull())
-
-    length = F.col("end") - F.col("start")
-    at_midnight = (F.col("start") % _SECONDS_PER_DAY == 0) | (F.col("end") % _SECONDS_PER_DAY == 0)
-    by_day = stretches.withColumn("day", floor_div(F.col("start"), _SECONDS_PER_DAY))
-    daily_runs = _join_stretches(by_day, *SENSOR, "day").where((length >= min_seconds) | at_midnight)
+    find = partial(_still_stretches, min_seconds=min_seconds)
+    columns = dict.fromkeys(("start", "end", "value"), LongType())
+    stretches = map_batches(in_hour_order(minute_bids(messages)), find, SENSOR, **columns)
+
+    start, end, value = map(F.col, columns)
+    in_order = Window.partitionBy(*SENSOR).orderBy(start)
+    continues = (F.lag(end).over(in_order) == start) & (F.lag(value).over(in_order) == value)
     return (
-        _join_stretches(daily_runs, *SENSOR)
-        .where(length >= min_seconds)
+        stretches.withColumn("opens_at", F.when(~continues.eqNullSafe(True), start))
+        .withColumn("start", F.max("opens_at").over(in_order))
+        .groupBy(*SENSOR, "start", "value")
+        .agg(F.max(end).alias("end"))
+        .where(end - start >= min_seconds)
         .select(
             *SENSOR,
-            F.timestamp_seconds("start").alias("run_start"),
-            F.timestamp_seconds(F.col("end") - 1).alias("run_end"),
-            length.alias("run_seconds"),
+            F.timestamp_seconds(start).alias("run_start"),
+            F.timestamp_seconds(end - 1).alias("run_end"),
+            (end - start).alias("run_seconds"),
             from_ticks("value").alias("reading"),
         )
     )

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugefold.functions.bits import bit, highest_bit
 from gaugefold.functions.readings import packed, reading_count, seconds_mask
 from gaugefold.functions.text import is_storable_name
 from gaugefold.functions.times import DAY, HOUR, MINUTE, Grain, between, instant
@@ -61,14 +62,6 @@ def rollup_violations(rows: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-
-def _highest_bit(mask: Column) -> Column:
-    return F.when(mask != 0, F.length(F.bin(mask)) - 1)
-
-
 def reporting_gaps(messages: DataFrame) -> DataFrame:
     """The runs of minutes without a message between two minutes with one.
 
@@ -77,15 +70,15 @@ def reporting_gaps(messages: DataFrame) -> DataFrame:
     """
     minute = MINUTE.number("sensed_time")
     in_hour = F.pmod(minute, _MINUTES_PER_HOUR)
-    hours = messages.groupBy(*SENSOR, (minute - in_hour).alias("base")).agg(F.bit_or(_bit(in_hour)).alias("mask"))
+    hours = messages.groupBy(*SENSOR, (minute - in_hour).alias("base")).agg(F.bit_or(bit(in_hour)).alias("mask"))
 
     base, mask = F.col("base"), F.col("mask")
-    earlier_hour = F.lag(base + _highest_bit(mask)).over(Window.partitionBy(*SENSOR).orderBy("base"))
+    earlier_hour = F.lag(base + highest_bit(mask)).over(Window.partitionBy(*SENSOR).orderBy("base"))
     after_a_hole = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     slots = F.sequence(F.lit(0), F.lit(_MINUTES_PER_HOUR - 1))
     returns = F.explode(F.filter(slots, lambda slot: F.getbit(after_a_hole, slot) == 1))
 
-    same_hour = base + _highest_bit(mask.bitwiseAND(_bit(F.col("slot")) - 1))
+    same_hour = base + F.nullif(highest_bit(mask.bitwiseAND(bit(F.col("slot")) - 1)), F.lit(-1))
     first_absent, back = F.coalesce(same_hour, F.col("earlier_hour")) + 1, base + F.col("slot")
     return (
         hours.withColumn("earlier_hour", earlier_hour)

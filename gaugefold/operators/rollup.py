@@ -10,10 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugefold.functions.bits import bit
 from gaugefold.functions.readings import packed
 from gaugefold.functions.text import sensor_family
 from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, Grain
 from gaugefold.functions.totals import (
+    counted_readings,
     exact_mean,
     list_totals,
     mean_of_totals,
@@ -67,10 +69,21 @@ def array_minute_rollup(arrays: DataFrame, master: DataFrame) -> DataFrame:
     return named.select(*MESSAGE_KEY, *rollup_values())
 
 
+def _weighted_row(batches: Column) -> list[Column | str]:
+    return [*MESSAGE_KEY, *rollup_values(), *counted_readings(), batches.cast("int").alias("batches")]
+
+
 def hour_totals(messages: DataFrame) -> DataFrame:
-    """Totals of the readings themselves per sensor and hour, which later batches can be added to."""
+    """Hour rows weighted by readings. They keep their count and sum, so later batches can be added."""
     hour = HOUR.start("sensed_time").alias("sensed_time")
-    return packed(messages).groupBy(*SENSOR, hour).agg(*reading_totals())
+    return packed(messages).groupBy(*SENSOR, hour).agg(*reading_totals()).select(*_weighted_row(F.lit(1)))
+
+
+def add_hour_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per sensor and hour from two sets of `hour_totals`."""
+    as_totals = {"reading_sum": "value_sum", "reading_count": "value_count", "batches": "source_rows"}
+    both = stored.unionByName(batch).withColumnsRenamed(as_totals)
+    return both.groupBy(*MESSAGE_KEY).agg(*merged_totals()).select(*_weighted_row(F.col("source_rows")))
 
 
 def average_drift(messages: DataFrame) -> DataFrame:
@@ -96,8 +109,7 @@ def local_day_rollup(hours: DataFrame, zone: str) -> DataFrame:
     """Roll hour rows up to the calendar days of a time zone, which may have 23 or 25 hours."""
     wall_clock_midnight = DAY.start(F.from_utc_timestamp("sensed_time", zone)).alias("midnight")
     # A day spans fewer than 64 hours, so one bit each counts the distinct ones in the same pass.
-    hour_slot = F.pmod(HOUR.number("sensed_time"), 64).cast("int")
-    hour_bit = F.call_function("shiftleft", F.lit(1).cast("long"), hour_slot)
+    hour_bit = bit(F.pmod(HOUR.number("sensed_time"), 64))
     hours_present = F.bit_count(F.bit_or(hour_bit)).alias("hours_present")
     days = hours.groupBy(*SENSOR, wall_clock_midnight).agg(*rollup_totals(), hours_present)
     return days.select(

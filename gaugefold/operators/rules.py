@@ -6,13 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.times import DAY, MINUTE, WEEK, Grain, day_of_week, instant, utc
+from gaugefold.functions.times import DAY, MINUTE, WEEK, Grain, day_of_week, instant
 from gaugefold.operators.rollup import coarsen, minute_rollup, roll_up_messages, roll_up_rows
 from gaugefold.schemas import ROLLUP
 
-# The mark that existing installations give a job that has never run.
-FIRST_MARK = utc("1901-10-10")
-
 
 @dataclass(frozen=True)
 class StandardRules:
@@ -30,16 +27,22 @@ class StandardRules:
         """What every mark and every stored time is aligned to."""
         return self.grain
 
+    @property
+    def keeps_dates(self) -> bool:
+        """Whether a row's label follows from its input alone, and not from when the job ran."""
+        return True
+
     def next_mark(self, as_of: datetime) -> datetime:
         return self.alignment.floor(as_of)
 
-    def input_range(self, last: datetime | None, mark: datetime) -> tuple[datetime | None, datetime]:
-        """The half-open range of the `clock` column to read, in a form that prunes the scan."""
-        if last is None or self.grain == MINUTE:
-            return last, mark
-        return self.grain.ceil(last), mark
+    def limit(self, mark: datetime) -> datetime:
+        """The first `clock` time that a job has not rolled up when it stands at ``mark``.
 
-    def roll_up(self, rows: DataFrame, mark: datetime) -> DataFrame:
+        A run reads from one limit to the next on the bare column, so the range prunes the scan.
+        """
+        return mark if self.grain == MINUTE else self.grain.ceil(mark)
+
+    def roll_up(self, rows: DataFrame, mark: datetime | None) -> DataFrame:
         return minute_rollup(rows) if self.grain == MINUTE else coarsen(rows, self.grain)
 
 
@@ -56,11 +59,14 @@ class LegacyRules(StandardRules):
     def alignment(self) -> Grain:
         return DAY if self.grain == WEEK else self.grain
 
-    def input_range(self, last: datetime | None, mark: datetime) -> tuple[datetime | None, datetime]:
-        step = self.alignment.length
-        return None if last is None else self.alignment.floor(last) + step, mark + step
+    @property
+    def keeps_dates(self) -> bool:
+        return self.grain != WEEK
+
+    def limit(self, mark: datetime) -> datetime:
+        return self.alignment.floor(mark) + self.alignment.length
 
-    def roll_up(self, rows: DataFrame, mark: datetime) -> DataFrame:
+    def roll_up(self, rows: DataFrame, mark: datetime | None) -> DataFrame:
         if self.grain == WEEK:
             label = DAY.start_of_number(DAY.number(instant(mark)) - day_of_week("sensed_time"))
         else:

@@ -20,13 +20,17 @@ from gaugefold.functions.times import (
     from_micros,
     instant,
     shifted,
+    utc,
 )
 from gaugefold.functions.totals import reading_totals, rollup_values
 from gaugefold.operators.combine import labelled_union
 from gaugefold.operators.rollup import roll_up_rows
-from gaugefold.operators.rules import FIRST_MARK, StandardRules
+from gaugefold.operators.rules import StandardRules
 from gaugefold.schemas import MESSAGE_KEY, SENSOR
 
+# The mark that a progress table gives a job that has never run.
+FIRST_MARK = utc("1901-10-10")
+
 # How long after a bucket's end its job runs: one past the hour, 00:10, and Monday 02:00.
 RUN_DELAYS = {HOUR: timedelta(minutes=1), DAY: timedelta(minutes=10), WEEK: timedelta(hours=26)}
 

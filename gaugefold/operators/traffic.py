@@ -2,11 +2,15 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugefold.functions.shards import shard_of
+from gaugefold.functions.text import sensor_family
 from gaugefold.functions.times import DAY, HOUR, MICROSECOND, MINUTE, WEEK, elapsed
+from gaugefold.functions.totals import list_totals
 from gaugefold.operators.combine import join_lookup
+from gaugefold.operators.master import master_names
 from gaugefold.operators.ranks import exact_quantiles
 from gaugefold.schemas import SENSOR
 
@@ -14,11 +18,6 @@ from gaugefold.schemas import SENSOR
 _SKETCH_BITS = 14
 
 
-def shard_of(shards: int) -> Column:
-    """The shard of each row's ``sensor_id``. It is the bucket that Spark's ``bucketBy`` picks."""
-    return F.pmod(F.hash("sensor_id"), F.lit(shards))
-
-
 def shard_balance(messages: DataFrame, shards: int = 64) -> DataFrame:
     """Per id, its share of the rows and the load of its shard, where 1 is an even share."""
     ids = messages.groupBy("sensor_id").agg(F.count("*").alias("sensor_rows")).withColumn("shard", shard_of(shards))
@@ -98,3 +97,23 @@ def active_sensors(hours: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_sensors"),
         )
     )
+
+
+def _per_family(loads: DataFrame) -> DataFrame:
+    merges = {"messages": F.sum, "reading_count": F.sum, "min_value": F.min, "max_value": F.max}
+    return loads.groupBy("family", "hour_start").agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def family_load(arrays: DataFrame, master: DataFrame) -> DataFrame:
+    """Messages, readings and extremes of array-layout messages per family and hour.
+
+    Ids that the master does not name form the family ``?``. Rows are reduced per id before the join.
+    """
+    per_id = arrays.groupBy("sensor_id", HOUR.start("sensed_time").alias("hour_start")).agg(*list_totals())
+    named = join_lookup(per_id, master_names(master), ["sensor_id"], "left")
+    counts = named.withColumnsRenamed({"source_rows": "messages", "value_count": "reading_count"})
+    return _per_family(counts.withColumn("family", F.coalesce(sensor_family("sensor_name"), F.lit("?"))))
+
+
+def add_family_load(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return _per_family(stored.unionByName(batch))

@@ -22,6 +22,7 @@ SENSOR = ("sensor_id", "sensor_name")
 MESSAGE_KEY = (*SENSOR, "sensed_time")
 MESSAGE_HEADER = (*MESSAGE_KEY, "ingest_time")
 SECONDS = tuple(f"sec_{second:02d}" for second in range(READINGS_PER_MESSAGE))
+LINE_KEY = ("file_name", "line_no")
 ROLLUP_VALUES = ("avg_value", "min_value", "max_value")
 
 
@@ -33,12 +34,9 @@ def record(*parts: StructType, **columns: DataType) -> StructType:
 
 MASTER = record(sensor_id=LongType(), sensor_name=StringType())
 
-RAW = record(
-    MASTER,
-    sensed_time=TimestampType(),
-    ingest_time=TimestampType(),
-    **dict.fromkeys(SECONDS, READING),
-)
+HEADER = record(MASTER, sensed_time=TimestampType(), ingest_time=TimestampType())
+
+RAW = record(HEADER, **dict.fromkeys(SECONDS, READING))
 
 RAW_ARRAYS = record(
     sensor_id=LongType(),
@@ -81,3 +79,52 @@ DASHBOARD_REQUESTS = record(
     bounds=StringType(),
     chart_points=IntegerType(),
 )
+
+# A stored message also names the line it was loaded from, if it came from a file.
+STORED_RAW = record(RAW, file_name=StringType(), line_no=LongType())
+
+REJECTED_LINES = record(LANDED_LINES, reason=StringType())
+REJECTED_CHANGES = record(CHANGE_FEED, reason=StringType())
+REJECTED_ARRAYS = record(RAW_ARRAYS, reason=StringType())
+
+FILE_LOADS = record(
+    file_name=StringType(),
+    file_time=TimestampType(),
+    loaded_lines=LongType(),
+    rejected_lines=LongType(),
+    reading_count=LongType(),
+    reading_sum=READING_SUM,
+)
+
+NEWEST_MESSAGES = record(
+    MASTER,
+    sensed_time=TimestampType(),
+    change_id=LongType(),
+    write_region=StringType(),
+    written_at=TimestampType(),
+    readings=ArrayType(READING),
+)
+
+HOUR_TOTALS = record(ROLLUP, reading_count=LongType(), reading_sum=READING_SUM, batches=IntegerType())
+
+FAMILY_LOAD = record(
+    family=StringType(),
+    hour_start=TimestampType(),
+    messages=LongType(),
+    reading_count=LongType(),
+    min_value=READING,
+    max_value=READING,
+)
+
+CHART_POINTS = record(MASTER, hour_start=TimestampType(), reading_time=TimestampType(), reading=READING)
+
+LAST_HEARD = record(MASTER, last_heard=TimestampType())
+SILENCE_ALERTS = record(LAST_HEARD, resumed_at=TimestampType())
+
+RANGE_ALERTS = record(
+    HEADER,
+    low_limit=READING,
+    high_limit=READING,
+    outside_count=IntegerType(),
+    first_second=IntegerType(),
+)

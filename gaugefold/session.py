@@ -2,7 +2,7 @@
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,33 +14,36 @@ _setting_users: Counter = Counter()
 _former_values: dict[tuple[int, str], str | None] = {}
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library itself runs in any session and time zone."""
     builder = SparkSession.builder.appName("gaugefold")
     if master:
         builder = builder.master(master)
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a session setting at ``value``; the last thread to leave puts the former one back."""
-    slot = (id(spark), key)
+def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for a block; the last thread to leave puts the former values back."""
     with _settings_lock:
-        if not _setting_users[slot]:
-            _former_values[slot] = spark.conf.get(key, None)
-            spark.conf.set(key, value)
-        _setting_users[slot] += 1
+        for key, value in settings.items():
+            slot = (id(spark), key)
+            if not _setting_users[slot]:
+                _former_values[slot] = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+            _setting_users[slot] += 1
     try:
         yield
     finally:
         with _settings_lock:
-            _setting_users[slot] -= 1
-            if not _setting_users[slot]:
+            for key in settings:
+                slot = (id(spark), key)
+                _setting_users[slot] -= 1
+                if _setting_users[slot]:
+                    continue
                 del _setting_users[slot]
-                former = _former_values.pop(slot)
-                if former is None:
+                if (former := _former_values.pop(slot)) is None:
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, former)

@@ -5,7 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugefold.session import setting
+from gaugefold.session import holding
+
+FAST_CODEC = "snappy"
+COMPACT_CODEC = "zstd"
+
+# Filters can skip files by int64 timestamps, but not by Spark's default INT96 ones. And one generated
+# method for all 64 raw columns is too much for the JVM's compiler, which makes a write thrice as slow.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", "spark.sql.codegen.maxFields": "50"}
 
 
 class Folder:
@@ -13,20 +20,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_class = self._hadoop.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """Sorted names in a subfolder, without hidden ones; none if it does not exist."""
-        folder = self._child(subfolder)
-        if not self._fs.exists(folder):
+        if not self.has(subfolder):
             return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(folder))
-        names = (path.getName() for path in paths)
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -41,7 +48,8 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is already taken."""
-        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        target = self._child(name)
+        draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -90,14 +98,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return NewFolder(spark, shared_root(spark), label).path
 
 
-def with_time_statistics(spark: SparkSession):
-    """Write timestamps as int64 inside this context: filters can skip those, but not INT96."""
-    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
     """Write to a folder that does not exist yet."""
-    with with_time_statistics(rows.sparkSession):
+    with holding(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**options).parquet(path, partitionBy=partition_by)
 
 

@@ -4,7 +4,7 @@ Overwriting Parquet partitions in place loses rows if a job stops half way, and
 progress mark together with the rows. So every write goes to a folder of its own::
 
     <table>/data/<codec>-<id>/sensed_date=2024-12-26/part-*.parquet
-    <table>/versions/000000000007.json
+    <table>/versions/000000000/007.json
 
 and becomes visible when the next version file lists it. That file also holds the marks of the jobs
 that write to the table.
@@ -12,18 +12,17 @@ that write to the table.
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugefold.functions.times import DAY, WEEK, Grain, between, midnight
-from gaugefold.sources.files import Folder, NewFolder, write_parquet
+from gaugefold.functions.times import DAY, WEEK, Grain, between, midnight, to_micros
+from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder, write_parquet
 
-FAST_CODEC = "snappy"
-COMPACT_CODEC = "zstd"
+Marks = Mapping[str, int]
 
 
 class ConcurrentChange(RuntimeError):
@@ -32,33 +31,35 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the write folders that make up each partition, and the job marks."""
+    """One state of a table.
+
+    ``partitions`` lists the write folders that make up each partition, and ``arrivals`` has each
+    folder's greatest ``ingest_time`` in microseconds, in tables with such a column.
+    """
 
     number: int = 0
     partitions: Mapping[date, Sequence[str]] = field(default_factory=dict)
-    marks: Mapping[str, int] = field(default_factory=dict)
+    arrivals: Mapping[str, int] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
 
     def to_json(self) -> str:
         partitions = {day.isoformat(): folders for day, folders in self.partitions.items()}
-        content = {"number": self.number, "marks": self.marks, "partitions": partitions}
-        return json.dumps(content, sort_keys=True)
+        return json.dumps(asdict(self) | {"partitions": partitions}, sort_keys=True)
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
         content = json.loads(text)
-        partitions = {date.fromisoformat(day): names for day, names in content["partitions"].items()}
-        return cls(content["number"], partitions, content["marks"])
+        partitions = {date.fromisoformat(day): folders for day, folders in content["partitions"].items()}
+        return cls(**content | {"partitions": partitions})
 
     def is_compact(self, day: date) -> bool:
         """Whether a partition consists of one write, made with the compact codec."""
         folders = self.partitions[day]
         return len(folders) == 1 and folders[0].startswith(COMPACT_CODEC)
 
-    def has_reached(self, marks: Mapping[str, int] | None) -> bool:
+    def has_reached(self, marks: Marks | None) -> bool:
         """Whether a change that carries ``marks`` is already part of this version."""
-        return bool(marks) and all(
-            name in self.marks and self.marks[name] >= value for name, value in marks.items()
-        )
+        return bool(marks) and all(name in self.marks and self.marks[name] >= value for name, value in marks.items())
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class Staged:
 
     folder: str
     partitions: Sequence[date]
+    latest_arrival: int | None
 
 
 class PartitionedTable:
@@ -85,17 +87,17 @@ class PartitionedTable:
         self.schema = schema
         self.period = period
         self.time_column = time_column
-        day_column = f"{time_column.removesuffix('_time')}_date"
-        self.partition_column = "week_start" if period == WEEK else day_column
-        self._versions = Folder(spark, f"{self.path}/versions")
-        self._data = Folder(spark, f"{self.path}/data")
+        self.partition_column = "week_start" if period == WEEK else f"{time_column.removesuffix('_time')}_date"
+        self._files = Folder(spark, self.path)
         self._written: dict[str, NewFolder] = {}
         self._superseded: list[tuple[NewFolder, date]] = []
 
     def version(self) -> Version:
         """The current state; an empty one if nothing was ever committed."""
-        names = self._versions.names()
-        return Version.from_json(self._versions.read_text(names[-1])) if names else Version()
+        for thousand in reversed(self._files.names("versions")):
+            if names := self._files.names(f"versions/{thousand}"):
+                return Version.from_json(self._files.read_text(f"versions/{thousand}/{names[-1]}"))
+        return Version()
 
     def partition(self) -> Column:
         """The partition that each row belongs to."""
@@ -109,21 +111,19 @@ class PartitionedTable:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
         live = (version or self.version()).partitions
         wanted = live.keys() if partitions is None else live.keys() & set(partitions)
-        paths = [self._location(folder, day) for day in sorted(wanted) for folder in live[day]]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan((folder, day) for day in sorted(wanted) for folder in live[day])
 
-    def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows with ``start <= time < end``; None leaves that end open."""
+    def read_between(self, column: str, start: datetime, end: datetime) -> DataFrame:
+        """The rows with ``start <= column < end``, read only from folders that can hold such rows."""
         version = self.version()
-        overlapping = [
-            day
-            for day in version.partitions
-            if (start is None or midnight(day) >= self.period.floor(start))
-            and (end is None or midnight(day) < end)
-        ]
-        return self.read(overlapping, version).where(between(self.time_column, start, end))
+
+        def may_match(folder: str, day: date) -> bool:
+            if column == self.time_column:
+                return start - midnight(day) < self.period.length and midnight(day) < end
+            return column != "ingest_time" or version.arrivals[folder] >= to_micros(start)
+
+        pieces = ((folder, day) for day, folders in sorted(version.partitions.items()) for folder in folders)
+        return self._scan(piece for piece in pieces if may_match(*piece)).where(between(column, start, end))
 
     def stage(self, rows: DataFrame, codec: str = FAST_CODEC) -> Staged:
         """Write rows to a new folder, where they stay invisible until `commit` names them.
@@ -132,18 +132,21 @@ class PartitionedTable:
         come out well sized however unevenly the rows fall. Sorting keeps each sensor's rows
         together, for compression and for Parquet's statistics.
         """
-        folder = NewFolder(self.spark, self._data.path, codec)
+        folder = NewFolder(self.spark, f"{self.path}/data", codec)
         order = [name for name in ("sensor_name", "sensor_id") if name in self.schema.names]
         arranged = (
             rows.selectExpr(*self.schema.names)
             .withColumn(self.partition_column, self.partition())
             .hint("rebalance", F.col(self.partition_column))
-            .sortWithinPartitions(self.partition_column, *order, self.time_column)
         )
-        write_parquet(arranged, folder.path, self.partition_column, compression=codec)
+        arrivals = Observation() if "ingest_time" in self.schema.names else None
+        if arrivals:
+            arranged = arranged.observe(arrivals, F.max(F.unix_micros("ingest_time")).alias("latest"))
+        in_order = arranged.sortWithinPartitions(self.partition_column, *order, self.time_column)
+        write_parquet(in_order, folder.path, self.partition_column, compression=codec)
         self._written[folder.name] = folder
         days = [date.fromisoformat(name.partition("=")[2]) for name in folder.names()]
-        return Staged(folder.name, days)
+        return Staged(folder.name, days, arrivals.get["latest"] if arrivals and days else None)
 
     def commit(
         self,
@@ -152,7 +155,7 @@ class PartitionedTable:
         *,
         drop: Iterable[date] = (),
         relies_on: Iterable[date] = (),
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
     ) -> None:
         """Drop partitions, add staged rows and move marks, all in one step.
 
@@ -161,31 +164,23 @@ class PartitionedTable:
         """
         drop, marks = set(drop), dict(marks or {})
         watched = drop.union(relies_on)
-        while True:
+        published = False
+        while not published:
             current = self.version()
             changed = [day for day in watched if current.partitions.get(day) != base.partitions.get(day)]
             changed += [name for name in marks if current.marks.get(name) != base.marks.get(name)]
             if changed:
                 raise ConcurrentChange(f"{self.path}: {', '.join(map(str, changed))} changed meanwhile")
-            partitions = {day: names for day, names in current.partitions.items() if day not in drop}
-            for day in staged.partitions if staged else ():
-                partitions[day] = [*partitions.get(day, ()), staged.folder]
-            following = Version(current.number + 1, partitions, {**current.marks, **marks})
-            if self._versions.publish_text(f"{following.number:012d}.json", following.to_json()):
-                break
-        self._superseded += [
-            (self._written[name], day)
-            for day in drop
-            for name in current.partitions.get(day, ())
-            if name in self._written
-        ]
-
-    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> bool:
+            published = self._publish(_following(current, staged, drop, marks))
+        dropped = ((name, day) for day in drop for name in base.partitions.get(day, ()))
+        self._superseded += [(self._written[name], day) for name, day in dropped if name in self._written]
+
+    def append(self, rows: DataFrame, marks: Marks | None = None, codec: str = FAST_CODEC) -> bool:
         """Add rows. With ``marks``, a repeat is skipped; returns whether the rows were added."""
         base = self.version()
         if base.has_reached(marks):
             return False
-        self.commit(base, self.stage(rows), marks=marks)
+        self.commit(base, self.stage(rows, codec), marks=marks)
         return True
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[date] | None = None) -> None:
@@ -204,16 +199,33 @@ class PartitionedTable:
 
         They include the folders of writes that are still running, so only old ones are safe to go.
         """
-        old_versions = self._versions.names()[:-1]
-        partitions = self.version().partitions
-        live = {self._location(folder, day) for day in partitions for folder in partitions[day]}
-        stored = [
-            f"{self._data.path}/{folder}/{name}"
-            for folder in self._data.names()
-            for name in self._data.names(folder)
-        ]
-        unused = [path for path in stored if path not in live]
-        return unused + [f"{self._versions.path}/{name}" for name in old_versions]
+        old_versions = [f"{self.path}/versions/{name}" for name in self._files.names("versions")[:-2]]
+        live = {self._location(folder, day) for day, folders in self.version().partitions.items() for folder in folders}
+        stored = (
+            f"{self.path}/data/{folder}/{name}"
+            for folder in self._files.names("data")
+            for name in self._files.names(f"data/{folder}")
+        )
+        return [path for path in stored if path not in live] + old_versions
 
     def _location(self, folder: str, day: date) -> str:
-        return f"{self._data.path}/{folder}/{self.partition_column}={day}"
+        return f"{self.path}/data/{folder}/{self.partition_column}={day}"
+
+    def _scan(self, pieces: Iterable[tuple[str, date]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(self._location(*piece) for piece in pieces))
+
+    def _publish(self, version: Version) -> bool:
+        """A thousand version files share a folder, so the newest is found quickly even after years."""
+        thousand, rest = divmod(version.number, 1000)
+        return self._files.publish_text(f"versions/{thousand:09d}/{rest:03d}.json", version.to_json())
+
+
+def _following(current: Version, staged: Staged | None, drop: set[date], marks: Marks) -> Version:
+    partitions = {day: folders for day, folders in current.partitions.items() if day not in drop}
+    kept = set().union(*partitions.values())
+    arrivals = {folder: latest for folder, latest in current.arrivals.items() if folder in kept}
+    if staged:
+        partitions |= {day: [*partitions.get(day, ()), staged.folder] for day in staged.partitions}
+        if staged.latest_arrival is not None:
+            arrivals[staged.folder] = staged.latest_arrival
+    return Version(current.number + 1, partitions, arrivals, {**current.marks, **marks})
