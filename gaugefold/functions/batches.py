@@ -36,8 +36,9 @@ def map_batches(
 
 
 def lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    """The length of each list in a column."""
-    return batch[name].value_lengths().to_numpy().astype(np.int64)
+    """The length of each list or byte string in a column."""
+    measure = pc.list_value_length if pa.types.is_nested(batch[name].type) else pc.binary_length
+    return measure(batch[name]).to_numpy().astype(np.int64)
 
 
 def elements(batch: pa.RecordBatch, name: str, missing: int | None = None) -> np.ndarray:

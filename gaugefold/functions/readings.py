@@ -1,10 +1,8 @@
 """Expressions over the 60 readings of a message.
 
-They work on the ``readings`` list that `packed` builds, and are spelled out element by element.
-That compiles to plain code, which runs close to the speed of the scan; exploding the readings into
-rows or folding the list with ``aggregate`` takes two to three times as long. Each expression must
-stay under the 8,000 bytes of bytecode that the JVM is willing to compile, hence ``get`` and not
-``readings[k]``, which brings its own error handling.
+They are spelled out column by column. That compiles to plain code, which runs close to the speed of
+the scan; exploding the readings into rows or folding a list with ``aggregate`` takes two to three
+times as long.
 """
 
 from decimal import Decimal
@@ -35,7 +33,7 @@ def unpacked(messages: DataFrame) -> DataFrame:
 def per_second(template: str, first: int = 0) -> list[str]:
     """SQL ``template`` filled in for each second, as ``{second}``, ``{reading}``, ``{previous}``."""
     return [
-        template.format(second=k, reading=f"get(readings, {k})", previous=f"get(readings, {k - 1})")
+        template.format(second=k, reading=SECONDS[k], previous=SECONDS[k - 1])
         for k in range(first, READINGS_PER_MESSAGE)
     ]
 
@@ -68,6 +66,31 @@ def reading_sum() -> Column:
     return sum_over_seconds(f"coalesce({{reading}}, cast(0 AS {READING.simpleString()}))")
 
 
+def least_reading() -> Column:
+    return F.expr(f"least({', '.join(SECONDS)})")
+
+
+def greatest_reading() -> Column:
+    return F.expr(f"greatest({', '.join(SECONDS)})")
+
+
+def last_reading() -> Column:
+    """The non-null reading of the latest second."""
+    return F.expr(f"coalesce({', '.join(reversed(SECONDS))})")
+
+
+def list_count(readings: Column | str = "readings") -> Column:
+    """Number of non-null elements in a list of readings of any length."""
+    return F.zeroifnull(F.array_size(F.array_compact(readings)))
+
+
+def list_sum(readings: Column | str = "readings") -> Column:
+    """Exact sum of a list of readings of any length. Its type is the widest that Spark adds as longs."""
+    total_type = DecimalType(18, READING.scale)
+    zero = F.lit(0).cast(total_type)
+    return F.aggregate(F.array_compact(readings), zero, lambda total, value: (total + value).cast(total_type))
+
+
 def ticks_sql(reading: str) -> str:
     """SQL for a reading in ticks. Ten digits survive the way through a double unharmed."""
     return f"bigint(rint(double({reading}) * {TICKS_PER_UNIT}))"

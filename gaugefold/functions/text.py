@@ -27,20 +27,25 @@ def is_storable_name(name: Column | str) -> Column:
     return F.length(name).between(1, MAX_NAME_LENGTH)
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is a finite decimal number. Unlike a cast, this allows no blanks or NaN."""
-    return matches(text, _NUMBER)
+def are_numbers(texts: Column, count: int) -> Column:
+    """Whether a list has ``count`` texts, each empty or a finite decimal number without blanks."""
+    return matches(F.concat(F.array_join(texts, ","), F.lit(",")), f"(?:(?:{_NUMBER})?+,){{{count}}}+")
 
 
-def parse_reading(text: Column) -> Column:
-    """A number rounded half away from zero to a reading; null if it is empty or does not fit.
+def _parse_plain(text: Column) -> Column:
+    return F.when(text != "", text.try_cast(READING))
 
-    Vanishing numbers with an exponent become zero directly: rescaling ``1e-999999999`` as a
-    decimal would exhaust the executor's memory.
-    """
-    has_exponent = text.contains("e") | text.contains("E")
-    vanishes = has_exponent & (F.abs(text.try_cast("double")) < 1e-6)
-    return F.when(vanishes, F.lit(0).cast(READING)).when(text != "", text.try_cast(READING))
+
+def _parse_any(text: Column) -> Column:
+    """Vanishing numbers become zero directly: rescaling ``1e-999999999`` would exhaust the memory."""
+    vanishes = (text != "") & (F.abs(text.try_cast("double")) < 1e-6)
+    return F.when(vanishes, F.lit(0).cast(READING)).otherwise(_parse_plain(text))
+
+
+def parse_readings(texts: Column, source: Column) -> Column:
+    """Numbers cut from ``source``, rounded half away from zero; null where empty or out of range."""
+    has_exponent = source.rlike(r"[eE](?<=[\d.].)")
+    return F.when(has_exponent, F.transform(texts, _parse_any)).otherwise(F.transform(texts, _parse_plain))
 
 
 def parse_instant(text: Column, pattern: str) -> Column:

@@ -9,8 +9,15 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from gaugefold.functions.readings import reading_count, reading_sum
-from gaugefold.schemas import READING, READING_SUM
+from gaugefold.functions.readings import (
+    greatest_reading,
+    least_reading,
+    list_count,
+    list_sum,
+    reading_count,
+    reading_sum,
+)
+from gaugefold.schemas import READING, READING_SUM, ROLLUP_VALUES
 
 _MERGES = {"value_sum": F.sum, "value_count": F.sum, "min_value": F.min, "max_value": F.max, "source_rows": F.sum}
 
@@ -25,38 +32,25 @@ def exact_mean(total: Column, count: Column) -> Column:
     return quotient.cast(READING)
 
 
+def _totals(total: Column, count: Column, least: Column, greatest: Column) -> list[Column]:
+    per_row = zip(_MERGES.items(), (total, count, least, greatest, F.lit(1)))
+    return [merge(value).alias(name) for (name, merge), value in per_row]
+
+
 def reading_totals() -> list[Column]:
-    """Aggregates over the readings of packed messages."""
-    return [
-        F.sum(reading_sum()).alias("value_sum"),
-        F.sum(reading_count()).alias("value_count"),
-        F.min(F.array_min("readings")).alias("min_value"),
-        F.max(F.array_max("readings")).alias("max_value"),
-        F.count("*").alias("source_rows"),
-    ]
+    """Aggregates over the readings of wide messages."""
+    return _totals(reading_sum(), reading_count(), least_reading(), greatest_reading())
 
 
 def list_totals() -> list[Column]:
     """Aggregates over array-layout messages, whose ``readings`` may have any length or be null."""
-    present = F.array_compact("readings")
-    return [
-        F.sum(F.aggregate(present, F.lit(0).cast(READING_SUM), lambda total, value: total + value)).alias("value_sum"),
-        F.sum(F.zeroifnull(F.array_size(present))).alias("value_count"),
-        F.min(F.array_min("readings")).alias("min_value"),
-        F.max(F.array_max("readings")).alias("max_value"),
-        F.count("*").alias("source_rows"),
-    ]
+    return _totals(list_sum(), list_count(), F.array_min("readings"), F.array_max("readings"))
 
 
 def rollup_totals() -> list[Column]:
     """Aggregates over roll-up rows, in which each row's average counts once."""
-    return [
-        F.sum("avg_value").alias("value_sum"),
-        F.count("avg_value").alias("value_count"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.count("*").alias("source_rows"),
-    ]
+    average, least, greatest = map(F.col, ROLLUP_VALUES)
+    return _totals(average, average.isNotNull().cast("int"), least, greatest)
 
 
 def merged_totals(window: WindowSpec | None = None) -> list[Column]:

@@ -32,6 +32,20 @@ def exact_for(bound: int, *arrays: np.ndarray) -> list[np.ndarray]:
     return [array if bound < 2**63 else array.astype(object) for array in arrays]
 
 
+def cross(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """``a * b - c * d``, exact for whole numbers however large."""
+    if a.dtype.kind == "i":
+        peaks = [int(np.abs(factor).max()) for factor in (a, b, c, d)]
+        a, b, c, d = exact_for(peaks[0] * peaks[1] + peaks[2] * peaks[3], a, b, c, d)
+    return a * b - c * d
+
+
+def summable(x: np.ndarray, y: np.ndarray, bucket_size: int) -> list[np.ndarray]:
+    """Whole-number points moved next to the origin, in a type that holds the sums over a bucket."""
+    x, y = x - x.min(), y - y.min()
+    return exact_for(bucket_size * int(max(x.max(), y.max())), x, y)
+
+
 def bucket_of(index: np.ndarray, length: np.ndarray, threshold: np.ndarray) -> np.ndarray:
     """The bucket of each point; the first and last point of a series have one to themselves."""
     inner = -(-index * (threshold - 2) // np.maximum(length - 2, 1))
@@ -73,7 +87,7 @@ def largest_triangles(x, y, start, size, aim_x, aim_y, aim_weight) -> np.ndarray
         points, first = ranges(start[wave], sizes), offsets(sizes)
         run = (aim_weight[wave] * x[anchor] - aim_x[wave]).repeat(sizes)
         rise = (aim_y[wave] - aim_weight[wave] * y[anchor]).repeat(sizes)
-        area = abs(run * (y[points] - y[anchor].repeat(sizes)) - (x[anchor].repeat(sizes) - x[points]) * rise)
+        area = abs(cross(run, y[points] - y[anchor].repeat(sizes), x[anchor].repeat(sizes) - x[points], rise))
         largest = np.flatnonzero(~(area < np.maximum.reduceat(area, first).repeat(sizes)))
         picks[wave] = points[largest[largest.searchsorted(first)]]
     return picks
@@ -92,8 +106,7 @@ def thin_floats(x, y, lengths, thresholds, legacy: bool = False) -> np.ndarray:
 def thin_integers(x, y, lengths, thresholds) -> np.ndarray:
     """Positions of the points to keep of series with rising x, comparing areas exactly."""
     buckets = plan_buckets(lengths, thresholds)
-    x = x - x[offsets(lengths)].repeat(lengths)
-    x, y = exact_for(2 * int(buckets.size.max()) * int(x.max()) * int(np.ptp(y)), x, y)
+    x, y = summable(x, y, int(buckets.size.max()))
     totals = np.add.reduceat(x, buckets.start), np.add.reduceat(y, buckets.start), buckets.size
     return largest_triangles(x, y, buckets.start, buckets.size, *(np.roll(total, -1) for total in totals))
 

@@ -33,7 +33,7 @@ class Moments(NamedTuple):
     greatest: int
 
 
-class Verdict(NamedTuple):
+class Outcome(NamedTuple):
     """What a pass makes of the `Moments`: their statistics, and the range to keep next."""
 
     kept_values: int
@@ -44,10 +44,10 @@ class Verdict(NamedTuple):
     drops: bool
 
 
-_VERDICT = dict(zip(Verdict._fields, (LongType(), DoubleType(), DoubleType(), LongType(), LongType(), BooleanType())))
+_OUTCOME = dict(zip(Outcome._fields, (LongType(), DoubleType(), DoubleType(), LongType(), LongType(), BooleanType())))
 
 
-def judge(kept: Moments, sigmas: int) -> Verdict:
+def assess(kept: Moments, sigmas: int) -> Outcome:
     """``|x - mean| <= sigmas * deviation``, multiplied out by the count so that nothing is rounded."""
     variation = kept.count * kept.squares - kept.total**2
     reach = isqrt(sigmas**2 * variation)
@@ -55,23 +55,23 @@ def judge(kept: Moments, sigmas: int) -> Verdict:
     high = min(kept.greatest, (kept.total + reach) // kept.count)
     scale = kept.count * TICKS_PER_UNIT
     drops = (low, high) != (kept.least, kept.greatest)
-    return Verdict(kept.count, kept.total / scale, sqrt(variation) / scale, low, high, drops)
+    return Outcome(kept.count, kept.total / scale, sqrt(variation) / scale, low, high, drops)
 
 
-def _columns(verdicts: list[Verdict]) -> dict[str, tuple]:
-    return dict(zip(Verdict._fields, zip(*verdicts)))
+def _columns(outcomes: list[Outcome]) -> dict[str, tuple]:
+    return dict(zip(Outcome._fields, zip(*outcomes)))
 
 
-def _clip(ticks: np.ndarray, counts: np.ndarray, sigmas: int, max_passes: int) -> tuple[int, Verdict]:
+def _clip(ticks: np.ndarray, counts: np.ndarray, sigmas: int, max_passes: int) -> tuple[int, Outcome]:
     passes = 0
     while True:
         least, greatest = int(ticks.min()), int(ticks.max())
         values, weights = exact_for(int(counts.sum()) * max(least**2, greatest**2), ticks, counts)
         sums = (int((weights * values**power).sum()) for power in range(3))
-        verdict = judge(Moments(*sums, least, greatest), sigmas)
-        if not verdict.drops or passes == max_passes:
-            return passes, verdict
-        kept = (ticks >= verdict.low) & (ticks <= verdict.high)
+        outcome = assess(Moments(*sums, least, greatest), sigmas)
+        if not outcome.drops or passes == max_passes:
+            return passes, outcome
+        kept = (ticks >= outcome.low) & (ticks <= outcome.high)
         ticks, counts, passes = ticks[kept], counts[kept], passes + 1
 
 
@@ -79,8 +79,8 @@ def _clip_each(batches: Batches, sigmas: int, max_passes: int) -> Batches:
     for batch in batches:
         histograms = zip(batch["ticks"], batch["counts"])
         results = [_clip(t.values.to_numpy(), c.values.to_numpy(), sigmas, max_passes) for t, c in histograms]
-        passes, verdicts = zip(*results)
-        yield output(batch, [*SENSOR, "all_values"], passes=passes, **_columns(verdicts))
+        passes, outcomes = zip(*results)
+        yield output(batch, [*SENSOR, "all_values"], passes=passes, **_columns(outcomes))
 
 
 def _clip_in_tasks(histogram: DataFrame, sigmas: int, max_passes: int) -> DataFrame:
@@ -89,13 +89,13 @@ def _clip_in_tasks(histogram: DataFrame, sigmas: int, max_passes: int) -> DataFr
         F.sum("count").alias("all_values"), bars["ticks"].alias("ticks"), bars["count"].alias("counts")
     )
     clip = partial(_clip_each, sigmas=sigmas, max_passes=max_passes)
-    return map_batches(sensors, clip, [*SENSOR, "all_values"], passes=LongType(), **_VERDICT)
+    return map_batches(sensors, clip, [*SENSOR, "all_values"], passes=LongType(), **_OUTCOME)
 
 
-def _judge_each(batches: Batches, sigmas: int) -> Batches:
+def _assess_each(batches: Batches, sigmas: int) -> Batches:
     for batch in batches:
         rows = zip(*(map(int, batch[name].to_pylist()) for name in Moments._fields))
-        yield output(batch, [*SENSOR, "all_values"], **_columns([judge(Moments(*row), sigmas) for row in rows]))
+        yield output(batch, [*SENSOR, "all_values"], **_columns([assess(Moments(*row), sigmas) for row in rows]))
 
 
 def _clip_in_jobs(histogram: DataFrame, sensors: DataFrame, sigmas: int, max_passes: int) -> list[DataFrame]:
@@ -110,11 +110,11 @@ def _clip_in_jobs(histogram: DataFrame, sensors: DataFrame, sigmas: int, max_pas
             .groupBy(*SENSOR, "all_values")
             .agg(*(moment.alias(name) for name, moment in zip(Moments._fields, moments)))
         )
-        judged = map_batches(kept, partial(_judge_each, sigmas=sigmas), [*SENSOR, "all_values"], **_VERDICT)
-        verdicts = materialized(judged, "clipping").withColumn("passes", F.lit(len(settled)))
+        assessed = map_batches(kept, partial(_assess_each, sigmas=sigmas), [*SENSOR, "all_values"], **_OUTCOME)
+        outcomes = materialized(assessed, "clipping").withColumn("passes", F.lit(len(settled)))
         goes_on = F.col("drops") & (F.col("passes") < max_passes)
-        settled.append(verdicts.where(~goes_on))
-        sensors = verdicts.where(goes_on)
+        settled.append(outcomes.where(~goes_on))
+        sensors = outcomes.where(goes_on)
     return settled
 
 

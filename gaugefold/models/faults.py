@@ -16,7 +16,15 @@ units of the spread, much like a number of standard deviations.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.readings import TICKS_PER_UNIT, packed, reading_count, sum_over_seconds
+from gaugefold.functions.columns import computed_once
+from gaugefold.functions.readings import (
+    TICKS_PER_UNIT,
+    greatest_reading,
+    least_reading,
+    per_second,
+    reading_count,
+    sum_over_seconds,
+)
 from gaugefold.operators.combine import join_lookup
 from gaugefold.schemas import MESSAGE_HEADER, READINGS_PER_MESSAGE, SENSOR
 from gaugefold.sources.files import materialized
@@ -31,15 +39,22 @@ _QUARTILE_DISTANCE = 1.349
 
 def message_features(messages: DataFrame) -> DataFrame:
     """The header and the five features of each message; those that lack readings to go by are null."""
-    as_doubles = packed(messages).withColumn("readings", F.col("readings").cast("array<double>"))
-    steps = sum_over_seconds("coalesce(abs({reading} - {previous}), 0D)", first=1)
-    return as_doubles.withColumn("present", reading_count()).select(
+    sums = computed_once(
+        messages.selectExpr(*MESSAGE_HEADER, *per_second("double({reading}) AS {reading}")),
+        present=reading_count(),
+        total=sum_over_seconds("coalesce({reading}, 0D)"),
+        steps=sum_over_seconds("coalesce(abs({reading} - {previous}), 0D)", first=1),
+        repeats=sum_over_seconds("if({reading} = {previous}, 1D, 0D)", first=1),
+        swing=greatest_reading() - least_reading(),
+    )
+    present = F.col("present")
+    return sums.select(
         *MESSAGE_HEADER,
-        F.try_divide(F.aggregate(F.array_compact("readings"), F.lit(0.0), lambda a, b: a + b), "present").alias("level"),
-        (F.array_max("readings") - F.array_min("readings")).alias("spike"),
-        F.when(F.col("present") > 1, steps / (F.col("present") - 1)).alias("noise"),
-        sum_over_seconds("if({reading} = {previous}, 1D, 0D)", first=1).alias("frozen"),
-        (READINGS_PER_MESSAGE - F.col("present")).cast("double").alias("dropout"),
+        F.try_divide("total", present).alias("level"),
+        F.col("swing").alias("spike"),
+        F.when(present > 1, F.col("steps") / (present - 1)).alias("noise"),
+        F.col("repeats").alias("frozen"),
+        (READINGS_PER_MESSAGE - present).cast("double").alias("dropout"),
     )
 
 

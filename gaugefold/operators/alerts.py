@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugefold.functions.readings import from_ticks, packed, to_ticks
+from gaugefold.functions.readings import from_ticks, greatest_reading, least_reading, packed, to_ticks
 from gaugefold.functions.times import Grain, shifted
 from gaugefold.operators.combine import join_lookup
 from gaugefold.operators.ranks import exact_quantiles
@@ -27,9 +27,9 @@ def out_of_range(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages with readings outside their sensor's range: how many, and the first one's second."""
     low, high = F.col("low_limit"), F.col("high_limit")
     outside = F.transform("readings", lambda reading, second: F.when((reading < low) | (reading > high), second))
+    strays = join_lookup(messages, ranges, SENSOR).where((least_reading() < low) | (greatest_reading() > high))
     return (
-        join_lookup(packed(messages), ranges, SENSOR)
-        .where((F.array_min("readings") < low) | (F.array_max("readings") > high))
+        packed(strays)
         .withColumn("seconds", F.array_compact(outside))
         .select(
             *MESSAGE_HEADER,

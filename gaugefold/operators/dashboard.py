@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.batches import Batches, Segments, elements, in_slices, lengths
-from gaugefold.functions.readings import from_ticks, packed, to_ticks
+from gaugefold.functions.readings import from_ticks, to_ticks
 from gaugefold.functions.times import DAY, HOUR, MICROSECOND, MINUTE, RANGE_BOUNDS, elapsed, floor_div, half_open
 from gaugefold.functions.totals import merged_totals, reading_totals, rollup_totals, rollup_values
 from gaugefold.operators.combine import join_lookup
@@ -89,7 +89,7 @@ def _tiles(spans: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFram
 def range_summaries(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For every request, the count and the roll-up of the messages with its name in its range."""
     spans = _spans(requests, messages).withColumn("widest", F.lit(DAY.micros))
-    totals = packed(messages).groupBy("sensor_name", "sensed_time").agg(*reading_totals())
+    totals = messages.groupBy("sensor_name", "sensed_time").agg(*reading_totals())
     answers = _tiles(spans, totals, ["sensor_name"]).groupBy("request_id").agg(*merged_totals())
     return requests.join(answers, "request_id", "left").select(
         "request_id",

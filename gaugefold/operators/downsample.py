@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import BinaryType, IntegerType, LongType
 
 from gaugefold.functions.batches import Batches, Segments, in_slices, integers, lengths, map_batches, output
 from gaugefold.functions.readings import from_ticks
-from gaugefold.functions.triangles import bucket_of, exact_for, largest_triangles, offsets, ranges, thin_integers
+from gaugefold.functions.triangles import bucket_of, cross, largest_triangles, offsets, ranges, summable, thin_integers
 from gaugefold.operators.points import SENSOR_HOUR, hour_segments, in_hour_order, minute_bids, points_per_hour
 from gaugefold.schemas import SENSOR
 
@@ -23,7 +23,7 @@ SegmentReader = Callable[[Batches], Iterator[Segments]]
 
 # A candidate stands for `weight` points: itself and the ruled-out ones up to the next candidate.
 # `x_rest` and `y_rest` add up how far those lie from it, so bucket means can still be had exactly.
-_CANDIDATE = ("bucket", "x", "y", "weight", "x_rest", "y_rest")
+_CANDIDATE = np.dtype([(name, "<i8") for name in ("bucket", "x", "y", "weight", "x_rest", "y_rest")])
 
 
 def _check_threshold(threshold: int) -> None:
@@ -42,7 +42,7 @@ def _outline(x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> np.ndarray:
         left, dropped = np.arange(len(x)), len(x)
         while len(left) > 2 and 10 * dropped > len(left):
             dx, dy, owner = np.diff(x[left]), np.diff(height[left]), piece[left]
-            covered = (owner[:-2] == owner[2:]) & (dx[:-1] * dy[1:] >= dy[:-1] * dx[1:])
+            covered = (owner[:-2] == owner[2:]) & (cross(dx[:-1], dy[1:], dy[:-1], dx[1:]) >= 0)
             left, dropped = left[np.r_[True, ~covered, True]], covered.sum()
         on_outline[left] = True
     return np.flatnonzero(on_outline)
@@ -56,22 +56,20 @@ def _shortlist(batches: Batches, read: SegmentReader, keys: Sequence[str]) -> Ba
         bucket = bucket_of(ranges(integers(heads, "offset"), counts), *series)
         opens_piece = np.diff(bucket, prepend=-1) != 0
         opens_piece[first] = True
-        span = int((x[first + counts - 1] - x[first]).max())
-        kept = _outline(*exact_for(span * int(np.ptp(y)), x, y), np.cumsum(opens_piece))
+        kept = _outline(x, y, np.cumsum(opens_piece))
         weight = np.diff(kept, append=len(x))
         rests = (np.add.reduceat(axis - axis[kept].repeat(weight), kept) for axis in (x, y))
-        ends = pa.array(np.append(kept.searchsorted(first), len(kept)), pa.int32())
-        fields = zip(_CANDIDATE, (bucket[kept], x[kept], y[kept], weight, *rests))
-        lists = {name: pa.ListArray.from_arrays(ends, values) for name, values in fields}
-        yield output(heads, [*keys, "offset"], **lists)
+        candidates = np.column_stack((bucket[kept], x[kept], y[kept], weight, *rests)).astype("<i8", copy=False)
+        shortlists = [part.tobytes() for part in np.split(candidates, kept.searchsorted(first[1:]))]
+        yield output(heads, [*keys, "offset"], candidates=shortlists)
 
 
-def _pick_candidates(candidates: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _pick_candidates(candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first candidate and the pick of each bucket. The first bucket must have one candidate."""
-    bucket, x, y, weight, x_rest, y_rest = (candidates[name].to_numpy() for name in _CANDIDATE)
+    bucket, x, y, weight, x_rest, y_rest = (candidates[name] for name in _CANDIDATE.names)
     start = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (bucket == 0))
     points = np.add.reduceat(weight, start)
-    x, y = exact_for(2 * int(points.max()) * int(np.ptp(x)) * int(np.ptp(y)), x - x.min(), y)
+    x, y = summable(x, y, int(points.max()))
     totals = np.add.reduceat(weight * x + x_rest, start), np.add.reduceat(weight * y + y_rest, start), points
     size = np.diff(start, append=len(x))
     return start, largest_triangles(x, y, start, size, *(np.roll(total, -1) for total in totals))
@@ -83,20 +81,21 @@ def _walk(batches: Batches, keys: Sequence[str]) -> Batches:
     A batch's last bucket may go on in the next batch, and the one before needs its mean. Both are
     held back, together with the pick that precedes them; nothing else stays in memory.
     """
-    columns = [*keys, "bucket", "x", "y"]
-    held, unsent = [], None
-    for batch in in_slices(batches, "x"):
-        fields = {name: batch[name].flatten() for name in _CANDIDATE}
-        candidates = pa.concat_batches([*held, output(batch, keys, lengths(batch, "x"), **fields)])
+    held_heads, held, unsent = [], np.empty(0, _CANDIDATE), []
+    for batch in in_slices(batches, "candidates", _CANDIDATE.itemsize * 1_000_000):
+        heads = pa.concat_batches([*held_heads, batch.select(list(keys))])
+        candidates = np.concatenate([held, np.frombuffer(b"".join(batch["candidates"].to_pylist()), _CANDIDATE)])
+        sizes = np.r_[np.ones(len(held), int), lengths(batch, "candidates") // _CANDIDATE.itemsize]
+        owner = np.arange(heads.num_rows).repeat(sizes)
+
         start, picks = _pick_candidates(candidates)
-        if len(picks) > 2:
-            held = [candidates.slice(picks[-3], 1), candidates.slice(start[-2])]
-        else:
-            held = [candidates]
-        unsent = candidates.select(columns).take(picks[-3:])
-        yield candidates.select(columns).take(picks[:-3])
-    if unsent is not None:
-        yield unsent
+        chosen = {name: candidates[name][picks] for name in ("bucket", "x", "y")}
+        rows = output(heads.take(owner[picks]), keys, **chosen)
+        yield rows[:-3]
+        unsent = [rows[-3:]]
+        waiting = np.r_[picks[-3], start[-2] : len(candidates)] if len(picks) > 2 else np.arange(len(candidates))
+        held_heads, held = [heads.take(owner[waiting])], candidates[waiting]
+    yield from unsent
 
 
 def placed(segments: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -116,8 +115,8 @@ def thin_long_series(rows: DataFrame, read: SegmentReader, keys: Sequence[str])
     are cut down to those corners wherever they lie, and only the corners, a few dozen per bucket,
     are brought together for the walk in order.
     """
-    lists = dict.fromkeys(_CANDIDATE, ArrayType(LongType()))
-    shortlists = map_batches(rows, partial(_shortlist, read=read, keys=keys), [*keys, "offset"], **lists)
+    shortlist = partial(_shortlist, read=read, keys=keys)
+    shortlists = map_batches(rows, shortlist, [*keys, "offset"], candidates=BinaryType())
     in_order = shortlists.repartition(*keys).sortWithinPartitions(*keys, "offset")
     picks = map_batches(in_order, partial(_walk, keys=keys), keys, bucket=LongType(), x=LongType(), y=LongType())
     return picks.select(*keys, F.col("bucket").cast(IntegerType()).alias("point_no"), "x", "y")
@@ -150,6 +149,7 @@ def hourly_chart_points(messages: DataFrame, threshold: int = 120) -> DataFrame:
 def overview_chart_points(messages: DataFrame, threshold: int = 1000) -> DataFrame:
     """Each sensor's whole per-second history, thinned to ``threshold`` points."""
     _check_threshold(threshold)
-    bids = minute_bids(messages)
+    # Spark would add this filter to just one of the two uses of the bids, and then compute them twice.
+    bids = minute_bids(messages.where("sensor_id IS NOT NULL AND sensor_name IS NOT NULL"))
     places = placed(points_per_hour(bids), SENSOR, "hour_start").withColumn("threshold", F.lit(threshold))
     return _as_readings(thin_long_series(in_hour_order(bids, places), hour_segments, SENSOR), "point_no")

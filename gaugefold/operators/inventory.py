@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.readings import packed
 from gaugefold.functions.times import DAY, EPOCH, Grain, midnight
 from gaugefold.functions.totals import counted_readings, reading_totals
 from gaugefold.operators.combine import labelled_union
@@ -15,7 +14,7 @@ from gaugefold.schemas import MESSAGE_KEY
 
 def daily_contents(messages: DataFrame) -> DataFrame:
     """Per day, the control totals by which a load is reconciled with its source."""
-    id_days = packed(messages).groupBy(DAY.date("sensed_time").alias("sensed_date"), "sensor_id")
+    id_days = messages.groupBy(DAY.date("sensed_time").alias("sensed_date"), "sensor_id")
     return (
         id_days.agg(*reading_totals(), F.min("sensed_time").alias("first"), F.max("sensed_time").alias("last"))
         .groupBy("sensed_date")

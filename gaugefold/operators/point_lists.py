@@ -1,6 +1,6 @@
 """Down-sampling of series that come as one list of points per row, each with its own threshold.
 
-Nothing here shuffles: every task thins the rows that it reads. Points stay in list order, whatever
+No point is shuffled: every task thins the rows that it reads. Points stay in list order, whatever
 their x, and areas are compared in doubles.
 """
 
@@ -82,32 +82,21 @@ def thin_series(series: DataFrame, legacy: bool = False) -> DataFrame:
 
 def bucket_bands(series: DataFrame) -> DataFrame:
     """The mean point and the range of y of each bucket between a series' first and last point."""
-
-    def edge(bucket: Column) -> Column:
-        inner_points = (F.size("xs") - 2).cast("long")
-        return (floor_div(bucket * inner_points, F.col("threshold") - 2) + 1).cast("int")
-
-    def cut(bucket: Column) -> Column:
-        first, size = edge(bucket), edge(bucket + 1) - edge(bucket)
-        slices = (F.slice(axis, first + 1, size).alias(axis) for axis in ("xs", "ys"))
-        return F.struct(bucket.alias("bucket_no"), first.alias("first_index"), *slices)
-
-    def mean(axis: str) -> Column:
-        return F.aggregate(axis, F.lit(0.0), lambda total, value: total + value) / F.size(axis)
-
-    buckets = F.transform(F.sequence(F.lit(0), F.col("threshold") - 3), cut)
+    sizes = [(F.col("threshold") - 2).alias("buckets"), (F.size("points") - 2).alias("inner_points")]
+    valid = series.where(_refusal().isNull()).select(*_KEY, *sizes, "points")
+    index, inner_points = F.col("index"), F.col("inner_points")
+    bucket = floor_div(index.cast("long") * F.col("buckets") - 1, inner_points).cast("int")
     return (
-        _accepted(series)
-        .select(*_KEY, F.inline(buckets))
-        .select(
-            *_KEY,
-            "bucket_no",
-            "first_index",
-            F.size("xs").alias("point_count"),
-            mean("xs").alias("mean_x"),
-            mean("ys").alias("mean_y"),
-            F.array_min("ys").alias("min_y"),
-            F.array_max("ys").alias("max_y"),
+        valid.select(*_KEY, "buckets", inner_points, F.posexplode("points").alias("index", "point"))
+        .where(index.between(1, inner_points))
+        .groupBy(*_KEY, bucket.alias("bucket_no"))
+        .agg(
+            F.min(index).alias("first_index"),
+            F.count("*").cast("int").alias("point_count"),
+            F.avg("point.x").alias("mean_x"),
+            F.avg("point.y").alias("mean_y"),
+            F.min("point.y").alias("min_y"),
+            F.max("point.y").alias("max_y"),
         )
     )
 

@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType
 
 from gaugefold.functions.batches import Batches, Segments, elements, group_starts, integers, map_batches, output
 from gaugefold.functions.bits import highest_bit
-from gaugefold.functions.readings import from_ticks, packed, per_second, seconds_mask, ticks_sql
+from gaugefold.functions.columns import computed_once
+from gaugefold.functions.readings import from_ticks, last_reading, packed, per_second, seconds_mask, ticks_sql
 from gaugefold.functions.times import HOUR, MINUTE, SECOND, between, elapsed, instant
 from gaugefold.functions.triangles import offsets
 from gaugefold.schemas import READINGS_PER_MESSAGE, SENSOR
@@ -47,54 +48,47 @@ def unpivot(messages: DataFrame) -> DataFrame:
 
 def latest_readings(messages: DataFrame, as_of: datetime) -> DataFrame:
     """Each sensor's newest point among the messages that arrived before ``as_of``, and its age."""
-    arrived = packed(messages.where(between("ingest_time", None, as_of)))
     point = F.struct(
-        F.timestamp_seconds(_first_second() + F.col("second")).alias("reading_time"),
+        F.timestamp_seconds(_first_second() + highest_bit(seconds_mask())).alias("reading_time"),
         "ingest_time",
-        F.get("readings", "second").alias("reading"),
+        last_reading().alias("reading"),
     )
     newest = (
-        arrived.withColumn("second", highest_bit(seconds_mask()))
-        .select(*SENSOR, F.when(F.col("second") >= 0, point).alias("point"))
+        computed_once(messages.where(between("ingest_time", None, as_of)), point=point)
+        .where(F.col("point.reading").isNotNull())
         .groupBy(*SENSOR)
         .agg(F.max("point").alias("point"))
-        .where(F.col("point").isNotNull())
     )
     age = elapsed("point.reading_time", instant(as_of), SECOND.length).alias("age_seconds")
     return newest.select(*SENSOR, "point.reading_time", "point.reading", age)
 
 
 def minute_bids(messages: DataFrame, *also_by: Column) -> DataFrame:
-    """The best ``bids`` for the 60 seconds of each sensor and minute, per wave of arrivals.
+    """Wide rows with the best bid for each second, one per sensor, minute and wave of arrivals.
 
     However many messages compete for a minute, each task passes on one row per wave, and nearly all
     messages arrive in the first. Unpivoting first would shuffle sixty times as many rows.
     """
     delay = F.unix_micros("ingest_time") - F.unix_micros(MINUTE.start("sensed_time"))
     base = F.shiftleft(delay.bitwiseAND((1 << _ARRIVAL_BITS) - 1), _TICK_BITS) + _TICK_OFFSET
-    best = per_second(f"max(base + {ticks_sql('{reading}')})")
+    best = map(F.expr, per_second(f"max(base + {ticks_sql('{reading}')}) AS {{reading}}"))
     wave = F.shiftright(delay, _ARRIVAL_BITS).alias("wave")
-    return (
-        packed(messages)
-        .withColumn("base", base)
-        .groupBy(*SENSOR, _first_second().alias("first_second"), wave, *also_by)
-        .agg(F.expr(f"array({', '.join(best)})").alias("bids"))
-        .withColumn("hour_start", HOUR.start(F.timestamp_seconds("first_second")))
-    )
+    minutes = messages.withColumn("base", base).groupBy(*SENSOR, _first_second().alias("first_second"), wave, *also_by)
+    return minutes.agg(*best).withColumn("hour_start", HOUR.start(F.timestamp_seconds("first_second")))
 
 
 def points_per_hour(bids: DataFrame) -> DataFrame:
     """The ``count`` of points in each sensor-hour of `minute_bids`."""
-    masks = bids.withColumnRenamed("bids", "readings").groupBy(*SENSOR_HOUR, "first_second")
-    minutes = masks.agg(F.bit_or(seconds_mask()).alias("seconds"))
+    masks = computed_once(bids, seconds=seconds_mask())
+    minutes = masks.groupBy(*SENSOR_HOUR, "first_second").agg(F.bit_or("seconds").alias("seconds"))
     return minutes.groupBy(*SENSOR_HOUR).agg(F.sum(F.bit_count("seconds")).alias("count"))
 
 
 def in_hour_order(bids: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Arrange `minute_bids` for `hour_segments`, joined to ``details`` of each sensor-hour if given."""
-    hours = bids.repartition(*SENSOR_HOUR)
+    hours = packed(bids).repartition(*SENSOR_HOUR)
     if details is not None:
-        hours = hours.join(details, list(SENSOR_HOUR))
+        hours = hours.join(details, list(SENSOR_HOUR), "left")
     return hours.sortWithinPartitions(*SENSOR_HOUR, "first_second", "wave")
 
 
@@ -125,8 +119,8 @@ def hour_segments(batches: Batches) -> Iterator[Segments]:
     """
     held_heads, held_ticks = [], []
     for batch in batches:
-        bids = elements(batch, "bids", missing=0).reshape(-1, READINGS_PER_MESSAGE)
-        heads = pa.concat_batches([*held_heads, batch.drop_columns("bids")])
+        bids = elements(batch, "readings", missing=0).reshape(-1, READINGS_PER_MESSAGE)
+        heads = pa.concat_batches([*held_heads, batch.drop_columns("readings")])
         heads, ticks = _merge_waves(heads, np.concatenate([*held_ticks, bids & ((1 << _TICK_BITS) - 1)]))
         last_hour = group_starts(heads, SENSOR_HOUR)[-1]
         yield from _as_segments(heads[:last_hour], ticks[:last_hour])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.bits import bit, highest_bit
+from gaugefold.functions.columns import computed_once
 from gaugefold.functions.readings import packed, reading_count, seconds_mask
 from gaugefold.functions.text import is_storable_name
 from gaugefold.functions.times import DAY, HOUR, MINUTE, Grain, between, instant
@@ -30,9 +31,9 @@ def raw_quality(messages: DataFrame) -> DataFrame:
         "early_arrivals": F.col("ingest_time") < F.col("sensed_time"),
         "bad_names": ~is_storable_name(name) | name.startswith(" ") | name.endswith(" "),
     }
-    distinct = packed(messages).groupBy(*MESSAGE_HEADER, "readings").count()
+    distinct = packed(messages.withColumn("present", reading_count())).groupBy(*MESSAGE_HEADER, "present", "readings")
     return (
-        distinct.withColumn("present", reading_count())
+        distinct.count()
         .groupBy(DAY.date("sensed_time").alias("sensed_date"))
         .agg(
             F.sum(copies).alias("messages"),
@@ -99,9 +100,9 @@ def hourly_coverage(master: DataFrame, messages: DataFrame, start: datetime, end
     if start >= end:
         raise ValueError("the period must end after it starts")
     heard = (
-        packed(messages.where(between("sensed_time", start, end)))
+        computed_once(messages.where(between("sensed_time", start, end)), seconds=seconds_mask())
         .groupBy("sensor_id", MINUTE.start("sensed_time").alias("minute"))
-        .agg(F.bit_or(seconds_mask()).alias("seconds"))
+        .agg(F.bit_or("seconds").alias("seconds"))
         .groupBy("sensor_id", HOUR.number("minute").alias("hour"))
         .agg(F.count("*").alias("minutes_present"), F.sum(F.bit_count("seconds")).alias("seconds_present"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugefold.functions.bits import bit
-from gaugefold.functions.readings import packed
 from gaugefold.functions.text import sensor_family
 from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, Grain
 from gaugefold.functions.totals import (
@@ -31,7 +30,7 @@ from gaugefold.schemas import MESSAGE_KEY, ROLLUP, SENSOR
 
 def roll_up_messages(messages: DataFrame, bucket: Column) -> DataFrame:
     """One row per sensor and value of ``bucket``, from the readings of wide messages."""
-    totals = packed(messages).groupBy(*SENSOR, bucket.alias("sensed_time")).agg(*reading_totals())
+    totals = messages.groupBy(*SENSOR, bucket.alias("sensed_time")).agg(*reading_totals())
     return totals.select(*MESSAGE_KEY, *rollup_values())
 
 
@@ -76,7 +75,7 @@ def _weighted_row(batches: Column) -> list[Column | str]:
 def hour_totals(messages: DataFrame) -> DataFrame:
     """Hour rows weighted by readings. They keep their count and sum, so later batches can be added."""
     hour = HOUR.start("sensed_time").alias("sensed_time")
-    return packed(messages).groupBy(*SENSOR, hour).agg(*reading_totals()).select(*_weighted_row(F.lit(1)))
+    return messages.groupBy(*SENSOR, hour).agg(*reading_totals()).select(*_weighted_row(F.lit(1)))
 
 
 def add_hour_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def add_hour_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def average_drift(messages: DataFrame) -> DataFrame:
     """Per sensor and day, the mean of the readings next to the cascade's average of averages."""
     minute = MINUTE.start("sensed_time").alias("sensed_time")
-    rows = packed(messages).groupBy(*SENSOR, minute).agg(*reading_totals())
+    rows = messages.groupBy(*SENSOR, minute).agg(*reading_totals())
     rows = rows.withColumn("cascade_avg", mean_of_totals())
     for grain in (HOUR, DAY):
         of_averages = exact_mean(F.sum("cascade_avg"), F.count("cascade_avg")).alias("cascade_avg")

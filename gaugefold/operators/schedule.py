@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.readings import packed
 from gaugefold.functions.times import (
     DAY,
     HOUR,
@@ -77,7 +76,7 @@ def scheduled_hours(messages: DataFrame) -> DataFrame:
     of them that arrived before it ran.
     """
     minutes = (
-        packed(messages.where(~misses_run(HOUR)))
+        messages.where(~misses_run(HOUR))
         .groupBy(*SENSOR, MINUTE.start("sensed_time").alias("sensed_time"), MINUTE.start("ingest_time"))
         .agg(*reading_totals())
         .select(*MESSAGE_KEY, *rollup_values())
@@ -92,3 +91,17 @@ def late_messages_report(messages: DataFrame) -> DataFrame:
         *(F.count_if(misses_run(grain)).alias(f"missed_{grain.name}") for grain in RUN_DELAYS),
         F.max(elapsed("sensed_time", "ingest_time", SECOND.length)).alias("max_delay_seconds"),
     )
+
+
+def schedule_reach(messages: DataFrame) -> DataFrame:
+    """Per day, the messages that arrive in time for the hour and the day job, under either set of rules.
+
+    The standard rules roll a bucket up shortly after its end. The legacy rules take it shortly after
+    its start, while it is still open, and never come back for the rest.
+    """
+    counts = []
+    for grain in (HOUR, DAY):
+        seen_open = F.col("ingest_time") < shifted(grain.start("sensed_time"), RUN_DELAYS[grain])
+        counts.append(F.count_if(~misses_run(grain)).alias(f"before_{grain.name}_run"))
+        counts.append(F.count_if(seen_open).alias(f"before_legacy_{grain.name}_run"))
+    return messages.groupBy(DAY.date("sensed_time").alias("sensed_date")).agg(F.count("*").alias("messages"), *counts)

@@ -1,8 +1,8 @@
 """The incremental roll-up jobs, their cascade, and repairs after late data."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from gaugefold.functions.times import (
     FIRST_INSTANT,
     LAST_INSTANT,
     ROLLUP_GRAINS,
+    Grain,
     between,
     from_micros,
     in_buckets,
@@ -22,7 +23,7 @@ from gaugefold.operators.rollup import add_hour_totals, hour_totals, require_ali
 from gaugefold.operators.rules import StandardRules
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.merging import merge_into
-from gaugefold.sources.partitioned import PartitionedTable, Staged, Version
+from gaugefold.sources.partitioned import PartitionedTable, Staged, Version, rows_between
 
 _MARK = "rolled_at"
 
@@ -76,21 +77,21 @@ class RollupJob:
     def is_due(self, as_of: datetime) -> bool:
         return (self.mark() or FIRST_INSTANT) < self.rules.next_mark(as_of)
 
-    def write(self, as_of: datetime) -> WrittenRun | None:
+    def write(self, as_of: datetime, wait: timedelta = timedelta()) -> WrittenRun | None:
         """The first half of `run`. None means that no bucket has closed since the last run."""
         self.set_up()
         base = self.target.version()
-        last, mark = _mark_of(base), self.rules.next_mark(as_of)
+        last, mark = _mark_of(base), self.rules.next_mark(as_of - wait)
         if as_of < last:
             raise RunBeforeMark(f"{self.target.path} stands at {last}, after the run time {as_of}")
         if mark <= last:
             return None
-        rows = self.rules.roll_up(self._input(self.rules.clock, self.rules.limit(last), self.rules.limit(mark)), mark)
-        return WrittenRun(self.target, base, self._stage(rows, mark), mark)
+        due = rows_between(self.source, self.rules.clock, self.rules.limit(last), self.rules.limit(mark))
+        return WrittenRun(self.target, base, self._stage(self.rules.roll_up(due, mark), mark), mark)
 
-    def run(self, as_of: datetime) -> None:
-        """Roll up what is due at ``as_of``. After a failure at any point, just run again."""
-        if written := self.write(as_of):
+    def run(self, as_of: datetime, wait: timedelta = timedelta()) -> None:
+        """Roll up the buckets that closed ``wait`` or more before ``as_of``. After a failure, run again."""
+        if written := self.write(as_of, wait):
             written.commit()
 
     def rebuild(self, days: Iterable[date]) -> None:
@@ -115,11 +116,6 @@ class RollupJob:
         staged = self._stage(self.rules.roll_up(rows, mark), mark)
         self.target.commit(base, staged, drop=partitions)
 
-    def _input(self, column: str, start: datetime, end: datetime) -> DataFrame:
-        if isinstance(self.source, DataFrame):
-            return self.source.where(between(column, start, end))
-        return self.source.read_between(column, start, end)
-
     def _stage(self, rows: DataFrame, mark: datetime | None) -> Staged:
         rolled_at = instant(mark) if mark else F.lit(None).cast("timestamp")
         return self.target.stage(require_aligned(rows, self.rules.alignment).withColumn(_MARK, rolled_at))
@@ -139,17 +135,19 @@ def run_cascade(
     as_of: datetime,
     messages: DataFrame | None = None,
     rules: type[StandardRules] = StandardRules,
+    waits: Mapping[Grain, timedelta] | None = None,
 ) -> None:
     """Bring the minute, hour, day and week tables up to ``as_of``, each from the one before it.
 
     Missing tables and marks are created. Grains with nothing due are skipped, so one call a minute
-    serves all four, and a call after a failure resumes at the grain that did not finish.
+    serves all four, and a call after a failure resumes at the grain that did not finish. On live
+    data, pass the timetable's `RUN_DELAYS` as ``waits``: an hour's last messages arrive after its end.
     """
     jobs = cascade_jobs(warehouse, messages, rules)
     for job in jobs:
         job.set_up()
     for job in jobs:
-        job.run(as_of)
+        job.run(as_of, (waits or {}).get(job.rules.grain, timedelta()))
 
 
 def backfill(warehouse: Warehouse, arrived_since: datetime) -> list[date]:

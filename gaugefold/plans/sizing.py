@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gaugefold.functions.readings import packed, reading_count, reading_sum
+from gaugefold.functions.readings import list_count, list_sum, packed, reading_count, reading_sum
 from gaugefold.functions.text import size_text
 from gaugefold.functions.totals import counted_readings
 from gaugefold.operators.combine import labelled_union, union_all
@@ -55,8 +55,8 @@ def _try_layout(messages: DataFrame, folder: str, layout: str, compressed: bool)
     codec = COMPACT_CODEC if compressed else "uncompressed"
     table = PartitionedTable(messages.sparkSession, f"{folder}/{layout}-{codec}", _LAYOUTS[layout])
     table.append(messages if layout == "wide" else packed(messages), {"copy": 1}, codec)
-    stored = packed(with_files(table)) if layout == "wide" else with_files(table)
-    return measured(stored, value_count=reading_count(), value_sum=reading_sum()).select(
+    count, total = (reading_count(), reading_sum()) if layout == "wide" else (list_count(), list_sum())
+    return measured(with_files(table), value_count=count, value_sum=total).select(
         F.lit(layout).alias("layout"),
         F.lit(compressed).alias("compressed"),
         "row_count",

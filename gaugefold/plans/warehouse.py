@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from gaugefold import schemas
 from gaugefold.functions.times import DAY, ROLLUP_GRAINS, WEEK, Grain
+from gaugefold.session import prepare_for_wide_rows
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import PartitionedTable
 from gaugefold.sources.snapshots import SnapshotTable
@@ -16,6 +17,7 @@ class Warehouse:
     """Names the tables below one folder. A table comes into being with its first write."""
 
     def __init__(self, spark: SparkSession, root: str):
+        prepare_for_wide_rows(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
 

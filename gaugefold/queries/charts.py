@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugefold.functions.times import LAST_INSTANT
 from gaugefold.operators import dashboard, downsample, point_lists
+from gaugefold.plans.charts import chart_closed_hours
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.files import work_folder, write_parquet
 from gaugefold.sources.tables import read_table
@@ -46,9 +48,9 @@ def lttb_fit_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lttb_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 120 chart points for each sensor and hour, chosen from its per-second readings."""
-    charts = Warehouse.fresh(spark).chart_points
-    charts.overwrite(downsample.hourly_chart_points(read_table(spark, data_dir, "sensors")))
-    return charts.read()
+    warehouse = Warehouse.fresh(spark)
+    chart_closed_hours(warehouse, LAST_INSTANT, read_table(spark, data_dir, "sensors"))
+    return warehouse.chart_points.read()
 
 
 def lttb_full_history(spark: SparkSession, data_dir: str) -> DataFrame:

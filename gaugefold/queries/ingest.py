@@ -4,30 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from gaugefold.functions.readings import packed
-from gaugefold.functions.times import DAY, HOUR
+from gaugefold.functions.times import HOUR, utc
 from gaugefold.operators import inventory, messages, points
 from gaugefold.plans import ingest
 from gaugefold.plans.warehouse import Warehouse
+from gaugefold.queries.common import FIRST_LOAD, loaded_warehouse, stored_messages
 from gaugefold.schemas import LINE_KEY, MESSAGE_HEADER, RAW, record
-from gaugefold.sources import csv_lines
+from gaugefold.sources import csv_lines, synthetic
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import PartitionedTable
 from gaugefold.sources.tables import read_table
 
-_FIRST_LOAD = {"initial load": 1}
-
-
-def stored_messages(warehouse: Warehouse, *leading: str) -> DataFrame:
-    """The raw table with its readings as one list."""
-    return packed(warehouse.raw.read()).select(*leading, *MESSAGE_HEADER, "readings")
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A fresh warehouse whose raw table holds ``sensors``."""
-    warehouse = Warehouse.fresh(spark)
-    ingest.load_messages(warehouse, read_table(spark, data_dir, "sensors"), _FIRST_LOAD)
-    return warehouse
-
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV lines into the raw table and return it, each row with its file and line."""
@@ -59,8 +46,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the messages as headerless CSV files, load them back, and list the records by day."""
     folder = work_folder(spark, "export")
     csv_lines.write_export(read_table(spark, data_dir, "sensors"), folder)
-    exported = csv_lines.read_export(spark, folder)
-    return exported.select(DAY.date("sensed_time").alias("sensed_date"), csv_lines.format_line().alias("csv_line"))
+    return csv_lines.formatted_lines(csv_lines.read_export(spark, folder))
 
 
 def files_to_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +74,7 @@ def array_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the array-layout messages into the wide raw table under their master names."""
     warehouse = Warehouse.fresh(spark)
     arrays, master = (read_table(spark, data_dir, name) for name in ("sensor_arrays", "sensor_master"))
-    ingest.load_arrays(warehouse, arrays, master, _FIRST_LOAD)
+    ingest.load_arrays(warehouse, arrays, master, FIRST_LOAD)
     return stored_messages(warehouse)
 
 
@@ -102,3 +88,11 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = PartitionedTable(spark, work_folder(spark, "cleaned"), record(RAW, versions=LongType()))
     cleaned.overwrite(messages.latest_versions(read_table(spark, data_dir, "sensors")))
     return packed(cleaned.read()).select(*MESSAGE_HEADER, "readings", "versions")
+
+
+def generate_trial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an hour of made-up messages from every sensor in the master, to try an installation at its size."""
+    warehouse, start = Warehouse.fresh(spark), utc("2024-06-01")
+    made_up = synthetic.synthetic_messages(read_table(spark, data_dir, "sensor_master"), start, start + HOUR.length)
+    ingest.load_messages(warehouse, made_up, FIRST_LOAD)
+    return stored_messages(warehouse)

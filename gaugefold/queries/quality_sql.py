@@ -16,13 +16,13 @@ FROM {MESSAGES} GROUP BY 1
 ROLLUP_VIOLATIONS = with_steps(
     """
     SELECT grain, sensor_id, sensor_name, bucket, rule, count(*) AS bad_rows
-    FROM (SELECT *, unnest(rules) AS rule FROM judged) WHERE rule IS NOT NULL GROUP BY ALL
+    FROM (SELECT *, unnest(rules) AS rule FROM checked) WHERE rule IS NOT NULL GROUP BY ALL
     """,
     stored=" UNION ALL ".join(
         f"SELECT '{grain}' AS grain, {cut(grain)} AS bucket, * FROM {history(grain)}"
         for grain in ("minute", "hour", "day")
     ),
-    judged="""
+    checked="""
     SELECT *, [
         CASE WHEN sensed_time <> bucket THEN 'unaligned' END,
         CASE WHEN count(*) OVER (PARTITION BY grain, sensor_id, sensor_name, bucket) > 1 THEN 'repeated' END,

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
 
-from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, Grain, between, utc
+from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, between, utc
 from gaugefold.operators import rollup, schedule
 from gaugefold.operators.combine import labelled_union
 from gaugefold.operators.rules import LegacyRules, StandardRules
@@ -127,6 +127,11 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.late_messages_report(read_table(spark, data_dir, "sensors"))
 
 
+def legacy_schedule_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how few messages the legacy rules catch on the live timetable, next to the standard ones."""
+    return schedule.schedule_reach(read_table(spark, data_dir, "sensors"))
+
+
 def rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hour table from the early messages, then rebuild just the days that the later ones touch."""
     cutoff = utc("2025-01-04")

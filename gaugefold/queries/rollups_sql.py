@@ -127,6 +127,15 @@ SELECT sensor_id, sensor_name, CAST(sensed_time AS DATE) AS sensed_date, count(*
 FROM {MESSAGES} GROUP BY 1, 2, 3
 """
 
+SCHEDULE_REACH = f"""
+SELECT CAST(sensed_time AS DATE) AS sensed_date, count(*) AS messages,
+    count(*) FILTER (ingest_time < {cut("hour")} + INTERVAL 61 MINUTE) AS before_hour_run,
+    count(*) FILTER (ingest_time < {cut("hour")} + INTERVAL 1 MINUTE) AS before_legacy_hour_run,
+    count(*) FILTER (ingest_time < {cut("day")} + INTERVAL '1 day 10 minutes') AS before_day_run,
+    count(*) FILTER (ingest_time < {cut("day")} + INTERVAL 10 MINUTE) AS before_legacy_day_run
+FROM {MESSAGES} GROUP BY 1
+"""
+
 BACKFILLED_HOURS = f"""
 SELECT *, {cut("day")} IN (SELECT {cut("day")} FROM {MESSAGES} WHERE ingest_time >= '2025-01-04') AS rebuilt
 FROM {rolled_up(minutes_of(), "hour")}

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.readings import packed, reading_count, reading_sum
+from gaugefold.functions.readings import list_count, list_sum, reading_count, reading_sum
 from gaugefold.functions.times import DAY, WEEK, utc
 from gaugefold.operators import inventory, rollup, traffic
 from gaugefold.operators.combine import labelled_union
 from gaugefold.plans import sizing, upkeep
 from gaugefold.plans.warehouse import Warehouse
-from gaugefold.queries.ingest import loaded_warehouse
-from gaugefold.schemas import READING_SUM, ROLLUP, ROLLUP_VALUES
+from gaugefold.queries.common import loaded_warehouse
+from gaugefold.schemas import RAW, READING_SUM, ROLLUP_VALUES
 from gaugefold.session import side_by_side
 from gaugefold.sources.files import materialized, work_folder
 from gaugefold.sources.partitioned import PartitionedTable
@@ -36,8 +36,9 @@ def _store_and_compress(spark: SparkSession, data_dir: str, name: str) -> DataFr
     upkeep.compress_old(table, _DAILY_UPKEEP)
 
     rows = sizing.with_files(table).withColumn("partition_date", table.partition())
-    rows = rows.withColumn("readings", F.array(*ROLLUP_VALUES)) if table.schema == ROLLUP else packed(rows)
-    days = sizing.measured(rows, ["partition_date"], value_count=reading_count(), value_sum=reading_sum())
+    values = F.array(*ROLLUP_VALUES)
+    count, total = (reading_count(), reading_sum()) if table.schema == RAW else (list_count(values), list_sum(values))
+    days = sizing.measured(rows, ["partition_date"], value_count=count, value_sum=total)
     return days.select(
         "partition_date",
         upkeep.is_compressed(table).alias("compressed"),

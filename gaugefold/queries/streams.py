@@ -9,7 +9,7 @@ from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK
 from gaugefold.operators.alerts import usual_ranges
 from gaugefold.operators.combine import labelled_union
 from gaugefold.plans.warehouse import Warehouse
-from gaugefold.queries.ingest import stored_messages
+from gaugefold.queries.common import stored_messages
 from gaugefold.sources.files import materialized
 from gaugefold.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from gaugefold.streaming import alerts, ingest, windows

@@ -35,7 +35,9 @@ CLOSED_BUCKETS = all_grains(
     weeks=f"FROM {rolled_up('days', 'week')} WHERE sensed_time + INTERVAL 7 DAY <= {_WATERMARK}",
 )
 
-CLOSED_HOURLY_POINTS = f"SELECT * FROM ({hourly_points_of(_ON_TIME)}) WHERE hour_start + INTERVAL 1 HOUR <= {_WATERMARK}"
+CLOSED_HOURLY_POINTS = f"""
+SELECT * FROM ({hourly_points_of(_ON_TIME)}) WHERE hour_start + INTERVAL 1 HOUR <= {_WATERMARK}
+"""
 
 SILENCES = with_steps(
     """

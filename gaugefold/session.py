@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_FUSED_COLUMNS = "spark.sql.codegen.maxFields"
+
 _settings_lock = threading.Lock()
 _setting_users: Counter = Counter()
 _former_values: dict[tuple[int, str], str | None] = {}
@@ -23,6 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Have Spark generate many small methods for raw messages, unless the session has its own setting.
+
+    Fusing all 64 columns into one method overtaxes the JVM's compiler and makes a job up to three
+    times as slow. This is the only setting that the library leaves changed, and it affects no result.
+    """
+    if spark.conf.get(_FUSED_COLUMNS, None) is None:
+        spark.conf.set(_FUSED_COLUMNS, "50")
+
+
 @contextmanager
 def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold session settings for a block; the last thread to leave puts the former values back."""

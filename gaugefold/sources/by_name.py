@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from gaugefold.schemas import RAW, record
-from gaugefold.sources.files import Folder, write_parquet
+from gaugefold.sources.files import Folder, balanced_by, write_parquet
 
 _GROUP_COUNT_FILE = "_name_groups"
 _GROUP_BYTES = 256 * 1024**2
@@ -35,11 +35,8 @@ class NameOrderedCopy:
     @classmethod
     def write(cls, messages: DataFrame, path: str, groups: int) -> "NameOrderedCopy":
         """Store ``messages`` in a new folder. Rebalancing splits the group of a flooding name."""
-        arranged = (
-            messages.withColumn("name_group", _group_of(F.col("sensor_name"), groups))
-            .hint("rebalance", F.col("name_group"))
-            .sortWithinPartitions("name_group", "sensor_name", "sensor_id", "sensed_time")
-        )
+        grouped = balanced_by(messages.withColumn("name_group", _group_of(F.col("sensor_name"), groups)), "name_group")
+        arranged = grouped.sortWithinPartitions("name_group", "sensor_name", "sensor_id", "sensed_time")
         write_parquet(arranged, path, "name_group")
         Folder(messages.sparkSession, path).publish_text(_GROUP_COUNT_FILE, str(groups))
         return cls(messages.sparkSession, path)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.text import is_storable_name, matches, parse_instant, parse_reading
+from gaugefold.functions.columns import computed_once
+from gaugefold.functions.text import is_storable_name, matches, parse_instant, parse_readings
 from gaugefold.schemas import READINGS_PER_MESSAGE
 
 # Members are read as variants, which keep the JSON type: 12 is no name and "1.5" is no reading.
@@ -40,7 +41,7 @@ def parse_changes(changes: DataFrame) -> DataFrame:
     message = {
         "sensor_name": _string_member("sensor_name"),
         "sensed_time": parse_instant(F.col("time_text"), _ISO_TIME),
-        "readings": F.transform(reading_texts, parse_reading),
+        "readings": parse_readings(F.col("reading_texts"), F.col("list_text")),
     }
     requirements = {
         "bad_json": F.col("json.whole") & F.col("json.message").isNotNull(),
@@ -48,13 +49,9 @@ def parse_changes(changes: DataFrame) -> DataFrame:
         "bad_time": F.col("sensed_time").isNotNull(),
         "bad_number": matches(F.col("list_text"), _NUMBERS_AND_NULLS),
         "reading_count": F.size("readings") == READINGS_PER_MESSAGE,
-        "overflow": F.size(F.array_compact("readings")) == F.size(F.array_remove(reading_texts, "")),
+        "overflow": F.size(F.array_compact("readings")) == F.size(F.array_remove("reading_texts", "")),
     }
     reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()))
-    return (
-        changes.withColumn("json", _message(F.col("body")))
-        .withColumns(texts)
-        .withColumns(message)
-        .withColumn("reason", reason)
-        .drop("json", *texts)
-    )
+    members = changes.withColumn("json", _message(F.col("body"))).withColumns(texts)
+    parsed = members.withColumn("reading_texts", reading_texts).withColumns(message)
+    return computed_once(parsed, reason=reason).drop("json", "reading_texts", *texts)

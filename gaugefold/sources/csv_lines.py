@@ -8,7 +8,9 @@ checked here against the declared raw schema, with built-in expressions.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugefold.functions.text import is_number, matches, parse_instant, parse_reading
+from gaugefold.functions.columns import computed_once
+from gaugefold.functions.readings import packed
+from gaugefold.functions.text import are_numbers, matches, parse_instant, parse_readings
 from gaugefold.functions.times import DAY
 from gaugefold.schemas import MAX_NAME_LENGTH, MESSAGE_HEADER, RAW, SECONDS
 
@@ -46,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "sensor_name": header["sensor_name"],
         "sensed_time": parse_instant(header["sensed_time"], _TIME),
         "ingest_time": parse_instant(header["ingest_time"], _TIME),
-        "readings": F.transform(reading_texts, parse_reading),
+        "readings": parse_readings(reading_texts, F.col("raw_line")),
     }
     reason = (
         F.when(~F.array_size("fields").eqNullSafe(len(RAW)), "field_count")
@@ -54,11 +56,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("sensor_id").isNull(), "bad_id")
         .when(F.length("sensor_name") > MAX_NAME_LENGTH, "long_name")
         .when(F.col("sensed_time").isNull() | F.col("ingest_time").isNull(), "bad_time")
-        .when(~F.forall(given_readings, is_number), "bad_number")
+        .when(~are_numbers(reading_texts, len(SECONDS)), "bad_number")
         .when(F.size(F.array_compact("readings")) < F.size(given_readings), "overflow")
     )
-    split = lines.withColumn("fields", _fields(F.col("raw_line")))
-    return split.withColumns(message).withColumn("reason", reason).drop("fields")
+    split = computed_once(lines, fields=_fields(F.col("raw_line")))
+    return computed_once(split.withColumns(message), reason=reason).drop("fields")
 
 
 def located_text(text: DataFrame) -> DataFrame:
@@ -94,25 +96,27 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_lines(located_text(spark.read.text(folder, recursiveFileLookup=True)))
 
 
-def format_line() -> Column:
-    """A raw message as one CSV record, with UTC times to the microsecond."""
+def _record() -> Column:
     name = F.col("sensor_name")
     in_quotes = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
     time_options = {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"}
-    readings = ", ".join(f"coalesce(string({second}), '')" for second in SECONDS)
     return F.concat_ws(
         ",",
         F.col("sensor_id"),
         F.when((name == "") | name.rlike(r'[,"\r\n]'), in_quotes).otherwise(name),
         F.to_csv(F.struct("sensed_time", "ingest_time"), time_options),
-        F.expr(f"concat_ws(',', {readings})"),
+        F.array_join(F.col("readings").cast("array<string>"), ",", ""),
     )
 
 
+def formatted_lines(messages: DataFrame) -> DataFrame:
+    """Each message's ``sensed_date`` and its ``csv_line``, with UTC times to the microsecond."""
+    return packed(messages).select(DAY.date("sensed_time").alias("sensed_date"), _record().alias("csv_line"))
+
+
 def write_export(messages: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
     """Write raw messages as UTF-8 CSV files without a header, in one subfolder per UTC day."""
-    lines = messages.select(format_line().alias("line"), DAY.date("sensed_time").alias("sensed_date"))
-    lines.write.partitionBy("sensed_date").option("maxRecordsPerFile", rows_per_file).text(folder)
+    formatted_lines(messages).write.partitionBy("sensed_date").option("maxRecordsPerFile", rows_per_file).text(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,21 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugefold.session import holding
 
 FAST_CODEC = "snappy"
 COMPACT_CODEC = "zstd"
 
-# Filters can skip files by int64 timestamps, but not by Spark's default INT96 ones. And one generated
-# method for all 64 raw columns is too much for the JVM's compiler, which makes a write thrice as slow.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", "spark.sql.codegen.maxFields": "50"}
+WRITE_SETTINGS = {
+    # Filters can skip files by int64 timestamps, but not by Spark's default INT96 ones.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Opening a file costs the same however few rows it gets, so idle cores share even small writes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+}
+
+_BALANCE_SLOTS = 512
 
 
 class Folder:
@@ -98,6 +104,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return NewFolder(spark, shared_root(spark), label).path
 
 
+def balanced_by(rows: DataFrame, column: str) -> DataFrame:
+    """Gather the rows of each value of ``column`` for writing, in as many tasks as their size calls for.
+
+    Adaptive execution merges small values into one task and splits large ones over many, so files
+    come out well sized however unevenly the rows fall. The many slots keep values from sharing one.
+    """
+    return rows.hint("rebalance", _BALANCE_SLOTS, F.col(column))
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
     """Write to a folder that does not exist yet."""
     with holding(rows.sparkSession, WRITE_SETTINGS):

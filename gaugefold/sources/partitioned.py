@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugefold.functions.times import DAY, WEEK, Grain, between, midnight, to_micros
-from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder, write_parquet
+from gaugefold.session import holding
+from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder, balanced_by, write_parquet
 
 Marks = Mapping[str, int]
 
+# Up to two months of days are listed sooner one by one than by a Spark job with a task for each.
+_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed what this one had read. Nothing was committed; run the job again."""
@@ -128,17 +132,12 @@ class PartitionedTable:
     def stage(self, rows: DataFrame, codec: str = FAST_CODEC) -> Staged:
         """Write rows to a new folder, where they stay invisible until `commit` names them.
 
-        Rebalancing merges small partitions into one task and splits large ones over many, so files
-        come out well sized however unevenly the rows fall. Sorting keeps each sensor's rows
-        together, for compression and for Parquet's statistics.
+        Sorting keeps each sensor's rows together, for compression and for Parquet's statistics.
         """
         folder = NewFolder(self.spark, f"{self.path}/data", codec)
         order = [name for name in ("sensor_name", "sensor_id") if name in self.schema.names]
-        arranged = (
-            rows.selectExpr(*self.schema.names)
-            .withColumn(self.partition_column, self.partition())
-            .hint("rebalance", F.col(self.partition_column))
-        )
+        dated = rows.selectExpr(*self.schema.names).withColumn(self.partition_column, self.partition())
+        arranged = balanced_by(dated, self.partition_column)
         arrivals = Observation() if "ingest_time" in self.schema.names else None
         if arrivals:
             arranged = arranged.observe(arrivals, F.max(F.unix_micros("ingest_time")).alias("latest"))
@@ -212,7 +211,8 @@ class PartitionedTable:
         return f"{self.path}/data/{folder}/{self.partition_column}={day}"
 
     def _scan(self, pieces: Iterable[tuple[str, date]]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(self._location(*piece) for piece in pieces))
+        with holding(self.spark, _LISTING_SETTINGS):
+            return self.spark.read.schema(self.schema).parquet(*(self._location(*piece) for piece in pieces))
 
     def _publish(self, version: Version) -> bool:
         """A thousand version files share a folder, so the newest is found quickly even after years."""
@@ -220,6 +220,13 @@ class PartitionedTable:
         return self._files.publish_text(f"versions/{thousand:09d}/{rest:03d}.json", version.to_json())
 
 
+def rows_between(source: PartitionedTable | DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
+    """The rows with ``start <= column < end`` of a stored table or of any other input."""
+    if isinstance(source, PartitionedTable):
+        return source.read_between(column, start, end)
+    return source.where(between(column, start, end))
+
+
 def _following(current: Version, staged: Staged | None, drop: set[date], marks: Marks) -> Version:
     partitions = {day: folders for day, folders in current.partitions.items() if day not in drop}
     kept = set().union(*partitions.values())

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from gaugefold.functions.shards import shard_of
 from gaugefold.session import holding
-from gaugefold.sources.files import WRITE_SETTINGS, Folder
+from gaugefold.sources.files import WRITE_SETTINGS, Folder, balanced_by
 
 # Spark ends the name of a bucket's file with its number, as in part-00003-<id>_00017.c000.parquet.
 _SHARD_IN_FILE_NAME = r"_(\d+)\.c\d+[^/]*$"
@@ -35,7 +35,7 @@ class ShardedTable:
     def write(self, rows: DataFrame) -> None:
         """Fill the new table. Rebalancing lets many tasks write the shard of a flooding id."""
         name = _scratch_name()
-        arranged = rows.withColumn("shard", shard_of(self.shards)).hint("rebalance", F.col("shard")).drop("shard")
+        arranged = balanced_by(rows.withColumn("shard", shard_of(self.shards)), "shard").drop("shard")
         writer = arranged.write.bucketBy(self.shards, "sensor_id").sortBy("sensor_id", "sensed_time")
         with holding(self.spark, WRITE_SETTINGS):
             writer.saveAsTable(name, format="parquet", path=self.path)

@@ -40,7 +40,8 @@ def synthetic_messages(master: DataFrame, start: datetime, end: datetime, seed:
         raise ValueError("the period must hold the start of a minute")
     sensors = master_names(master)
     # The output is far larger than the master, so Spark cannot tell from its input how many tasks it takes.
-    tasks = max(master.sparkSession.sparkContext.defaultParallelism, sensors.count() * (after - first) // _ROWS_PER_TASK)
+    rows = sensors.count() * (after - first)
+    tasks = max(master.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     pieces = F.sequence(F.lit(first), F.lit(after - 1), F.lit(_MINUTES_PER_PIECE))
     minutes = F.sequence("piece", F.least(F.col("piece") + _MINUTES_PER_PIECE, F.lit(after)) - 1)
     seconds = F.sequence(F.lit(0), F.lit(READINGS_PER_MESSAGE - 1))

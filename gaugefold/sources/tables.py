@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugefold import schemas
+from gaugefold.session import prepare_for_wide_rows
 
 INPUT_SCHEMAS = {
     "sensors": schemas.RAW,
@@ -25,4 +26,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which saves Spark a job to infer it."""
+    prepare_for_wide_rows(spark)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))

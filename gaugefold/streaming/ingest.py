@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugefold.functions.times import MINUTE, SECOND, from_micros
-from gaugefold.functions.totals import counted_readings, reading_totals
+from gaugefold.functions.totals import counted_readings, list_totals
 from gaugefold.operators.messages import first_arrivals, newest_changes
 from gaugefold.operators.traffic import add_family_load, family_load
 from gaugefold.plans.ingest import (
@@ -50,7 +50,7 @@ def _load_and_record(warehouse: Warehouse, lines: DataFrame, receipt: Marks) ->
             _unseen(warehouse, checked)
             .withColumn("readings", F.when(is_valid, F.col("readings")))
             .groupBy("file_name", "file_time")
-            .agg(F.count_if(is_valid).alias("loaded_lines"), F.count("reason").alias("rejected_lines"), *reading_totals())
+            .agg(F.count_if(is_valid).alias("loaded_lines"), F.count("reason").alias("rejected_lines"), *list_totals())
         )
         warehouse.file_loads.append(per_file.select("*", *counted_readings()), receipt)
         store_lines(warehouse, checked)

@@ -6,8 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugefold.session import holding
-from gaugefold.sources.files import WRITE_SETTINGS
 from gaugefold.sources.partitioned import Marks, PartitionedTable
 
 Queries = list[StreamingQuery]
@@ -28,9 +26,7 @@ def start_batches(
         store(batch, {f"stream {query_id or checkpoint}": batch_id})
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_with_receipt).trigger(**trigger)
-    with holding(stream.sparkSession, WRITE_SETTINGS):
-        return writer.start(checkpointLocation=checkpoint)
+    return stream.writeStream.foreachBatch(store_with_receipt).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def append_closed(table: PartitionedTable, rows: DataFrame, receipt: Marks) -> None:

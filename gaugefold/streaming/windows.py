@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugefold.functions.readings import packed
 from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, from_micros, shifted
 from gaugefold.functions.totals import reading_totals, rollup_totals, rollup_values
 from gaugefold.operators.downsample import thin_hours
@@ -47,7 +46,7 @@ def _set_aside(
 
 
 def _minute_windows(on_time: DataFrame) -> DataFrame:
-    windows = packed(on_time).groupBy(*SENSOR, F.window("sensed_time", _duration(MINUTE.length)))
+    windows = on_time.groupBy(*SENSOR, F.window("sensed_time", _duration(MINUTE.length)))
     return windows.agg(*reading_totals()).select(*SENSOR, "window", *rollup_values())
 
 

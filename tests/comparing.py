@@ -40,7 +40,7 @@ def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
             database.sql(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} ORDER BY ALL").fetchall()
             for one, other in (("actual", "expected"), ("expected", "actual"))
         )
-        assert not surplus and not lacking, f"{len(surplus)} surplus {surplus[:3]}, {len(lacking)} lacking {lacking[:3]}"
+        assert not surplus and not lacking, f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
 
         for name in doubles:
             found, wanted = (
