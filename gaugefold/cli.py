@@ -82,7 +82,7 @@ def _generate(warehouse: Warehouse, args: argparse.Namespace) -> None:
         ingest.load_messages(warehouse, synthetic.synthetic_messages(master, start, end), load)
     else:
         clock = warehouse.spark.readStream.format("rate").load()
-        wait_for(start_test_feed(warehouse, master, clock, timedelta(seconds=10)))
+        wait_for(start_test_feed(warehouse, clock, master, timedelta(seconds=10)))
 
 
 def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:

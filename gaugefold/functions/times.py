@@ -87,7 +87,8 @@ class Grain:
 
     def date(self, times: Column | str) -> Column:
         """UTC date on which each time's bucket starts."""
-        return F.date_from_unix_date(DAY.number(self.start(times)).cast("int"))
+        in_first_day = times if self.length <= DAY.length else self.start(times)
+        return F.date_from_unix_date(DAY.number(in_first_day).cast("int"))
 
     def floor(self, moment: datetime) -> datetime:
         return self.origin + (moment - self.origin) // self.length * self.length

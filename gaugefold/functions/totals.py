@@ -32,25 +32,38 @@ def exact_mean(total: Column, count: Column) -> Column:
     return quotient.cast(READING)
 
 
-def _totals(total: Column, count: Column, least: Column, greatest: Column) -> list[Column]:
-    per_row = zip(_MERGES.items(), (total, count, least, greatest, F.lit(1)))
-    return [merge(value).alias(name) for (name, merge), value in per_row]
+def _of_one_row(total: Column, count: Column, least: Column, greatest: Column) -> dict[str, Column]:
+    return dict(zip(_MERGES, (total, count, least, greatest, F.lit(1))))
+
+
+def of_message() -> dict[str, Column]:
+    """The totals of one wide message."""
+    return _of_one_row(reading_sum(), reading_count(), least_reading(), greatest_reading())
+
+
+def of_rollup_row() -> dict[str, Column]:
+    """The totals of one roll-up row, whose average counts as one value."""
+    average, least, greatest = map(F.col, ROLLUP_VALUES)
+    return _of_one_row(average, average.isNotNull().cast("int"), least, greatest)
+
+
+def _aggregated(per_row: dict[str, Column]) -> list[Column]:
+    return [_MERGES[name](value).alias(name) for name, value in per_row.items()]
 
 
 def reading_totals() -> list[Column]:
     """Aggregates over the readings of wide messages."""
-    return _totals(reading_sum(), reading_count(), least_reading(), greatest_reading())
+    return _aggregated(of_message())
 
 
 def list_totals() -> list[Column]:
     """Aggregates over array-layout messages, whose ``readings`` may have any length or be null."""
-    return _totals(list_sum(), list_count(), F.array_min("readings"), F.array_max("readings"))
+    return _aggregated(_of_one_row(list_sum(), list_count(), F.array_min("readings"), F.array_max("readings")))
 
 
 def rollup_totals() -> list[Column]:
-    """Aggregates over roll-up rows, in which each row's average counts once."""
-    average, least, greatest = map(F.col, ROLLUP_VALUES)
-    return _totals(average, average.isNotNull().cast("int"), least, greatest)
+    """Aggregates over roll-up rows."""
+    return _aggregated(of_rollup_row())
 
 
 def merged_totals(window: WindowSpec | None = None) -> list[Column]:

@@ -46,12 +46,12 @@ def day_profiles(hours: DataFrame) -> DataFrame:
 
 def _assigned(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add ``cluster_no``. K-means draws its start by partition, so it is given a fixed arrangement."""
-    count = profiles.count()
-    if count == 0:
+    count, shapes = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    if min(clusters, shapes) <= 1:
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     arranged = vectors.repartition(1 + count // _PROFILES_PER_TASK, *SENSOR).sortWithinPartitions(*SENSOR)
-    k_means = KMeans(predictionCol="cluster_no", k=clusters, seed=seed, maxIter=100, tol=1e-6)
+    k_means = KMeans(predictionCol="cluster_no", k=min(clusters, shapes), seed=seed, initSteps=5, maxIter=100, tol=1e-6)
     return k_means.fit(arranged).transform(vectors)
 
 

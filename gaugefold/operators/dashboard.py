@@ -1,30 +1,39 @@
 """Answers to dashboard requests, each of which names a sensor and a time range.
 
 A popular name has many requests and many rows, and a join on the name alone would pair them all.
-Instead the rows are summed once into cells (single times, ten minutes, hours and days), and each
-request fetches the few cells that tile its range: whole days in the middle, finer cells at the ends.
+Instead the rows are summed once into cells of several widths, and each request fetches the few that
+tile its range: whole days in the middle, ever finer cells towards the ends. Cells are looked up by
+pages of bounded size, so a request's work does not grow with the number of rows in its range.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.batches import Batches, Segments, elements, in_slices, lengths
+from gaugefold.functions.columns import computed_once
 from gaugefold.functions.readings import from_ticks, to_ticks
-from gaugefold.functions.times import DAY, HOUR, MICROSECOND, MINUTE, RANGE_BOUNDS, elapsed, floor_div, half_open
-from gaugefold.functions.totals import merged_totals, reading_totals, rollup_totals, rollup_values
+from gaugefold.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    RANGE_BOUNDS,
+    SECOND,
+    Grain,
+    elapsed,
+    floor_div,
+    half_open,
+)
+from gaugefold.functions.totals import merged_totals, of_message, of_rollup_row, rollup_values
 from gaugefold.operators.combine import join_lookup
 from gaugefold.operators.downsample import placed, thin_long_series
 from gaugefold.schemas import SENSOR
 
-# Cell widths in microseconds, each with the width of the pages by which such cells are looked up.
-_PAGE_WIDTHS = {
-    1: 10 * MINUTE.micros,
-    10 * MINUTE.micros: HOUR.micros,
-    HOUR.micros: DAY.micros,
-    DAY.micros: 32 * DAY.micros,
-}
+# Cell widths in microseconds. The cells of each width are looked up by pages of the next.
+_WIDTHS = (1, 1000, SECOND.micros, MINUTE.micros, 10 * MINUTE.micros, HOUR.micros, DAY.micros, 32 * DAY.micros)
 _SEGMENT_POINTS = 3600
 
 
@@ -51,46 +60,54 @@ def _in_span(start: Column, width: Column | int) -> Column:
     return (start >= F.col("first")) & (start + width <= F.col("after"))
 
 
-def _end_pages(page_width: int) -> tuple[Column, Column]:
+def _end_pages(page_width: Column | int) -> tuple[Column, Column]:
     return floor_div(F.col("first"), page_width), floor_div(F.col("after") - 1, page_width)
 
 
-def _pages_to_fetch(width: int, page_width: int) -> Column:
-    """All pages of the widest cells that a request may use; of finer ones, its ragged end pages."""
-    ends = _end_pages(page_width)
-    ragged = F.filter(F.array_distinct(F.array(*ends)), lambda page: ~_in_span(page * page_width, page_width))
-    pages = F.when(F.col("widest") == width, F.sequence(*ends)).when(F.col("widest") > width, ragged)
-    return F.struct(F.lit(width).cast("long").alias("width"), pages.alias("pages"))
+def _at_each_width(rows: DataFrame) -> DataFrame:
+    levels = (f"struct({width}L AS width, {page_width}L AS page_width)" for width, page_width in pairwise(_WIDTHS))
+    return rows.selectExpr("*", f"inline(array({', '.join(levels)}))")
 
 
-def _tiles(spans: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each span with the cells, none wider than its ``widest``, that cover it exactly once.
+def _cells(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum rows of totals into cells that cover ``extent`` microseconds from ``cell_start``.
 
-    ``totals`` has one row per ``keys`` and ``sensed_time``.
+    A time on the whole minute, as nearly all are, needs no finer cells: it stands among the minute
+    cells with an extent of 1. The same goes for whole seconds and milliseconds.
     """
-    micros = F.unix_micros("sensed_time")
-    finest, *coarser = (
-        F.struct(
-            F.lit(width).cast("long").alias("width"),
-            floor_div(micros, page_width).alias("page"),
-            (micros - F.pmod(micros, width)).alias("cell_start"),
-        )
-        for width, page_width in _PAGE_WIDTHS.items()
-    )
-    times = totals.select("*", F.inline(F.array(finest))).drop("sensed_time")
-    sums = totals.select("*", F.inline(F.array(*coarser))).groupBy(*keys, "width", "page", "cell_start")
-    cells = times.unionByName(sums.agg(*merged_totals()))
+    micros, width, page_width = F.unix_micros("sensed_time"), F.col("width"), F.col("page_width")
+
+    def is_whole(unit: Column) -> Column:
+        return (unit <= MINUTE.micros) & (micros % unit == 0)
+
+    place = {
+        "page": floor_div(micros, page_width),
+        "cell_start": micros - F.pmod(micros, width),
+        "extent": F.when(is_whole(width), 1).otherwise(width),
+    }
+    placed_rows = _at_each_width(totals).where(~is_whole(page_width)).withColumns(place)
+    return placed_rows.groupBy(*keys, "width", *place).agg(*merged_totals())
 
-    levels = F.array(*(_pages_to_fetch(*level) for level in _PAGE_WIDTHS.items()))
-    fetches = spans.select("*", F.inline(levels)).withColumn("page", F.explode("pages"))
-    return fetches.join(cells, ["sensor_name", "width", "page"]).where(_in_span(F.col("cell_start"), F.col("width")))
+
+def _tiles(spans: DataFrame, cells: DataFrame) -> DataFrame:
+    """Pair each span with the cells, none wider than its ``widest``, that cover it exactly once.
+
+    It fetches all pages of the widest cells, and of the finer ones only its ragged end pages.
+    """
+    width, page_width = F.col("width"), F.col("page_width")
+    ends = _end_pages(page_width)
+    ragged = F.filter(F.array_distinct(F.array(*ends)), lambda page: ~_in_span(page * page_width, page_width))
+    pages = F.when(width == F.col("widest"), F.sequence(*ends)).when(width < F.col("widest"), ragged)
+    fetches = _at_each_width(spans).withColumn("page", F.explode(pages))
+    matches = join_lookup(fetches, cells, ["sensor_name", "width", "page"])
+    return matches.where(_in_span(F.col("cell_start"), F.col("extent")))
 
 
 def range_summaries(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For every request, the count and the roll-up of the messages with its name in its range."""
     spans = _spans(requests, messages).withColumn("widest", F.lit(DAY.micros))
-    totals = messages.groupBy("sensor_name", "sensed_time").agg(*reading_totals())
-    answers = _tiles(spans, totals, ["sensor_name"]).groupBy("request_id").agg(*merged_totals())
+    cells = _cells(computed_once(messages, **of_message()), ["sensor_name"])
+    answers = _tiles(spans, cells).groupBy("request_id").agg(*merged_totals())
     return requests.join(answers, "request_id", "left").select(
         "request_id",
         is_valid_request().alias("is_valid"),
@@ -102,22 +119,18 @@ def range_summaries(requests: DataFrame, messages: DataFrame) -> DataFrame:
 def grain_series(requests: DataFrame, minutes: DataFrame) -> DataFrame:
     """For every request with both ends, its series at the finest grain that fits ``chart_points``."""
     duration = elapsed("range_start", "range_end", MICROSECOND)
+    fits = {grain: -floor_div(-duration, grain.micros) <= F.col("chart_points") for grain in (MINUTE, HOUR)}
 
-    def by_grain(for_minutes, for_hours, for_days) -> Column:
-        fits_minutes, fits_hours = (
-            -floor_div(-duration, grain.micros) <= F.col("chart_points") for grain in (MINUTE, HOUR)
-        )
-        return F.when(fits_minutes, for_minutes).when(fits_hours, for_hours).otherwise(for_days)
+    def by_grain(value: Callable[[Grain], str | int]) -> Column:
+        return F.when(fits[MINUTE], value(MINUTE)).when(fits[HOUR], value(HOUR)).otherwise(value(DAY))
 
     charts = requests.where(duration.isNotNull() & (F.col("chart_points") >= 1))
     spans = _spans(charts, minutes).withColumns(
-        {"grain": by_grain(MINUTE.name, HOUR.name, DAY.name), "widest": by_grain(1, HOUR.micros, DAY.micros)}
+        {"grain": by_grain(lambda grain: grain.name), "widest": by_grain(lambda grain: grain.micros)}
     )
-    totals = minutes.groupBy(*SENSOR, "sensed_time").agg(*rollup_totals())
-    into_bucket = F.pmod("cell_start", F.greatest("widest", F.lit(MINUTE.micros)))
-    bucket_start = F.timestamp_micros(F.col("cell_start") - into_bucket).alias("bucket_start")
+    bucket_start = F.timestamp_micros(F.col("cell_start") - F.pmod("cell_start", "widest")).alias("bucket_start")
     return (
-        _tiles(spans, totals, SENSOR)
+        _tiles(spans, _cells(minutes.withColumns(of_rollup_row()), SENSOR))
         .groupBy("request_id", "sensor_id", bucket_start, "grain")
         .agg(*merged_totals())
         .select("request_id", "sensor_id", "bucket_start", "grain", *rollup_values())

@@ -31,11 +31,12 @@ def daily_contents(messages: DataFrame) -> DataFrame:
 
 def sensor_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per id, its ``<name>_rows`` in each of the named tables and the time span over all of them."""
-    rows = labelled_union("table", {name: table.select("sensor_id", "sensed_time") for name, table in tables.items()})
-    return rows.groupBy("sensor_id").agg(
-        *(F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in tables),
-        F.min("sensed_time").alias("first_sensed"),
-        F.max("sensed_time").alias("last_sensed"),
+    summary = [F.count("*").alias("rows"), F.min("sensed_time").alias("first"), F.max("sensed_time").alias("last")]
+    ids = labelled_union("table", {name: table.groupBy("sensor_id").agg(*summary) for name, table in tables.items()})
+    return ids.groupBy("sensor_id").agg(
+        *(F.sum(F.when(F.col("table") == name, F.col("rows")).otherwise(0)).alias(f"{name}_rows") for name in tables),
+        F.min("first").alias("first_sensed"),
+        F.max("last").alias("last_sensed"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugefold.functions.shards import shard_of
@@ -14,26 +14,23 @@ from gaugefold.operators.master import master_names
 from gaugefold.operators.ranks import exact_quantiles
 from gaugefold.schemas import SENSOR
 
-# 2 ** 14 registers give a standard error of 0.8 percent; small sets are counted all but exactly.
+# A sketch keeps the 2 ** 14 smallest hashes: exact up to there, with a standard error of 0.8 percent beyond.
 _SKETCH_BITS = 14
 
 
 def shard_balance(messages: DataFrame, shards: int = 64) -> DataFrame:
     """Per id, its share of the rows and the load of its shard, where 1 is an even share."""
     ids = messages.groupBy("sensor_id").agg(F.count("*").alias("sensor_rows")).withColumn("shard", shard_of(shards))
-    # One row per shard, so both the window over all of them and the broadcast are bounded.
-    loads = (
-        ids.groupBy("shard")
-        .agg(F.sum("sensor_rows").alias("shard_rows"))
-        .withColumn("all_rows", F.sum("shard_rows").over(Window.partitionBy()))
-    )
+    loads = ids.groupBy("shard").agg(F.sum("sensor_rows").alias("shard_rows"))
+    all_rows = messages.agg(F.count("*")).scalar()
+    # One row per shard, so the broadcast is bounded.
     return ids.join(F.broadcast(loads), "shard").select(
         "sensor_id",
         "sensor_rows",
-        (F.col("sensor_rows") / F.col("all_rows")).alias("row_share"),
+        (F.col("sensor_rows") / all_rows).alias("row_share"),
         "shard",
         "shard_rows",
-        (F.col("shard_rows") / (F.col("all_rows") / shards)).alias("shard_load"),
+        (F.col("shard_rows") / (all_rows / shards)).alias("shard_load"),
     )
 
 
@@ -78,12 +75,13 @@ def heavy_senders(messages: DataFrame, share: Fraction = Fraction(2, 100)) -> Da
 def active_sensors(hours: DataFrame) -> DataFrame:
     """The estimated number of sensors with a value in each hour, day and week.
 
-    The rows are read once, into a HyperLogLog sketch per hour; days and weeks merge the sketches.
+    The rows are read once, into a theta sketch per hour; days and weeks merge the sketches. Unlike with
+    Spark's HyperLogLog sketches, the estimate does not depend on the order or partitioning of the rows.
     """
     hourly = (
         hours.where(F.col("avg_value").isNotNull())
         .groupBy(HOUR.start("sensed_time").alias("hour"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64(*SENSOR), _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64(*SENSOR), _SKETCH_BITS).alias("sketch"))
     )
     buckets = [
         F.struct(F.lit(grain.name).alias("grain"), grain.start("hour").alias("bucket_start"))
@@ -94,7 +92,7 @@ def active_sensors(hours: DataFrame) -> DataFrame:
         .groupBy("grain", "bucket_start")
         .agg(
             F.sum("rows").alias("active_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_sensors"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("active_sensors"),
         )
     )
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gaugefold.functions.times import FIRST_INSTANT, HOUR, from_micros, to_micros
+from gaugefold.functions.times import FIRST_INSTANT, HOUR, to_micros
 from gaugefold.operators.downsample import hourly_chart_points
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.partitioned import rows_between
@@ -21,7 +21,7 @@ def chart_closed_hours(
     """
     charts, mark = warehouse.chart_points, HOUR.floor(as_of)
     base = charts.version()
-    last = from_micros(base.marks[_MARK]) if _MARK in base.marks else FIRST_INSTANT
+    last = base.time_mark(_MARK) or FIRST_INSTANT
     if last < mark:
         closed = rows_between(warehouse.raw if messages is None else messages, "sensed_time", last, mark)
         charts.commit(base, charts.stage(hourly_chart_points(closed, threshold)), marks={_MARK: to_micros(mark)})

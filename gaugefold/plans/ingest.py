@@ -15,8 +15,9 @@ from gaugefold.operators.master import refreshed_master
 from gaugefold.operators.messages import named_arrays, newest_changes
 from gaugefold.operators.quality import require_keys
 from gaugefold.plans.rollups import cascade_jobs
+from gaugefold.plans.upkeep import expired_until
 from gaugefold.plans.warehouse import Warehouse
-from gaugefold.schemas import LINE_KEY, MESSAGE_KEY, SENSOR, STORED_RAW
+from gaugefold.schemas import LINE_KEY, MESSAGE_KEY, ORIGIN, SENSOR
 from gaugefold.session import cached, side_by_side
 from gaugefold.sources.change_feed import parse_changes
 from gaugefold.sources.csv_lines import parse_lines
@@ -33,9 +34,15 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def from_no_file(messages: DataFrame) -> DataFrame:
-    """Wide messages as the raw table stores those that did not come from a file."""
-    return messages.withColumns({name: F.lit(None).cast(STORED_RAW[name].dataType) for name in LINE_KEY})
+def _text_if_rejected(checked: DataFrame, text: str) -> DataFrame:
+    """Only the quarantine needs the original text, which would double the size of the cache."""
+    return checked.withColumn(text, F.when(F.col("reason").isNotNull(), F.col(text)))
+
+
+def with_origin(messages: DataFrame) -> DataFrame:
+    """Wide messages as the raw table stores them, with nulls for the origins they do not have."""
+    absent = [field for field in ORIGIN if field.name not in messages.columns]
+    return messages.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
 def load_messages(warehouse: Warehouse, messages: DataFrame, load: Marks) -> None:
@@ -44,7 +51,7 @@ def load_messages(warehouse: Warehouse, messages: DataFrame, load: Marks) -> Non
     ``load`` names the source and numbers its delivery, as in ``{"plant-a": 17}``. A delivery that
     is already in the table is skipped, so an interrupted load can simply be repeated.
     """
-    warehouse.raw.append(from_no_file(require_keys(messages)), load)
+    warehouse.raw.append(with_origin(require_keys(messages)), load)
 
 
 def load_arrays(warehouse: Warehouse, arrays: DataFrame, master: DataFrame, load: Marks) -> None:
@@ -59,12 +66,16 @@ def load_arrays(warehouse: Warehouse, arrays: DataFrame, master: DataFrame, load
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Each landed line once, however often it was announced, with its message or its ``reason``."""
-    return parse_lines(lines.dropDuplicates(list(LINE_KEY)))
+    return _text_if_rejected(parse_lines(lines.dropDuplicates(list(LINE_KEY))), "raw_line")
 
 
 def quarantine_lines(warehouse: Warehouse, checked: DataFrame) -> None:
     """Add the invalid ones of the `checked_lines` to the quarantine, unless they are there."""
-    append_missing(warehouse.rejected_lines, rejected(checked), LINE_KEY)
+    table, invalid = warehouse.rejected_lines, rejected(checked)
+    if table.version().partitions:
+        # A file that lands again has a new time, so its lines may be in any partition.
+        invalid = invalid.join(table.read().select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    append_missing(table, invalid, LINE_KEY)
 
 
 def store_lines(warehouse: Warehouse, checked: DataFrame) -> list[date]:
@@ -72,7 +83,7 @@ def store_lines(warehouse: Warehouse, checked: DataFrame) -> list[date]:
     _, days = side_by_side(
         warehouse.spark,
         lambda: quarantine_lines(warehouse, checked),
-        lambda: append_missing(warehouse.raw, unpacked(accepted(checked)), LINE_KEY),
+        lambda: append_missing(warehouse.raw, with_origin(unpacked(accepted(checked))), LINE_KEY),
     )
     return days
 
@@ -85,7 +96,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> list[date]:
 
 def load_and_roll_up(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load landed CSV lines and rebuild the minute and hour rows of the days they belong to."""
-    days = load_lines(warehouse, lines)
+    days = [day for day in load_lines(warehouse, lines) if day >= expired_until(warehouse.raw).date()]
     for job in cascade_jobs(warehouse):
         if job.rules.grain in (MINUTE, HOUR):
             job.rebuild(days)
@@ -93,26 +104,33 @@ def load_and_roll_up(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def checked_changes(changes: DataFrame) -> DataFrame:
     """Each change once, however often it was delivered, with its message or its ``reason``."""
-    return parse_changes(changes.dropDuplicates(["change_id"]))
+    return _text_if_rejected(parse_changes(changes.dropDuplicates(["change_id"])), "body")
 
 
 def quarantine_changes(warehouse: Warehouse, checked: DataFrame) -> None:
     append_missing(warehouse.rejected_changes, rejected(checked), ["change_id"])
 
 
-def _replace_messages(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def _replace_messages(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """A change replaces all rows of its message, unless those come from a change written after it."""
+    rank = F.struct("ingest_time", "change_id")
+    merged_before = stored.where(F.col("change_id").isNotNull()).select(*MESSAGE_KEY, rank.alias("stored_rank"))
+    winners = (
+        changed.join(merged_before, list(MESSAGE_KEY), "left")
+        .where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
+        .drop("stored_rank")
+    )
     return join_lookup(stored, winners.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").unionByName(winners)
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Let the last written of the valid changes to each message replace all its rows in the raw table."""
     with cached(checked_changes(changes)) as checked:
-        newest = newest_changes(accepted(checked))
-        winners = unpacked(newest.select(*MESSAGE_KEY, F.col("written_at").alias("ingest_time"), "readings"))
+        winners = unpacked(newest_changes(accepted(checked)).withColumnRenamed("written_at", "ingest_time"))
         side_by_side(
             warehouse.spark,
             lambda: quarantine_changes(warehouse, checked),
-            lambda: merge_into(warehouse.raw, from_no_file(winners), _replace_messages),
+            lambda: merge_into(warehouse.raw, with_origin(winners.drop("write_region")), _replace_messages),
         )
 
 

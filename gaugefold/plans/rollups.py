@@ -13,7 +13,6 @@ from gaugefold.functions.times import (
     ROLLUP_GRAINS,
     Grain,
     between,
-    from_micros,
     in_buckets,
     instant,
     midnight,
@@ -21,6 +20,7 @@ from gaugefold.functions.times import (
 )
 from gaugefold.operators.rollup import add_hour_totals, hour_totals, require_aligned
 from gaugefold.operators.rules import StandardRules
+from gaugefold.plans.upkeep import expired_until
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.merging import merge_into
 from gaugefold.sources.partitioned import PartitionedTable, Staged, Version, rows_between
@@ -32,10 +32,6 @@ class RunBeforeMark(ValueError):
     """A job was asked to run at a time that it has already passed."""
 
 
-def _mark_of(version: Version) -> datetime | None:
-    return from_micros(version.marks[_MARK]) if _MARK in version.marks else None
-
-
 @dataclass(frozen=True)
 class WrittenRun:
     """A run whose rows are in storage but count for nothing until it is committed."""
@@ -63,12 +59,12 @@ class RollupJob:
 
     def mark(self) -> datetime | None:
         """How far the job has come; None if it was never set up."""
-        return _mark_of(self.target.version())
+        return self.target.version().time_mark(_MARK)
 
     def set_up(self, mark: datetime | None = None) -> None:
         """Create the table with its first mark, unless it has one. None means the beginning of time."""
         base = self.target.version()
-        if _mark_of(base) is not None:
+        if base.time_mark(_MARK) is not None:
             return
         if mark is None and base.partitions:
             raise ValueError(f"{self.target.path} already holds rows; name the mark that they reach")
@@ -81,7 +77,7 @@ class RollupJob:
         """The first half of `run`. None means that no bucket has closed since the last run."""
         self.set_up()
         base = self.target.version()
-        last, mark = _mark_of(base), self.rules.next_mark(as_of - wait)
+        last, mark = base.time_mark(_MARK), self.rules.next_mark(as_of - wait)
         if as_of < last:
             raise RunBeforeMark(f"{self.target.path} stands at {last}, after the run time {as_of}")
         if mark <= last:
@@ -110,7 +106,7 @@ class RollupJob:
         else:
             held = self.source.version().partitions
             rows = self.source.read(day for day in held if period.floor(midnight(day)).date() in partitions)
-        mark = _mark_of(base)
+        mark = base.time_mark(_MARK)
         if mark:
             rows = rows.where(between(self.rules.clock, None, self.rules.limit(mark)))
         staged = self._stage(self.rules.roll_up(rows, mark), mark)
@@ -151,9 +147,12 @@ def run_cascade(
 
 
 def backfill(warehouse: Warehouse, arrived_since: datetime) -> list[date]:
-    """Repair all four grains on the days that messages have arrived for since the given time."""
+    """Repair all four grains on the days that messages have arrived for since the given time.
+
+    Returns those days. Days whose raw messages have expired cannot be rebuilt and stay as they are.
+    """
     late = warehouse.raw.read_between("ingest_time", arrived_since, LAST_INSTANT)
-    days = warehouse.raw.partitions_of(late)
+    days = warehouse.raw.partitions_of(late.where(between("sensed_time", expired_until(warehouse.raw), None)))
     for job in cascade_jobs(warehouse):
         job.rebuild(days)
     return days

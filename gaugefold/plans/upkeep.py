@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.times import DAY, WEEK, midnight
+from gaugefold.functions.times import DAY, FIRST_INSTANT, WEEK, midnight, to_micros
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.files import COMPACT_CODEC
 from gaugefold.sources.partitioned import PartitionedTable, Version
@@ -15,6 +15,8 @@ from gaugefold.sources.partitioned import PartitionedTable, Version
 COMPRESS_AFTER = {DAY: timedelta(days=5), WEEK: timedelta(weeks=5)}
 PLAN_AHEAD = {DAY: timedelta(days=7), WEEK: timedelta(weeks=2)}
 
+_EXPIRY_MARK = "expired_until"
+
 
 def _ended_by(table: PartitionedTable, version: Version, cutoff: datetime) -> list[date]:
     return sorted(day for day in version.partitions if cutoff - midnight(day) >= table.period.length)
@@ -34,6 +36,11 @@ def compress_old(table: PartitionedTable, as_of: datetime) -> list[date]:
     return due
 
 
+def expired_until(table: PartitionedTable) -> datetime:
+    """The time before which the table is no longer complete, whatever late rows it has taken in since."""
+    return table.version().time_mark(_EXPIRY_MARK) or FIRST_INSTANT
+
+
 def drop_expired(table: PartitionedTable, as_of: datetime, retention: timedelta) -> list[date]:
     """Drop the partitions that ended ``retention`` or longer ago, without reading any; returns them.
 
@@ -42,7 +49,8 @@ def drop_expired(table: PartitionedTable, as_of: datetime, retention: timedelta)
     base = table.version()
     expired = _ended_by(table, base, as_of - retention)
     if expired:
-        table.commit(base, drop=expired)
+        until = max(midnight(expired[-1]) + table.period.length, expired_until(table))
+        table.commit(base, drop=expired, marks={_EXPIRY_MARK: to_micros(until)})
         table.purge()
     return expired
 

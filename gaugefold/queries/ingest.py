@@ -13,7 +13,7 @@ from gaugefold.schemas import LINE_KEY, MESSAGE_HEADER, RAW, record
 from gaugefold.sources import csv_lines, synthetic
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import PartitionedTable
-from gaugefold.sources.tables import read_table
+from gaugefold.sources.tables import read_messages, read_table
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,7 @@ def ingest_change_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into a copy of the raw table, the last write winning, and return that copy."""
     warehouse = loaded_warehouse(spark, data_dir)
     ingest.merge_changes(warehouse, read_table(spark, data_dir, "change_feed"))
+    warehouse.raw.purge()
     return stored_messages(warehouse)
 
 
@@ -45,7 +46,7 @@ def load_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the messages as headerless CSV files, load them back, and list the records by day."""
     folder = work_folder(spark, "export")
-    csv_lines.write_export(read_table(spark, data_dir, "sensors"), folder)
+    csv_lines.write_export(read_messages(spark, data_dir), folder)
     return csv_lines.formatted_lines(csv_lines.read_export(spark, folder))
 
 

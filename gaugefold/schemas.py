@@ -80,8 +80,9 @@ DASHBOARD_REQUESTS = record(
     chart_points=IntegerType(),
 )
 
-# A stored message also names the line it was loaded from, if it came from a file.
-STORED_RAW = record(RAW, file_name=StringType(), line_no=LongType())
+# A stored message also names where it came from, if that was a line of a file or a change on the feed.
+ORIGIN = record(file_name=StringType(), line_no=LongType(), change_id=LongType())
+STORED_RAW = record(RAW, ORIGIN)
 
 REJECTED_LINES = record(LANDED_LINES, reason=StringType())
 REJECTED_CHANGES = record(CHANGE_FEED, reason=StringType())

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,20 @@ WRITE_SETTINGS = {
 _BALANCE_SLOTS = 512
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 class Folder:
     """A folder on the file system that its path names, be it local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
         self._fs = self._child().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str = ""):
-        return self._path_class(f"{self.path}/{name}")
+        return _hadoop_path(self._spark, f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
@@ -54,8 +60,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is already taken."""
-        target = self._child(name)
-        draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft, target = self._child(f"{dirname(name)}/.draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -104,6 +109,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return NewFolder(spark, shared_root(spark), label).path
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file. No more tasks than that can read it."""
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = reader_class.open(spark._jsc.hadoopConfiguration(), _hadoop_path(spark, unquote(path)))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def balanced_by(rows: DataFrame, column: str) -> DataFrame:
     """Gather the rows of each value of ``column`` for writing, in as many tasks as their size calls for.
 

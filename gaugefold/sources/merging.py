@@ -4,7 +4,7 @@ Both read only the partitions that the new rows fall into, and both can be repea
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from gaugefold.session import cached
 from gaugefold.sources.partitioned import Marks, PartitionedTable
 
+# A long-running job clears away its own replaced partitions once no reader can still be on them.
+_LONGEST_READ = timedelta(hours=1)
 
-def append_missing(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> list[date]:
-    """Add the rows whose ``keys`` their partition lacks; returns all partitions that ``rows`` fall into.
 
-    ``rows`` must not repeat a key. Null keys equal each other.
+def append_missing(
+    table: PartitionedTable, rows: DataFrame, keys: Sequence[str], also_equal: Sequence[str] = ()
+) -> list[date]:
+    """Add those of the distinct ``rows`` that the table lacks; returns the partitions of all ``rows``.
+
+    Two rows are the same if they agree in their non-null ``keys`` and in the columns ``also_equal``,
+    where null equals null.
     """
     base = table.version()
     if not base.partitions:
@@ -25,8 +31,10 @@ def append_missing(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]
         return list(staged.partitions)
     with cached(rows):
         touched = table.partitions_of(rows)
-        stored = table.read(touched, base).select(F.struct(*keys).alias("key"))
-        missing = rows.withColumn("key", F.struct(*keys)).join(stored, "key", "left_anti")
+        # Spark broadcasts a small batch's keys, so that few of the stored rows have to be shuffled.
+        rivals = table.read(touched, base).join(rows.select(*keys), list(keys), "left_semi")
+        identity = F.struct(*keys, *also_equal).alias("identity")
+        missing = rows.select("*", identity).join(rivals.select(identity), "identity", "left_anti")
         table.commit(base, table.stage(missing), relies_on=touched)
     return touched
 
@@ -52,3 +60,4 @@ def merge_into(
         touched = table.partitions_of(changes)
         staged = table.stage(merge(table.read(touched, base), changes)) if touched else None
         table.commit(base, staged, drop=touched, marks=marks)
+    table.purge(older_than=_LONGEST_READ)

@@ -11,15 +11,17 @@ that write to the table.
 """
 
 import json
+from collections import deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugefold.functions.times import DAY, WEEK, Grain, between, midnight, to_micros
+from gaugefold.functions.times import DAY, WEEK, Grain, between, from_micros, midnight, to_micros
 from gaugefold.session import holding
 from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder, balanced_by, write_parquet
 
@@ -61,6 +63,10 @@ class Version:
         folders = self.partitions[day]
         return len(folders) == 1 and folders[0].startswith(COMPACT_CODEC)
 
+    def time_mark(self, name: str) -> datetime | None:
+        """A mark that stands for a time, if it is set."""
+        return from_micros(self.marks[name]) if name in self.marks else None
+
     def has_reached(self, marks: Marks | None) -> bool:
         """Whether a change that carries ``marks`` is already part of this version."""
         return bool(marks) and all(name in self.marks and self.marks[name] >= value for name, value in marks.items())
@@ -94,7 +100,7 @@ class PartitionedTable:
         self.partition_column = "week_start" if period == WEEK else f"{time_column.removesuffix('_time')}_date"
         self._files = Folder(spark, self.path)
         self._written: dict[str, NewFolder] = {}
-        self._superseded: list[tuple[NewFolder, date]] = []
+        self._superseded: deque[tuple[float, NewFolder, date]] = deque()
 
     def version(self) -> Version:
         """The current state; an empty one if nothing was ever committed."""
@@ -172,7 +178,7 @@ class PartitionedTable:
                 raise ConcurrentChange(f"{self.path}: {', '.join(map(str, changed))} changed meanwhile")
             published = self._publish(_following(current, staged, drop, marks))
         dropped = ((name, day) for day in drop for name in base.partitions.get(day, ()))
-        self._superseded += [(self._written[name], day) for name, day in dropped if name in self._written]
+        self._superseded += [(monotonic(), self._written[name], day) for name, day in dropped if name in self._written]
 
     def append(self, rows: DataFrame, marks: Marks | None = None, codec: str = FAST_CODEC) -> bool:
         """Add rows. With ``marks``, a repeat is skipped; returns whether the rows were added."""
@@ -187,10 +193,10 @@ class PartitionedTable:
         base = self.version()
         self.commit(base, self.stage(rows), drop=base.partitions if partitions is None else partitions)
 
-    def purge(self) -> None:
-        """Delete the partition folders that this very object wrote and has since replaced."""
-        while self._superseded:
-            folder, day = self._superseded.pop()
+    def purge(self, older_than: timedelta = timedelta()) -> None:
+        """Delete the partition folders that this very object wrote and replaced long enough ago."""
+        while self._superseded and self._superseded[0][0] + older_than.total_seconds() <= monotonic():
+            _, folder, day = self._superseded.popleft()
             folder.remove(f"{self.partition_column}={day}")
 
     def leftovers(self) -> list[str]:

@@ -1,9 +1,11 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gaugefold import schemas
+from gaugefold.functions.times import HOUR
 from gaugefold.session import prepare_for_wide_rows
+from gaugefold.sources.files import row_groups
 
 INPUT_SCHEMAS = {
     "sensors": schemas.RAW,
@@ -28,3 +30,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which saves Spark a job to infer it."""
     prepare_for_wide_rows(spark)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def _on_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle a scan that would leave most cores idle. A table of any real size is left as it is."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 4 * len(files) > cores or 4 * sum(row_groups(spark, path) for path in files) > cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``sensors`` table, for jobs whose work on the readings far outweighs reading them."""
+    return _on_all_cores(read_table(spark, data_dir, "sensors"), "sensor_id", HOUR.start("ingest_time"))
+
+
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``chart_series`` table, for jobs that work through all the points."""
+    return _on_all_cores(read_table(spark, data_dir, "chart_series"), "series_id")

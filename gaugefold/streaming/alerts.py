@@ -46,6 +46,7 @@ def start_silence_watch(
         with cached(heard_spans(batch, patience)) as spans:
             merge_into(warehouse.silence_alerts, silence_changes(known, spans, patience), _close_alerts, receipt)
             warehouse.last_heard.overwrite(last_heard(known, spans))
+        warehouse.last_heard.purge()
 
     arrivals = messages.select(*SENSOR, "ingest_time")
     return [start_batches(arrivals, warehouse.checkpoint("silence_watch"), store, every)]

@@ -17,10 +17,10 @@ from gaugefold.plans.ingest import (
     accepted,
     checked_changes,
     checked_lines,
-    from_no_file,
     load_messages,
     quarantine_changes,
     store_lines,
+    with_origin,
 )
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.schemas import LINE_KEY, MESSAGE_KEY, SECONDS
@@ -102,7 +102,7 @@ def start_resend_filter(warehouse: Warehouse, messages: DataFrame, every: timede
     """Append messages to the raw table, without those that differ from an earlier one only in arrival."""
 
     def store(batch: DataFrame, _: Marks) -> None:
-        append_missing(warehouse.raw, from_no_file(first_arrivals(batch)), [*MESSAGE_KEY, *SECONDS])
+        append_missing(warehouse.raw, with_origin(first_arrivals(batch)), MESSAGE_KEY, also_equal=SECONDS)
 
     return [start_batches(messages, warehouse.checkpoint("resend_filter"), store, every)]
 
@@ -118,7 +118,9 @@ def start_family_load(
     return [start_batches(arrays, warehouse.checkpoint("family_load"), store, every)]
 
 
-def start_test_feed(warehouse: Warehouse, master: DataFrame, clock: DataFrame, every: timedelta | None) -> Queries:
+def start_test_feed(
+    warehouse: Warehouse, clock: DataFrame, master: DataFrame, every: timedelta | None = None
+) -> Queries:
     """Load a made-up message for every sensor whenever a minute ends, to try out an installation.
 
     ``clock`` is a stream with a ``timestamp`` for every second, such as Spark's rate source.

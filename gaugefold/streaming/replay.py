@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugefold.session import holding
 from gaugefold.sources.files import Folder, NewFolder, shared_root, write_parquet
 from gaugefold.streaming.sinks import Queries, wait_for
 
@@ -41,15 +42,22 @@ def replay(
     ``arrival`` column into as many batches as keep each one within the cluster's means. The job is
     resumed from its checkpoint for each. An archive that fits one batch is read where it lies.
     """
-    if batches is None:
-        batches = 1 + Folder(spark, path).size() // (_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+
+    def run(files: str) -> None:
+        # A stream keeps the partition count it starts with, and each partition has state to save.
+        with holding(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            queries = start(spark.readStream.schema(schema).parquet(files))
+        wait_for(queries)
+
+    batches = batches or 1 + Folder(spark, path).size() // (_BATCH_BYTES_PER_CORE * cores)
     if batches == 1:
-        wait_for(start(spark.readStream.schema(schema).parquet(_as_glob(path))))
+        run(_as_glob(path))
         return
     folder = NewFolder(spark, shared_root(spark), "replay")
     _cut_by_arrival(spark.read.schema(schema).parquet(path), arrival, batches, f"{folder.path}/waiting")
     for piece in folder.names("waiting"):
         arrived = f"arrived/{piece.replace('=', '-')}"
         folder.move(f"waiting/{piece}", arrived)
-        wait_for(start(spark.readStream.schema(schema).parquet(f"{folder.path}/arrived/*")))
+        run(f"{folder.path}/arrived/*")
         folder.remove(arrived)

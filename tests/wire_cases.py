@@ -68,7 +68,9 @@ BODIES = [
     (body() + " trailing", "bad_json"),
     (f"[{body()}]", "bad_json"),
     (body().replace('"', "'"), "bad_json"),
-    (body("NaN"), "bad_json"),
+    (body(extra='"note":oops,'), "bad_json"),
+    (body(extra='"note":[1,,2],'), "bad_json"),
+    (body()[:-1] + ',"note":{"a":oops}}', "bad_json"),
     (body(name="12"), "bad_name"),
     (body(name="null"), "bad_name"),
     (body(name='""'), "bad_name"),
@@ -77,6 +79,7 @@ BODIES = [
     (body(sensed='"2024-02-30T08:32:00Z"'), "bad_time"),
     (body(sensed="1735461120"), "bad_time"),
     (body('"21.5"'), "bad_number"),
+    (body("NaN"), "bad_number"),
     (body("true"), "bad_number"),
     (body("[1]"), "bad_number"),
     (body().replace("readings", "values"), "bad_number"),
