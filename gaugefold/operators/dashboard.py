@@ -29,7 +29,7 @@ from gaugefold.functions.times import (
 )
 from gaugefold.functions.totals import merged_totals, of_message, of_rollup_row, rollup_values
 from gaugefold.operators.combine import join_lookup
-from gaugefold.operators.downsample import placed, thin_long_series
+from gaugefold.operators.downsample import placed, thin_long_series, thin_short_series
 from gaugefold.schemas import SENSOR
 
 # Cell widths in microseconds. The cells of each width are looked up by pages of the next.
@@ -154,14 +154,24 @@ def _line_segments(minutes: DataFrame) -> DataFrame:
 
 def _requested_segments(batches: Batches) -> Iterator[Segments]:
     for batch in in_slices(batches, "xs"):
-        yield Segments(batch, lengths(batch, "xs"), elements(batch, "xs"), elements(batch, "ys"))
+        counts = lengths(batch, "xs")
+        if counts.any():
+            heads = batch.drop_columns(["xs", "ys"]).filter(counts > 0)
+            yield Segments(heads, counts[counts > 0], elements(batch, "xs"), elements(batch, "ys"))
 
 
-def thinned_charts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
+def _most_points(minutes: DataFrame) -> int:
+    """An upper bound on the distinct times of any one sensor."""
+    minute, is_odd = MINUTE.number("sensed_time"), F.unix_micros("sensed_time") % MINUTE.micros != 0
+    bound = F.least(F.count("*"), F.max(minute) - F.min(minute) + 1 + F.count_if(is_odd))
+    return minutes.groupBy(*SENSOR).agg(bound.alias("points")).agg(F.max("points")).first()[0] or 0
+
+
+def thinned_charts(requests: DataFrame, minutes: DataFrame, task_points: int = 1_000_000) -> DataFrame:
     """For every request and sensor of its name, the line in its range thinned to ``chart_points``.
 
-    Which part of which segment a request needs is settled first, in narrow rows. The points are
-    joined in last, so they are not shuffled once for every request that asks for them.
+    The work is spread by request, so a popular name keeps all tasks busy. A line is gathered in one
+    task only if a first look shows that none can exceed ``task_points``.
     """
     keys = ["request_id", "sensor_id"]
     spans = _spans(requests.where(F.col("chart_points") >= 3), minutes)
@@ -172,17 +182,18 @@ def thinned_charts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
         counted = F.size(F.filter("xs", lambda x: x < limit))
         return F.when(F.col("min_x") >= limit, 0).when(F.col("max_x") < limit, F.size("xs")).otherwise(counted)
 
-    needed = (
-        fetches.join(segments, ["sensor_name", "page"])
+    lines = (
+        join_lookup(fetches, segments, ["sensor_name", "page"])
         .where((F.col("max_x") >= F.col("first")) & (F.col("min_x") < F.col("after")))
         .withColumn("skipped", points_before(F.col("first")))
         .withColumn("count", points_before(F.col("after")) - F.col("skipped"))
-        .select(*keys, "sensor_name", "min_x", "skipped", "count", F.col("chart_points").alias("threshold"))
-    )
-    lines = (
-        join_lookup(placed(needed, keys, "min_x").where(F.col("count") > 0), segments, [*SENSOR, "min_x"])
         .withColumns({axis: F.slice(axis, F.col("skipped") + 1, "count") for axis in ("xs", "ys")})
-        .select(*keys, "offset", "length", "threshold", "xs", "ys")
+        .select(*keys, "min_x", "count", F.col("chart_points").alias("threshold"), "xs", "ys")
     )
-    picks = thin_long_series(lines, _requested_segments, keys)
+    segment = [*keys, "min_x"]
+    if _most_points(minutes) <= task_points:
+        picks = thin_short_series(lines.repartition(*keys).sortWithinPartitions(*segment), _requested_segments, keys)
+    else:
+        places = placed(lines.select(*segment, "count"), keys, "min_x").drop("count")
+        picks = thin_long_series(lines.repartition(*segment).join(places, segment, "left"), _requested_segments, keys)
     return picks.select(*keys, F.timestamp_micros("x").alias("sensed_time"), from_ticks("y").alias("avg_value"))

@@ -1,7 +1,8 @@
 """Exact largest-triangle-three-buckets down-sampling of time series of any length.
 
 A series comes in segments: bounded stretches of its points, with x as rising whole numbers and y in
-ticks. A series with no more points than its threshold keeps them all.
+ticks. Series that are known to fit in a task are gathered and thinned there; longer ones are first
+cut down where they lie. A series with no more points than its threshold keeps them all.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,10 +14,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType
 
-from gaugefold.functions.batches import Batches, Segments, in_slices, integers, lengths, map_batches, output
+from gaugefold.functions.batches import (
+    Batches,
+    Segments,
+    group_starts,
+    in_slices,
+    integers,
+    lengths,
+    map_batches,
+    output,
+)
 from gaugefold.functions.readings import from_ticks
 from gaugefold.functions.triangles import bucket_of, cross, largest_triangles, offsets, ranges, summable, thin_integers
-from gaugefold.operators.points import SENSOR_HOUR, hour_segments, in_hour_order, minute_bids, points_per_hour
+from gaugefold.operators.points import (
+    SENSOR_HOUR,
+    hour_segments,
+    in_time_order,
+    minute_bids,
+    most_bid_rows,
+    points_per_hour,
+)
 from gaugefold.schemas import SENSOR
 
 SegmentReader = Callable[[Batches], Iterator[Segments]]
@@ -25,22 +42,73 @@ SegmentReader = Callable[[Batches], Iterator[Segments]]
 # `x_rest` and `y_rest` add up how far those lie from it, so bucket means can still be had exactly.
 _CANDIDATE = np.dtype([(name, "<i8") for name in ("bucket", "x", "y", "weight", "x_rest", "y_rest")])
 
+_PICK = {"point_no": IntegerType(), "x": LongType(), "y": LongType()}
+_POINTS_AT_A_TIME = 1_000_000
 
-def _check_threshold(threshold: int) -> None:
+
+def _with_threshold(rows: DataFrame, threshold: int) -> DataFrame:
     if threshold < 3:
         raise ValueError("a thinned line has at least three points")
+    return rows.withColumn("threshold", F.lit(threshold))
+
+
+def _whole_series(parts: list[Segments], keys: Sequence[str]) -> Segments:
+    """Join the consecutive segments of each series into one."""
+    heads, *arrays = zip(*parts)
+    heads, (counts, x, y) = pa.concat_batches(heads), map(np.concatenate, arrays)
+    starts = group_starts(heads, keys)
+    return Segments(heads.take(starts), np.add.reduceat(counts, starts), x, y)
+
+
+def _thinned(series: Segments, keys: Sequence[str]) -> pa.RecordBatch:
+    heads, counts, x, y = series
+    kept = np.minimum(counts, integers(heads, "threshold"))
+    picks = thin_integers(x, y, counts, kept)
+    return output(heads, keys, kept, point_no=ranges(0, kept).astype(np.int32), x=x[picks], y=y[picks])
+
+
+def _thin_gathered(batches: Batches, read: SegmentReader, keys: Sequence[str]) -> Batches:
+    """Thin many series at a time. The last one may go on in the next batch, so it is held back."""
+    parts, new_points = [], 0
+    for segments in read(batches):
+        parts.append(segments)
+        new_points += len(segments.x)
+        if new_points >= _POINTS_AT_A_TIME:
+            heads, counts, x, y = _whole_series(parts, keys)
+            done = len(x) - counts[-1]
+            if done:
+                yield _thinned(Segments(heads[:-1], counts[:-1], x[:done], y[:done]), keys)
+            parts, new_points = [Segments(heads[-1:], counts[-1:], x[done:], y[done:])], 0
+    if parts:
+        yield _thinned(_whole_series(parts, keys), keys)
+
+
+def thin_short_series(rows: DataFrame, read: SegmentReader, keys: Sequence[str]) -> DataFrame:
+    """Thin series of bounded length; gives the ``keys``, ``point_no``, ``x`` and ``y``.
+
+    Each series' ``rows`` must be in one task and in order, and carry its ``threshold``. ``read``
+    finds the segments in them.
+    """
+    return map_batches(rows, partial(_thin_gathered, read=read, keys=keys), keys, **_PICK)
+
+
+def _records(values: np.ndarray) -> np.ndarray:
+    """Whether each value exceeds all before it."""
+    return np.r_[True, values[1:] > np.maximum.accumulate(values)[:-1]]
 
 
 def _outline(x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> np.ndarray:
     """Positions of points that include both ends and the whole convex hull of every piece.
 
-    Each sweep drops the points on or under the line between their neighbours. Sweeping stops once
-    it no longer pays, which leaves some inner points in but never a corner out.
+    A corner is higher than all points on at least one side, which rules out most of a noisy piece.
+    Each sweep then drops the points on or under the line between their neighbours. Sweeping stops
+    once it no longer pays, which leaves some inner points in but never a corner out.
     """
-    on_outline = np.zeros(len(x), bool)
+    on_outline, step = np.zeros(len(x), bool), piece * (np.ptp(y) + 1)
     for height in (y, -y):
-        left, dropped = np.arange(len(x)), len(x)
-        while len(left) > 2 and 10 * dropped > len(left):
+        left = np.flatnonzero(_records(height + step) | _records((height - step)[::-1])[::-1])
+        dropped = len(left)
+        while len(left) > 2 and 4 * dropped > len(left):
             dx, dy, owner = np.diff(x[left]), np.diff(height[left]), piece[left]
             covered = (owner[:-2] == owner[2:]) & (cross(dx[:-1], dy[1:], dy[:-1], dx[1:]) >= 0)
             left, dropped = left[np.r_[True, ~covered, True]], covered.sum()
@@ -82,15 +150,15 @@ def _walk(batches: Batches, keys: Sequence[str]) -> Batches:
     held back, together with the pick that precedes them; nothing else stays in memory.
     """
     held_heads, held, unsent = [], np.empty(0, _CANDIDATE), []
-    for batch in in_slices(batches, "candidates", _CANDIDATE.itemsize * 1_000_000):
+    for batch in in_slices(batches, "candidates", _CANDIDATE.itemsize * _POINTS_AT_A_TIME):
         heads = pa.concat_batches([*held_heads, batch.select(list(keys))])
         candidates = np.concatenate([held, np.frombuffer(b"".join(batch["candidates"].to_pylist()), _CANDIDATE)])
         sizes = np.r_[np.ones(len(held), int), lengths(batch, "candidates") // _CANDIDATE.itemsize]
         owner = np.arange(heads.num_rows).repeat(sizes)
 
         start, picks = _pick_candidates(candidates)
-        chosen = {name: candidates[name][picks] for name in ("bucket", "x", "y")}
-        rows = output(heads.take(owner[picks]), keys, **chosen)
+        bucket, x, y = (candidates[name][picks] for name in ("bucket", "x", "y"))
+        rows = output(heads.take(owner[picks]), keys, point_no=bucket.astype(np.int32), x=x, y=y)
         yield rows[:-3]
         unsent = [rows[-3:]]
         waiting = np.r_[picks[-3], start[-2] : len(candidates)] if len(picks) > 2 else np.arange(len(candidates))
@@ -106,9 +174,7 @@ def placed(segments: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def thin_long_series(rows: DataFrame, read: SegmentReader, keys: Sequence[str]) -> DataFrame:
-    """Thin series of many segments; gives the ``keys``, ``point_no``, ``x`` and ``y``.
-
-    ``read`` finds the segments in ``rows``. They must be `placed` and carry their ``threshold``.
+    """Like `thin_short_series`, for series of any length. Their segments may lie anywhere, but must be `placed`.
 
     Each pick depends on the one before, yet no task has to see a series' points. Whatever came
     before, the largest triangle has its tip at a corner of the bucket's convex hull. So segments
@@ -118,8 +184,7 @@ def thin_long_series(rows: DataFrame, read: SegmentReader, keys: Sequence[str])
     shortlist = partial(_shortlist, read=read, keys=keys)
     shortlists = map_batches(rows, shortlist, [*keys, "offset"], candidates=BinaryType())
     in_order = shortlists.repartition(*keys).sortWithinPartitions(*keys, "offset")
-    picks = map_batches(in_order, partial(_walk, keys=keys), keys, bucket=LongType(), x=LongType(), y=LongType())
-    return picks.select(*keys, F.col("bucket").cast(IntegerType()).alias("point_no"), "x", "y")
+    return map_batches(in_order, partial(_walk, keys=keys), keys, **_PICK)
 
 
 def _as_readings(picks: DataFrame, *columns: str) -> DataFrame:
@@ -127,18 +192,10 @@ def _as_readings(picks: DataFrame, *columns: str) -> DataFrame:
     return picks.select(*SENSOR, *columns, *reading)
 
 
-def _thin_each_hour(batches: Batches, threshold: int) -> Batches:
-    for heads, counts, x, y in hour_segments(batches):
-        kept = np.minimum(counts, threshold)
-        picks = thin_integers(x, y, counts, kept)
-        yield output(heads, SENSOR_HOUR, kept, x=x[picks], y=y[picks])
-
-
 def thin_hours(bids: DataFrame, threshold: int = 120) -> DataFrame:
     """Thin each sensor-hour of `minute_bids` on its own. It has at most 3,600 points."""
-    _check_threshold(threshold)
-    thin = partial(_thin_each_hour, threshold=threshold)
-    return _as_readings(map_batches(in_hour_order(bids), thin, SENSOR_HOUR, x=LongType(), y=LongType()), "hour_start")
+    hours = _with_threshold(in_time_order(bids, SENSOR_HOUR), threshold)
+    return _as_readings(thin_short_series(hours, hour_segments, SENSOR_HOUR), "hour_start")
 
 
 def hourly_chart_points(messages: DataFrame, threshold: int = 120) -> DataFrame:
@@ -146,10 +203,16 @@ def hourly_chart_points(messages: DataFrame, threshold: int = 120) -> DataFrame:
     return thin_hours(minute_bids(messages), threshold)
 
 
-def overview_chart_points(messages: DataFrame, threshold: int = 1000) -> DataFrame:
-    """Each sensor's whole per-second history, thinned to ``threshold`` points."""
-    _check_threshold(threshold)
-    # Spark would add this filter to just one of the two uses of the bids, and then compute them twice.
+def overview_chart_points(messages: DataFrame, threshold: int = 1000, task_minutes: int = 50_000) -> DataFrame:
+    """Each sensor's whole per-second history, thinned to ``threshold`` points.
+
+    Histories are gathered per sensor only if a first look shows that none exceeds ``task_minutes``.
+    """
+    # Spark would add this filter to just one of two uses of the bids, and then compute them twice.
     bids = minute_bids(messages.where("sensor_id IS NOT NULL AND sensor_name IS NOT NULL"))
-    places = placed(points_per_hour(bids), SENSOR, "hour_start").withColumn("threshold", F.lit(threshold))
-    return _as_readings(thin_long_series(in_hour_order(bids, places), hour_segments, SENSOR), "point_no")
+    if most_bid_rows(messages) <= task_minutes:
+        thin, rows = thin_short_series, in_time_order(bids, SENSOR)
+    else:
+        places = placed(points_per_hour(bids), SENSOR, "hour_start")
+        thin, rows = thin_long_series, in_time_order(bids, SENSOR_HOUR, places)
+    return _as_readings(thin(_with_threshold(rows, threshold), hour_segments, SENSOR), "point_no")

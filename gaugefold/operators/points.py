@@ -4,7 +4,7 @@ Reading ``sec_k`` is a point at the message's minute plus k seconds. Where sever
 sensor cover one second, the last to arrive wins, then the greatest value; a null never wins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +19,7 @@ from gaugefold.functions.bits import highest_bit
 from gaugefold.functions.columns import computed_once
 from gaugefold.functions.readings import from_ticks, last_reading, packed, per_second, seconds_mask, ticks_sql
 from gaugefold.functions.times import HOUR, MINUTE, SECOND, between, elapsed, instant
-from gaugefold.functions.triangles import offsets
+from gaugefold.functions.triangles import offsets, ranges
 from gaugefold.schemas import READINGS_PER_MESSAGE, SENSOR
 
 SENSOR_HOUR = (*SENSOR, "hour_start")
@@ -30,6 +30,7 @@ _SECONDS_PER_HOUR = HOUR.length // SECOND.length
 # low ones, so that a plain maximum finds the winner. The arrival bits cover a wave of 268 seconds.
 _ARRIVAL_BITS = 28
 _TICK_BITS = 35
+_TICK_MASK = (1 << _TICK_BITS) - 1
 _TICK_OFFSET = 1 << (_TICK_BITS - 1)
 
 
@@ -63,20 +64,30 @@ def latest_readings(messages: DataFrame, as_of: datetime) -> DataFrame:
     return newest.select(*SENSOR, "point.reading_time", "point.reading", age)
 
 
+def _delay() -> Column:
+    return F.unix_micros("ingest_time") - F.unix_micros(MINUTE.start("sensed_time"))
+
+
 def minute_bids(messages: DataFrame, *also_by: Column) -> DataFrame:
     """Wide rows with the best bid for each second, one per sensor, minute and wave of arrivals.
 
     However many messages compete for a minute, each task passes on one row per wave, and nearly all
     messages arrive in the first. Unpivoting first would shuffle sixty times as many rows.
     """
-    delay = F.unix_micros("ingest_time") - F.unix_micros(MINUTE.start("sensed_time"))
-    base = F.shiftleft(delay.bitwiseAND((1 << _ARRIVAL_BITS) - 1), _TICK_BITS) + _TICK_OFFSET
+    base = F.shiftleft(_delay().bitwiseAND((1 << _ARRIVAL_BITS) - 1), _TICK_BITS) + _TICK_OFFSET
     best = map(F.expr, per_second(f"max(base + {ticks_sql('{reading}')}) AS {{reading}}"))
-    wave = F.shiftright(delay, _ARRIVAL_BITS).alias("wave")
+    wave = F.shiftright(_delay(), _ARRIVAL_BITS).alias("wave")
     minutes = messages.withColumn("base", base).groupBy(*SENSOR, _first_second().alias("first_second"), wave, *also_by)
     return minutes.agg(*best).withColumn("hour_start", HOUR.start(F.timestamp_seconds("first_second")))
 
 
+def most_bid_rows(messages: DataFrame) -> int:
+    """An upper bound on the rows that `minute_bids` gives for any one sensor, from the times alone."""
+    minute, wave = MINUTE.number("sensed_time"), F.shiftright(_delay(), _ARRIVAL_BITS)
+    bound = F.least(F.count("*"), F.max(minute) - F.min(minute) + 1 + F.count_if(wave != 0))
+    return messages.groupBy(*SENSOR).agg(bound.alias("rows")).agg(F.max("rows")).first()[0] or 0
+
+
 def points_per_hour(bids: DataFrame) -> DataFrame:
     """The ``count`` of points in each sensor-hour of `minute_bids`."""
     masks = computed_once(bids, seconds=seconds_mask())
@@ -84,21 +95,25 @@ def points_per_hour(bids: DataFrame) -> DataFrame:
     return minutes.groupBy(*SENSOR_HOUR).agg(F.sum(F.bit_count("seconds")).alias("count"))
 
 
-def in_hour_order(bids: DataFrame, details: DataFrame | None = None) -> DataFrame:
-    """Arrange `minute_bids` for `hour_segments`, joined to ``details`` of each sensor-hour if given."""
-    hours = packed(bids).repartition(*SENSOR_HOUR)
+def in_time_order(bids: DataFrame, together: Sequence[str], details: DataFrame | None = None) -> DataFrame:
+    """Arrange `minute_bids` for `hour_segments`, with each sensor-hour or sensor ``together`` in one task.
+
+    Any ``details`` are joined on the same columns, which keeps them together.
+    """
+    groups = packed(bids).repartition(*together)
     if details is not None:
-        hours = hours.join(details, list(SENSOR_HOUR), "left")
-    return hours.sortWithinPartitions(*SENSOR_HOUR, "first_second", "wave")
+        groups = groups.join(details, list(together), "left")
+    return groups.sortWithinPartitions(*SENSOR_HOUR, "first_second", "wave")
 
 
 def _merge_waves(heads: pa.RecordBatch, ticks: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
     """Reduce the rows of each minute to one, in which a later row's readings cover an earlier one's."""
     starts = group_starts(heads, [*SENSOR, "first_second"])
-    ends = np.r_[starts[1:], len(ticks)]
-    merged = ticks[starts]
-    for row in np.setdiff1d(np.arange(len(ticks)), starts, assume_unique=True):
-        np.copyto(merged[ends.searchsorted(row, "right")], ticks[row], where=ticks[row] != 0)
+    sizes, merged = np.diff(starts, append=len(ticks)), ticks[starts]
+    if (contested := np.flatnonzero(sizes > 1)).size:
+        rows = ranges(starts[contested], sizes[contested])
+        bids = np.where(ticks[rows] != 0, (rows << _TICK_BITS)[:, None] | ticks[rows], 0)
+        merged[contested] = np.maximum.reduceat(bids, offsets(sizes[contested])) & _TICK_MASK
     return heads.take(starts), merged
 
 
@@ -113,7 +128,7 @@ def _as_segments(heads: pa.RecordBatch, ticks: np.ndarray) -> Iterator[Segments]
 
 
 def hour_segments(batches: Batches) -> Iterator[Segments]:
-    """The sensor-hours of a task's rows `in_hour_order`, with x in seconds and y in ticks.
+    """The sensor-hours of a task's rows `in_time_order`, with x in seconds and y in ticks.
 
     A batch's last hour may go on in the next batch, so its at most 60 minutes are held back.
     """
@@ -121,7 +136,7 @@ def hour_segments(batches: Batches) -> Iterator[Segments]:
     for batch in batches:
         bids = elements(batch, "readings", missing=0).reshape(-1, READINGS_PER_MESSAGE)
         heads = pa.concat_batches([*held_heads, batch.drop_columns("readings")])
-        heads, ticks = _merge_waves(heads, np.concatenate([*held_ticks, bids & ((1 << _TICK_BITS) - 1)]))
+        heads, ticks = _merge_waves(heads, np.concatenate([*held_ticks, bids & _TICK_MASK]))
         last_hour = group_starts(heads, SENSOR_HOUR)[-1]
         yield from _as_segments(heads[:last_hour], ticks[:last_hour])
         held_heads, held_ticks = [heads[last_hour:]], [ticks[last_hour:]]
@@ -149,7 +164,7 @@ def frozen_runs(messages: DataFrame, min_seconds: int = 120) -> DataFrame:
     """
     find = partial(_still_stretches, min_seconds=min_seconds)
     columns = dict.fromkeys(("start", "end", "value"), LongType())
-    stretches = map_batches(in_hour_order(minute_bids(messages)), find, SENSOR, **columns)
+    stretches = map_batches(in_time_order(minute_bids(messages), SENSOR_HOUR), find, SENSOR, **columns)
 
     start, end, value = map(F.col, columns)
     in_order = Window.partitionBy(*SENSOR).orderBy(start)

@@ -13,10 +13,14 @@ def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

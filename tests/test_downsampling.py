@@ -17,6 +17,8 @@ from gaugefold.operators.points import frozen_runs
 from gaugefold.queries import charts, charts_sql, quality, quality_sql
 from gaugefold.schemas import DASHBOARD_REQUESTS, RAW, ROLLUP
 from gaugefold.session import holding
+from gaugefold.sources.synthetic import synthetic_master, synthetic_messages
+from gaugefold.sources.tables import read_table
 from tests.comparing import assert_matches_sql
 from tests.rows import frame, message, number, rollup_row, tuples
 
@@ -71,8 +73,8 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("threshold", [3, 7, 500])
-def test_histories_of_many_hours_are_thinned_exactly(spark, threshold):
+@pytest.mark.parametrize(("threshold", "task_minutes"), [(3, 0), (7, 0), (500, 0), (9000, 0), (500, 1000)])
+def test_histories_are_thinned_exactly_whether_gathered_or_not(spark, threshold, task_minutes):
     chance, rows, expected = random.Random(threshold), [], []
     for sensor_id, (name, shape) in enumerate(SHAPES.items()):
         minutes = [*range(30, 160), *sorted(chance.sample(range(200, 10**7), 20))]
@@ -83,17 +85,25 @@ def test_histories_of_many_hours_are_thinned_exactly(spark, threshold):
         picks = enumerate(plain_lttb(points, threshold))
         expected += [(sensor_id, n, START + timedelta(seconds=points[pick][0])) for n, pick in picks]
     with holding(spark, TINY_BATCHES):
-        thinned = overview_chart_points(frame(spark, rows, RAW), threshold)
+        thinned = overview_chart_points(frame(spark, rows, RAW), threshold, task_minutes)
         assert tuples(thinned, "sensor_id", "point_no", "reading_time") == expected
 
 
-def test_a_chart_of_an_hour_flooded_with_distinct_times(spark):
+def test_both_ways_agree_on_histories_of_millions_of_points(spark):
+    messages = synthetic_messages(synthetic_master(spark, 3), START, START + timedelta(days=15))
+    with holding(spark, {"spark.sql.shuffle.partitions": "1"}):
+        gathered, spread = (tuples(overview_chart_points(messages, 100, limit)) for limit in (50_000, 0))
+    assert len(gathered) == 300 and gathered == spread
+
+
+@pytest.mark.parametrize("task_points", [0, 10_000])
+def test_a_chart_of_an_hour_flooded_with_distinct_times(spark, task_points):
     chance = random.Random(1)
     rows = [rollup_row(START + timedelta(milliseconds=400 * n), chance.randrange(100)) for n in range(8000)]
     requests = frame(spark, [(1, "TP-7", rows[10][2], rows[7500][2], "(]", 40)], DASHBOARD_REQUESTS)
     in_range = rows[11:7501]
     picks = plain_lttb([(to_micros(row[2]), int(row[3])) for row in in_range], 40)
-    thinned = thinned_charts(requests, frame(spark, rows, ROLLUP))
+    thinned = thinned_charts(requests, frame(spark, rows, ROLLUP), task_points)
     assert tuples(thinned, "sensed_time", "avg_value") == [in_range[pick][2:4] for pick in picks]
 
 
@@ -127,6 +137,12 @@ def test_results_do_not_depend_on_where_batches_end(spark, awkward_dir, query, s
         assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
+def test_awkward_requests_are_answered_the_same_without_gathering_their_lines(spark, awkward_dir):
+    requests, minutes = (read_table(spark, awkward_dir, name) for name in ("dashboard_requests", "minute_history"))
+    with holding(spark, TINY_BATCHES):
+        assert_matches_sql(thinned_charts(requests, minutes, task_points=0), charts_sql.REQUESTED_CHARTS, awkward_dir)
+
+
 def test_fewer_than_three_points_cannot_be_asked_for(spark):
     with pytest.raises(ValueError, match="at least three"):
         hourly_chart_points(frame(spark, [], RAW), threshold=2)

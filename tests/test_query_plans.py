@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.times import utc
 from gaugefold.operators.combine import join_lookup
+from gaugefold.operators.downsample import overview_chart_points
 from gaugefold.operators.master import master_names
 from gaugefold.operators.rollup import minute_rollup
 from gaugefold.queries import charts, dashboards, models, quality, rollups
@@ -72,9 +73,10 @@ def test_reports_on_times_do_not_read_the_readings(spark, plant_dir, plan, query
     assert "sec_00" not in plan(query(spark, plant_dir), "formatted")
 
 
-def test_the_overview_reads_the_messages_once(spark, plant_dir, plan):
+def test_the_overview_of_long_histories_reads_the_messages_once(spark, plant_dir, plan):
     with holding(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert plan(charts.lttb_full_history(spark, plant_dir)).count("FileScan") == 1
+        overview = overview_chart_points(read_table(spark, plant_dir, "sensors"), task_minutes=0)
+        assert plan(overview).count("FileScan") == 1
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, plant_dir, plan):
