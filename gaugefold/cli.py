@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from gaugefold.functions.times import HOUR, to_micros, utc
 from gaugefold.operators.rules import LegacyRules, StandardRules
 from gaugefold.operators.schedule import RUN_DELAYS
-from gaugefold.plans import charts, ingest, rollups, sizing, upkeep
+from gaugefold.plans import charts, ingest, rollups, sizing, upkeep, views
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.queries.catalog import all_queries
 from gaugefold.schemas import CHANGE_FEED, RAW
@@ -41,24 +42,28 @@ def _roll_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bring the minute, hour, day and week tables up to date. Call it every minute."""
     messages = warehouse.spark.read.schema(RAW).parquet(args.input) if args.input else None
     rules = LegacyRules if args.legacy else StandardRules
-    rollups.run_cascade(warehouse, args.as_of, messages, rules, None if args.no_wait else RUN_DELAYS)
+    rollups.run_cascade(warehouse, args.as_of - args.lag, messages, rules, None if args.no_wait else RUN_DELAYS)
 
 
 def _chart(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Thin the hours that have closed to chart points. Call it every hour."""
-    charts.chart_closed_hours(warehouse, args.as_of - RUN_DELAYS[HOUR], threshold=args.points)
+    charts.chart_closed_hours(warehouse, args.as_of - args.lag - RUN_DELAYS[HOUR], threshold=args.points)
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the roll-ups of the days that late messages belong to, and list those days."""
-    for day in rollups.backfill(warehouse, args.arrived_since):
+    if args.streamed:
+        days = rollups.backfill_streamed(warehouse, warehouse.set_aside(windows.ROLLUP_CHAIN), args.arrived_since)
+    else:
+        days = rollups.backfill(warehouse, args.arrived_since)
+    for day in days:
         print(day)
 
 
 def _upkeep(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Compress old partitions, drop expired ones, and list the paths no longer in use. Call it daily."""
     upkeep.run_upkeep(warehouse, args.as_of, args.retention_days)
-    for table in warehouse.core_tables.values():
+    for table in warehouse.growing_tables:
         for path in table.leftovers():
             print(path)
 
@@ -68,6 +73,12 @@ def _sizes(warehouse: Warehouse, _: argparse.Namespace) -> None:
     sizing.table_sizes(warehouse).show()
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the result of a Spark SQL statement on sensors, sensors_by_hour, rollup_progress and so on."""
+    views.create_views(warehouse)
+    warehouse.spark.sql(args.statement).show(truncate=False)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the raw table to a new folder as headerless CSV files."""
     csv_lines.write_export(warehouse.raw.read(), args.folder)
@@ -103,6 +114,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=40)
 
 
+def _duration(unit: str) -> Callable[[str], timedelta]:
+    return lambda amount: timedelta(**{unit: float(amount)})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugefold", description="Times are ISO 8601, and UTC without an offset.")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -114,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=lambda spark, args: run(Warehouse(spark, args.warehouse), args))
         if timed:
             command.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="run time (default: now)")
+        if run in (_roll_up, _chart):
+            lag_help = "minutes to stay behind, because messages are loaded that long after their ingest_time"
+            command.add_argument("--lag", type=_duration("minutes"), default=timedelta(), help=lag_help)
         return command
 
     job("load", _load).add_argument("folder")
@@ -124,10 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     roll_up.add_argument("--no-wait", action="store_true", help="close buckets at their end, not by the timetable")
 
     job("chart", _chart, timed=True).add_argument("--points", type=int, default=120, help="per sensor and hour")
-    job("backfill", _backfill).add_argument("--arrived-since", type=utc, required=True)
-    job("upkeep", _upkeep, timed=True).add_argument(
-        "--retention-days", type=lambda days: timedelta(days=int(days)), help="for raw messages (default: keep all)"
-    )
+    backfill = job("backfill", _backfill)
+    backfill.add_argument("--arrived-since", type=utc, required=True)
+    backfill.add_argument("--streamed", action="store_true", help="for tables that 'follow chain' fills")
+    retention_help = "for raw messages (default: keep all)"
+    job("upkeep", _upkeep, timed=True).add_argument("--retention-days", type=_duration("days"), help=retention_help)
+    job("sql", _sql).add_argument("statement")
     job("sizes", _sizes)
     job("export", _export).add_argument("folder")
 
@@ -138,11 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = job("follow", _follow)
     follow.add_argument("job", choices=["csv", *_PARQUET_STREAMS])
     follow.add_argument("folder")
-    follow.add_argument(
-        "--every",
-        type=lambda seconds: timedelta(seconds=float(seconds)),
-        help="seconds between batches (default: stop when no files are left)",
-    )
+    follow.add_argument("--every", type=_duration("seconds"), help="seconds between batches (default: catch up, stop)")
 
     query = commands.add_parser("query", help=inspect.getdoc(_query), description=inspect.getdoc(_query))
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -153,5 +169,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("gaugefold").setLevel(logging.INFO)
     args.run(spark or build_session(args.master), args)

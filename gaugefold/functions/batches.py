@@ -48,6 +48,7 @@ def elements(batch: pa.RecordBatch, name: str, missing: int | None = None) -> np
 
 
 def integers(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    """A column of non-null whole numbers."""
     return batch[name].to_numpy().astype(np.int64)
 
 

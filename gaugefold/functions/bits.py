@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 
 def bit(position: Column) -> Column:
+    """The set that holds just this slot."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 

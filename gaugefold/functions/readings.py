@@ -67,10 +67,12 @@ def reading_sum() -> Column:
 
 
 def least_reading() -> Column:
+    """A message's least reading, null if it has none."""
     return F.expr(f"least({', '.join(SECONDS)})")
 
 
 def greatest_reading() -> Column:
+    """A message's greatest reading, null if it has none."""
     return F.expr(f"greatest({', '.join(SECONDS)})")
 
 
@@ -97,9 +99,11 @@ def ticks_sql(reading: str) -> str:
 
 
 def to_ticks(column: str) -> Column:
+    """A reading as a whole number of ticks."""
     return F.expr(ticks_sql(column))
 
 
 def from_ticks(ticks: Column | str) -> Column:
+    """A whole number of ticks as a reading."""
     whole = (F.col(ticks) if isinstance(ticks, str) else ticks).cast(DecimalType(READING.precision, 0))
     return (whole * F.lit(Decimal(1) / TICKS_PER_UNIT)).cast(READING)

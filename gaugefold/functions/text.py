@@ -24,6 +24,7 @@ def sensor_family(name: Column | str) -> Column:
 
 
 def is_storable_name(name: Column | str) -> Column:
+    """Whether a name is neither empty nor too long for the raw table."""
     return F.length(name).between(1, MAX_NAME_LENGTH)
 
 

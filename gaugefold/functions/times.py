@@ -27,20 +27,23 @@ def utc(text: str) -> datetime:
 
 
 def midnight(day: date) -> datetime:
+    """The start of a UTC day."""
     return datetime.combine(day, time(), UTC)
 
 
 def to_micros(moment: datetime) -> int:
+    """Microseconds since the epoch."""
     return (moment - EPOCH) // MICROSECOND
 
 
 def from_micros(micros: int) -> datetime:
+    """The UTC time that many microseconds after the epoch."""
     return EPOCH + micros * MICROSECOND
 
 
-def instant(moment: datetime) -> Column:
+def instant(moment: datetime | None) -> Column:
     """A timestamp constant. Comparisons with it are pushed down to the Parquet reader."""
-    return F.timestamp_micros(F.lit(to_micros(moment)))
+    return F.timestamp_micros(F.lit(to_micros(moment) if moment else None).cast("long"))
 
 
 def shifted(times: Column | str, offset: timedelta) -> Column:
@@ -113,6 +116,7 @@ def day_of_week(times: Column | str) -> Column:
 
 
 def hour_of_day(times: Column | str) -> Column:
+    """UTC hour, from 0 to 23."""
     return F.pmod(HOUR.number(times), 24).cast("int")
 
 

@@ -29,7 +29,7 @@ def exact_mean(total: Column, count: Column) -> Column:
     10,000 values or more. This quotient keeps 18 decimals, enough for groups of 10**13 values.
     """
     quotient = F.try_divide(total.cast(DecimalType(24, READING.scale)), count.cast("long"))
-    return quotient.cast(READING)
+    return F.when(count == 1, total.cast(READING)).otherwise(quotient.cast(READING))
 
 
 def _of_one_row(total: Column, count: Column, least: Column, greatest: Column) -> dict[str, Column]:
@@ -72,6 +72,7 @@ def merged_totals(window: WindowSpec | None = None) -> list[Column]:
 
 
 def mean_of_totals() -> Column:
+    """The exact mean of a row of totals, null if it counts no value."""
     return exact_mean(F.col("value_sum"), F.col("value_count"))
 
 

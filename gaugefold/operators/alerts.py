@@ -74,6 +74,6 @@ def silence_changes(known: DataFrame, spans: DataFrame, patience: timedelta) ->
         timeline.withColumn("is_stale", heard < F.max("known_until").over(sensor))
         .where(~F.col("is_stale").eqNullSafe(True))
         .withColumn("resumed_at", F.lead("first_heard").over(sensor.orderBy(heard, "known_until")))
-        .where(F.when(resumed.isNull(), (now > deadline) & ~was_open).otherwise(resumed > deadline))
+        .where(F.when(resumed.isNull(), (now > deadline) & ~was_open).otherwise((resumed > deadline) | was_open))
         .select(*SENSOR, heard, resumed)
     )

@@ -19,6 +19,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``parts``, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -13,6 +13,7 @@ def master_names(master: DataFrame) -> DataFrame:
 
 
 def listed_ids(master: DataFrame) -> DataFrame:
+    """Each id in the master once, named or not."""
     return master.select("sensor_id").where(F.col("sensor_id").isNotNull()).distinct()
 
 

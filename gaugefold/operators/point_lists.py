@@ -4,9 +4,11 @@ No point is shuffled: every task thins the rows that it reads. Points stay in li
 their x, and areas are compared in doubles.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
@@ -14,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from gaugefold.functions.batches import Batches, elements, in_slices, integers, lengths, map_batches, output
 from gaugefold.functions.times import floor_div
 from gaugefold.functions.triangles import drawing_errors, offsets, ranges, thin_floats
+from gaugefold.schemas import CHART_SERIES
 
 _KEY = ["series_id"]
 
@@ -80,6 +83,24 @@ def thin_series(series: DataFrame, legacy: bool = False) -> DataFrame:
     return map_batches(_accepted(series), partial(_thin, legacy=legacy), _KEY, **columns)
 
 
+def _thin_lists(points: pa.Array, threshold: pa.Array) -> pa.Array:
+    counts, thresholds = (each.fill_null(0).to_numpy().astype(np.int64) for each in (points.value_lengths(), threshold))
+    x, y = (axis.to_numpy(zero_copy_only=False).astype(float) for axis in points.flatten().flatten())
+    if not (np.all((thresholds > 2) & (thresholds < counts)) and np.isfinite([x, y]).all()):
+        raise ValueError("lttb needs finite points, and a threshold above 2 and below their number")
+    picks = thin_floats(x, y, counts, thresholds)
+    ends = pa.array(np.r_[0, np.cumsum(thresholds)], pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([x[picks], y[picks]], ["x", "y"]))
+
+
+def lttb_function() -> Callable[[Column, Column], Column]:
+    """``lttb(points, threshold)`` for columns or SQL: a list of (x, y) pairs in, a shorter one out.
+
+    Unlike `thin_series`, it fails the query on a list that cannot be thinned.
+    """
+    return F.arrow_udf(_thin_lists, CHART_SERIES["points"].dataType)
+
+
 def bucket_bands(series: DataFrame) -> DataFrame:
     """The mean point and the range of y of each bucket between a series' first and last point."""
     sizes = [(F.col("threshold") - 2).alias("buckets"), (F.size("points") - 2).alias("inner_points")]

@@ -41,10 +41,12 @@ def roll_up_rows(rows: DataFrame, bucket: Column) -> DataFrame:
 
 
 def minute_rollup(messages: DataFrame) -> DataFrame:
+    """Minute rows from wide messages."""
     return roll_up_messages(messages, MINUTE.start("sensed_time"))
 
 
 def coarsen(rows: DataFrame, grain: Grain) -> DataFrame:
+    """Hour, day or week rows from the rows of a finer grain."""
     return roll_up_rows(rows, grain.start("sensed_time")).select(*ROLLUP.names)
 
 

@@ -114,4 +114,5 @@ def family_load(arrays: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def add_family_load(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per family and hour from two sets of `family_load`."""
     return _per_family(stored.unionByName(batch))

@@ -27,10 +27,12 @@ from gaugefold.sources.partitioned import Marks
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that a check found no ``reason`` to reject."""
     return checked.where(F.col("reason").isNull())
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The rows that belong in a quarantine."""
     return checked.where(F.col("reason").isNotNull())
 
 
@@ -108,6 +110,7 @@ def checked_changes(changes: DataFrame) -> DataFrame:
 
 
 def quarantine_changes(warehouse: Warehouse, checked: DataFrame) -> None:
+    """Add the invalid ones of the `checked_changes` to the quarantine, unless they are there."""
     append_missing(warehouse.rejected_changes, rejected(checked), ["change_id"])
 
 

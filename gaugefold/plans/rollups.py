@@ -1,11 +1,10 @@
 """The incremental roll-up jobs, their cascade, and repairs after late data."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugefold.functions.times import (
     FIRST_INSTANT,
@@ -18,7 +17,7 @@ from gaugefold.functions.times import (
     midnight,
     to_micros,
 )
-from gaugefold.operators.rollup import add_hour_totals, hour_totals, require_aligned
+from gaugefold.operators.rollup import add_hour_totals, hour_totals, minute_rollup, require_aligned
 from gaugefold.operators.rules import StandardRules
 from gaugefold.plans.upkeep import expired_until
 from gaugefold.plans.warehouse import Warehouse
@@ -113,8 +112,7 @@ class RollupJob:
         self.target.commit(base, staged, drop=partitions)
 
     def _stage(self, rows: DataFrame, mark: datetime | None) -> Staged:
-        rolled_at = instant(mark) if mark else F.lit(None).cast("timestamp")
-        return self.target.stage(require_aligned(rows, self.rules.alignment).withColumn(_MARK, rolled_at))
+        return self.target.stage(require_aligned(rows, self.rules.alignment).withColumn(_MARK, instant(mark)))
 
 
 def cascade_jobs(
@@ -158,6 +156,20 @@ def backfill(warehouse: Warehouse, arrived_since: datetime) -> list[date]:
     return days
 
 
+def backfill_streamed(warehouse: Warehouse, set_aside: PartitionedTable, arrived_since: datetime) -> list[date]:
+    """Like `backfill`, for hour, day and week tables that a stream fills, and the messages it ``set_aside``.
+
+    The raw table must have received the same messages. Only days that the stream has closed are rebuilt.
+    """
+    _, hour_job, day_job, week_job = cascade_jobs(warehouse)
+    closed = between("sensed_time", expired_until(warehouse.raw), day_job.mark() or FIRST_INSTANT)
+    late = set_aside.read_between("ingest_time", arrived_since, LAST_INSTANT).where(closed)
+    days = sorted(warehouse.raw.version().partitions.keys() & set_aside.partitions_of(late))
+    for job in (replace(hour_job, source=minute_rollup(warehouse.raw.read(days))), day_job, week_job):
+        job.rebuild(days)
+    return days
+
+
 def merge_hour_totals(warehouse: Warehouse, messages: DataFrame, batch_no: int) -> None:
     """Add a batch of messages, however late, to the reading-weighted hour table.
 

@@ -59,7 +59,7 @@ def run_upkeep(warehouse: Warehouse, as_of: datetime, raw_retention: timedelta |
     """The daily job: drop raw days past their retention, if there is one, and compress what is old."""
     if raw_retention is not None:
         drop_expired(warehouse.raw, as_of, raw_retention)
-    for table in warehouse.core_tables.values():
+    for table in warehouse.growing_tables:
         compress_old(table, as_of)
 
 

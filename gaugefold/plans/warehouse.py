@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from gaugefold import schemas
 from gaugefold.functions.times import DAY, ROLLUP_GRAINS, WEEK, Grain
 from gaugefold.session import prepare_for_wide_rows
-from gaugefold.sources.files import work_folder
+from gaugefold.sources.files import Folder, work_folder
 from gaugefold.sources.partitioned import PartitionedTable
 from gaugefold.sources.snapshots import SnapshotTable
 
@@ -109,3 +109,12 @@ class Warehouse:
     def set_aside(self, stream: str) -> PartitionedTable:
         """The messages that a windowed stream left out because they were not on time."""
         return self._by_day(f"set_aside/{stream}", schemas.RAW)
+
+    @property
+    def growing_tables(self) -> list[PartitionedTable]:
+        """All tables that gain partitions as time goes on, and so need upkeep."""
+        quarantines = [self.rejected_lines, self.rejected_changes, self.rejected_arrays]
+        streams = Folder(self.spark, self.root).names("set_aside")
+        messages = [self.arrays, self.newest_messages, *map(self.set_aside, streams)]
+        results = [self.file_loads, self.hour_totals, self.family_load, self.chart_points]
+        return [*self.core_tables.values(), *quarantines, *messages, *results, self.range_alerts, self.silence_alerts]

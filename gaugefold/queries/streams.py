@@ -13,7 +13,7 @@ from gaugefold.queries.common import stored_messages
 from gaugefold.sources.files import materialized
 from gaugefold.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from gaugefold.streaming import alerts, ingest, windows
-from gaugefold.streaming.replay import replay
+from gaugefold.streaming.replay import batches_for, replay
 from gaugefold.streaming.sinks import Queries
 
 _ARRIVAL_COLUMNS = {
@@ -22,6 +22,7 @@ _ARRIVAL_COLUMNS = {
     "landing_lines": "file_time",
     "change_feed": "written_at",
 }
+_WINDOWED_JOBS = (windows.start_minute_rollup, windows.start_rollup_chain, windows.start_hourly_charts)
 
 
 def _replayed(
@@ -30,6 +31,7 @@ def _replayed(
     """A fresh warehouse after a job has run over a table. Without ``batches``, its size sets their number."""
     warehouse = Warehouse.fresh(spark)
     path, arrival = table_path(data_dir, name), _ARRIVAL_COLUMNS[name]
+    batches = batches or batches_for(spark, path, windowed=start in _WINDOWED_JOBS)
     replay(spark, path, INPUT_SCHEMAS[name], arrival, partial(start, warehouse), batches)
     return warehouse
 

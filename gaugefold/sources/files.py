@@ -20,11 +20,20 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
 }
 
+# Readings have too many distinct values for a dictionary, which only makes writing slower.
+_ENCODING = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#sensor_name": "true"}
+# Delta encoding makes up for the fast codec's weakness. The compact one does better without it.
+_DELTA_ENCODING = {"parquet.writer.version": "v2"}
+
 _BALANCE_SLOTS = 512
 
 
+def _java(spark: SparkSession, apache_class: str):
+    return getattr(spark._jvm, f"org.apache.{apache_class}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _java(spark, "hadoop.fs.Path")(path)
 
 
 class Folder:
@@ -45,7 +54,11 @@ class Folder:
         """Sorted names in a subfolder, without hidden ones; none if it does not exist."""
         if not self.has(subfolder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
+        # Fetched from the JVM as one text, "{folder/a,folder/b}", because each path would take a call.
+        folder = self._fs.makeQualified(self._child(subfolder))
+        paths = _java(self._spark, "hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(folder))
+        listing = _java(self._spark, "commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{folder.toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -111,7 +124,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file. No more tasks than that can read it."""
-    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader_class = _java(spark, "parquet.hadoop.ParquetFileReader")
     reader = reader_class.open(spark._jsc.hadoopConfiguration(), _hadoop_path(spark, unquote(path)))
     try:
         return reader.getRowGroups().size()
@@ -128,10 +141,15 @@ def balanced_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", _BALANCE_SLOTS, F.col(column))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
+def parquet_options(codec: str = FAST_CODEC) -> dict[str, str]:
+    """Writer options that suit readings under the given codec."""
+    return {"compression": codec, **_ENCODING, **(_DELTA_ENCODING if codec == FAST_CODEC else {})}
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, codec: str = FAST_CODEC) -> None:
     """Write to a folder that does not exist yet."""
     with holding(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+        rows.write.options(**parquet_options(codec)).parquet(path, partitionBy=partition_by)
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:

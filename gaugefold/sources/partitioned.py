@@ -11,6 +11,7 @@ that write to the table.
 """
 
 import json
+import logging
 from collections import deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from gaugefold.functions.times import DAY, WEEK, Grain, between, from_micros, mi
 from gaugefold.session import holding
 from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder, balanced_by, write_parquet
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, int]
 
 # Up to two months of days are listed sooner one by one than by a Spark job with a task for each.
@@ -148,7 +151,7 @@ class PartitionedTable:
         if arrivals:
             arranged = arranged.observe(arrivals, F.max(F.unix_micros("ingest_time")).alias("latest"))
         in_order = arranged.sortWithinPartitions(self.partition_column, *order, self.time_column)
-        write_parquet(in_order, folder.path, self.partition_column, compression=codec)
+        write_parquet(in_order, folder.path, self.partition_column, codec)
         self._written[folder.name] = folder
         days = [date.fromisoformat(name.partition("=")[2]) for name in folder.names()]
         return Staged(folder.name, days, arrivals.get["latest"] if arrivals and days else None)
@@ -177,6 +180,8 @@ class PartitionedTable:
             if changed:
                 raise ConcurrentChange(f"{self.path}: {', '.join(map(str, changed))} changed meanwhile")
             published = self._publish(_following(current, staged, drop, marks))
+        written = len(staged.partitions) if staged else 0
+        logger.info("%s: wrote to %d partitions, dropped %d, marks %s", self.path, written, len(drop), marks)
         dropped = ((name, day) for day in drop for name in base.partitions.get(day, ()))
         self._superseded += [(monotonic(), self._written[name], day) for name, day in dropped if name in self._written]
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from gaugefold.functions.shards import shard_of
 from gaugefold.session import holding
-from gaugefold.sources.files import WRITE_SETTINGS, Folder, balanced_by
+from gaugefold.sources.files import WRITE_SETTINGS, Folder, balanced_by, parquet_options
 
 # Spark ends the name of a bucket's file with its number, as in part-00003-<id>_00017.c000.parquet.
 _SHARD_IN_FILE_NAME = r"_(\d+)\.c\d+[^/]*$"
@@ -38,7 +38,7 @@ class ShardedTable:
         arranged = balanced_by(rows.withColumn("shard", shard_of(self.shards)), "shard").drop("shard")
         writer = arranged.write.bucketBy(self.shards, "sensor_id").sortBy("sensor_id", "sensed_time")
         with holding(self.spark, WRITE_SETTINGS):
-            writer.saveAsTable(name, format="parquet", path=self.path)
+            writer.saveAsTable(name, format="parquet", path=self.path, **parquet_options())
         self._forget(name)
 
     def read(self, task_bytes: int = _SHARD_BYTES_PER_TASK) -> DataFrame:

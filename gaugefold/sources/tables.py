@@ -23,6 +23,7 @@ INPUT_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -10,7 +10,16 @@ from gaugefold.session import holding
 from gaugefold.sources.files import Folder, NewFolder, shared_root, write_parquet
 from gaugefold.streaming.sinks import Queries, wait_for
 
-_BATCH_BYTES_PER_CORE = 32 * 1024**2
+# How much of an archive one batch may bring per core. A windowed job holds a batch's windows in its
+# state until the next batch closes them; the other jobs merely lose one batch's work in a failure.
+_WINDOWED_BATCH_BYTES = 64 * 1024**2
+_PLAIN_BATCH_BYTES = 1024**3
+
+
+def batches_for(spark: SparkSession, path: str, windowed: bool) -> int:
+    """How many batches the archive at ``path`` must be cut into for this cluster."""
+    per_core = _WINDOWED_BATCH_BYTES if windowed else _PLAIN_BATCH_BYTES
+    return 1 + Folder(spark, path).size() // (per_core * spark.sparkContext.defaultParallelism)
 
 
 def _as_glob(path: str) -> str:
@@ -34,13 +43,12 @@ def replay(
     schema: StructType,
     arrival: str,
     start: Callable[[DataFrame], Queries],
-    batches: int | None = None,
+    batches: int,
 ) -> None:
     """Run the job that ``start`` starts over the Parquet table at ``path``, to its end.
 
-    Windows stay in the job's state until a later batch closes them, so an archive is cut along its
-    ``arrival`` column into as many batches as keep each one within the cluster's means. The job is
-    resumed from its checkpoint for each. An archive that fits one batch is read where it lies.
+    The table is cut along its ``arrival`` column into ``batches`` of similar size, and the job is
+    stopped after each and resumed from its checkpoint. A single batch is read where it lies.
     """
     cores = spark.sparkContext.defaultParallelism
 
@@ -50,7 +58,6 @@ def replay(
             queries = start(spark.readStream.schema(schema).parquet(files))
         wait_for(queries)
 
-    batches = batches or 1 + Folder(spark, path).size() // (_BATCH_BYTES_PER_CORE * cores)
     if batches == 1:
         run(_as_glob(path))
         return

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, from_micros, shifted
+from gaugefold.functions.times import DAY, EPOCH, HOUR, MINUTE, WEEK, between, from_micros, shifted
 from gaugefold.functions.totals import reading_totals, rollup_totals, rollup_values
 from gaugefold.operators.downsample import thin_hours
 from gaugefold.operators.points import minute_bids
@@ -25,13 +25,18 @@ from gaugefold.streaming.sinks import Queries, append_closed, start_batches
 
 ALLOWED_DELAY = timedelta(minutes=10)
 
+# The names under which the jobs keep their checkpoints and the messages they set aside.
+MINUTE_ROLLUP, ROLLUP_CHAIN, HOURLY_CHARTS = "minute_rollup", "rollup_chain", "hourly_charts"
+
 
 def _duration(length: timedelta) -> str:
     return f"{length // timedelta(seconds=1)} seconds"
 
 
 def _is_on_time(delay: timedelta) -> Column:
-    return F.col("ingest_time").between(F.col("sensed_time"), shifted("sensed_time", delay))
+    """A watermark starts at the epoch, so nothing sensed before it can be on time."""
+    is_prompt = F.col("ingest_time").between(F.col("sensed_time"), shifted("sensed_time", delay))
+    return is_prompt & between("sensed_time", EPOCH, None)
 
 
 def _on_time(messages: DataFrame, delay: timedelta) -> DataFrame:
@@ -58,7 +63,7 @@ def start_minute_rollup(
     warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None, delay: timedelta = ALLOWED_DELAY
 ) -> Queries:
     """Append each sensor's closed minutes to the minute table."""
-    job = "minute_rollup"
+    job = MINUTE_ROLLUP
 
     def store(minutes: DataFrame, receipt: Marks) -> None:
         append_closed(warehouse.rollups[MINUTE], require_aligned(_dated(minutes), MINUTE), receipt)
@@ -78,7 +83,7 @@ def start_rollup_chain(
     weeks are left to the ordinary roll-up jobs, which run whenever the watermark passes a midnight.
     One extra row, without a sensor, announces each such midnight, even if no hour ends there.
     """
-    job = "rollup_chain"
+    job = ROLLUP_CHAIN
     on_time = _on_time(messages, delay)
     hours = (
         _minute_windows(on_time)
@@ -118,7 +123,7 @@ def start_hourly_charts(
 
     The state holds a fixed-size row per sensor and minute, not the messages themselves.
     """
-    job = "hourly_charts"
+    job = HOURLY_CHARTS
     bids = minute_bids(_on_time(messages, delay), F.window("sensed_time", _duration(HOUR.length))).drop("window")
 
     def store(closed: DataFrame, receipt: Marks) -> None:

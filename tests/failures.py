@@ -1,6 +1,6 @@
 """Making a job die at the worst moments."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -12,16 +12,22 @@ class Crash(Exception):
 
 
 @contextmanager
-def crashing_commit(table_name: str, after: bool = False) -> Iterator[None]:
-    """Raise `Crash` just before, or just ``after``, rows are committed to the named table."""
+def crashing_commits(planned: Callable[[PartitionedTable], list[bool]]) -> Iterator[None]:
+    """Let each commit of rows use up one of its table's ``planned`` crashes: False before it, True after."""
     commit = PartitionedTable.commit
 
     def failing(table, base, staged=None, **change):
-        is_target = table.path.endswith(f"/{table_name}") and staged and staged.partitions
-        if after or not is_target:
+        crashes = planned(table) if staged and staged.partitions else []
+        if not crashes or crashes[0]:
             commit(table, base, staged, **change)
-        if is_target:
-            raise Crash(table_name)
+        if crashes:
+            crashes.pop(0)
+            raise Crash(table.path)
 
     with patch.object(PartitionedTable, "commit", failing):
         yield
+
+
+def crashing_commit(table_name: str, after: bool = False):
+    """Raise `Crash` just before, or just ``after``, rows are committed to the named table."""
+    return crashing_commits(lambda table: [after] if table.path.endswith(f"/{table_name}") else [])

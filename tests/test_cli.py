@@ -36,6 +36,8 @@ def test_from_made_up_messages_to_rollups_charts_and_a_second_warehouse(spark, w
     assert (warehouse.raw.read().count(), warehouse.rollups[HOUR].read().count()) == (180, 6)
     run("sizes", warehouse.root)
     assert "kB" in capsys.readouterr().out
+    run("sql", warehouse.root, "SELECT (SELECT count(*) FROM sensors_by_day) || '/' || count(*) FROM rollup_progress")
+    assert "6/4" in capsys.readouterr().out
 
 
 def test_roll_up_reads_plain_parquet_input(warehouse, plant_dir, run):

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from gaugefold.functions.times import to_micros, utc
 from gaugefold.functions.triangles import offsets, thin_floats, thin_integers
 from gaugefold.operators.dashboard import thinned_charts
 from gaugefold.operators.downsample import hourly_chart_points, overview_chart_points
 from gaugefold.operators.points import frozen_runs
+from gaugefold.plans.views import create_views
 from gaugefold.queries import charts, charts_sql, quality, quality_sql
 from gaugefold.schemas import DASHBOARD_REQUESTS, RAW, ROLLUP
 from gaugefold.session import holding
@@ -143,6 +145,15 @@ def test_awkward_requests_are_answered_the_same_without_gathering_their_lines(sp
         assert_matches_sql(thinned_charts(requests, minutes, task_points=0), charts_sql.REQUESTED_CHARTS, awkward_dir)
 
 
+def test_the_sql_function_thins_a_list_and_refuses_a_threshold_that_keeps_all(spark, warehouse):
+    create_views(warehouse)
+    zigzag = "transform(sequence(0, 19), x -> struct(x, x * x % 7))"
+    picks = plain_lttb([(x, x * x % 7) for x in range(20)], 5)
+    assert spark.sql(f"SELECT lttb({zigzag}, 5).x").first()[0] == picks
+    with pytest.raises(PythonException, match="threshold above 2"):
+        spark.sql(f"SELECT lttb({zigzag}, 20)").collect()
+
+
 def test_fewer_than_three_points_cannot_be_asked_for(spark):
     with pytest.raises(ValueError, match="at least three"):
         hourly_chart_points(frame(spark, [], RAW), threshold=2)

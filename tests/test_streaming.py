@@ -1,6 +1,8 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
-from datetime import timedelta
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from functools import partial
 from unittest.mock import patch
 
@@ -9,13 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import TimestampType
 
-from gaugefold.functions.times import DAY, MINUTE, WEEK, utc
+from gaugefold.functions.times import DAY, EPOCH, MINUTE, WEEK, utc
+from gaugefold.plans.ingest import load_messages
+from gaugefold.plans.rollups import backfill_streamed
 from gaugefold.queries import ingest_sql, streams, streams_sql
 from gaugefold.schemas import CHANGE_FEED, MASTER, RAW, record
 from gaugefold.streaming import alerts, ingest, windows
 from gaugefold.streaming.sinks import wait_for
 from tests.comparing import assert_matches_sql
-from tests.failures import crashing_commit
+from tests.failures import crashing_commits
 from tests.rows import arrow_table, frame, message, rollup_row, tuples
 from tests.wire_cases import body, line
 
@@ -33,29 +37,40 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_batches_and_crashes_around_a_commit_change_nothing(spark, awkward_dir, query):
-    statement, table = STREAMS[query]
-    crashes_to_come = [False, True]
+@pytest.fixture(scope="module")
+def crashed_runs(spark, awkward_dir):
+    """Each stream in three batches, dying once just before and once just after a commit, and restarted."""
+    crashes, doomed, replay = {}, threading.local(), streams.replay
+
+    def restarting(start, stream):
+        while True:
+            try:
+                wait_for(start(stream))
+                return []
+            except StreamingQueryException as failure:
+                assert "Crash" in str(failure)
 
     def replay_with_crashes(spark, path, schema, arrival, start, batches):
-        def start_after_crashes(stream):
-            while crashes_to_come:
-                try:
-                    with crashing_commit(table, after=crashes_to_come[0]):
-                        wait_for(start(stream))
-                    return []
-                except StreamingQueryException as failure:
-                    assert "Crash" in str(failure)
-                    crashes_to_come.pop(0)
-            return start(stream)
+        (warehouse,) = start.args
+        planned = crashes[f"{warehouse.root}/{doomed.table}"] = [False, True]
+        replay(spark, path, schema, arrival, partial(restarting, start), batches)
+        assert not planned
+
+    def run(query):
+        doomed.table = STREAMS[query][1]
+        return query(spark, awkward_dir, batches=3)
 
-        replay(spark, path, schema, arrival, start_after_crashes, batches)
+    with (
+        patch.object(streams, "replay", replay_with_crashes),
+        crashing_commits(lambda table: crashes.get(table.path, [])),
+        ThreadPoolExecutor(5) as pool,
+    ):
+        return {query: pool.submit(run, query) for query in STREAMS}
 
-    replay = streams.replay
-    with patch.object(streams, "replay", replay_with_crashes):
-        assert_matches_sql(query(spark, awkward_dir, batches=3), statement, awkward_dir)
-    assert not crashes_to_come
+
+@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
+def test_batches_and_crashes_around_a_commit_change_nothing(crashed_runs, awkward_dir, query):
+    assert_matches_sql(crashed_runs[query].result(), STREAMS[query][0], awkward_dir)
 
 
 @pytest.fixture
@@ -72,22 +87,30 @@ def deliver(spark, warehouse, tmp_path):
 
 
 def test_a_minute_waits_for_the_watermark_and_untimely_messages_are_set_aside(warehouse, deliver):
-    untimely = [message("2025-01-01 10:00", [99], "2025-01-01 10:10:01"), message("2030-01-01", [99], "2025-01-01")]
+    too_late = message("2025-01-01 10:00", [99], "2025-01-01 10:10:01")
+    untimely = [message("1969-12-31"), too_late, message("2030-01-01", [99], "2025-01-01")]
     deliver(windows.start_minute_rollup, [message("2025-01-01 10:00", [1]), message("2025-01-01 10:10:59"), *untimely])
     assert warehouse.rollups[MINUTE].read().isEmpty()
     just_in_time = message("2025-01-01 10:00:59", [3], "2025-01-01 10:10:59")
     deliver(windows.start_minute_rollup, [just_in_time, message("2025-01-01 10:11")])
     assert tuples(warehouse.rollups[MINUTE].read()) == [rollup_row("2025-01-01 10:00", 2, 1, 3)]
-    assert tuples(warehouse.set_aside("minute_rollup").read()) == untimely
+    assert tuples(warehouse.set_aside(windows.MINUTE_ROLLUP).read()) == untimely
 
 
-def test_days_and_weeks_close_even_if_no_hour_ends_with_them(warehouse, deliver):
-    deliver(windows.start_rollup_chain, [message("2025-01-02 10:00", [1]), message("2025-01-05 00:09")])
+def test_days_and_weeks_close_even_if_no_hour_ends_with_them_and_can_be_backfilled(spark, warehouse, deliver):
+    late = [message("2025-01-02 11:00", [3], "2025-01-03"), message("2025-01-05 00:00", [3], "2025-01-05 00:10:01")]
+    first = [message("2025-01-02 10:00", [1]), *late, message("2025-01-05 00:09")]
+    second = [message("2025-01-05 00:10")]
+    deliver(windows.start_rollup_chain, first)
     assert tuples(warehouse.rollups[DAY].read()) == [rollup_row("2025-01-02", 1, 1, 1)]
     assert warehouse.rollups[WEEK].read().isEmpty()
-    deliver(windows.start_rollup_chain, [message("2025-01-05 00:10")])
+    deliver(windows.start_rollup_chain, second)
     assert tuples(warehouse.rollups[WEEK].read()) == [rollup_row("2024-12-29", 1, 1, 1)]
 
+    load_messages(warehouse, frame(spark, first + second, RAW), {"load": 1})
+    assert backfill_streamed(warehouse, warehouse.set_aside(windows.ROLLUP_CHAIN), EPOCH) == [date(2025, 1, 2)]
+    assert tuples(warehouse.rollups[WEEK].read()) == [rollup_row("2024-12-29", 2, 1, 3)]
+
 
 def test_a_silence_alert_opens_once_and_closes_on_return(warehouse, deliver):
     def hear(time, sensor_id):
