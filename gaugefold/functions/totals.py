@@ -5,7 +5,7 @@ Totals are the columns ``value_sum``, ``value_count``, ``min_value``, ``max_valu
 side, so a sensor that floods the input reaches the shuffle as one row per task and group.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -66,9 +66,9 @@ def rollup_totals() -> list[Column]:
     return _aggregated(of_rollup_row())
 
 
-def merged_totals(window: WindowSpec | None = None) -> list[Column]:
-    """Aggregates over rows that already hold totals, per group or over a window."""
-    return [(merge(name).over(window) if window else merge(name)).alias(name) for name, merge in _MERGES.items()]
+def merged_totals() -> list[Column]:
+    """Aggregates over rows that already hold totals."""
+    return [merge(name).alias(name) for name, merge in _MERGES.items()]
 
 
 def mean_of_totals() -> Column:

@@ -18,6 +18,14 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
+    """Filter out nulls ahead of a step whose result is used on both sides of a join.
+
+    Spark would otherwise add such filters to each side differently, and then compute the step twice.
+    """
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name."""
     return reduce(DataFrame.unionByName, parts)

@@ -99,7 +99,7 @@ def _tiles(spans: DataFrame, cells: DataFrame) -> DataFrame:
     ragged = F.filter(F.array_distinct(F.array(*ends)), lambda page: ~_in_span(page * page_width, page_width))
     pages = F.when(width == F.col("widest"), F.sequence(*ends)).when(width < F.col("widest"), ragged)
     fetches = _at_each_width(spans).withColumn("page", F.explode(pages))
-    matches = join_lookup(fetches, cells, ["sensor_name", "width", "page"])
+    matches = fetches.join(cells, ["sensor_name", "width", "page"])
     return matches.where(_in_span(F.col("cell_start"), F.col("extent")))
 
 
@@ -183,7 +183,7 @@ def thinned_charts(requests: DataFrame, minutes: DataFrame, task_points: int = 1
         return F.when(F.col("min_x") >= limit, 0).when(F.col("max_x") < limit, F.size("xs")).otherwise(counted)
 
     lines = (
-        join_lookup(fetches, segments, ["sensor_name", "page"])
+        fetches.join(segments, ["sensor_name", "page"])
         .where((F.col("max_x") >= F.col("first")) & (F.col("min_x") < F.col("after")))
         .withColumn("skipped", points_before(F.col("first")))
         .withColumn("count", points_before(F.col("after")) - F.col("skipped"))

@@ -26,12 +26,13 @@ from gaugefold.functions.batches import (
 )
 from gaugefold.functions.readings import from_ticks
 from gaugefold.functions.triangles import bucket_of, cross, largest_triangles, offsets, ranges, summable, thin_integers
+from gaugefold.operators.combine import without_nulls
 from gaugefold.operators.points import (
     SENSOR_HOUR,
+    histories_fit,
     hour_segments,
     in_time_order,
     minute_bids,
-    most_bid_rows,
     points_per_hour,
 )
 from gaugefold.schemas import SENSOR
@@ -208,9 +209,8 @@ def overview_chart_points(messages: DataFrame, threshold: int = 1000, task_minut
 
     Histories are gathered per sensor only if a first look shows that none exceeds ``task_minutes``.
     """
-    # Spark would add this filter to just one of two uses of the bids, and then compute them twice.
-    bids = minute_bids(messages.where("sensor_id IS NOT NULL AND sensor_name IS NOT NULL"))
-    if most_bid_rows(messages) <= task_minutes:
+    bids = minute_bids(without_nulls(messages, *SENSOR))
+    if histories_fit(messages, task_minutes):
         thin, rows = thin_short_series, in_time_order(bids, SENSOR)
     else:
         places = placed(points_per_hour(bids), SENSOR, "hour_start")

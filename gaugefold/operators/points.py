@@ -81,11 +81,12 @@ def minute_bids(messages: DataFrame, *also_by: Column) -> DataFrame:
     return minutes.agg(*best).withColumn("hour_start", HOUR.start(F.timestamp_seconds("first_second")))
 
 
-def most_bid_rows(messages: DataFrame) -> int:
-    """An upper bound on the rows that `minute_bids` gives for any one sensor, from the times alone."""
+def histories_fit(messages: DataFrame, task_minutes: int) -> bool:
+    """Whether no sensor has more minutes than that, or ten times as many late rivals, going by the times alone."""
     minute, wave = MINUTE.number("sensed_time"), F.shiftright(_delay(), _ARRIVAL_BITS)
-    bound = F.least(F.count("*"), F.max(minute) - F.min(minute) + 1 + F.count_if(wave != 0))
-    return messages.groupBy(*SENSOR).agg(bound.alias("rows")).agg(F.max("rows")).first()[0] or 0
+    minutes = F.least(F.count("*"), F.max(minute) - F.min(minute) + 1)
+    too_large = (minutes > task_minutes) | (F.count_if(wave != 0) > 10 * task_minutes)
+    return messages.groupBy(*SENSOR).agg(too_large.alias("too_large")).where("too_large").isEmpty()
 
 
 def points_per_hour(bids: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.times import floor_div
+from gaugefold.operators.combine import without_nulls
 
 
 def exact_quantiles(
@@ -16,13 +17,15 @@ def exact_quantiles(
     quantiles: Mapping[str, Fraction],
     bin_bits: int = 16,
 ) -> DataFrame:
-    """Per group of n non-null whole numbers, the ``ceil(q * n)``-th smallest for each named ``q``.
+    """Per group with n non-null whole numbers, ``value_count`` and the ``ceil(q * n)``-th smallest for each ``q``.
 
     Equal values are counted before the first shuffle. A running total over coarse bins then finds
     the bin that holds each rank, and only that bin's at most ``2 ** bin_bits`` values are sorted.
+    Rows with a null key are left out.
     """
-    values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    histogram = values.groupBy(*keys, "value").count().withColumn("bin", F.shiftright("value", bin_bits))
+    values = without_nulls(rows.select(*keys, value.alias("value")), *keys, "value")
+    never_null_bin = F.zeroifnull(F.shiftright("value", bin_bits))
+    histogram = values.groupBy(*keys, "value").count().withColumn("bin", never_null_bin)
 
     def holds(q: Fraction) -> Column:
         rank = -floor_div(-F.col("total") * q.numerator, q.denominator)
@@ -37,13 +40,13 @@ def exact_quantiles(
         .agg(F.sum("count").alias("count"))
         .withColumns({"below": count_before(group.orderBy("bin")), "total": F.sum("count").over(group)})
         .where(F.array_contains(F.array(*map(holds, quantiles.values())), True))
-        .select(F.struct(*keys, "bin").alias("place"), "below", "total")
+        .select(*keys, "bin", "below", "total")
     )
-    in_bin = Window.partitionBy("place").orderBy("value")
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
+    found = (F.max(F.when(holds(q), F.col("value"))).alias(name) for name, q in quantiles.items())
     return (
-        histogram.withColumn("place", F.struct(*keys, "bin"))
-        .join(wanted_bins, "place")
+        histogram.join(wanted_bins, [*keys, "bin"])
         .withColumn("below", F.col("below") + count_before(in_bin))
         .groupBy(*keys)
-        .agg(*(F.max(F.when(holds(q), F.col("value"))).alias(name) for name, q in quantiles.items()))
+        .agg(F.max("total").alias("value_count"), *found)
     )

@@ -5,14 +5,16 @@ windows that follow therefore see no more rows than the calendar has slots.
 """
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugefold.functions.readings import TICKS_PER_UNIT, packed, to_ticks
+from gaugefold.functions.readings import TICKS_PER_UNIT, from_ticks, packed, to_ticks
 from gaugefold.functions.text import sensor_family
 from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, day_of_week, floor_div, hour_of_day
 from gaugefold.functions.totals import exact_mean, mean_of_totals, merged_totals, rollup_totals, rollup_values
+from gaugefold.operators.ranks import exact_quantiles
 from gaugefold.schemas import MESSAGE_KEY, SENSOR
 
 _MINUTES_PER_DAY = DAY.length // MINUTE.length
@@ -28,16 +30,23 @@ def hourly_values(hours: DataFrame) -> DataFrame:
 def trailing_window(minutes: DataFrame, length: int = 15) -> DataFrame:
     """For each minute with a row, the roll-up of the sensor's last ``length`` minutes by the clock.
 
-    Each sensor-day is a window of its own, and is lent the last minutes of the day before.
+    Each sensor-day is a window of its own, and is lent the last minutes of the day before. Sums are
+    differences of running totals, because Spark adds up a sliding frame anew for every row.
     """
     minute = F.col("minute")
     totals = minutes.groupBy(*SENSOR, MINUTE.number("sensed_time").alias("minute")).agg(*rollup_totals())
     own_day = floor_div(minute, _MINUTES_PER_DAY)
     days_reached = F.sequence(own_day, floor_div(minute + length - 1, _MINUTES_PER_DAY))
-    trailing = Window.partitionBy(*SENSOR, "day").orderBy("minute").rangeBetween(1 - length, 0)
+    in_order = Window.partitionBy(*SENSOR, "day").orderBy("minute")
+    trailing, older = in_order.rangeBetween(1 - length, 0), in_order.rangeBetween(Window.unboundedPreceding, -length)
+    sums = [
+        (F.sum(name).over(in_order) - F.zeroifnull(F.sum(name).over(older))).alias(name)
+        for name in ("value_sum", "value_count", "source_rows")
+    ]
+    extremes = [pick(name).over(trailing).alias(name) for name, pick in (("min_value", F.min), ("max_value", F.max))]
     return (
         totals.withColumn("day", F.explode(days_reached))
-        .select(*SENSOR, "minute", "day", *merged_totals(trailing))
+        .select(*SENSOR, "minute", "day", *sums, *extremes)
         .where(F.col("day") == own_day)
         .select(
             *SENSOR,
@@ -147,17 +156,16 @@ def drift_lines(days: DataFrame, origin: date) -> DataFrame:
     )
 
 
-def daily_percentiles(messages: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per sensor and day, readings within ``1 / accuracy`` in rank of the 5th, 50th and 95th percentile."""
-    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+def daily_percentiles(messages: DataFrame) -> DataFrame:
+    """Per sensor and day, the readings at the 5th, 50th and 95th percentile.
+
+    A sensor's limited resolution makes its readings repeat. Counting them is then quicker than
+    feeding each to ``percentile_approx``, and leaves no error.
+    """
+    quantiles = {"p05": Fraction(5, 100), "p50": Fraction(50, 100), "p95": Fraction(95, 100)}
+    keys = [*SENSOR, "sensed_date"]
     dated = packed(messages).withColumn("sensed_date", DAY.date("sensed_time"))
-    estimates = F.percentile_approx("reading", list(quantiles.values()), accuracy)
-    return (
-        dated.select(*SENSOR, "sensed_date", F.explode("readings").alias("reading"))
-        .where(F.col("reading").isNotNull())
-        .groupBy(*SENSOR, "sensed_date")
-        .agg(
-            F.count("*").alias("reading_count"),
-            *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
-        )
+    readings = dated.select(*keys, F.explode("readings").alias("reading"))
+    return exact_quantiles(readings, keys, to_ticks("reading"), quantiles).select(
+        *keys, F.col("value_count").alias("reading_count"), *(from_ticks(name).alias(name) for name in quantiles)
     )

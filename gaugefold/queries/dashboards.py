@@ -65,5 +65,5 @@ def hourly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the 5th, 50th and 95th percentile of each sensor's readings per day."""
+    """The 5th, 50th and 95th percentile of each sensor's readings per day, to the nearest rank."""
     return trends.daily_percentiles(read_messages(spark, data_dir))

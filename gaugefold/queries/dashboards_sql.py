@@ -129,3 +129,13 @@ UNUSUAL_HOURS = with_steps(
     FROM distances GROUP BY 1, 2, 3
     """,
 )
+
+DAILY_PERCENTILES = f"""
+SELECT * EXCLUDE (ranked), ranked[(5 * reading_count + 99) // 100] AS p05,
+    ranked[(50 * reading_count + 99) // 100] AS p50, ranked[(95 * reading_count + 99) // 100] AS p95
+FROM (
+    SELECT sensor_id, sensor_name, CAST(sensed_time AS DATE) AS sensed_date, count(*) AS reading_count,
+        list_sort(list(reading)) AS ranked
+    FROM {readings_of()} WHERE reading IS NOT NULL GROUP BY 1, 2, 3
+)
+"""

@@ -1,5 +1,6 @@
 """Rounding, time buckets, sizes and session helpers."""
 
+import math
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -84,7 +85,8 @@ def test_exact_quantiles_equal_those_of_a_sorted_list(spark, bin_bits):
     quantiles = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     groups = [[value for key, value in tuples(rows) if key == wanted] for wanted in range(3)]
     expected = [
-        (key, *(values[-(-q * len(values) // 1) - 1] for q in quantiles.values())) for key, values in enumerate(groups)
+        (key, len(values), *(values[math.ceil(q * len(values)) - 1] for q in quantiles.values()))
+        for key, values in enumerate(groups)
     ]
     assert tuples(exact_quantiles(rows, ["key"], F.col("v"), quantiles, bin_bits)) == expected
 

@@ -16,7 +16,6 @@ from gaugefold.operators import traffic, trends
 from gaugefold.queries import dashboards, models, models_sql, quality, quality_sql, storage
 from gaugefold.queries.common_sql import history, readings_of
 from gaugefold.schemas import MESSAGE_KEY, RAW, ROLLUP
-from gaugefold.session import holding
 from gaugefold.sources.synthetic import synthetic_master, synthetic_messages
 from gaugefold.sources.tables import read_table
 from tests.comparing import as_arrow, assert_matches_sql, connect
@@ -67,11 +66,10 @@ def test_daily_percentiles_are_readings_within_one_percent_in_rank(spark, reques
     assert_percentiles_within_one_percent(spark, request.getfixturevalue(tables))
 
 
-def test_percentiles_hold_for_a_day_read_in_many_batches(spark, tmp_path):
+def test_percentiles_hold_for_a_day_in_which_no_reading_repeats(spark, tmp_path):
     chance = random.Random(2)
     rows = [message(START, [round(n + chance.expovariate(0.02), 4) for _ in range(60)]) for n in range(1500)]
-    with holding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        assert_percentiles_within_one_percent(spark, write_tables(tmp_path, {"sensors": rows}))
+    assert_percentiles_within_one_percent(spark, write_tables(tmp_path, {"sensors": rows}))
 
 
 @pytest.mark.parametrize("tables", ["plant_dir", "awkward_dir", "empty_dir"])

@@ -92,6 +92,7 @@ STATEMENTS = {
     dashboards.hour_gap_fill: dashboards_sql.FILLED_HOURS,
     dashboards.weekday_hour_profile: dashboards_sql.TYPICAL_WEEKS,
     dashboards.hourly_outliers: dashboards_sql.UNUSUAL_HOURS,
+    dashboards.approx_daily_percentiles: dashboards_sql.DAILY_PERCENTILES,
     streams.ingest_files_stream: streams_sql.FILE_LOADS,
     streams.ingest_change_feed_stream: ingest_sql.NEWEST_CHANGES,
     streams.stream_drop_resends: streams_sql.FIRST_ARRIVALS,

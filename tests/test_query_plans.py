@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gaugefold.operators.combine import join_lookup
 from gaugefold.operators.downsample import overview_chart_points
 from gaugefold.operators.master import master_names
 from gaugefold.operators.rollup import minute_rollup
+from gaugefold.operators.trends import daily_percentiles
 from gaugefold.queries import charts, dashboards, models, quality, rollups
 from gaugefold.schemas import RAW
 from gaugefold.session import holding
@@ -73,10 +75,12 @@ def test_reports_on_times_do_not_read_the_readings(spark, plant_dir, plan, query
     assert "sec_00" not in plan(query(spark, plant_dir), "formatted")
 
 
-def test_the_overview_of_long_histories_reads_the_messages_once(spark, plant_dir, plan):
-    with holding(spark, {"spark.sql.adaptive.enabled": "false"}):
-        overview = overview_chart_points(read_table(spark, plant_dir, "sensors"), task_minutes=0)
-        assert plan(overview).count("FileScan") == 1
+@pytest.mark.parametrize("job", [partial(overview_chart_points, task_minutes=0), daily_percentiles])
+def test_jobs_that_use_their_first_step_twice_read_the_messages_once(spark, awkward_dir, plan, job):
+    rows = job(read_table(spark, awkward_dir, "sensors"))
+    rows.toArrow()
+    final_plan, _, _ = plan(rows).partition("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, plant_dir, plan):
