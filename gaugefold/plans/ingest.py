@@ -80,6 +80,11 @@ def quarantine_lines(warehouse: Warehouse, checked: DataFrame) -> None:
     append_missing(table, invalid, LINE_KEY)
 
 
+def screen_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Quarantine the invalid lines without loading the others, which need not even be shuffled."""
+    quarantine_lines(warehouse, rejected(parse_lines(lines)).dropDuplicates(list(LINE_KEY)))
+
+
 def store_lines(warehouse: Warehouse, checked: DataFrame) -> list[date]:
     """Store the `checked_lines` that are new; returns the days of all valid ones, new or not."""
     _, days = side_by_side(
@@ -97,10 +102,14 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> list[date]:
 
 
 def load_and_roll_up(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load landed CSV lines and rebuild the minute and hour rows of the days they belong to."""
-    days = [day for day in load_lines(warehouse, lines) if day >= expired_until(warehouse.raw).date()]
+    """Load landed CSV lines and rebuild the minute and hour rows of the days they belong to.
+
+    Day and week rows are rebuilt too if their jobs are set up. Days that have expired stay as they are.
+    """
+    first_whole_day = expired_until(warehouse.raw).date()
+    days = [day for day in load_lines(warehouse, lines) if day >= first_whole_day]
     for job in cascade_jobs(warehouse):
-        if job.rules.grain in (MINUTE, HOUR):
+        if job.rules.grain in (MINUTE, HOUR) or job.mark():
             job.rebuild(days)
 
 
@@ -145,9 +154,9 @@ def refresh_master(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 
 def convert_to_arrays(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Replace the array table by these wide messages, and the master by their ids and names."""
+    """Replace the array table by these wide messages, and add their ids and names to the master."""
     side_by_side(
         warehouse.spark,
         lambda: warehouse.arrays.overwrite(packed(messages)),
-        lambda: warehouse.master.replace(messages.select(*SENSOR).distinct()),
+        lambda: warehouse.master.replace(warehouse.master.read().union(messages.select(*SENSOR)).distinct()),
     )

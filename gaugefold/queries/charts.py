@@ -7,12 +7,12 @@ from gaugefold.operators import dashboard, downsample, point_lists
 from gaugefold.plans.charts import chart_closed_hours
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.files import work_folder, write_parquet
-from gaugefold.sources.tables import read_messages, read_series, read_table
+from gaugefold.sources.tables import read_spread, read_table
 
 
 def _thin_valid_series(spark: SparkSession, data_dir: str, legacy: bool) -> DataFrame:
     write_parquet(lttb_invalid_series(spark, data_dir), work_folder(spark, "refused-series"))
-    return point_lists.thin_series(read_series(spark, data_dir), legacy)
+    return point_lists.thin_series(read_spread(spark, data_dir, "chart_series"), legacy)
 
 
 def lttb_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,29 +32,29 @@ def lttb_invalid_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lttb_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's mean point and range of values, for a band behind the thinned line."""
-    return point_lists.bucket_bands(read_series(spark, data_dir))
+    return point_lists.bucket_bands(read_spread(spark, data_dir, "chart_series"))
 
 
 def lttb_shape_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each point list's shape is lost at its threshold."""
-    return point_lists.shape_errors(read_series(spark, data_dir))
+    return point_lists.shape_errors(read_spread(spark, data_dir, "chart_series"))
 
 
 def lttb_fit_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few points each list needs to be drawn faithfully."""
-    return point_lists.fit_thresholds(read_series(spark, data_dir))
+    return point_lists.fit_thresholds(read_spread(spark, data_dir, "chart_series"))
 
 
 def lttb_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 120 chart points for each sensor and hour, chosen from its per-second readings."""
     warehouse = Warehouse.fresh(spark)
-    chart_closed_hours(warehouse, LAST_INSTANT, read_messages(spark, data_dir))
+    chart_closed_hours(warehouse, LAST_INSTANT, read_spread(spark, data_dir, "sensors"))
     return warehouse.chart_points.read()
 
 
 def lttb_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's whole per-second history in 1,000 points, for an overview chart."""
-    return downsample.overview_chart_points(read_messages(spark, data_dir))
+    return downsample.overview_chart_points(read_spread(spark, data_dir, "sensors"))
 
 
 def lttb_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:

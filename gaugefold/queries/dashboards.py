@@ -6,7 +6,7 @@ from gaugefold.functions.times import utc
 from gaugefold.operators import dashboard, inventory, points, trends
 from gaugefold.sources.by_name import NameOrderedCopy, groups_for
 from gaugefold.sources.files import Folder, work_folder
-from gaugefold.sources.tables import read_messages, read_table, table_path
+from gaugefold.sources.tables import read_spread, read_table, table_path
 
 
 def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def hourly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of each sensor's readings per day, to the nearest rank."""
-    return trends.daily_percentiles(read_messages(spark, data_dir))
+    return trends.daily_percentiles(read_spread(spark, data_dir, "sensors"))

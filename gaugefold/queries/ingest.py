@@ -13,7 +13,7 @@ from gaugefold.schemas import LINE_KEY, MESSAGE_HEADER, RAW, record
 from gaugefold.sources import csv_lines, synthetic
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import PartitionedTable
-from gaugefold.sources.tables import read_messages, read_table
+from gaugefold.sources.tables import read_spread, read_table
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed lines that break the raw schema, and list them with the reason for repair."""
     warehouse = Warehouse.fresh(spark)
-    ingest.quarantine_lines(warehouse, ingest.checked_lines(read_table(spark, data_dir, "landing_lines")))
+    ingest.screen_lines(warehouse, read_spread(spark, data_dir, "landing_lines"))
     return warehouse.rejected_lines.read().select(*LINE_KEY, "reason", "raw_line")
 
 
@@ -46,7 +46,7 @@ def load_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the messages as headerless CSV files, load them back, and list the records by day."""
     folder = work_folder(spark, "export")
-    csv_lines.write_export(read_messages(spark, data_dir), folder)
+    csv_lines.write_export(read_spread(spark, data_dir, "sensors"), folder)
     return csv_lines.formatted_lines(csv_lines.read_export(spark, folder))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugefold.functions.times import DAY, HOUR, MINUTE, utc
 from gaugefold.operators import master, points, quality, traffic
 from gaugefold.operators.combine import labelled_union
-from gaugefold.sources.tables import read_messages, read_table
+from gaugefold.sources.tables import read_spread, read_table
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of two minutes or more in which a sensor was stuck on one value."""
-    return points.frozen_runs(read_messages(spark, data_dir))
+    return points.frozen_runs(read_spread(spark, data_dir, "sensors"))
 
 
 def ingest_load_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:

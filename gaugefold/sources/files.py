@@ -82,6 +82,8 @@ class Folder:
         if not self._fs.exists(target) and self._fs.rename(draft, target):
             return True
         self._fs.delete(draft, False)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {name} in {self.path}")
         return False
 
     def move(self, name: str, new_name: str) -> None:

@@ -59,5 +59,5 @@ def merge_into(
     with cached(changes):
         touched = table.partitions_of(changes)
         staged = table.stage(merge(table.read(touched, base), changes)) if touched else None
-        table.commit(base, staged, drop=touched, marks=marks)
+        table.commit(base, staged, drop=touched, relies_on=touched, marks=marks)
     table.purge(older_than=_LONGEST_READ)

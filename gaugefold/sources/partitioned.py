@@ -29,6 +29,7 @@ from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder
 logger = logging.getLogger(__name__)
 
 Marks = Mapping[str, int]
+Piece = tuple[str, date]
 
 # Up to two months of days are listed sooner one by one than by a Spark job with a task for each.
 _LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
@@ -61,6 +62,11 @@ class Version:
         partitions = {date.fromisoformat(day): folders for day, folders in content["partitions"].items()}
         return cls(**content | {"partitions": partitions})
 
+    def pieces(self, days: Iterable[date] | None = None) -> set[Piece]:
+        """The write folders of the given partitions, or of all, each with its partition."""
+        wanted = self.partitions if days is None else days
+        return {(folder, day) for day in wanted for folder in self.partitions.get(day, ())}
+
     def is_compact(self, day: date) -> bool:
         """Whether a partition consists of one write, made with the compact codec."""
         folders = self.partitions[day]
@@ -122,9 +128,7 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[date] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        live = (version or self.version()).partitions
-        wanted = live.keys() if partitions is None else live.keys() & set(partitions)
-        return self._scan((folder, day) for day in sorted(wanted) for folder in live[day])
+        return self._scan((version or self.version()).pieces(partitions))
 
     def read_between(self, column: str, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= column < end``, read only from folders that can hold such rows."""
@@ -135,8 +139,7 @@ class PartitionedTable:
                 return start - midnight(day) < self.period.length and midnight(day) < end
             return column != "ingest_time" or version.arrivals[folder] >= to_micros(start)
 
-        pieces = ((folder, day) for day, folders in sorted(version.partitions.items()) for folder in folders)
-        return self._scan(piece for piece in pieces if may_match(*piece)).where(between(column, start, end))
+        return self._scan(piece for piece in version.pieces() if may_match(*piece)).where(between(column, start, end))
 
     def stage(self, rows: DataFrame, codec: str = FAST_CODEC) -> Staged:
         """Write rows to a new folder, where they stay invisible until `commit` names them.
@@ -165,24 +168,26 @@ class PartitionedTable:
         relies_on: Iterable[date] = (),
         marks: Marks | None = None,
     ) -> None:
-        """Drop partitions, add staged rows and move marks, all in one step.
+        """Drop what partitions held in ``base``, add staged rows and move marks, all in one step.
 
-        ``base`` is the version that the job started from. Other jobs may have committed since, as
-        long as they left alone the marks and partitions that this change names.
+        ``base`` is the version that the job started from. Rows that other jobs have appended since
+        are kept, so a long rewrite is not undone by a late message. The commit is refused if they
+        replaced what it drops, moved its marks, or changed a partition that it ``relies_on``.
         """
         drop, marks = set(drop), dict(marks or {})
-        watched = drop.union(relies_on)
+        dropped = base.pieces(drop)
+        watched = (drop - base.partitions.keys()).union(relies_on)
         published = False
         while not published:
             current = self.version()
-            changed = [day for day in watched if current.partitions.get(day) != base.partitions.get(day)]
-            changed += [name for name in marks if current.marks.get(name) != base.marks.get(name)]
+            changed = {day for _, day in dropped - current.pieces(drop)}
+            changed |= {day for day in watched if current.partitions.get(day) != base.partitions.get(day)}
+            changed |= {name for name in marks if current.marks.get(name) != base.marks.get(name)}
             if changed:
-                raise ConcurrentChange(f"{self.path}: {', '.join(map(str, changed))} changed meanwhile")
-            published = self._publish(_following(current, staged, drop, marks))
+                raise ConcurrentChange(f"{self.path}: {', '.join(sorted(map(str, changed)))} changed meanwhile")
+            published = self._publish(_following(current, staged, dropped, marks))
         written = len(staged.partitions) if staged else 0
         logger.info("%s: wrote to %d partitions, dropped %d, marks %s", self.path, written, len(drop), marks)
-        dropped = ((name, day) for day in drop for name in base.partitions.get(day, ()))
         self._superseded += [(monotonic(), self._written[name], day) for name, day in dropped if name in self._written]
 
     def append(self, rows: DataFrame, marks: Marks | None = None, codec: str = FAST_CODEC) -> bool:
@@ -193,10 +198,11 @@ class PartitionedTable:
         self.commit(base, self.stage(rows, codec), marks=marks)
         return True
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable[date] | None = None) -> None:
-        """Replace the given partitions, or the whole table, by ``rows``."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows``."""
         base = self.version()
-        self.commit(base, self.stage(rows), drop=base.partitions if partitions is None else partitions)
+        staged = self.stage(rows)
+        self.commit(base, staged, drop=[*base.partitions, *staged.partitions])
 
     def purge(self, older_than: timedelta = timedelta()) -> None:
         """Delete the partition folders that this very object wrote and replaced long enough ago."""
@@ -210,7 +216,7 @@ class PartitionedTable:
         They include the folders of writes that are still running, so only old ones are safe to go.
         """
         old_versions = [f"{self.path}/versions/{name}" for name in self._files.names("versions")[:-2]]
-        live = {self._location(folder, day) for day, folders in self.version().partitions.items() for folder in folders}
+        live = {self._location(*piece) for piece in self.version().pieces()}
         stored = (
             f"{self.path}/data/{folder}/{name}"
             for folder in self._files.names("data")
@@ -221,9 +227,9 @@ class PartitionedTable:
     def _location(self, folder: str, day: date) -> str:
         return f"{self.path}/data/{folder}/{self.partition_column}={day}"
 
-    def _scan(self, pieces: Iterable[tuple[str, date]]) -> DataFrame:
+    def _scan(self, pieces: Iterable[Piece]) -> DataFrame:
         with holding(self.spark, _LISTING_SETTINGS):
-            return self.spark.read.schema(self.schema).parquet(*(self._location(*piece) for piece in pieces))
+            return self.spark.read.schema(self.schema).parquet(*sorted(self._location(*piece) for piece in pieces))
 
     def _publish(self, version: Version) -> bool:
         """A thousand version files share a folder, so the newest is found quickly even after years."""
@@ -238,8 +244,9 @@ def rows_between(source: PartitionedTable | DataFrame, column: str, start: datet
     return source.where(between(column, start, end))
 
 
-def _following(current: Version, staged: Staged | None, drop: set[date], marks: Marks) -> Version:
-    partitions = {day: folders for day, folders in current.partitions.items() if day not in drop}
+def _following(current: Version, staged: Staged | None, dropped: set[Piece], marks: Marks) -> Version:
+    left = {day: [name for name in names if (name, day) not in dropped] for day, names in current.partitions.items()}
+    partitions = {day: folders for day, folders in left.items() if folders}
     kept = set().union(*partitions.values())
     arrivals = {folder: latest for folder, latest in current.arrivals.items() if folder in kept}
     if staged:

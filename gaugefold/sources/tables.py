@@ -1,9 +1,9 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugefold import schemas
-from gaugefold.functions.times import HOUR
 from gaugefold.session import prepare_for_wide_rows
 from gaugefold.sources.files import row_groups
 
@@ -21,6 +21,13 @@ INPUT_SCHEMAS = {
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
 }
 
+# What spreads a table evenly, while keeping together the rows that are aggregated together.
+_SPREAD_BY = {
+    "sensors": ("sensor_id", "unix_seconds(ingest_time) div 3600"),
+    "landing_lines": schemas.LINE_KEY,
+    "chart_series": ("series_id",),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies, as a file or a folder of files."""
@@ -33,20 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _on_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle a scan that would leave most cores idle. A table of any real size is left as it is."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 4 * len(files) > cores or 4 * sum(row_groups(spark, path) for path in files) > cores:
-        return rows
-    return rows.repartition(cores, *keys)
-
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for a job whose work on each row far outweighs reading it.
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``sensors`` table, for jobs whose work on the readings far outweighs reading them."""
-    return _on_all_cores(read_table(spark, data_dir, "sensors"), "sensor_id", HOUR.start("ingest_time"))
-
-
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``chart_series`` table, for jobs that work through all the points."""
-    return _on_all_cores(read_table(spark, data_dir, "chart_series"), "series_id")
+    A table with so few row groups that most cores would sit idle is shuffled over all of them
+    first. A table of any real size is left as it is.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files, enough = rows.inputFiles(), cores // 4 + 1
+    if len(files) >= enough or sum(row_groups(spark, path) for path in files) >= enough:
+        return rows
+    return rows.repartition(cores, *map(F.expr, _SPREAD_BY[name]))

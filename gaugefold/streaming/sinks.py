@@ -6,10 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugefold.sources.partitioned import Marks, PartitionedTable
+from gaugefold.sources.partitioned import ConcurrentChange, Marks, PartitionedTable
 
 Queries = list[StreamingQuery]
 
+# A batch is stored again if another job, such as upkeep, changed a partition under it.
+_TRIES = 3
+
 
 def start_batches(
     stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, Marks], None], every: timedelta | None
@@ -23,7 +26,12 @@ def start_batches(
 
     def store_with_receipt(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, {f"stream {query_id or checkpoint}": batch_id})
+        for tries_left in reversed(range(_TRIES)):
+            try:
+                return store(batch, {f"stream {query_id or checkpoint}": batch_id})
+            except ConcurrentChange:
+                if not tries_left:
+                    raise
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(store_with_receipt).trigger(**trigger).start(checkpointLocation=checkpoint)

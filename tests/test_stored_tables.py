@@ -59,13 +59,24 @@ def test_an_append_with_a_mark_already_reached_is_skipped(spark, table):
     assert table.read().count() == len(TEN_DAYS) + 2
 
 
-def test_jobs_on_different_partitions_may_overlap_but_not_on_the_same(spark, table):
+def test_a_rewrite_keeps_rows_appended_meanwhile_unless_it_relies_on_the_partition(spark, table):
+    base, days, late = table.version(), [date(2025, 1, 2)], message("2025-01-02")
+    rewritten = table.stage(table.read(days))
+    table.append(frame(spark, [late], RAW))
+    with pytest.raises(ConcurrentChange):
+        table.commit(base, rewritten, drop=days, relies_on=days)
+    table.commit(base, rewritten, drop=days)
+    assert tuples(table.read()) == sorted([*TEN_DAYS, late])
+
+
+@pytest.mark.parametrize("day", [date(2025, 1, 2), date(2025, 2, 1)], ids=["filled", "empty"])
+def test_of_two_overlapping_rewrites_of_a_partition_only_one_counts(spark, table, day):
     base = table.version()
-    table.append(frame(spark, [message("2025-01-02")], RAW))
+    first, second = (table.stage(frame(spark, [message(str(day))], RAW)) for _ in range(2))
+    table.commit(base, first, drop=[day])
     with pytest.raises(ConcurrentChange):
-        table.commit(base, drop=[date(2025, 1, 2)])
-    table.commit(base, drop=[date(2025, 1, 1)])
-    assert table.read().count() == len(TEN_DAYS) + 1 - 2
+        table.commit(base, second, drop=[day])
+    assert table.read([day]).count() == 1
 
 
 def test_the_newest_version_is_found_beyond_the_first_thousand(table):
