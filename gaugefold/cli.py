@@ -17,7 +17,8 @@ from gaugefold.queries.catalog import all_queries
 from gaugefold.schemas import CHANGE_FEED, RAW
 from gaugefold.session import build_session
 from gaugefold.sources import csv_lines, synthetic
-from gaugefold.sources.files import write_parquet
+from gaugefold.sources.files import Folder, write_parquet
+from gaugefold.sources.partitioned import ConcurrentChange
 from gaugefold.streaming import alerts, windows
 from gaugefold.streaming.ingest import start_change_follower, start_file_loader, start_resend_filter, start_test_feed
 from gaugefold.streaming.sinks import wait_for
@@ -114,6 +115,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=40)
 
 
+def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """Only a command that brings its own input may start a warehouse, so a mistyped path is noticed."""
+    brings_input = args.command in ("load", "generate", "follow") or getattr(args, "input", None)
+    if not brings_input and not Folder(spark, args.warehouse).names():
+        raise SystemExit(f"gaugefold: no warehouse at {args.warehouse}")
+    return Warehouse(spark, args.warehouse)
+
+
 def _duration(unit: str) -> Callable[[str], timedelta]:
     return lambda amount: timedelta(**{unit: float(amount)})
 
@@ -126,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, run: Callable, timed: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
         command.add_argument("warehouse", help="folder that holds the tables")
-        command.set_defaults(run=lambda spark, args: run(Warehouse(spark, args.warehouse), args))
+        command.set_defaults(run=lambda spark, args: run(_open(spark, args), args))
         if timed:
             command.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="run time (default: now)")
         if run in (_roll_up, _chart):
@@ -173,4 +182,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gaugefold").setLevel(logging.INFO)
-    args.run(spark or build_session(args.master), args)
+    try:
+        args.run(spark or build_session(args.master), args)
+    except (rollups.RunBeforeMark, ConcurrentChange) as refusal:
+        raise SystemExit(f"gaugefold: {refusal}") from refusal

@@ -1,5 +1,6 @@
 """The incremental roll-up jobs, their cascade, and repairs after late data."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
@@ -24,6 +25,8 @@ from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.merging import merge_into
 from gaugefold.sources.partitioned import PartitionedTable, Staged, Version, rows_between
 
+logger = logging.getLogger(__name__)
+
 _MARK = "rolled_at"
 
 
@@ -43,6 +46,7 @@ class WrittenRun:
     def commit(self) -> None:
         """Make the rows visible and move the mark, both in one step."""
         self.target.commit(self.base, self.rows, marks={_MARK: to_micros(self.mark)})
+        logger.info("%s: rolled up to %s", self.target.path, self.mark)
 
 
 @dataclass(frozen=True)

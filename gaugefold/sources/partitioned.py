@@ -186,8 +186,9 @@ class PartitionedTable:
             if changed:
                 raise ConcurrentChange(f"{self.path}: {', '.join(sorted(map(str, changed)))} changed meanwhile")
             published = self._publish(_following(current, staged, dropped, marks))
-        written = len(staged.partitions) if staged else 0
-        logger.info("%s: wrote to %d partitions, dropped %d, marks %s", self.path, written, len(drop), marks)
+        if staged or drop:
+            written = len(staged.partitions) if staged else 0
+            logger.info("%s: wrote to %d partitions, replaced or dropped %d", self.path, written, len(drop))
         self._superseded += [(monotonic(), self._written[name], day) for name, day in dropped if name in self._written]
 
     def append(self, rows: DataFrame, marks: Marks | None = None, codec: str = FAST_CODEC) -> bool:

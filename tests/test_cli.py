@@ -43,6 +43,14 @@ def test_from_made_up_messages_to_rollups_charts_and_a_second_warehouse(spark, w
 def test_roll_up_reads_plain_parquet_input(warehouse, plant_dir, run):
     run("roll-up", warehouse.root, "--input", f"{plant_dir}/sensors.parquet", "--as-of", "2025-01-06", "--no-wait")
     assert not warehouse.rollups[MINUTE].read().isEmpty()
+    with pytest.raises(SystemExit, match="after the run time"):
+        run("roll-up", warehouse.root, "--as-of", "2025-01-06", "--lag", 1)
+
+
+def test_a_mistyped_warehouse_is_not_created(tmp_path, run):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("roll-up", tmp_path / "typo")
+    assert not (tmp_path / "typo").exists()
 
 
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path, run):

@@ -20,6 +20,9 @@ LINES = [
     (line(sensor_id="-9223372036854775808"), None),
     (line(sensor_id='"12"', sensed='"1970-01-01 00:00:00.000001+05:30"'), None),
     (line(sensed="2024-02-29 00:00:30.5-08"), None),
+    (line("1", sensed="0001-01-01 00:00:00+00"), None),
+    (line("2", sensed="1582-10-10 12:00:00+00"), None),
+    (line("3", sensed="9999-12-31 23:59:59.999999+00"), None),
     ("", "field_count"),
     (line()[:-1], "field_count"),
     (line() + ",", "field_count"),
