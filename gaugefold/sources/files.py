@@ -16,6 +16,8 @@ COMPACT_CODEC = "zstd"
 WRITE_SETTINGS = {
     # Filters can skip files by int64 timestamps, but not by Spark's default INT96 ones.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Windowed streams turn this off, and would then write one small file per task and batch.
+    "spark.sql.adaptive.enabled": "true",
     # Opening a file costs the same however few rows it gets, so idle cores share even small writes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
 }
@@ -140,7 +142,8 @@ def balanced_by(rows: DataFrame, column: str) -> DataFrame:
     Adaptive execution merges small values into one task and splits large ones over many, so files
     come out well sized however unevenly the rows fall. The many slots keep values from sharing one.
     """
-    return rows.hint("rebalance", _BALANCE_SLOTS, F.col(column))
+    with holding(rows.sparkSession, WRITE_SETTINGS):
+        return rows.hint("rebalance", _BALANCE_SLOTS, F.col(column))
 
 
 def parquet_options(codec: str = FAST_CODEC) -> dict[str, str]:

@@ -97,6 +97,12 @@ def test_a_minute_waits_for_the_watermark_and_untimely_messages_are_set_aside(wa
     assert tuples(warehouse.set_aside(windows.MINUTE_ROLLUP).read()) == untimely
 
 
+def test_a_small_batch_of_many_sensors_is_stored_as_one_file(warehouse, deliver):
+    fleet = [message("2025-01-01 10:00", sensor=(n, "TP")) for n in range(50)]
+    deliver(windows.start_minute_rollup, [*fleet, message("2025-01-01 11:00")])
+    assert len(warehouse.rollups[MINUTE].read().inputFiles()) == 1
+
+
 def test_days_and_weeks_close_even_if_no_hour_ends_with_them_and_can_be_backfilled(spark, warehouse, deliver):
     late = [message("2025-01-02 11:00", [3], "2025-01-03"), message("2025-01-05 00:00", [3], "2025-01-05 00:10:01")]
     first = [message("2025-01-02 10:00", [1]), *late, message("2025-01-05 00:09")]
