@@ -31,10 +31,11 @@ from gaugefold.sources.files import materialized
 
 # The least spread of each feature, so that a very steady sensor is not faulted for a trifle.
 _TICK = 1 / TICKS_PER_UNIT
-_LEAST_SPREAD = {"level": _TICK, "spike": _TICK, "noise": _TICK, "frozen": 3.0, "dropout": 2.0}
+_LEAST_SPREAD = {"level": _TICK, "spike": _TICK, "noise": _TICK, "frozen": 3.0, "dropout": 1.0}
+_LEAST_RELATIVE_SPREAD = 0.15
 
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_DISTANCE = 1.349
+# A normal distribution's quartiles lie this many standard deviations from its median.
+_QUARTILE_SIGMAS = 0.6745
 
 
 def message_features(messages: DataFrame) -> DataFrame:
@@ -66,12 +67,18 @@ def learn_normal(features: DataFrame) -> DataFrame:
 
 def _score(feature: str) -> Column:
     lower, median, upper = (F.get(f"usual_{feature}", place) for place in range(3))
-    spread = F.greatest((upper - lower) / _QUARTILE_DISTANCE, F.lit(_LEAST_SPREAD[feature]))
-    excess = F.col(feature) - median
+    value, least_spread = F.col(feature), F.lit(_LEAST_SPREAD[feature])
     if feature == "level":
         # Levels wander, so a shift counts only in so far as it also exceeds the usual swing in a minute.
-        return F.zeroifnull(F.abs(excess) / F.greatest(spread, F.get("usual_spike", 1)))
-    return F.greatest(excess / spread, F.lit(0.0))
+        spread = F.greatest((upper - lower) / 2 / _QUARTILE_SIGMAS, F.get("usual_spike", 1), least_spread)
+        return F.zeroifnull(F.abs(value - median) / spread)
+    if feature == "dropout":
+        # An outage can fill a sensor's whole history without becoming normal.
+        usual = F.least(lower, F.lit(READINGS_PER_MESSAGE / 2))
+        return F.greatest((value - usual) / least_spread, F.lit(0.0))
+    # Faults only raise the other features, so their spread is taken from the lower half.
+    spread = F.greatest((median - lower) / _QUARTILE_SIGMAS, median * _LEAST_RELATIVE_SPREAD, least_spread)
+    return F.greatest((value - median) / spread, F.lit(0.0))
 
 
 def score_messages(features: DataFrame, normal: DataFrame, threshold: float = 8.0) -> DataFrame:

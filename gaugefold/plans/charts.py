@@ -1,4 +1,4 @@
-"""The hourly job that keeps a table of chart points."""
+"""Down-sampling jobs that store something: chart points by the hour, and refused point lists."""
 
 from datetime import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugefold.functions.times import FIRST_INSTANT, HOUR, to_micros
 from gaugefold.operators.downsample import hourly_chart_points
+from gaugefold.operators.point_lists import refused_series, thin_series
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.partitioned import rows_between
 
@@ -25,3 +26,9 @@ def chart_closed_hours(
     if last < mark:
         closed = rows_between(warehouse.raw if messages is None else messages, "sensed_time", last, mark)
         charts.commit(base, charts.stage(hourly_chart_points(closed, threshold)), marks={_MARK: to_micros(mark)})
+
+
+def thin_or_set_aside(warehouse: Warehouse, series: DataFrame, legacy: bool = False) -> DataFrame:
+    """The points kept of each valid list. The other lists are recorded in the warehouse with their reason."""
+    warehouse.refused_series.replace(refused_series(series))
+    return thin_series(series, legacy)

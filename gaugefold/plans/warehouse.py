@@ -93,6 +93,11 @@ class Warehouse:
     def chart_points(self) -> PartitionedTable:
         return self._by_day("chart_points", schemas.CHART_POINTS, "reading_time")
 
+    @cached_property
+    def refused_series(self) -> SnapshotTable:
+        """The point lists that the last down-sampling run could not thin."""
+        return SnapshotTable(self.spark, f"{self.root}/refused_series", schemas.REFUSED_SERIES)
+
     @cached_property
     def range_alerts(self) -> PartitionedTable:
         return self._by_day("range_alerts", schemas.RANGE_ALERTS)

@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugefold.functions.times import LAST_INSTANT
 from gaugefold.operators import dashboard, downsample, point_lists
-from gaugefold.plans.charts import chart_closed_hours
+from gaugefold.plans.charts import chart_closed_hours, thin_or_set_aside
 from gaugefold.plans.warehouse import Warehouse
-from gaugefold.sources.files import work_folder, write_parquet
 from gaugefold.sources.tables import read_spread, read_table
 
 
-def _thin_valid_series(spark: SparkSession, data_dir: str, legacy: bool) -> DataFrame:
-    write_parquet(lttb_invalid_series(spark, data_dir), work_folder(spark, "refused-series"))
-    return point_lists.thin_series(read_spread(spark, data_dir, "chart_series"), legacy)
-
-
 def lttb_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each point list to its threshold. Those that cannot be thinned are set aside in a table."""
-    return _thin_valid_series(spark, data_dir, legacy=False)
+    return thin_or_set_aside(Warehouse.fresh(spark), read_spread(spark, data_dir, "chart_series"))
 
 
 def lttb_series_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each point list with the legacy buckets, one point to the left, to match existing charts."""
-    return _thin_valid_series(spark, data_dir, legacy=True)
+    return thin_or_set_aside(Warehouse.fresh(spark), read_spread(spark, data_dir, "chart_series"), legacy=True)
 
 
 def lttb_invalid_series(spark: SparkSession, data_dir: str) -> DataFrame:

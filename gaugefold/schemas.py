@@ -118,6 +118,7 @@ FAMILY_LOAD = record(
 )
 
 CHART_POINTS = record(MASTER, hour_start=TimestampType(), reading_time=TimestampType(), reading=READING)
+REFUSED_SERIES = record(series_id=LongType(), point_count=IntegerType(), threshold=IntegerType(), reason=StringType())
 
 LAST_HEARD = record(MASTER, last_heard=TimestampType())
 SILENCE_ALERTS = record(LAST_HEARD, resumed_at=TimestampType())

@@ -1,4 +1,4 @@
-"""Tables with one row per sensor, which are replaced whole rather than appended to."""
+"""Tables without a time axis, such as the master, which are replaced whole rather than appended to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

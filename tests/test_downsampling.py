@@ -15,6 +15,7 @@ from gaugefold.functions.triangles import offsets, thin_floats, thin_integers
 from gaugefold.operators.dashboard import thinned_charts
 from gaugefold.operators.downsample import hourly_chart_points, overview_chart_points
 from gaugefold.operators.points import frozen_runs
+from gaugefold.plans.charts import thin_or_set_aside
 from gaugefold.plans.views import create_views
 from gaugefold.queries import charts, charts_sql, quality, quality_sql
 from gaugefold.schemas import DASHBOARD_REQUESTS, RAW, ROLLUP
@@ -145,6 +146,12 @@ def test_awkward_requests_are_answered_the_same_without_gathering_their_lines(sp
         assert_matches_sql(thinned_charts(requests, minutes, task_points=0), charts_sql.REQUESTED_CHARTS, awkward_dir)
 
 
+def test_every_point_list_is_either_thinned_or_set_aside(spark, warehouse, awkward_dir):
+    series = read_table(spark, awkward_dir, "chart_series")
+    thinned = tuples(thin_or_set_aside(warehouse, series).where("point_no = 0"), "series_id")
+    assert sorted(thinned + tuples(warehouse.refused_series.read(), "series_id")) == tuples(series, "series_id")
+
+
 def test_the_sql_function_thins_a_list_and_refuses_a_threshold_that_keeps_all(spark, warehouse):
     create_views(warehouse)
     zigzag = "transform(sequence(0, 19), x -> struct(x, x * x % 7))"

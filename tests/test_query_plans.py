@@ -124,4 +124,4 @@ def test_sharded_tables_need_no_shuffle_unless_a_shard_is_too_large_for_one_task
     )
     assert "Exchange" not in plan(by_shard) and "Exchange" in plan(by_split)
     assert tuples(by_shard) == tuples(by_split)
-    assert spark.catalog.listTables() == []
+    assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
