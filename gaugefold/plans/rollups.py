@@ -151,12 +151,14 @@ def run_cascade(
 def backfill(warehouse: Warehouse, arrived_since: datetime) -> list[date]:
     """Repair all four grains on the days that messages have arrived for since the given time.
 
-    Returns those days. Days whose raw messages have expired cannot be rebuilt and stay as they are.
+    Returns those days. Days whose raw messages have expired cannot be rebuilt and stay as they are,
+    and so do tables whose job was never set up. Rows are rebuilt by the standard rules.
     """
     late = warehouse.raw.read_between("ingest_time", arrived_since, LAST_INSTANT)
     days = warehouse.raw.partitions_of(late.where(between("sensed_time", expired_until(warehouse.raw), None)))
     for job in cascade_jobs(warehouse):
-        job.rebuild(days)
+        if job.mark():
+            job.rebuild(days)
     return days
 
 

@@ -29,7 +29,7 @@ def prepare_for_wide_rows(spark: SparkSession) -> None:
     """Have Spark generate many small methods for raw messages, unless the session has its own setting.
 
     Fusing all 64 columns into one method overtaxes the JVM's compiler and makes a job up to three
-    times as slow. This is the only setting that the library leaves changed, and it affects no result.
+    times as slow. The setting stays, because the job may run later. It affects no result.
     """
     if spark.conf.get(_FUSED_COLUMNS, None) is None:
         spark.conf.set(_FUSED_COLUMNS, "50")

@@ -66,7 +66,7 @@ def test_daily_percentiles_are_readings_within_one_percent_in_rank(spark, reques
     assert_percentiles_within_one_percent(spark, request.getfixturevalue(tables))
 
 
-def test_percentiles_hold_for_a_day_in_which_no_reading_repeats(spark, tmp_path):
+def test_percentiles_hold_for_a_day_in_which_readings_hardly_repeat(spark, tmp_path):
     chance = random.Random(2)
     rows = [message(START, [round(n + chance.expovariate(0.02), 4) for _ in range(60)]) for n in range(1500)]
     assert_percentiles_within_one_percent(spark, write_tables(tmp_path, {"sensors": rows}))

@@ -148,6 +148,12 @@ def test_backfill_keeps_the_rollups_of_days_whose_raw_messages_have_expired(spar
     assert contents(warehouse) == before
 
 
+def test_a_backfill_before_the_first_run_writes_nothing(warehouse, messages):
+    load_messages(warehouse, messages, {"load": 1})
+    backfill(warehouse, utc("2025-01-01"))
+    assert contents(warehouse) == [[]] * 4
+
+
 def test_a_batch_merged_twice_counts_once(spark, warehouse, messages):
     late = frame(spark, [message("2025-01-03 10:30", [2, 2, 2])], RAW)
     for batch_no, batch in ((0, messages), (1, late), (1, late), (0, messages)):
