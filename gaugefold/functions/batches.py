@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from gaugefold.schemas import record
@@ -35,6 +36,11 @@ def map_batches(
     return rows.mapInArrow(function, record(StructType([rows.schema[name] for name in kept]), **added))
 
 
+def arrow_function(function: Callable[..., pa.Array], result: DataType | str) -> Callable[..., Column]:
+    """A column function that calls ``function`` with one Arrow array per argument, a batch at a time."""
+    return F.arrow_udf(function, result)
+
+
 def lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """The length of each list or byte string in a column."""
     measure = pc.list_value_length if pa.types.is_nested(batch[name].type) else pc.binary_length
