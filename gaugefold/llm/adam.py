@@ -1,0 +1,20 @@
+"""The Adam optimiser (Kingma and Ba, 2015), for the small models that are trained in numpy."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+
+
+def minimise(
+    weights: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+) -> None:
+    """Update ``weights`` in place. The learning rate falls to zero over the second half of the steps."""
+    means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    for step in range(1, steps + 1):
+        size = rate * min(1, 2 * (steps + 1 - step) / steps) / (1 - _MEAN_DECAY**step)
+        for weight, gradient, mean, square in zip(weights, gradients(), means, squares):
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+            weight -= size * mean / (np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-8)
