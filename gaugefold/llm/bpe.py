@@ -10,7 +10,8 @@ import base64
 import heapq
 import os
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,17 +20,17 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.batches import arrow_function
-from gaugefold.llm.texts import WHITE_SPACE, Texts, WordCache, lists_of, offsets_of, on_texts, slices
+from gaugefold.llm.texts import WHITE_SPACE, Texts, WordCache, lists_of, offsets_of, on_slices, on_texts
 
 Ranks = Mapping[bytes, int]
+Tokens = tuple[bytes, ...]
 
 # Splits a text into the pieces that are encoded separately: contractions, words, numbers, marks and space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-LEAF_BYTES = 8
+LEAF_BYTES = 4
 BYTES_AT_ONCE = 1 << 22
-IDS_AT_ONCE = 1 << 20
+_REMEMBERED_WINDOWS = 150_000
 
 # The bytes that a white-space character can start with in UTF-8.
 _STARTS_OF_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
@@ -43,7 +44,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def merge_pairs(data: bytes, ranks: Ranks) -> list[bytes]:
+def merge_pairs(data: bytes, ranks: Ranks) -> Tokens:
     """The definition: from single bytes, keep merging the neighbours that give the lowest rank, leftmost first."""
     size = len(data)
     end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
@@ -58,10 +59,10 @@ def merge_pairs(data: bytes, ranks: Ranks) -> list[bytes]:
             heapq.heappush(queue, (rank, start_before[start], start, end))
         if end < size and (rank := ranks.get(data[start : end_of[end]])) is not None:
             heapq.heappush(queue, (rank, start, end, end_of[end]))
-    return [data[start : end_of[start]] for start in range(size) if end_of[start]]
+    return tuple(data[start : end_of[start]] for start in range(size) if end_of[start])
 
 
-def join(left: list[bytes], right: list[bytes], ranks: Ranks) -> list[bytes]:
+def join(left: Tokens, right: Tokens, merge: Callable[[bytes], Tokens]) -> Tokens:
     """The encoding of two neighbouring byte strings, from the encoding of each.
 
     Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of theirs.
@@ -71,38 +72,63 @@ def join(left: list[bytes], right: list[bytes], ranks: Ranks) -> list[bytes]:
     back = ahead = 1
     while True:
         old = left[-back:] + right[:ahead]
-        new = merge_pairs(b"".join(old), ranks)
-        left_settled = back >= len(left) or new[0] == old[0]
-        right_settled = ahead >= len(right) or new[-1] == old[-1]
+        new = merge(b"".join(old))
+        left_settled = new[0] == old[0] or back >= len(left)
+        right_settled = new[-1] == old[-1] or ahead >= len(right)
         if left_settled and right_settled:
             return left[:-back] + new + right[ahead:]
         back, ahead = back if left_settled else 2 * back, ahead if right_settled else 2 * ahead
 
 
-def encode_by_halves(data: bytes, ranks: Ranks, leaf_bytes: int = LEAF_BYTES) -> list[bytes]:
-    """The same tokens as `merge_pairs` gives. Halves meet at a power of two, where long runs of one byte do."""
+def encode_by_halves(data: bytes, merge: Callable[[bytes], Tokens], leaf_bytes: int = LEAF_BYTES) -> Tokens:
+    """The tokens that ``merge`` would give for all of ``data``. Halves meet at a power of two, as long runs do."""
     if len(data) <= leaf_bytes:
-        return merge_pairs(data, ranks)
+        return merge(data)
     seam = 1 << (len(data) - 1).bit_length() - 1
-    left, right = (encode_by_halves(half, ranks, leaf_bytes) for half in (data[:seam], data[seam:]))
-    return join(left, right, ranks)
+    left, right = encode_by_halves(data[:seam], merge, leaf_bytes), encode_by_halves(data[seam:], merge, leaf_bytes)
+    return join(left, right, merge)
 
 
-def encode_by_words(strings: pa.Array, cache: WordCache, encode: Callable[[str], list[int]]) -> pa.ListArray:
-    """The ids of whole texts, from a function that encodes any text under `SPLIT_PATTERN`.
+class _Windows(dict):
+    """`merge_pairs` of the short leaves and seams met so far, which recur far more often than whole words."""
 
-    Texts are cut only where the pattern is certain to split and to match the same on both sides: before
-    a space that no white space follows, and between a visible ASCII character and white space.
+    def __init__(self, ranks: Ranks):
+        self._ranks = ranks
+
+    def __missing__(self, data: bytes) -> Tokens:
+        tokens = merge_pairs(data, self._ranks)
+        if len(data) <= 4 * LEAF_BYTES and len(self) < _REMEMBERED_WINDOWS:
+            self[data] = tokens
+        return tokens
+
+
+def _certain_splits(texts: Texts) -> np.ndarray:
+    """Places where `SPLIT_PATTERN` is certain to split, and to match the same if the text is cut there.
+
+    They are the ends of texts; after an ASCII letter and before another ASCII character that is none;
+    between a visible ASCII character and white space; and around the last white space before a word,
+    except after a plain space, which belongs to that word.
     """
-    texts = Texts.of(strings)
     data, cuts = texts.data, np.zeros(len(texts.data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & ~texts.is_one_of(_STARTS_OF_SPACE)[1:]
-    cuts[1:-1] |= (data[:-1] > ord(" ")) & (data[:-1] < 128) & ((data[1:] == ord("\n")) | (data[1:] == ord(" ")))
+    is_ascii, is_letter = data < 128, (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+    is_break = data == ord("\n")
+    is_space = is_break | (data == ord(" "))
     cuts[texts.offsets] = True
-    edges = np.flatnonzero(cuts)
-    distinct, positions = cache.look_up(Texts(data, edges), lambda word: array("i", encode(word.decode())).tobytes())
+    before_word = ~texts.is_one_of(_STARTS_OF_SPACE)[1:] & ~cuts[1:-1]
+    cuts[:-2] |= is_space[:-1] & before_word
+    cuts[1:-1] |= is_break[:-1] & before_word
+    cuts[1:-1] |= is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+    cuts[1:-1] |= is_ascii[:-1] & (data[:-1] > ord(" ")) & is_space[1:]
+    return np.flatnonzero(cuts)
+
+
+def encode_by_words(strings: pa.Array, cache: WordCache, encode: Callable[[list[bytes]], Iterable[bytes]]) -> pa.Array:
+    """The ids of whole texts, from a function that encodes new words under `SPLIT_PATTERN`, as packed 32-bit ids."""
+    texts = Texts.of(strings)
+    words = Texts(texts.data, _certain_splits(texts))
+    distinct, positions = cache.look_up(words, encode)
     packed = Texts.of(distinct.take(positions))
-    return lists_of(packed.data.view(np.int32), packed.offsets[np.searchsorted(edges, texts.offsets)] // 4)
+    return lists_of(packed.data.view(np.int32), packed.offsets[np.searchsorted(words.offsets, texts.offsets)] // 4)
 
 
 class BytePairCodec:
@@ -125,22 +151,24 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for, none for null. An id that is null or not in the vocabulary is an error."""
-
-        def slice_by_slice(lists: pa.Array) -> pa.Array:
-            parts = slices(lists.value_lengths().to_numpy(), IDS_AT_ONCE)
-            return pa.concat_arrays([self.decode_batch(lists[rows]) for rows in parts])
-
-        return arrow_function(slice_by_slice, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
+        return on_slices(self.decode_batch, "binary", F.coalesce(ids, F.array().cast("array<int>")))
 
     def encode_batch(self, strings: pa.Array) -> pa.ListArray:
-        ranks = self._ranks.value
+        ranks, merge = self._ranks.value, self._windows.__getitem__
+
+        def encode(word: bytes) -> bytes:
+            ids = [
+                ranks[token]
+                for piece in map(str.encode, SPLIT_PATTERN.findall(word.decode()))
+                for token in ((piece,) if piece in ranks else encode_by_halves(piece, merge))
+            ]
+            return array("i", ids).tobytes()
 
-        def encode(text: str) -> list[int]:
-            pieces = map(str.encode, SPLIT_PATTERN.findall(text))
-            encodings = ([piece] if piece in ranks else encode_by_halves(piece, ranks) for piece in pieces)
-            return [ranks[token] for tokens in encodings for token in tokens]
+        return encode_by_words(strings, self._cache, partial(map, encode))
 
-        return encode_by_words(strings, self._cache, encode)
+    @cached_property
+    def _windows(self) -> _Windows:
+        return _Windows(self._ranks.value)
 
     def decode_batch(self, lists: pa.ListArray) -> pa.Array:
         """With the leaves' bytes laid end to end, each node up to a text's root is the span of its children."""

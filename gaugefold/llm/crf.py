@@ -9,12 +9,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gaugefold.llm.adam import minimise
+from gaugefold.llm.optimisers import lbfgs
 from gaugefold.llm.texts import owners
 
 REACH = 2
 _SHIFTS = range(-REACH, REACH + 1)
 
+# The numbers of a feature that training never saw, which has no weight, of the gap's, and of the first real one.
+UNSEEN_FEATURE, _GAP_FEATURE, FIRST_FEATURE = range(3)
+
 
 class Chain(NamedTuple):
     """The ``forms`` along the chain, the ``features`` of each form, and the ``places`` of the real tokens."""
@@ -25,11 +28,11 @@ class Chain(NamedTuple):
 
     @classmethod
     def of(cls, token_forms: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> "Chain":
-        """From the tokens of several texts. Feature 0 stands for none, and is all that the gap has."""
+        """From the tokens of several texts, each given by its row of ``features``."""
         places = np.arange(len(token_forms)) + REACH * (owners(offsets) + 1)
         forms = np.zeros(len(token_forms) + REACH * len(offsets), np.int64)
         forms[places] = token_forms + 1
-        return cls(forms, np.pad(features, ((1, 0), (0, 0))), places)
+        return cls(forms, np.pad(features, ((1, 0), (0, 0)), constant_values=_GAP_FEATURE), places)
 
 
 class Field(NamedTuple):
@@ -39,18 +42,22 @@ class Field(NamedTuple):
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, chain: Chain, labels: np.ndarray, label_count: int, steps: int = 100, penalty: float = 0.1) -> "Field":
+    def fit(cls, chain: Chain, labels: np.ndarray, label_count: int, steps: int = 80, penalty: float = 0.1) -> "Field":
         """Maximise the likelihood of the tokens' ``labels``, less a penalty on squared weights."""
         shape = len(_SHIFTS), int(chain.features.max()) + 1, label_count
-        field = cls(np.zeros(shape), np.zeros((label_count, label_count)))
         truth = np.zeros(len(chain.forms), np.int64)
         truth[chain.places] = labels
 
-        def gradients() -> list[np.ndarray]:
-            return [slope + penalty * weights for slope, weights in zip(field.gradients(chain, truth), field)]
+        def unpacked(weights: np.ndarray) -> Field:
+            transitions, emissions = np.split(weights, [label_count**2])
+            return cls(emissions.reshape(shape), transitions.reshape(label_count, label_count))
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, slopes = unpacked(weights).loss(chain, truth)
+            gradient = np.concatenate([slopes.transitions, slopes.emissions], axis=None)
+            return loss + penalty * weights @ weights / 2, gradient + penalty * weights
 
-        minimise(field, gradients, steps, rate=0.3)
-        return cls(*(weights.astype(np.float32) for weights in field))
+        return unpacked(lbfgs(objective, np.zeros(label_count**2 + np.prod(shape)), steps).astype(np.float32))
 
     def scores(self, chain: Chain) -> np.ndarray:
         """The score of each label at each place of the chain."""
@@ -79,27 +86,29 @@ class Field(NamedTuple):
             labels[places] = (scores[places] + moves.T[labels[places + 1]]).argmax(axis=1)
         return labels[chain.places]
 
-    def gradients(self, chain: Chain, truth: np.ndarray) -> "Field":
-        """The gradient of the negative log-likelihood: expected counts, by forward-backward, less true counts."""
+    def loss(self, chain: Chain, truth: np.ndarray) -> tuple[float, "Field"]:
+        """The negative log-likelihood, and its gradient: expected counts, by forward-backward, less true counts."""
         scores, moves = self.scores(chain), np.exp(self.transitions)
-        likelihoods = np.exp(scores - scores.max(axis=1, keepdims=True))
-        known = np.eye(len(moves))[truth]
+        scores -= scores.max(axis=1, keepdims=True)
+        likelihoods, known = np.exp(scores), np.eye(len(moves))[truth]
         forward, backward, steps = known.copy(), known.copy(), _side_by_side(chain.forms > 0)
         for places in steps:
             forward[places] = _normalised(forward[places - 1] @ moves * likelihoods[places])
         for places in reversed(steps):
             backward[places] = _normalised(backward[places + 1] @ moves.T * likelihoods[places])
-        joint = forward[:-1] @ moves * backward[1:]
+        arriving, is_token = forward[:-1] @ moves, chain.forms[1:, None] > 0
+        all_paths = np.log((arriving * np.where(is_token, likelihoods[1:], known[1:])).sum(axis=1)).sum()
+        true_path = scores[chain.places, truth[chain.places]].sum() + self.transitions[truth[:-1], truth[1:]].sum()
+
+        joint = arriving * backward[1:]
         totals = joint.sum(axis=1, keepdims=True)
         transitions = (forward[:-1] / totals).T @ backward[1:] * moves - known[:-1].T @ known[1:]
-
         errors, emissions = (joint / totals - known[1:]).T, np.zeros_like(self.emissions)
         for shift, slopes in zip(_SHIFTS, emissions):
             forms = np.roll(chain.forms, -shift)[1:]
             per_form = np.stack([np.bincount(forms, error, len(chain.features)) for error in errors], axis=1)
             np.add.at(slopes, chain.features, per_form[:, None])
-        emissions[:, 0] = 0
-        return Field(emissions, transitions)
+        return all_paths - true_path, Field(emissions, transitions)
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

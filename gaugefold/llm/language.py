@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugefold.llm.adam import minimise
 from gaugefold.llm.gru import PADDING, Network
+from gaugefold.llm.optimisers import adam
 from gaugefold.llm.texts import Texts, offsets_of, on_texts, owners, ranges, struct_of, whole_text
 
 UNDETERMINED = "und"
@@ -104,7 +104,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
             rows = firsts[classes] + random.integers(counts[classes])
             return network.gradients(_random_windows(texts, rows, training.window, random), classes)
 
-        minimise(network, gradients, training.steps, training.rate)
+        adam(network, gradients, training.steps, training.rate)
     return LanguageModel(tuple(languages), network, training.window)
 
 

@@ -6,6 +6,7 @@ of each word and a few cue words, but no vocabulary, so a small labelled table i
 """
 
 import re
+from array import array
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.llm.crf import Chain, Field
+from gaugefold.llm.crf import FIRST_FEATURE, UNSEEN_FEATURE, Chain, Field
 from gaugefold.llm.pii_patterns import PATTERN_KINDS, TELLTALE_BYTES, Span, pattern_spans
 from gaugefold.llm.texts import WHITE_SPACE, Texts, WordCache, Words, offsets_of, on_texts
 
@@ -27,7 +28,7 @@ _SEPARATORS = WHITE_SPACE + b'="<>[]{}'
 _CLOSING_MARKS = ".,;:!?'"
 _FEATURES_PER_WORD = 5
 
-# Words that announce personal data in English, German, French and Spanish, by what they announce.
+# Words that announce personal data in English, German, French and Spanish, or a look-alike, by what follows.
 _CUE_WORDS = {
     "title": "mr mrs ms miss dr prof herr frau mme mlle monsieur madame sr sra señor señora",
     "name": "name nom nombre",
@@ -36,6 +37,7 @@ _CUE_WORDS = {
     "phone": "phone call tel telefon téléphone teléfono fax mobile",
     "id": "ssn passport iban account",
     "birth": "born birth birthday dob geboren nacido nacida",
+    "checksum": "commit revision checksum hash md5 sha1 sha256",
 }
 _CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
 # How the access keys of widely used services begin.
@@ -43,30 +45,35 @@ _ACCESS_KEY = re.compile(r"(?:AKIA|gh[opsu]_|sk-|xox[bp]-)[A-Za-z0-9_-]{16}")
 
 
 def word_features(word: str) -> tuple[str, ...]:
-    """A word's shape, its kinds of characters with its rough length, its layout of digits, its cue and its last mark."""
+    """A word's shape, its kinds of characters and rough length, its layout of digits, its cue and its last mark."""
     core = word.rstrip(_CLOSING_MARKS)
+    mark = f"mark {word[len(core) :][-1:]}"
+    if _ACCESS_KEY.match(core):
+        return "shape key", "length key", "digits", "cue key", mark
     layout = "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in core)
     shape = "".join(symbol for symbol, _ in groupby(layout))
     kinds = "".join(symbol for symbol in "Xx9" if symbol in shape)
-    cue = "key" if _ACCESS_KEY.match(core) else _CUES.get(core.lower())
+    is_code = kinds in ("X9", "x9", "Xx9") and len(shape) > 2
+    cue = _CUES.get(core.lower())
     return (
-        f"shape {shape if len(shape) <= 5 else 'mixed'}",
+        f"shape {'code' if is_code else shape if len(shape) <= 5 else 'mixed'}",
         f"length {kinds} {min(len(core), 32).bit_length()}",
-        f"digits {layout if kinds == '9' else ''}",
+        f"digits {layout}" if kinds == "9" else "digits",
         f"cue {cue} {layout[0]}" if cue else "no cue",
-        f"mark {word[len(core) :][-1:]}",
+        mark,
     )
 
 
-def _feature_numbers(number: Callable[[str], int]) -> Callable[[bytes], bytes]:
-    return lambda word: b"".join(number(feature).to_bytes(4, "little") for feature in word_features(word.decode()))
+def _chain(texts: Texts, words: Words, cache: WordCache, number: Callable[[str], int]) -> Chain:
+    """The words of a batch as a chain, with each feature's ``number``. Words with equal features share a form."""
 
+    def numbers(new_words: list[bytes]) -> Iterator[bytes]:
+        return (array("i", map(number, word_features(word.decode()))).tobytes() for word in new_words)
 
-def _chain(texts: Texts, words: Words, look_up: Callable[[Texts], tuple[pa.Array, pa.Array]]) -> Chain:
-    """The words of a batch as a chain. Words with equal features share a form."""
-    packed, positions = look_up(Texts(texts.data[~texts.is_one_of(_SEPARATORS)], offsets_of(words.ends - words.starts)))
+    tokens = Texts(texts.data[~texts.is_one_of(_SEPARATORS)], offsets_of(words.ends - words.starts))
+    packed, positions = cache.look_up(tokens, numbers)
     forms = packed.dictionary_encode()
-    features = Texts.of(forms.dictionary).data.view("<u4").reshape(-1, _FEATURES_PER_WORD)
+    features = Texts.of(forms.dictionary).data.view(np.int32).reshape(-1, _FEATURES_PER_WORD)
     return Chain.of(forms.indices.take(positions).to_numpy(), features, words.offsets)
 
 
@@ -79,23 +86,23 @@ class Tagger:
     features: Mapping[str, int]
 
     def spans(self, strings: pa.Array, cache: WordCache) -> list[list[Span]]:
-        """Per text: all pattern matches, then the tagged spans that do not lie within one, by kind and start."""
+        """Per text: all pattern matches, then the tagged spans that add a letter or digit, by kind and start."""
         texts = Texts.of(strings)
         found: list[list[Span]] = [[] for _ in range(len(strings))]
         telltales = np.searchsorted(np.flatnonzero(texts.is_one_of(TELLTALE_BYTES)), texts.offsets)
         for row in np.flatnonzero(np.diff(telltales)):
             found[row] = pattern_spans(strings[row].as_py())
         for row, tagged in groupby(self._tagged(texts, cache), itemgetter(0)):
-            matched = np.zeros(texts.offsets[row + 1] - texts.offsets[row], bool)
-            for span in found[row]:
-                matched[span.start : span.end] = True
-            found[row] += sorted(span for _, span in tagged if not matched[span.start : span.end].all())
+            unmatched = list(strings[row].as_py())
+            for _, start, end in found[row]:
+                unmatched[start:end] = " " * (end - start)
+            found[row] += sorted(span for _, span in tagged if any(map(str.isalnum, unmatched[span.start : span.end])))
         return found
 
     def _tagged(self, texts: Texts, cache: WordCache) -> Iterator[tuple[int, Span]]:
         """The runs of words with one label, without their closing marks, each with the row of its text."""
-        words, numbers = texts.words(_SEPARATORS), _feature_numbers(lambda feature: self.features.get(feature, 0))
-        labels = self.field.decode(_chain(texts, words, lambda tokens: cache.look_up(tokens, numbers)))
+        words = texts.words(_SEPARATORS)
+        labels = self.field.decode(_chain(texts, words, cache, lambda name: self.features.get(name, UNSEEN_FEATURE)))
         edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.offsets)
         continuation_bytes = np.flatnonzero(texts.data >> 6 == 2)
         for run in np.flatnonzero(labels[edges[:-1]]):
@@ -126,9 +133,8 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000, max_characters: int
             byte_labels[start:end] = kinds.index(span["kind"]) + 1
 
     features: dict[str, int] = {}
-    numbers = _feature_numbers(lambda feature: features.setdefault(feature, len(features) + 1))
     words, cache = texts.words(_SEPARATORS), WordCache(labelled.sparkSession)
-    chain = _chain(texts, words, lambda tokens: cache.look_up(tokens, numbers))
+    chain = _chain(texts, words, cache, lambda name: features.setdefault(name, FIRST_FEATURE + len(features)))
     labels = np.maximum.reduceat(byte_labels, words.starts)
     return Tagger(Field.fit(chain, labels, len(kinds) + 1), kinds, features)
 

@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.functions.batches import arrow_function
-from gaugefold.llm.bpe import IDS_AT_ONCE, BytePairCodec, encode_documents, tokenizer_file
+from gaugefold.llm.bpe import BytePairCodec, encode_documents, tokenizer_file
 from gaugefold.llm.language import held_out, identify_languages, train_language_model
 from gaugefold.llm.licenses import scan_licenses
 from gaugefold.llm.mixing import cyclic_weights, plan_mix
@@ -18,7 +17,7 @@ from gaugefold.llm.pii import find_personal_data, listed, train_tagger
 from gaugefold.llm.pii_examples import labelled_examples
 from gaugefold.llm.pii_patterns import PATTERN_KINDS
 from gaugefold.llm.search import quantised, top_inner_products
-from gaugefold.llm.texts import Texts, offsets_of, slices, struct_of
+from gaugefold.llm.texts import Texts, offsets_of, on_slices, struct_of
 from gaugefold.llm.token_files import read_token_files, write_token_files
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.tables import table_path
@@ -91,7 +90,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def round_trip_digests(codec: BytePairCodec, ids: Column | str) -> Column:
+def round_trip_digests(codec: BytePairCodec, ids: str) -> Column:
     """A struct of ``n_tokens``, ``ids_sha256`` (of the ids as little-endian u32) and ``decoded_sha256``."""
 
     def hashed(texts: Texts) -> list[str]:
@@ -103,7 +102,4 @@ def round_trip_digests(codec: BytePairCodec, ids: Column | str) -> Column:
         decoded = Texts.of(codec.decode_batch(lists))
         return struct_of(n_tokens=lengths, ids_sha256=hashed(packed), decoded_sha256=hashed(decoded))
 
-    def slice_by_slice(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([digests(lists[rows]) for rows in slices(lists.value_lengths().to_numpy(), IDS_AT_ONCE)])
-
-    return arrow_function(slice_by_slice, "n_tokens long, ids_sha256 string, decoded_sha256 string")(ids)
+    return on_slices(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", F.col(ids))

@@ -95,10 +95,12 @@ class Coder:
         if end > count:
             raise CorruptBlock(f"the block has {count} ids, not {end}")
         numbers = range(start // span, -(-end // span))
-        parts = [self._from_checkpoint(checkpoints[n], words, min(span, count - n * span)) for n in numbers]
+        parts = [self._from_checkpoint(checkpoints[n : n + 2], words, min(span, count - n * span)) for n in numbers]
         return np.concatenate([np.empty(0, "<u4"), *parts])[start % span :][: end - start]
 
-    def _from_checkpoint(self, checkpoint: np.void, words: np.ndarray, count: int) -> np.ndarray:
+    def _from_checkpoint(self, checkpoints: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
+        """The ids from the first checkpoint on. The states must end as the second one, or the encoder, had them."""
+        checkpoint, *following = checkpoints
         states, position, ids = checkpoint["states"].copy(), int(checkpoint["word"]), np.empty(count, "<u4")
         for first in range(0, count, len(states)):
             state = states[: count - first]
@@ -112,4 +114,6 @@ class Coder:
             state[low] = state[low] << _WORD_BITS | refill
         if _checksum(ids) != checkpoint["checksum"]:
             raise CorruptBlock("the ids do not match their checksum")
+        if (states != (following[0]["states"] if following else _LOWEST_STATE)).any():
+            raise CorruptBlock("the states do not reach the next checkpoint")
         return ids

@@ -1,6 +1,6 @@
 """Looking at a batch of texts as one numpy array of bytes, and turning such code into column functions."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugefold.functions.batches import arrow_function
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 20
+SLICE_SIZE = 1 << 20
 
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -103,29 +103,31 @@ class RollingHash:
 
 
 class WordCache:
-    """Remembers in each Python worker what a costly function gave for the words it met last.
+    """Remembers in each Python worker what a costly function gave for the words it has met.
 
-    Losing a worker, or emptying a full cache, only costs time. Long words are never kept.
+    A full cache keeps its older half, where the frequent words are. That, or losing a worker, only costs time.
     """
 
-    def __init__(self, spark: SparkSession, capacity: int = 600_000, longest: int = 48):
+    def __init__(self, spark: SparkSession, capacity: int = 800_000, longest: int = 48):
         self._per_worker = spark.sparkContext.broadcast({})
         self._capacity = capacity
         self._longest = longest
 
-    def look_up(self, words: Texts, compute: Callable[[bytes], bytes]) -> tuple[pa.Array, pa.Array]:
+    def look_up(self, words: Texts, compute: Callable[[list[bytes]], Iterable[bytes]]) -> tuple[pa.Array, pa.Array]:
         """The results for the distinct words, and for each word the position of its result."""
         known = self._per_worker.value
         if len(known) > self._capacity:
-            known.clear()
+            for _ in range(len(known) - self._capacity // 2):
+                known.popitem()
         encoded = words.to_arrow().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         results = list(map(known.get, distinct))
-        for position in [position for position, result in enumerate(results) if result is None]:
-            word = distinct[position]
-            results[position] = compute(word)
+        missing = [position for position, result in enumerate(results) if result is None]
+        new_words = [distinct[position] for position in missing]
+        for position, word, result in zip(missing, new_words, compute(new_words), strict=True):
+            results[position] = result
             if len(word) <= self._longest:
-                known[word] = results[position]
+                known[word] = result
         return pa.array(results, pa.binary()), encoded.indices
 
 
@@ -135,25 +137,28 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
-def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Runs of rows whose sizes add up to about ``limit``. No row is cut."""
-    _, firsts = np.unique(offsets_of(sizes + 1)[:-1] // limit, return_index=True)
+def slices(*columns: pa.Array, limit: int = SLICE_SIZE) -> Iterator[slice]:
+    """Runs of rows whose non-null texts or lists hold about ``limit`` bytes or elements. No row is cut."""
+    measures = (pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length for column in columns)
+    sizes = sum(measure(column).to_numpy().astype(np.int64) + 1 for measure, column in zip(measures, columns))
+    _, firsts = np.unique(offsets_of(sizes)[:-1] // limit, return_index=True)
     return (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def text_slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows with about ``limit`` bytes of text, which bounds the working memory of a task."""
-    return slices(sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns), limit)
+def on_slices(function: Callable[..., pa.Array], result: str, *columns: Column, limit: int = SLICE_SIZE) -> Column:
+    """The column of type ``result`` that ``function`` makes from Arrow `slices`, which bound a task's memory."""
 
+    def slice_by_slice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            yield from (function(*(array[rows] for array in arrays)) for rows in slices(*arrays, limit=limit))
 
-def on_texts(function: Callable[..., pa.Array], result: str, *texts: Column | str, limit: int = SLICE_BYTES) -> Column:
-    """The column of type ``result`` that ``function`` makes from Arrow arrays of whole, non-null texts."""
+    return arrow_function(slice_by_slice, result)(*columns)
 
-    def slice_by_slice(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(*columns, limit=limit)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
 
-    return arrow_function(slice_by_slice, result)(*map(whole_text, texts))
+def on_texts(function: Callable[..., pa.Array], result: str, *texts: Column | str, limit: int = SLICE_SIZE) -> Column:
+    """`on_slices` of whole texts."""
+    return on_slices(function, result, *map(whole_text, texts), limit=limit)
 
 
 def struct_of(**fields) -> pa.StructArray:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from gaugefold.functions.batches import Batches
 from gaugefold.llm.bpe import BYTES_AT_ONCE, encode_by_words
 from gaugefold.llm.rans import Coder, normalised
-from gaugefold.llm.texts import Texts, WordCache, offsets_of, text_slices, whole_text
+from gaugefold.llm.texts import Texts, WordCache, offsets_of, slices, whole_text
 
 _ENCODED = "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 _BLOCKS = f"{_ENCODED}, first_doc_id long, last_doc_id long"
@@ -44,6 +44,8 @@ class _DocumentTokenizer:
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
         self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(self.id_count)], np.int32)
         self._tokenizer, self._cache, self._end_id = spark.sparkContext.broadcast(tokenizer), WordCache(spark), end_id
 
     def blocks(self, batches: Batches, block_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -51,15 +53,21 @@ class _DocumentTokenizer:
         tokenizer = self._tokenizer.value
         tokenizer.encode_special_tokens = True
 
-        def encode(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
+        def encode_words(words: list[bytes]) -> list[bytes]:
+            """In one call, which is twice as fast as one for each. The ids are told apart by the bytes they cover."""
+            spelled = [[word.decode() for word in words]]
+            (encoding,) = tokenizer.encode_batch_fast(spelled, is_pretokenized=True, add_special_tokens=False)
+            ids, ends = np.array(encoding.ids, np.int32), offsets_of(np.fromiter(map(len, words), np.int64))
+            packed = Texts(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), ends))
+            return packed.to_arrow().to_numpy(zero_copy_only=False).tolist()
 
         for batch in batches:
-            for rows in text_slices(batch["text"], limit=block_bytes):
+            for rows in slices(batch["text"], limit=block_bytes):
                 if self._by_words:
-                    lists = encode_by_words(batch["text"][rows], self._cache, encode)
+                    lists = encode_by_words(batch["text"][rows], self._cache, encode_words)
                 else:
-                    lists = pa.array(map(encode, batch["text"][rows].to_pylist()), pa.list_(pa.int32()))
+                    whole = (tokenizer.encode(text, add_special_tokens=False) for text in batch["text"][rows].to_pylist())
+                    lists = pa.array((encoding.ids for encoding in whole), pa.list_(pa.int32()))
                 lengths = lists.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), self._end_id)
                 yield batch["doc_id"][rows], lengths + 1, ids
