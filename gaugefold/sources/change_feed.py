@@ -8,23 +8,42 @@ from gaugefold.functions.text import is_storable_name, matches, parse_instant, p
 from gaugefold.schemas import READINGS_PER_MESSAGE
 
 # Members are read as variants, which keep the JSON type: 12 is no name and "1.5" is no reading.
-_ENVELOPE = "message struct<sensor_name: variant, sensed_time: variant, readings: variant>, whole boolean"
+_ENVELOPE = "array<struct<sensor_name: variant, sensed_time: variant, readings: variant, seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 _TIME_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?=[Z+-])"
 _NUMBERS_AND_NULLS = r"\[[-+.,0-9eEnul]*+\]"
 
+# A variant holds a number with an exponent, or with very many digits, as a double.
+_INEXACT_NUMBER = r"[0-9][eE][-+0-9]|[0-9]{19}"
+# From the end of the last match: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
+
 
 def _message(body: Column) -> Column:
-    """The body in an envelope whose last member is reached only if the body is one whole value.
+    """The members of the body, or null unless it is one whole JSON object.
 
-    On its own, ``from_json`` accepts a body that goes on after its closing brace.
+    On its own, ``from_json`` accepts a body that goes on after its closing brace. So the body is read as
+    the first of two elements. The second holds the body's hash, which the body cannot supply itself.
     """
-    return F.from_json(F.concat(F.lit('{"message":'), body, F.lit(',"whole":true}')), _ENVELOPE, _STRICT_JSON)
+    seal = F.sha2(body, 256)
+    envelope = F.from_json(F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]')), _ENVELOPE, _STRICT_JSON)
+
+    def opened(parts: Column) -> Column:
+        return F.when((F.size(parts) == 2) & (F.get(parts, 1)["seal"] == seal), F.get(parts, 0))
+
+    return F.transform(F.array(envelope), opened)[0]
+
+
+def _reading_texts(body: Column) -> Column:
+    """The readings as they are written, empty for null. Where a variant might round one, all are read as strings."""
+    quoted = F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), "readings array<string>")["readings"]
+    as_written = F.when(body.rlike(_INEXACT_NUMBER), F.array_join(quoted, ",", ""))
+    return F.split(F.coalesce(as_written, F.replace(F.btrim("list_text", F.lit("[]")), F.lit("null"))), ",")
 
 
 def _string_member(name: str) -> Column:
-    member = F.col(f"json.message.{name}")
+    member = F.col(f"json.{name}")
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
@@ -36,15 +55,14 @@ def parse_changes(changes: DataFrame) -> DataFrame:
     ``overflow``.
     """
     time_text = F.regexp_replace(_string_member("sensed_time"), _TIME_WITHOUT_SECONDS, "$1:00")
-    texts = {"time_text": time_text, "list_text": F.to_json("json.message.readings")}
-    reading_texts = F.split(F.replace(F.btrim("list_text", F.lit("[]")), F.lit("null")), ",")
+    texts = {"time_text": time_text, "list_text": F.to_json("json.readings")}
     message = {
         "sensor_name": _string_member("sensor_name"),
         "sensed_time": parse_instant(F.col("time_text"), _ISO_TIME),
-        "readings": parse_readings(F.col("reading_texts"), F.col("list_text")),
+        "readings": parse_readings(F.col("reading_texts"), F.col("body")),
     }
     requirements = {
-        "bad_json": F.col("json.whole") & F.col("json.message").isNotNull(),
+        "bad_json": F.col("json").isNotNull(),
         "bad_name": is_storable_name("sensor_name"),
         "bad_time": F.col("sensed_time").isNotNull(),
         "bad_number": matches(F.col("list_text"), _NUMBERS_AND_NULLS),
@@ -53,5 +71,5 @@ def parse_changes(changes: DataFrame) -> DataFrame:
     }
     reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()))
     members = changes.withColumn("json", _message(F.col("body"))).withColumns(texts)
-    parsed = members.withColumn("reading_texts", reading_texts).withColumns(message)
+    parsed = members.withColumn("reading_texts", _reading_texts(F.col("body"))).withColumns(message)
     return computed_once(parsed, reason=reason).drop("json", "reading_texts", *texts)

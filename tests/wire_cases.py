@@ -59,7 +59,14 @@ def body(*readings: str, name='"TP-7"', sensed='"2024-12-29T08:32:00-05:00"', co
     return f'{{{extra}"sensor_name":{name},"sensed_time":{sensed},"readings":[{",".join(members)}]}}'
 
 
+def not_one_object(valid: str) -> list[str]:
+    """Bodies that hold a valid one, and would pass if they were pasted into a larger document."""
+    endings = (',"x":1', ',"whole":true} junk', ",true] junk", ',{"seal":""}] junk', f",{valid}")
+    return [f'1,"message":{valid}', *(valid + ending for ending in endings)]
+
+
 BODIES = [
+    (body("12e-1", "null", extra='"a \\"1e5\\\\":["-2", -3e0], '), None),
     (body("21.5", "null", "-0.00005", "1e2", "2.5E-3", "999999.9999", "7", "1e-40"), None),
     (body(sensed='"2024-12-29T13:32:00.25Z"', extra='"note":{"readings":[1]}, '), None),
     (" " + json.dumps(json.loads(body("1", name='"\\u6e29,\\"x\\""')), indent=2) + "\n", None),
@@ -70,6 +77,7 @@ BODIES = [
     (body() + "}", "bad_json"),
     (body() + " trailing", "bad_json"),
     (f"[{body()}]", "bad_json"),
+    *((text, "bad_json") for text in not_one_object(body("9"))),
     (body().replace('"', "'"), "bad_json"),
     (body(extra='"note":oops,'), "bad_json"),
     (body(extra='"note":[1,,2],'), "bad_json"),
