@@ -81,6 +81,10 @@ class Grain:
     def end(self, times: Column | str) -> Column:
         return shifted(self.start(times), self.length)
 
+    def next_start(self, times: Column | str) -> Column:
+        """The first start of a bucket at or after each time."""
+        return self.end(shifted(times, -MICROSECOND))
+
     def number(self, times: Column | str) -> Column:
         """Position of each time's bucket, counted from the origin."""
         return floor_div(F.unix_micros(times) - to_micros(self.origin), self.micros)
@@ -94,7 +98,8 @@ class Grain:
         return F.date_from_unix_date(DAY.number(in_first_day).cast("int"))
 
     def floor(self, moment: datetime) -> datetime:
-        return self.origin + (moment - self.origin) // self.length * self.length
+        """The start of a time's bucket, or of the calendar if its first week begins before that."""
+        return moment - min((moment - self.origin) % self.length, moment - FIRST_INSTANT)
 
     def ceil(self, moment: datetime) -> datetime:
         return self.origin - (self.origin - moment) // self.length * self.length
@@ -130,13 +135,29 @@ def between(column: str, start: datetime | None, end: datetime | None) -> Column
     return condition
 
 
+def around(column: str, first: int, last: int) -> Column:
+    """A filter for the scan that is true at least from microsecond ``first`` to ``last``.
+
+    It sets no limits before 1970. Spark hands limits to Parquet by way of the Julian calendar, which
+    lacks some days, and would skip the rows that a broken clock puts there.
+    """
+    limits = ["true", *[f"{column} >= timestamp_micros({first})"] * (first >= 0)]
+    limits += [f"{column} <= timestamp_micros({max(last, 0)})"] * (last <= to_micros(LAST_INSTANT))
+    return F.expr(" AND ".join(limits))
+
+
+def is_one_of(dates: Column | str, wanted: Iterable[date]) -> Column:
+    """``isin`` for dates of any year. Date literals would go by way of the Julian calendar."""
+    return F.unix_date(dates).isin([(day - EPOCH.date()).days for day in wanted])
+
+
 def in_buckets(column: str, grain: Grain, starts: Iterable[date]) -> Column:
     """Whether a time falls in one of the days or weeks that begin on the given dates."""
     starts = sorted(starts)
     if not starts:
         return F.lit(False)
-    first, after = instant(midnight(starts[0])), shifted(instant(midnight(starts[-1])), grain.length)
-    return (F.col(column) >= first) & (F.col(column) < after) & grain.date(column).isin(starts)
+    first, last = to_micros(midnight(starts[0])), to_micros(midnight(starts[-1])) + grain.micros - 1
+    return around(column, first, last) & is_one_of(grain.date(column), starts)
 
 
 def half_open(start: Column, end: Column, bounds: Column) -> tuple[Column, Column]:

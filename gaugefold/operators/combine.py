@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED_VALUES = 200
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, in which one key may dominate, to a table with about one row per key.
@@ -18,6 +20,15 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def among(rows: DataFrame, column: str) -> Column:
+    """A filter that Parquet can skip pages by, ahead of a join: true for all values that ``rows`` have in ``column``.
+
+    If they are too many to list, it is true for every row.
+    """
+    values = [row[0] for row in rows.select(column).distinct().limit(_MOST_LISTED_VALUES + 1).collect()]
+    return F.col(column).isin(values) if len(values) <= _MOST_LISTED_VALUES else F.lit(True)
+
+
 def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
     """Filter out nulls ahead of a step whose result is used on both sides of a join.
 

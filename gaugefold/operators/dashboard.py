@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugefold.functions.batches import Batches, Segments, elements, in_slices, lengths
-from gaugefold.functions.columns import computed_once
 from gaugefold.functions.readings import from_ticks, to_ticks
 from gaugefold.functions.times import (
     DAY,
@@ -23,18 +22,21 @@ from gaugefold.functions.times import (
     RANGE_BOUNDS,
     SECOND,
     Grain,
+    around,
     elapsed,
     floor_div,
     half_open,
 )
 from gaugefold.functions.totals import merged_totals, of_message, of_rollup_row, rollup_values
-from gaugefold.operators.combine import join_lookup
+from gaugefold.operators.combine import among, join_lookup
 from gaugefold.operators.downsample import placed, thin_long_series, thin_short_series
 from gaugefold.schemas import SENSOR
+from gaugefold.session import side_by_side
 
 # Cell widths in microseconds. The cells of each width are looked up by pages of the next.
 _WIDTHS = (1, 1000, SECOND.micros, MINUTE.micros, 10 * MINUTE.micros, HOUR.micros, DAY.micros, 32 * DAY.micros)
 _SEGMENT_POINTS = 3600
+_OPEN_END = 2**63 - 1
 
 
 def is_valid_request() -> Column:
@@ -44,10 +46,28 @@ def is_valid_request() -> Column:
     return F.col("sensor_name").isNotNull() & known_bounds & ~backwards
 
 
+def _asked_for(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows under a requested name, between the earliest start and the latest end of its valid requests.
+
+    The overall time range, and the names if they are few, also reach the scan.
+    """
+    valid = requests.where(is_valid_request())
+    hull = (
+        F.min(F.coalesce(F.unix_micros("range_start"), F.lit(-_OPEN_END))).alias("earliest"),
+        F.max(F.coalesce(F.unix_micros("range_end"), F.lit(_OPEN_END))).alias("latest"),
+    )
+    overall, named = side_by_side(rows.sparkSession, valid.agg(*hull).first, lambda: among(valid, "sensor_name"))
+    scanned = rows.where(named & around("sensed_time", overall.earliest or 0, overall.latest or 0))
+    in_hull = F.unix_micros("sensed_time").between(F.col("earliest"), F.col("latest"))
+    per_name = valid.groupBy("sensor_name").agg(*hull)
+    return join_lookup(scanned, per_name, ["sensor_name"]).where(in_hull).select(rows.columns)
+
+
 def _spans(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Valid requests with ``[first, after)``: their range in microseconds, cut to the name's data."""
+    """Valid requests with ``[first, after)``, their range in microseconds cut to the name's data, and its ``days``."""
     micros = F.unix_micros("sensed_time")
-    extents = rows.groupBy("sensor_name").agg(F.min(micros).alias("first"), (F.max(micros) + 1).alias("after"))
+    days = F.collect_set(DAY.number("sensed_time")).alias("days")
+    extents = rows.groupBy("sensor_name").agg(F.min(micros).alias("first"), (F.max(micros) + 1).alias("after"), days)
     first, after = half_open(F.col("range_start"), F.col("range_end"), F.col("bounds"))
     return (
         join_lookup(requests.where(is_valid_request()), extents, ["sensor_name"])
@@ -64,6 +84,17 @@ def _end_pages(page_width: Column | int) -> tuple[Column, Column]:
     return floor_div(F.col("first"), page_width), floor_div(F.col("after") - 1, page_width)
 
 
+def _pages(page_width: Column | int) -> Column:
+    """The pages that a span touches on the days on which its name has rows, so a stray old row adds just one day."""
+
+    def of_day(day: Column) -> Column:
+        first, last = F.greatest("first", day * DAY.micros), F.least("after", (day + 1) * DAY.micros) - 1
+        return F.sequence(floor_div(first, page_width), floor_div(last, page_width))
+
+    days = F.filter("days", lambda day: day.between(*_end_pages(DAY.micros)))
+    return F.array_distinct(F.flatten(F.transform(days, of_day)))
+
+
 def _at_each_width(rows: DataFrame) -> DataFrame:
     levels = (f"struct({width}L AS width, {page_width}L AS page_width)" for width, page_width in pairwise(_WIDTHS))
     return rows.selectExpr("*", f"inline(array({', '.join(levels)}))")
@@ -97,7 +128,7 @@ def _tiles(spans: DataFrame, cells: DataFrame) -> DataFrame:
     width, page_width = F.col("width"), F.col("page_width")
     ends = _end_pages(page_width)
     ragged = F.filter(F.array_distinct(F.array(*ends)), lambda page: ~_in_span(page * page_width, page_width))
-    pages = F.when(width == F.col("widest"), F.sequence(*ends)).when(width < F.col("widest"), ragged)
+    pages = F.when(width == F.col("widest"), _pages(page_width)).when(width < F.col("widest"), ragged)
     fetches = _at_each_width(spans).withColumn("page", F.explode(pages))
     matches = fetches.join(cells, ["sensor_name", "width", "page"])
     return matches.where(_in_span(F.col("cell_start"), F.col("extent")))
@@ -105,8 +136,9 @@ def _tiles(spans: DataFrame, cells: DataFrame) -> DataFrame:
 
 def range_summaries(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For every request, the count and the roll-up of the messages with its name in its range."""
-    spans = _spans(requests, messages).withColumn("widest", F.lit(DAY.micros))
-    cells = _cells(computed_once(messages, **of_message()), ["sensor_name"])
+    totals = _asked_for(requests, messages.withColumns(of_message()))
+    spans = _spans(requests, totals).withColumn("widest", F.lit(DAY.micros))
+    cells = _cells(totals, ["sensor_name"])
     answers = _tiles(spans, cells).groupBy("request_id").agg(*merged_totals())
     return requests.join(answers, "request_id", "left").select(
         "request_id",
@@ -125,6 +157,7 @@ def grain_series(requests: DataFrame, minutes: DataFrame) -> DataFrame:
         return F.when(fits[MINUTE], value(MINUTE)).when(fits[HOUR], value(HOUR)).otherwise(value(DAY))
 
     charts = requests.where(duration.isNotNull() & (F.col("chart_points") >= 1))
+    minutes = _asked_for(charts, minutes)
     spans = _spans(charts, minutes).withColumns(
         {"grain": by_grain(lambda grain: grain.name), "widest": by_grain(lambda grain: grain.micros)}
     )
@@ -138,16 +171,25 @@ def grain_series(requests: DataFrame, minutes: DataFrame) -> DataFrame:
 
 
 def _line_segments(minutes: DataFrame) -> DataFrame:
-    """Each sensor's greatest average per time, in segments within one hour and of bounded size."""
-    in_hour = F.row_number().over(Window.partitionBy(*SENSOR, "hour").orderBy("x"))
-    line = F.sort_array(F.collect_list(F.struct("x", "y")))
-    return (
+    """Each sensor's greatest average per time, in segments within one hour and of bounded size.
+
+    An hour with more distinct times than a segment holds is sorted second by second, in many tasks.
+    """
+    points = (
         minutes.where(F.col("avg_value").isNotNull())
         .groupBy(*SENSOR, F.unix_micros("sensed_time").alias("x"))
         .agg(F.max(to_ticks("avg_value")).alias("y"))
         .withColumn("hour", floor_div(F.col("x"), HOUR.micros))
-        .withColumn("part", floor_div(in_hour - 1, _SEGMENT_POINTS))
-        .groupBy(*SENSOR, "hour", "part")
+    )
+    crowded = points.groupBy(*SENSOR, "hour").agg(F.count("y").alias("count")).where(F.col("count") > _SEGMENT_POINTS)
+    stretch = [*SENSOR, "hour", "second"]
+    in_stretch = F.row_number().over(Window.partitionBy(*stretch).orderBy("x"))
+    line = F.sort_array(F.collect_list(F.struct("x", "y")))
+    return (
+        join_lookup(points, crowded, [*SENSOR, "hour"], "left")
+        .withColumn("second", F.when(F.col("count").isNotNull(), floor_div(F.col("x"), SECOND.micros)))
+        .withColumn("part", floor_div(in_stretch - 1, _SEGMENT_POINTS))
+        .groupBy(*stretch, "part")
         .agg(line["x"].alias("xs"), line["y"].alias("ys"), F.min("x").alias("min_x"), F.max("x").alias("max_x"))
     )
 
@@ -174,8 +216,9 @@ def thinned_charts(requests: DataFrame, minutes: DataFrame, task_points: int = 1
     task only if a first look shows that none can exceed ``task_points``.
     """
     keys = ["request_id", "sensor_id"]
-    spans = _spans(requests.where(F.col("chart_points") >= 3), minutes)
-    fetches = spans.withColumn("page", F.explode(F.sequence(*_end_pages(DAY.micros))))
+    charts = requests.where(F.col("chart_points") >= 3)
+    minutes = _asked_for(charts, minutes)
+    fetches = _spans(charts, minutes).withColumn("page", F.explode(_pages(DAY.micros)))
     segments = _line_segments(minutes).withColumn("page", floor_div(F.col("min_x"), DAY.micros))
 
     def points_before(limit: Column) -> Column:
