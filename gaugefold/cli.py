@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from gaugefold.functions.times import HOUR, to_micros, utc
 from gaugefold.operators.rules import LegacyRules, StandardRules
 from gaugefold.operators.schedule import RUN_DELAYS
-from gaugefold.plans import charts, ingest, rollups, sizing, upkeep, views
+from gaugefold.plans import backfill, charts, ingest, rollups, sizing, upkeep, views
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.queries.catalog import all_queries
 from gaugefold.schemas import CHANGE_FEED, RAW
@@ -23,6 +23,8 @@ from gaugefold.streaming import alerts, windows
 from gaugefold.streaming.ingest import start_change_follower, start_file_loader, start_resend_filter, start_test_feed
 from gaugefold.streaming.sinks import wait_for
 
+logger = logging.getLogger(__name__)
+
 # The jobs that follow a folder of Parquet files, with the schema of those files.
 _PARQUET_STREAMS = {
     "changes": (start_change_follower, CHANGE_FEED),
@@ -52,21 +54,27 @@ def _chart(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rebuild the roll-ups of the days that late messages belong to, and list those days."""
-    if args.streamed:
-        days = rollups.backfill_streamed(warehouse, warehouse.set_aside(windows.ROLLUP_CHAIN), args.arrived_since)
-    else:
-        days = rollups.backfill(warehouse, args.arrived_since)
-    for day in days:
+    """Rebuild the roll-ups and charts of the days that late messages belong to, and list those days."""
+    repair = backfill.backfill_streamed if args.streamed else backfill.backfill
+    for day in repair(warehouse, args.arrived_since, args.points):
         print(day)
 
 
 def _upkeep(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Compress old partitions, drop expired ones, and list the paths no longer in use. Call it daily."""
+    """Merge small writes, compress old days, drop expired ones, and list retired paths. Call it every hour."""
     upkeep.run_upkeep(warehouse, args.as_of, args.retention_days)
     for table in warehouse.growing_tables:
-        for path in table.leftovers():
-            print(path)
+        for path, retired, since, size in table.leftovers():
+            if retired:
+                print(path, since.isoformat(timespec="seconds"), size, sep="\t")
+            else:
+                logger.warning("%s belongs to a write that is still running or has failed since %s", path, since)
+
+
+def _distribute(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Distribute the raw table and the four roll-up tables alike, over this many shards by sensor id."""
+    for table in warehouse.core_tables.values():
+        upkeep.distribute(table, args.shards)
 
 
 def _sizes(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -139,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         if timed:
             command.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="run time (default: now)")
         if run in (_roll_up, _chart):
-            lag_help = "minutes to stay behind, because messages are loaded that long after their ingest_time"
+            lag_help = "minutes to stay behind, so that fewer hours close before their files have landed"
             command.add_argument("--lag", type=_duration("minutes"), default=timedelta(), help=lag_help)
         return command
 
@@ -150,12 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     roll_up.add_argument("--legacy", action="store_true", help="use the rules that existing tables were filled by")
     roll_up.add_argument("--no-wait", action="store_true", help="close buckets at their end, not by the timetable")
 
-    job("chart", _chart, timed=True).add_argument("--points", type=int, default=120, help="per sensor and hour")
-    backfill = job("backfill", _backfill)
-    backfill.add_argument("--arrived-since", type=utc, required=True)
-    backfill.add_argument("--streamed", action="store_true", help="for tables that 'follow chain' fills")
+    chart, repair = job("chart", _chart, timed=True), job("backfill", _backfill)
+    for command in (chart, repair):
+        command.add_argument("--points", type=int, default=120, help="chart points per sensor and hour")
+    repair.add_argument("--arrived-since", type=utc, help="default: since the last backfill; if streamed, ever")
+    repair.add_argument("--streamed", action="store_true", help="for tables that 'follow' fills by windows")
     retention_help = "for raw messages (default: keep all)"
     job("upkeep", _upkeep, timed=True).add_argument("--retention-days", type=_duration("days"), help=retention_help)
+    job("distribute", _distribute).add_argument("shards", type=int)
     job("sql", _sql).add_argument("statement")
     job("sizes", _sizes)
     job("export", _export).add_argument("folder")

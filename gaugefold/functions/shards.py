@@ -4,6 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def shard_of(shards: int) -> Column:
-    """The shard of each row's ``sensor_id``. It is the bucket that Spark's ``bucketBy`` picks."""
-    return F.pmod(F.hash("sensor_id"), F.lit(shards))
+def shard_of(shards: int, *key: Column | str) -> Column:
+    """The shard of each row's ``sensor_id``, or of another key. It is the bucket that Spark's ``bucketBy`` picks."""
+    return F.pmod(F.hash(*key or ["sensor_id"]), F.lit(shards))

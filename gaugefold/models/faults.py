@@ -97,7 +97,7 @@ def score_messages(features: DataFrame, normal: DataFrame, threshold: float = 8.
     )
 
 
-def scored_against_own_past(messages: DataFrame) -> DataFrame:
+def scored_against_themselves(messages: DataFrame) -> DataFrame:
     """Learn each sensor's normal from ``messages`` and score those same messages."""
     features = materialized(message_features(messages), "message-features")
     return score_messages(features, learn_normal(features))

@@ -1,6 +1,6 @@
 """What the tables hold: per day, per sensor, against the calendar, and a few rows to look at."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -29,10 +29,13 @@ def daily_contents(messages: DataFrame) -> DataFrame:
     )
 
 
-def sensor_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per id, its ``<name>_rows`` in each of the named tables and the time span over all of them."""
+def sensor_inventory(tables: Mapping[str, DataFrame], stored_by: Sequence[str] = ("sensor_id",)) -> DataFrame:
+    """Per id, its ``<name>_rows`` in each of the named tables and the time span over all of them.
+
+    Each table is first summed by the columns it is ``stored_by``, which needs no shuffle if it is bucketed by them.
+    """
     summary = [F.count("*").alias("rows"), F.min("sensed_time").alias("first"), F.max("sensed_time").alias("last")]
-    ids = labelled_union("table", {name: table.groupBy("sensor_id").agg(*summary) for name, table in tables.items()})
+    ids = labelled_union("table", {name: table.groupBy(*stored_by).agg(*summary) for name, table in tables.items()})
     return ids.groupBy("sensor_id").agg(
         *(F.sum(F.when(F.col("table") == name, F.col("rows")).otherwise(0)).alias(f"{name}_rows") for name in tables),
         F.min("first").alias("first_sensed"),

@@ -28,21 +28,21 @@ from gaugefold.operators.master import master_names
 from gaugefold.schemas import MESSAGE_KEY, ROLLUP, SENSOR
 
 
-def roll_up_messages(messages: DataFrame, bucket: Column) -> DataFrame:
-    """One row per sensor and value of ``bucket``, from the readings of wide messages."""
-    totals = messages.groupBy(*SENSOR, bucket.alias("sensed_time")).agg(*reading_totals())
-    return totals.select(*MESSAGE_KEY, *rollup_values())
+def roll_up_messages(messages: DataFrame, bucket: Column, *also_by: str) -> DataFrame:
+    """One row per sensor and value of ``bucket``, from the readings of wide messages, which ``source_rows`` counts."""
+    totals = messages.groupBy(*SENSOR, bucket.alias("sensed_time"), *also_by).agg(*reading_totals())
+    return totals.select(*MESSAGE_KEY, *rollup_values(), "source_rows", *also_by)
 
 
-def roll_up_rows(rows: DataFrame, bucket: Column) -> DataFrame:
+def roll_up_rows(rows: DataFrame, bucket: Column, *also_by: str) -> DataFrame:
     """One row per sensor and value of ``bucket``, from finer rows, which ``source_rows`` counts."""
-    totals = rows.groupBy(*SENSOR, bucket.alias("sensed_time")).agg(*rollup_totals())
-    return totals.select(*MESSAGE_KEY, *rollup_values(), "source_rows")
+    totals = rows.groupBy(*SENSOR, bucket.alias("sensed_time"), *also_by).agg(*rollup_totals())
+    return totals.select(*MESSAGE_KEY, *rollup_values(), "source_rows", *also_by)
 
 
 def minute_rollup(messages: DataFrame) -> DataFrame:
     """Minute rows from wide messages."""
-    return roll_up_messages(messages, MINUTE.start("sensed_time"))
+    return roll_up_messages(messages, MINUTE.start("sensed_time")).select(*ROLLUP.names)
 
 
 def coarsen(rows: DataFrame, grain: Grain) -> DataFrame:

@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.times import DAY, MINUTE, WEEK, Grain, day_of_week, instant
-from gaugefold.operators.rollup import coarsen, minute_rollup, roll_up_messages, roll_up_rows
-from gaugefold.schemas import ROLLUP
+from gaugefold.functions.times import DAY, MINUTE, WEEK, Grain, day_of_week
+from gaugefold.operators.rollup import roll_up_messages, roll_up_rows
 
 
 @dataclass(frozen=True)
@@ -42,8 +41,10 @@ class StandardRules:
         """
         return mark if self.grain == MINUTE else self.grain.ceil(mark)
 
-    def roll_up(self, rows: DataFrame, mark: datetime | None) -> DataFrame:
-        return minute_rollup(rows) if self.grain == MINUTE else coarsen(rows, self.grain)
+    def roll_up(self, rows: DataFrame, mark: Column) -> DataFrame:
+        """The rows of a run, each with the number of its ``source_rows`` and the run's mark as ``rolled_at``."""
+        aggregate = roll_up_messages if self.grain == MINUTE else roll_up_rows
+        return aggregate(rows, self.grain.start("sensed_time")).withColumn("rolled_at", mark)
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,12 @@ class LegacyRules(StandardRules):
     def limit(self, mark: datetime) -> datetime:
         return self.alignment.floor(mark) + self.alignment.length
 
-    def roll_up(self, rows: DataFrame, mark: datetime | None) -> DataFrame:
+    def roll_up(self, rows: DataFrame, mark: Column) -> DataFrame:
+        """``mark`` may differ from row to row, to work out many runs at once."""
         if self.grain == WEEK:
-            label = DAY.start_of_number(DAY.number(instant(mark)) - day_of_week("sensed_time"))
+            label = DAY.start_of_number(DAY.number("rolled_at") - day_of_week("sensed_time"))
         else:
             label = self.grain.start("sensed_time")
         aggregate = roll_up_messages if self.grain == MINUTE else roll_up_rows
-        return aggregate(rows, F.col("sensed_time")).withColumn("sensed_time", label).select(*ROLLUP.names)
+        runs = aggregate(rows.withColumn("rolled_at", mark), F.col("sensed_time"), "rolled_at")
+        return runs.withColumn("sensed_time", label)

@@ -1,6 +1,7 @@
 """How the roll-up timetable meets the data: what is pending, and what arrives too late."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from gaugefold.functions.times import (
 from gaugefold.functions.totals import reading_totals, rollup_values
 from gaugefold.operators.combine import labelled_union
 from gaugefold.operators.rollup import roll_up_rows
-from gaugefold.operators.rules import StandardRules
+from gaugefold.operators.rules import LegacyRules, StandardRules
 from gaugefold.schemas import MESSAGE_KEY, SENSOR
 
 # The mark that a progress table gives a job that has never run.
@@ -33,6 +34,14 @@ FIRST_MARK = utc("1901-10-10")
 # How long after a bucket's end its job runs: one past the hour, 00:10, and Monday 02:00.
 RUN_DELAYS = {HOUR: timedelta(minutes=1), DAY: timedelta(minutes=10), WEEK: timedelta(hours=26)}
 
+# How long after it was sensed a message may arrive and still count in the windowed streams.
+ALLOWED_DELAY = timedelta(minutes=10)
+
+
+def is_on_time(delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether a message arrives at or after its sensed time, and within ``delay`` of it."""
+    return F.col("ingest_time").between(F.col("sensed_time"), shifted("sensed_time", delay))
+
 
 def misses_run(grain: Grain) -> Column:
     """Whether a message arrives only after the job for its bucket has started."""
@@ -93,15 +102,35 @@ def late_messages_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def schedule_reach(messages: DataFrame) -> DataFrame:
-    """Per day, the messages that arrive in time for the hour and the day job, under either set of rules.
+def legacy_run(grain: Grain, written: Column, start: datetime) -> Column:
+    """When the legacy job takes a row that is there from the time ``written``; null if it never does.
+
+    The jobs run on the timetable from ``start`` on. A bucket gets one chance, in the first run at or
+    after its beginning, so whatever is written later than that is lost.
+    """
+    rules = LegacyRules(grain)
+    runs = replace(grain, origin=grain.origin + RUN_DELAYS.get(grain, timedelta()))
+    run = runs.next_start(F.greatest(rules.alignment.start(rules.clock), instant(start)))
+    return F.when(written <= run, run)
+
+
+def legacy_timetable_rows(rows: DataFrame, grain: Grain, start: datetime) -> DataFrame:
+    """What all legacy runs of one grain append, worked out in one pass; see `legacy_run`.
+
+    ``rows`` are messages, or the finer grain's result, whose ``rolled_at`` says when each row was written.
+    """
+    run = legacy_run(grain, F.col("ingest_time" if grain == MINUTE else "rolled_at"), start)
+    return LegacyRules(grain).roll_up(rows.where(run.isNotNull()), run)
+
+
+def schedule_reach(messages: DataFrame, legacy_start: datetime) -> DataFrame:
+    """Per day, how many messages the live timetable brings into the tables, under either set of rules.
 
-    The standard rules roll a bucket up shortly after its end. The legacy rules take it shortly after
-    its start, while it is still open, and never come back for the rest.
+    Each job sees only what the finer one caught. By the standard rules all messages reach the minute
+    table, and those that reach the hour table reach the day and week tables too.
     """
-    counts = []
-    for grain in (HOUR, DAY):
-        seen_open = F.col("ingest_time") < shifted(grain.start("sensed_time"), RUN_DELAYS[grain])
-        counts.append(F.count_if(~misses_run(grain)).alias(f"before_{grain.name}_run"))
-        counts.append(F.count_if(seen_open).alias(f"before_legacy_{grain.name}_run"))
+    written, counts = F.col("ingest_time"), [F.count_if(~misses_run(HOUR)).alias("in_hour_day_and_week")]
+    for grain in ROLLUP_GRAINS:
+        written = legacy_run(grain, written, legacy_start)
+        counts.append(F.count(written).alias(f"in_legacy_{grain.name}"))
     return messages.groupBy(DAY.date("sensed_time").alias("sensed_date")).agg(F.count("*").alias("messages"), *counts)

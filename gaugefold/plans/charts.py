@@ -10,7 +10,7 @@ from gaugefold.operators.point_lists import refused_series, thin_series
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.partitioned import rows_between
 
-_MARK = "charted_until"
+CHARTED_UNTIL = "charted_until"
 
 
 def chart_closed_hours(
@@ -22,10 +22,11 @@ def chart_closed_hours(
     """
     charts, mark = warehouse.chart_points, HOUR.floor(as_of)
     base = charts.version()
-    last = base.time_mark(_MARK) or FIRST_INSTANT
+    last = base.time_mark(CHARTED_UNTIL) or FIRST_INSTANT
     if last < mark:
         closed = rows_between(warehouse.raw if messages is None else messages, "sensed_time", last, mark)
-        charts.commit(base, charts.stage(hourly_chart_points(closed, threshold)), marks={_MARK: to_micros(mark)})
+        staged = charts.stage(hourly_chart_points(closed, threshold))
+        charts.commit(base, staged, marks={CHARTED_UNTIL: to_micros(mark)})
 
 
 def thin_or_set_aside(warehouse: Warehouse, series: DataFrame, legacy: bool = False) -> DataFrame:

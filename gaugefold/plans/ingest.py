@@ -3,6 +3,7 @@
 What cannot be stored goes to a quarantine table with its reason and never stops a load.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugefold.functions.readings import packed, unpacked
 from gaugefold.functions.times import HOUR, MINUTE
-from gaugefold.operators.combine import join_lookup
+from gaugefold.operators.combine import among, join_lookup
 from gaugefold.operators.master import refreshed_master
 from gaugefold.operators.messages import named_arrays, newest_changes
 from gaugefold.operators.quality import require_keys
@@ -71,12 +72,17 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return _text_if_rejected(parse_lines(lines.dropDuplicates(list(LINE_KEY))), "raw_line")
 
 
+def not_quarantined(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines that the quarantine lacks. A file that lands again has a new time, so it is looked up by name."""
+    known = warehouse.rejected_lines.read().where(among(lines, "file_name"))
+    return lines.join(known.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+
+
 def quarantine_lines(warehouse: Warehouse, checked: DataFrame) -> None:
     """Add the invalid ones of the `checked_lines` to the quarantine, unless they are there."""
     table, invalid = warehouse.rejected_lines, rejected(checked)
     if table.version().partitions:
-        # A file that lands again has a new time, so its lines may be in any partition.
-        invalid = invalid.join(table.read().select(*LINE_KEY), list(LINE_KEY), "left_anti")
+        invalid = not_quarantined(warehouse, invalid)
     append_missing(table, invalid, LINE_KEY)
 
 
@@ -101,16 +107,22 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> list[date]:
         return store_lines(warehouse, checked)
 
 
+def _bring_up_to_date(warehouse: Warehouse, days: Iterable[date]) -> None:
+    """Rebuild the minute and hour rows of these days, unless they have expired, and coarser ones if they are kept."""
+    first_whole_day = expired_until(warehouse.raw).date()
+    whole_days = [day for day in days if day >= first_whole_day]
+    for job in cascade_jobs(warehouse):
+        if job.rules.grain in (MINUTE, HOUR) or job.mark():
+            job.catch_up()
+            job.rebuild(whole_days)
+
+
 def load_and_roll_up(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load landed CSV lines and rebuild the minute and hour rows of the days they belong to.
 
     Day and week rows are rebuilt too if their jobs are set up. Days that have expired stay as they are.
     """
-    first_whole_day = expired_until(warehouse.raw).date()
-    days = [day for day in load_lines(warehouse, lines) if day >= first_whole_day]
-    for job in cascade_jobs(warehouse):
-        if job.rules.grain in (MINUTE, HOUR) or job.mark():
-            job.rebuild(days)
+    _bring_up_to_date(warehouse, load_lines(warehouse, lines))
 
 
 def checked_changes(changes: DataFrame) -> DataFrame:
@@ -135,15 +147,24 @@ def _replace_messages(stored: DataFrame, changed: DataFrame) -> DataFrame:
     return join_lookup(stored, winners.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").unionByName(winners)
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Let the last written of the valid changes to each message replace all its rows in the raw table."""
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> list[date]:
+    """Let the last written of the valid changes to each message replace its raw rows; returns their days."""
     with cached(checked_changes(changes)) as checked:
         winners = unpacked(newest_changes(accepted(checked)).withColumnRenamed("written_at", "ingest_time"))
-        side_by_side(
+        _, days = side_by_side(
             warehouse.spark,
             lambda: quarantine_changes(warehouse, checked),
             lambda: merge_into(warehouse.raw, with_origin(winners.drop("write_region")), _replace_messages),
         )
+    return days
+
+
+def merge_and_roll_up(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Merge one delivery of the change feed, and carry it through to the roll-ups like `load_and_roll_up`.
+
+    Deliveries may come in any order and more than once.
+    """
+    _bring_up_to_date(warehouse, merge_changes(warehouse, changes))
 
 
 def refresh_master(warehouse: Warehouse, messages: DataFrame) -> DataFrame:

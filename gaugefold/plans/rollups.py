@@ -1,33 +1,24 @@
-"""The incremental roll-up jobs, their cascade, and repairs after late data."""
+"""The incremental roll-up jobs and their cascade."""
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from gaugefold.functions.times import (
-    FIRST_INSTANT,
-    LAST_INSTANT,
-    ROLLUP_GRAINS,
-    Grain,
-    between,
-    in_buckets,
-    instant,
-    midnight,
-    to_micros,
-)
-from gaugefold.operators.rollup import add_hour_totals, hour_totals, minute_rollup, require_aligned
+from gaugefold.functions.times import FIRST_INSTANT, ROLLUP_GRAINS, Grain, in_buckets, instant, midnight, to_micros
+from gaugefold.operators.rollup import add_hour_totals, hour_totals, require_aligned
 from gaugefold.operators.rules import StandardRules
-from gaugefold.plans.upkeep import expired_until
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.merging import merge_into
-from gaugefold.sources.partitioned import PartitionedTable, Staged, Version, rows_between
+from gaugefold.sources.partitioned import PartitionedTable, Staged, Version
+from gaugefold.sources.progress import Reach, reach_of, rows_since
 
 logger = logging.getLogger(__name__)
 
 _MARK = "rolled_at"
+_TAKEN = "taken"
 
 
 class RunBeforeMark(ValueError):
@@ -42,10 +33,11 @@ class WrittenRun:
     base: Version
     rows: Staged
     mark: datetime
+    reach: Reach
 
     def commit(self) -> None:
         """Make the rows visible and move the mark, both in one step."""
-        self.target.commit(self.base, self.rows, marks={_MARK: to_micros(self.mark)})
+        self.target.commit(self.base, self.rows, marks={_MARK: to_micros(self.mark), **self.reach.marks(_TAKEN)})
         logger.info("%s: rolled up to %s", self.target.path, self.mark)
 
 
@@ -53,7 +45,9 @@ class WrittenRun:
 class RollupJob:
     """Appends to ``target`` what ``source`` holds between the target's mark and the run time.
 
-    A target with a ``rolled_at`` column gets in it the mark of the run that wrote each row.
+    Beside the mark, the target records what input has been taken. A run goes on from there, so it
+    counts nothing twice after a change of rules, and misses no message that was loaded behind the mark.
+    A target may have the columns ``rolled_at`` and ``source_rows``, for each row's run and input rows.
     """
 
     rules: StandardRules
@@ -64,6 +58,12 @@ class RollupJob:
         """How far the job has come; None if it was never set up."""
         return self.target.version().time_mark(_MARK)
 
+    def reach(self, version: Version | None = None) -> Reach:
+        """The input that the job has taken. For a table that has only a mark, the rules say."""
+        version = version or self.target.version()
+        reach, mark = Reach.stored_in(version, _TAKEN), version.time_mark(_MARK) or FIRST_INSTANT
+        return Reach(self.rules.limit(mark)) if reach == Reach() and mark > FIRST_INSTANT else reach
+
     def set_up(self, mark: datetime | None = None) -> None:
         """Create the table with its first mark, unless it has one. None means the beginning of time."""
         base = self.target.version()
@@ -71,7 +71,8 @@ class RollupJob:
             return
         if mark is None and base.partitions:
             raise ValueError(f"{self.target.path} already holds rows; name the mark that they reach")
-        self.target.commit(base, marks={_MARK: to_micros(mark or FIRST_INSTANT)})
+        reach = reach_of(self.source, self.rules.limit(mark)) if mark else Reach()
+        self.target.commit(base, marks={_MARK: to_micros(mark or FIRST_INSTANT), **reach.marks(_TAKEN)})
 
     def is_due(self, as_of: datetime) -> bool:
         return (self.mark() or FIRST_INSTANT) < self.rules.next_mark(as_of)
@@ -85,14 +86,20 @@ class RollupJob:
             raise RunBeforeMark(f"{self.target.path} stands at {last}, after the run time {as_of}")
         if mark <= last:
             return None
-        due = rows_between(self.source, self.rules.clock, self.rules.limit(last), self.rules.limit(mark))
-        return WrittenRun(self.target, base, self._stage(self.rules.roll_up(due, mark), mark), mark)
+        return self._write(base, mark, reach_of(self.source, max(self.reach(base).until, self.rules.limit(mark))))
 
     def run(self, as_of: datetime, wait: timedelta = timedelta()) -> None:
         """Roll up the buckets that closed ``wait`` or more before ``as_of``. After a failure, run again."""
         if written := self.write(as_of, wait):
             written.commit()
 
+    def catch_up(self) -> None:
+        """Take what has been loaded behind the mark since the last run, and leave the mark where it is."""
+        base = self.target.version()
+        mark, taken = base.time_mark(_MARK), self.reach(base)
+        if mark and (reach := reach_of(self.source, taken.until)) != taken:
+            self._write(base, mark, reach).commit()
+
     def rebuild(self, days: Iterable[date]) -> None:
         """Recompute the target's partitions that hold these days, and leave the others alone.
 
@@ -111,12 +118,15 @@ class RollupJob:
             rows = self.source.read(day for day in held if period.floor(midnight(day)).date() in partitions)
         mark = base.time_mark(_MARK)
         if mark:
-            rows = rows.where(between(self.rules.clock, None, self.rules.limit(mark)))
-        staged = self._stage(self.rules.roll_up(rows, mark), mark)
-        self.target.commit(base, staged, drop=partitions)
+            rows = rows.where(self.reach(base).covers(self.rules.clock))
+        self.target.commit(base, self._stage(rows, mark), drop=partitions)
+
+    def _write(self, base: Version, mark: datetime, reach: Reach) -> WrittenRun:
+        due = rows_since(self.source, self.rules.clock, self.reach(base), reach)
+        return WrittenRun(self.target, base, self._stage(due, mark), mark, reach)
 
     def _stage(self, rows: DataFrame, mark: datetime | None) -> Staged:
-        return self.target.stage(require_aligned(rows, self.rules.alignment).withColumn(_MARK, instant(mark)))
+        return self.target.stage(require_aligned(self.rules.roll_up(rows, instant(mark)), self.rules.alignment))
 
 
 def cascade_jobs(
@@ -148,34 +158,6 @@ def run_cascade(
         job.run(as_of, (waits or {}).get(job.rules.grain, timedelta()))
 
 
-def backfill(warehouse: Warehouse, arrived_since: datetime) -> list[date]:
-    """Repair all four grains on the days that messages have arrived for since the given time.
-
-    Returns those days. Days whose raw messages have expired cannot be rebuilt and stay as they are,
-    and so do tables whose job was never set up. Rows are rebuilt by the standard rules.
-    """
-    late = warehouse.raw.read_between("ingest_time", arrived_since, LAST_INSTANT)
-    days = warehouse.raw.partitions_of(late.where(between("sensed_time", expired_until(warehouse.raw), None)))
-    for job in cascade_jobs(warehouse):
-        if job.mark():
-            job.rebuild(days)
-    return days
-
-
-def backfill_streamed(warehouse: Warehouse, set_aside: PartitionedTable, arrived_since: datetime) -> list[date]:
-    """Like `backfill`, for hour, day and week tables that a stream fills, and the messages it ``set_aside``.
-
-    The raw table must have received the same messages. Only days that the stream has closed are rebuilt.
-    """
-    _, hour_job, day_job, week_job = cascade_jobs(warehouse)
-    closed = between("sensed_time", expired_until(warehouse.raw), day_job.mark() or FIRST_INSTANT)
-    late = set_aside.read_between("ingest_time", arrived_since, LAST_INSTANT).where(closed)
-    days = sorted(warehouse.raw.version().partitions.keys() & set_aside.partitions_of(late))
-    for job in (replace(hour_job, source=minute_rollup(warehouse.raw.read(days))), day_job, week_job):
-        job.rebuild(days)
-    return days
-
-
 def merge_hour_totals(warehouse: Warehouse, messages: DataFrame, batch_no: int) -> None:
     """Add a batch of messages, however late, to the reading-weighted hour table.
 

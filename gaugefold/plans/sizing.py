@@ -15,11 +15,12 @@ from gaugefold.plans.ingest import load_messages
 from gaugefold.plans.rollups import cascade_jobs
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.schemas import HEADER, RAW, READING, record
-from gaugefold.session import side_by_side
-from gaugefold.sources.files import COMPACT_CODEC
+from gaugefold.session import holding, side_by_side
+from gaugefold.sources.files import COMPACT_CODEC, Folder
 from gaugefold.sources.partitioned import PartitionedTable
 
 _LAYOUTS = {"wide": RAW, "array": record(HEADER, readings=ArrayType(READING))}
+_LISTING_TASKS = 32
 
 
 def with_files(table: PartitionedTable) -> DataFrame:
@@ -36,6 +37,16 @@ def measured(rows: DataFrame, keys: Sequence[str] = (), **amounts: Column) -> Da
     return totals.fillna(0, ["row_count", "stored_bytes"])
 
 
+def files_in_storage(table: PartitionedTable) -> DataFrame:
+    """Per ``partition_date``, the data ``files`` in storage and their ``bytes``, superseded ones included."""
+    spark, folders = table.spark, Folder(table.spark, table.path).names("data")
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    with holding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_LISTING_TASKS)}):
+        files = listing.load([f"{table.path}/data/{folder}" for folder in folders])
+    day = F.regexp_extract("path", f".*/{table.partition_column}=([^/]+)/", 1).cast("date").alias("partition_date")
+    return files.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """Rows and bytes of the raw table and the four roll-up tables."""
     sizes = {name: measured(with_files(table)) for name, table in warehouse.core_tables.items()}

@@ -1,21 +1,26 @@
-"""Care of ageing partitions: compress the old ones and drop the expired ones."""
+"""Care of stored tables: merge small writes, compress old partitions, drop expired ones, change the shards."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.functions.times import DAY, FIRST_INSTANT, WEEK, midnight, to_micros
+from gaugefold.functions.times import DAY, FIRST_INSTANT, WEEK, is_one_of, midnight, to_micros
 from gaugefold.plans.warehouse import Warehouse
-from gaugefold.sources.files import COMPACT_CODEC
-from gaugefold.sources.partitioned import PartitionedTable, Version
+from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC
+from gaugefold.sources.partitioned import PartitionedTable, Version, partition_name
 
 # By the length of a table's partitions: the age at which they are compressed, and how far ahead
 # the calendar of partitions is planned.
 COMPRESS_AFTER = {DAY: timedelta(days=5), WEEK: timedelta(weeks=5)}
 PLAN_AHEAD = {DAY: timedelta(days=7), WEEK: timedelta(weeks=2)}
 
+# An open partition's small writes are merged once there are more than this many.
+MOST_SMALL_WRITES = 16
+
 _EXPIRY_MARK = "expired_until"
+_MERGED = "-merged"
 
 
 def _ended_by(table: PartitionedTable, version: Version, cutoff: datetime) -> list[date]:
@@ -36,6 +41,39 @@ def compress_old(table: PartitionedTable, as_of: datetime) -> list[date]:
     return due
 
 
+def merge_small_writes(table: PartitionedTable, as_of: datetime) -> list[date]:
+    """Make one write of each closed partition, and of an open one's many small writes; returns the partitions.
+
+    Called every hour, it keeps a table that is written every minute at one folder per closed partition and
+    under a hundred in the open one. Partitions that are due for compression are left to `compress_old`.
+    """
+    version = table.version()
+    closed, old = (_ended_by(table, version, time) for time in (as_of, as_of - COMPRESS_AFTER[table.period]))
+    due = {}
+    for day, folders in version.partitions.items():
+        chosen = folders if day in closed else [folder for folder in folders if _MERGED not in folder]
+        if day not in old and len(chosen) > (1 if day in closed else MOST_SMALL_WRITES):
+            due[day] = chosen
+    if due:
+        base = replace(version, partitions=due)
+        table.commit(base, table.stage(table.read(due, base), label=_MERGED), drop=due)
+        table.purge()
+    return sorted(due)
+
+
+def distribute(table: PartitionedTable, shards: int) -> None:
+    """Give a table this many shards by sensor id, for its stored rows and all later ones.
+
+    The rows are rewritten, and take effect together with the count, so a stop loses and doubles nothing.
+    """
+    if shards < 1:
+        raise ValueError("a table needs at least one shard")
+    base = table.version()
+    if base.shards != shards:
+        table.commit(base, table.stage(table.read(version=base), FAST_CODEC, _MERGED, shards), drop=base.partitions)
+        table.purge()
+
+
 def expired_until(table: PartitionedTable) -> datetime:
     """The time before which the table is no longer complete, whatever late rows it has taken in since."""
     return table.version().time_mark(_EXPIRY_MARK) or FIRST_INSTANT
@@ -55,21 +93,28 @@ def drop_expired(table: PartitionedTable, as_of: datetime, retention: timedelta)
     return expired
 
 
+def tend(table: PartitionedTable, as_of: datetime, retention: timedelta | None = None) -> dict[str, list[date]]:
+    """All upkeep of one table. Returns the partitions that were ``dropped``, ``compressed`` and ``merged``."""
+    return {
+        "dropped": [] if retention is None else drop_expired(table, as_of, retention),
+        "compressed": compress_old(table, as_of),
+        "merged": merge_small_writes(table, as_of),
+    }
+
+
 def run_upkeep(warehouse: Warehouse, as_of: datetime, raw_retention: timedelta | None = None) -> None:
-    """The daily job: drop raw days past their retention, if there is one, and compress what is old."""
-    if raw_retention is not None:
-        drop_expired(warehouse.raw, as_of, raw_retention)
+    """The hourly job: `tend` every table. It does nothing where nothing is due."""
     for table in warehouse.growing_tables:
-        compress_old(table, as_of)
+        tend(table, as_of, raw_retention if table is warehouse.raw else None)
 
 
 def is_compressed(table: PartitionedTable) -> Column:
     """Whether each ``partition_date`` is stored compressed."""
     version = table.version()
-    return F.col("partition_date").isin([day for day in version.partitions if version.is_compact(day)])
+    return is_one_of(partition_name(F.col("partition_date")), filter(version.is_compact, version.partitions))
 
 
 def partition_counts(table: PartitionedTable, *aggregates: Column) -> DataFrame:
     """The ``row_count`` of each ``partition_date``, and any further aggregates."""
-    partitions = table.read().groupBy(table.partition().alias("partition_date"))
+    partitions = table.read().groupBy(table.period.date(table.time_column).alias("partition_date"))
     return partitions.agg(F.count("*").alias("row_count"), *aggregates)

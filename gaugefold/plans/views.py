@@ -12,13 +12,15 @@ def create_views(warehouse: Warehouse) -> None:
     """Make the tables, as they are now, available as temporary views, and register ``lttb``.
 
     The views are ``sensors``, ``sensors_by_minute``, ``sensors_by_hour``, ``sensors_by_day``,
-    ``sensors_by_week``, ``sensor_master``, ``chart_points`` and ``rollup_progress``.
+    ``sensors_by_week``, ``sensor_master``, ``chart_points`` and ``rollup_progress``. A filter on a view's
+    ``sensed_date``, ``week_start`` or ``reading_date`` opens only the files of those partitions.
     """
     spark = warehouse.spark
-    tables = {"sensors": warehouse.raw, "sensor_master": warehouse.master, "chart_points": warehouse.chart_points}
+    tables = {"sensors": warehouse.raw, "chart_points": warehouse.chart_points}
     tables |= {f"sensors_by_{grain.name}": table for grain, table in warehouse.rollups.items()}
     for name, table in tables.items():
-        table.read().createOrReplaceTempView(name)
+        table.read_located().createOrReplaceTempView(name)
+    warehouse.master.read().createOrReplaceTempView("sensor_master")
     marks = [
         F.struct(F.lit(job.rules.grain.name).alias("grain"), instant(job.mark()).alias("rolled_at"))
         for job in cascade_jobs(warehouse)

@@ -7,27 +7,33 @@ from pyspark.sql.types import StructType
 
 from gaugefold import schemas
 from gaugefold.functions.times import DAY, ROLLUP_GRAINS, WEEK, Grain
-from gaugefold.session import prepare_for_wide_rows
+from gaugefold.operators.messages import newest_changes
 from gaugefold.sources.files import Folder, work_folder
-from gaugefold.sources.partitioned import PartitionedTable
+from gaugefold.sources.partitioned import WALL_CLOCK, Clock, PartitionedTable
 from gaugefold.sources.snapshots import SnapshotTable
 
+# The names under which the windowed streams keep their checkpoints and the messages they set aside.
+MINUTE_ROLLUP, ROLLUP_CHAIN, HOURLY_CHARTS = "minute_rollup", "rollup_chain", "hourly_charts"
+
 
 class Warehouse:
-    """Names the tables below one folder. A table comes into being with its first write."""
+    """Names the tables below one folder. A table comes into being with its first write.
+
+    ``clock`` tells the time that loaded messages are stamped with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        prepare_for_wide_rows(spark)
+    def __init__(self, spark: SparkSession, root: str, clock: Clock = WALL_CLOCK):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.clock = clock
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in a new folder under the session's shared checkpoint directory."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def _by_day(self, name: str, schema: StructType, time_column: str = "sensed_time") -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, DAY, time_column)
+    def _by_day(self, name: str, schema: StructType, time_column: str = "sensed_time", **options) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, DAY, time_column, **options)
 
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its offsets and state."""
@@ -35,8 +41,8 @@ class Warehouse:
 
     @cached_property
     def raw(self) -> PartitionedTable:
-        """Every message, in the wide layout."""
-        return self._by_day("raw", schemas.STORED_RAW)
+        """Every message, in the wide layout, with the time it was loaded."""
+        return self._by_day("raw", schemas.STORED_RAW, clock=self.clock)
 
     @cached_property
     def rollups(self) -> dict[Grain, PartitionedTable]:
@@ -60,8 +66,8 @@ class Warehouse:
 
     @cached_property
     def newest_messages(self) -> PartitionedTable:
-        """The newest version of every message on the change feed."""
-        return self._by_day("newest_messages", schemas.NEWEST_MESSAGES)
+        """The newest version of every message on the change feed. Older ones lie unseen until upkeep merges them."""
+        return self._by_day("newest_messages", schemas.NEWEST_MESSAGES, resolve=newest_changes)
 
     @cached_property
     def rejected_lines(self) -> PartitionedTable:

@@ -1,22 +1,30 @@
 """Thinning lines for charts with largest-triangle-three-buckets, which keeps their shape."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugefold.functions.times import LAST_INSTANT
 from gaugefold.operators import dashboard, downsample, point_lists
+from gaugefold.operators.combine import join_lookup
+from gaugefold.operators.points import SENSOR_HOUR
+from gaugefold.operators.schedule import is_on_time
+from gaugefold.plans.backfill import redraw_charts, sensor_hours
 from gaugefold.plans.charts import chart_closed_hours, thin_or_set_aside
-from gaugefold.plans.warehouse import Warehouse
-from gaugefold.sources.tables import read_spread, read_table
+from gaugefold.plans.ingest import load_messages
+from gaugefold.plans.warehouse import HOURLY_CHARTS, Warehouse
+from gaugefold.queries.common import FIRST_LOAD
+from gaugefold.session import side_by_side
+from gaugefold.sources.tables import read_table
 
 
 def lttb_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each point list to its threshold. Those that cannot be thinned are set aside in a table."""
-    return thin_or_set_aside(Warehouse.fresh(spark), read_spread(spark, data_dir, "chart_series"))
+    return thin_or_set_aside(Warehouse.fresh(spark), read_table(spark, data_dir, "chart_series"))
 
 
 def lttb_series_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each point list with the legacy buckets, one point to the left, to match existing charts."""
-    return thin_or_set_aside(Warehouse.fresh(spark), read_spread(spark, data_dir, "chart_series"), legacy=True)
+    return thin_or_set_aside(Warehouse.fresh(spark), read_table(spark, data_dir, "chart_series"), legacy=True)
 
 
 def lttb_invalid_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,29 +34,45 @@ def lttb_invalid_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lttb_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's mean point and range of values, for a band behind the thinned line."""
-    return point_lists.bucket_bands(read_spread(spark, data_dir, "chart_series"))
+    return point_lists.bucket_bands(read_table(spark, data_dir, "chart_series"))
 
 
 def lttb_shape_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each point list's shape is lost at its threshold."""
-    return point_lists.shape_errors(read_spread(spark, data_dir, "chart_series"))
+    return point_lists.shape_errors(read_table(spark, data_dir, "chart_series"))
 
 
 def lttb_fit_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few points each list needs to be drawn faithfully."""
-    return point_lists.fit_thresholds(read_spread(spark, data_dir, "chart_series"))
+    return point_lists.fit_thresholds(read_table(spark, data_dir, "chart_series"))
 
 
 def lttb_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 120 chart points for each sensor and hour, chosen from its per-second readings."""
     warehouse = Warehouse.fresh(spark)
-    chart_closed_hours(warehouse, LAST_INSTANT, read_spread(spark, data_dir, "sensors"))
+    chart_closed_hours(warehouse, LAST_INSTANT, read_table(spark, data_dir, "sensors"))
     return warehouse.chart_points.read()
 
 
+def lttb_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the on-time messages and set the others aside, then redraw just the sensor-hours that those touch."""
+    warehouse, messages = Warehouse.fresh(spark), read_table(spark, data_dir, "sensors")
+    set_aside = warehouse.set_aside(HOURLY_CHARTS)
+    side_by_side(
+        spark,
+        lambda: load_messages(warehouse, messages, FIRST_LOAD),
+        lambda: chart_closed_hours(warehouse, LAST_INSTANT, messages.where(is_on_time())),
+        lambda: set_aside.append(messages.where(~is_on_time()), FIRST_LOAD),
+    )
+    redraw_charts(warehouse, set_aside.read())
+    points, redrawn = warehouse.chart_points.read(), sensor_hours(set_aside.read()).withColumn("redrawn", F.lit(True))
+    flagged = join_lookup(points, redrawn, SENSOR_HOUR, "left")
+    return flagged.select(*points.columns, F.col("redrawn").isNotNull().alias("redrawn"))
+
+
 def lttb_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's whole per-second history in 1,000 points, for an overview chart."""
-    return downsample.overview_chart_points(read_spread(spark, data_dir, "sensors"))
+    return downsample.overview_chart_points(read_table(spark, data_dir, "sensors"))
 
 
 def lttb_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:

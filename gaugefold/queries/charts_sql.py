@@ -145,6 +145,13 @@ def hourly_points_of(messages: str) -> str:
 
 HOURLY_POINTS = hourly_points_of(MESSAGES)
 
+REDRAWN_POINTS = f"""
+SELECT points.*, late.hour_start IS NOT NULL AS redrawn FROM ({HOURLY_POINTS}) AS points LEFT JOIN (
+    SELECT DISTINCT sensor_id, sensor_name, {cut("hour")} AS hour_start FROM {MESSAGES}
+    WHERE ingest_time NOT BETWEEN sensed_time AND sensed_time + INTERVAL 10 MINUTE
+) AS late USING (sensor_id, sensor_name, hour_start)
+"""
+
 OVERVIEW_POINTS = f"SELECT * FROM {_thinned_readings(points_of(), ['sensor_id', 'sensor_name'], '1000')}"
 
 _REQUESTED_POINTS = f"""(

@@ -1,19 +1,21 @@
 """Getting messages in and out, and changing their layout."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gaugefold.functions.readings import packed
 from gaugefold.functions.times import HOUR, utc
 from gaugefold.operators import inventory, messages, points
 from gaugefold.plans import ingest
+from gaugefold.plans.rollups import cascade_jobs
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.queries.common import FIRST_LOAD, loaded_warehouse, stored_messages
 from gaugefold.schemas import LINE_KEY, MESSAGE_HEADER, RAW, record
 from gaugefold.sources import csv_lines, synthetic
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import PartitionedTable
-from gaugefold.sources.tables import read_spread, read_table
+from gaugefold.sources.tables import read_table
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed lines that break the raw schema, and list them with the reason for repair."""
     warehouse = Warehouse.fresh(spark)
-    ingest.screen_lines(warehouse, read_spread(spark, data_dir, "landing_lines"))
+    ingest.screen_lines(warehouse, read_table(spark, data_dir, "landing_lines"))
     return warehouse.rejected_lines.read().select(*LINE_KEY, "reason", "raw_line")
 
 
@@ -38,6 +40,17 @@ def ingest_change_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_messages(warehouse)
 
 
+def change_feed_to_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the messages up, then merge each region's delivery of changes through to the hour table, and return it."""
+    warehouse, changes = loaded_warehouse(spark, data_dir), read_table(spark, data_dir, "change_feed")
+    for job in cascade_jobs(warehouse)[:2]:
+        job.rebuild(warehouse.raw.version().partitions)
+    for (region,) in sorted(changes.select("write_region").distinct().collect()):
+        ingest.merge_and_roll_up(warehouse, changes.where(F.col("write_region") == region))
+        warehouse.raw.purge()
+    return warehouse.rollups[HOUR].read()
+
+
 def load_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the messages into the day-partitioned raw table and give each stored day's control totals."""
     return inventory.daily_contents(loaded_warehouse(spark, data_dir).raw.read())
@@ -46,7 +59,7 @@ def load_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the messages as headerless CSV files, load them back, and list the records by day."""
     folder = work_folder(spark, "export")
-    csv_lines.write_export(read_spread(spark, data_dir, "sensors"), folder)
+    csv_lines.write_export(read_table(spark, data_dir, "sensors"), folder)
     return csv_lines.formatted_lines(csv_lines.read_export(spark, folder))
 
 

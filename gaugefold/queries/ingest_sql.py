@@ -87,6 +87,8 @@ MERGED_MESSAGES = with_steps(
     newest=NEWEST_CHANGES,
 )
 
+HOURS_AFTER_CHANGES = f"SELECT * FROM {rolled_up(minutes_of(f'({MERGED_MESSAGES})'), 'hour')}"
+
 DAILY_CONTENTS = f"""
 SELECT CAST(sensed_time AS DATE) AS sensed_date, count(*) // 60 AS messages, count(DISTINCT sensor_id) AS sensor_ids,
     min(sensed_time) AS first_sensed, max(sensed_time) AS last_sensed,

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugefold.functions.times import utc
 from gaugefold.models import baselines, day_shapes, faults, forecast
 from gaugefold.operators import trends
-from gaugefold.sources.tables import read_spread, read_table
+from gaugefold.sources.tables import read_table
 
 
 def baseline_sigma_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's normal level and spread, after discarding spikes and fault codes."""
-    return baselines.clipped_baselines(read_spread(spark, data_dir, "sensors"))
+    return baselines.clipped_baselines(read_table(spark, data_dir, "sensors"))
 
 
 def sensor_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +32,4 @@ def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message scored for level shifts, spikes, noise, frozen values and dropouts."""
-    return faults.scored_against_own_past(read_spread(spark, data_dir, "sensors"))
+    return faults.scored_against_themselves(read_table(spark, data_dir, "sensors"))

@@ -1,18 +1,38 @@
 """The roll-up jobs, by the standard and the legacy rules, and reports on their timetable."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import TimestampType
-
-from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK, between, utc
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampType
+
+from gaugefold.functions.times import (
+    DAY,
+    HOUR,
+    LAST_INSTANT,
+    MINUTE,
+    ROLLUP_GRAINS,
+    WEEK,
+    between,
+    from_micros,
+    instant,
+    is_one_of,
+    midnight,
+    utc,
+)
 from gaugefold.operators import rollup, schedule
 from gaugefold.operators.combine import labelled_union
 from gaugefold.operators.rules import LegacyRules, StandardRules
+from gaugefold.plans.backfill import rebuild_days, rebuild_hours
+from gaugefold.plans.ingest import load_lines, load_messages
 from gaugefold.plans.rollups import RollupJob, merge_hour_totals, run_cascade
+from gaugefold.plans.upkeep import drop_expired
 from gaugefold.plans.warehouse import Warehouse
+from gaugefold.queries.common import FIRST_LOAD
 from gaugefold.schemas import ROLLUP, record
+from gaugefold.session import side_by_side
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import PartitionedTable
 from gaugefold.sources.tables import read_table
@@ -26,8 +46,11 @@ _RUN_TIMES = {
     WEEK: utc("2024-10-21 02:00"),
 }
 _AS_OF = utc("2025-01-06 02:00")
+_LEGACY_START = utc("2024-12-28")
 _PLANT_ZONE = "America/Chicago"
 
+_BY_RUN = record(record(rolled_at=TimestampType()), ROLLUP)
+
 
 def _one_run(spark: SparkSession, data_dir: str, rules: StandardRules) -> DataFrame:
     """Take a job over at the mark in ``rollup_progress``, run it once, and return what it appended."""
@@ -97,11 +120,10 @@ def rollup_cascade_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_minute_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: five minute runs, of which one dies before its commit and one is not needed."""
-    path, schema = work_folder(spark, "minute"), record(record(rolled_at=TimestampType()), ROLLUP)
-    messages = read_table(spark, data_dir, "sensors")
+    path, messages = work_folder(spark, "minute"), read_table(spark, data_dir, "sensors")
 
     def restarted() -> RollupJob:
-        return RollupJob(StandardRules(MINUTE), messages, PartitionedTable(spark, path, schema))
+        return RollupJob(StandardRules(MINUTE), messages, PartitionedTable(spark, path, _BY_RUN))
 
     restarted().set_up(schedule.FIRST_MARK)
     restarted().run(utc("2024-12-29"))
@@ -128,18 +150,63 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_schedule_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how few messages the legacy rules catch on the live timetable, next to the standard ones."""
-    return schedule.schedule_reach(read_table(spark, data_dir, "sensors"))
+    """Per day, how few messages reach each legacy table on the live timetable, next to the standard tables."""
+    return schedule.schedule_reach(read_table(spark, data_dir, "sensors"), _LEGACY_START)
+
+
+def legacy_timetable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tables that the legacy jobs leave on their live timetable, to check a migration against them."""
+    folder, rows, tables = work_folder(spark, "legacy"), read_table(spark, data_dir, "sensors"), {}
+    for grain in ROLLUP_GRAINS:
+        table = PartitionedTable(spark, f"{folder}/{grain.name}", _BY_RUN, WEEK if grain == WEEK else DAY)
+        table.overwrite(schedule.legacy_timetable_rows(rows, grain, _LEGACY_START))
+        rows = tables[grain.name] = table.read()
+    return labelled_union("grain", tables).drop("rolled_at")
+
+
+def rollup_as_files_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV lines in four deliveries as they landed, with a minute run after each that counts every line once."""
+    lines, root = read_table(spark, data_dir, "landing_lines"), work_folder(spark, "warehouse")
+    minutes = PartitionedTable(spark, f"{root}/minute", record(_BY_RUN, source_rows=LongType()))
+    run_times = [utc("2024-12-29"), utc("2025-01-01"), _AS_OF, MINUTE.floor(LAST_INSTANT)]
+    deliveries = [between("file_time", start, end) for start, end in pairwise([None, *run_times])]
+    landed = lines.agg(*(F.unix_micros(F.max(F.when(each, F.col("file_time")))) for each in deliveries)).first()
+    for delivery, last_landed, run_time in zip(deliveries, landed, run_times):
+        warehouse = Warehouse(spark, root, clock=partial(from_micros, last_landed))
+        if last_landed is not None:
+            load_lines(warehouse, lines.where(delivery))
+        RollupJob(StandardRules(MINUTE), warehouse.raw, minutes).run(run_time)
+    run_no = F.array_position(F.array(*map(instant, run_times)), F.col("rolled_at")).cast("int")
+    return minutes.read().select(run_no.alias("run_no"), *ROLLUP.names, F.col("source_rows").alias("messages"))
 
 
 def rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hour table from the early messages, then rebuild just the days that the later ones touch."""
-    cutoff = utc("2025-01-04")
-    messages, hours = read_table(spark, data_dir, "sensors"), Warehouse.fresh(spark).rollups[HOUR]
+    cutoff, warehouse = utc("2025-01-04"), Warehouse.fresh(spark)
+    messages, hours = read_table(spark, data_dir, "sensors"), warehouse.rollups[HOUR]
     hours.overwrite(rollup.hour_rollup(messages.where(between("ingest_time", None, cutoff))))
     days = hours.partitions_of(messages.where(between("ingest_time", cutoff, None)))
-    RollupJob(StandardRules(HOUR), rollup.minute_rollup(messages), hours).rebuild(days)
-    return hours.read().withColumn("rebuilt", hours.partition().isin(days))
+    rebuild_hours(warehouse, messages, days)
+    return hours.read().withColumn("rebuilt", is_one_of(hours.partition(), days))
+
+
+def rollup_backfill_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all four grains from the on-time messages, let old raw days expire, and repair the rest with late ones."""
+    warehouse = Warehouse.fresh(spark)
+    messages = read_table(spark, data_dir, "sensors").where(between("ingest_time", None, _AS_OF))
+    side_by_side(
+        spark,
+        lambda: load_messages(warehouse, messages, FIRST_LOAD),
+        lambda: run_cascade(warehouse, _AS_OF, messages.where(schedule.is_on_time())),
+    )
+    drop_expired(warehouse.raw, _AS_OF, timedelta(days=7))
+    days = rebuild_days(warehouse, warehouse.raw.read().where(~schedule.is_on_time()))
+
+    def flagged(table: PartitionedTable) -> DataFrame:
+        rebuilt = {table.period.floor(midnight(day)).date() for day in days}
+        return table.read().withColumn("rebuilt", is_one_of(table.partition(), rebuilt))
+
+    return labelled_union("grain", {grain.name: flagged(table) for grain, table in warehouse.rollups.items()})
 
 
 def rollup_hour_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

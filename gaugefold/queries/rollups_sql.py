@@ -15,6 +15,7 @@ from gaugefold.queries.common_sql import (
     utc,
     with_steps,
 )
+from gaugefold.queries.ingest_sql import LOADED_LINES
 
 
 def _mark(grain: str, default: str = "-infinity") -> str:
@@ -53,12 +54,17 @@ NEW_HOURS = _closed_buckets("minute", "hour", "2024-12-25 23:00:00")
 NEW_DAYS = _closed_buckets("hour", "day", "2024-12-18")
 NEW_WEEKS = _closed_buckets("day", "week", "2024-10-20")
 
-CASCADE = all_grains(
-    minutes=minutes_of(f"(FROM {MESSAGES} WHERE ingest_time < '2025-01-06 02:00:00')"),
-    hours=f"FROM {rolled_up('minutes', 'hour')} WHERE sensed_time + INTERVAL 1 HOUR <= '2025-01-06 02:00:00'",
-    days=f"FROM {rolled_up('hours', 'day')} WHERE sensed_time + INTERVAL 1 DAY <= '2025-01-06 02:00:00'",
-    weeks=f"FROM {rolled_up('days', 'week')} WHERE sensed_time + INTERVAL 7 DAY <= '2025-01-06 02:00:00'",
-)
+
+def _cascade(messages: str) -> str:
+    return all_grains(
+        minutes=minutes_of(f"(FROM {messages} WHERE ingest_time < '2025-01-06 02:00:00')"),
+        hours=f"FROM {rolled_up('minutes', 'hour')} WHERE sensed_time + INTERVAL 1 HOUR <= '2025-01-06 02:00:00'",
+        days=f"FROM {rolled_up('hours', 'day')} WHERE sensed_time + INTERVAL 1 DAY <= '2025-01-06 02:00:00'",
+        weeks=f"FROM {rolled_up('days', 'week')} WHERE sensed_time + INTERVAL 7 DAY <= '2025-01-06 02:00:00'",
+    )
+
+
+CASCADE = _cascade(MESSAGES)
 
 LEGACY_MINUTES = _legacy_rows(
     readings_of(),
@@ -127,15 +133,76 @@ SELECT sensor_id, sensor_name, CAST(sensed_time AS DATE) AS sensed_date, count(*
 FROM {MESSAGES} GROUP BY 1, 2, 3
 """
 
+# For a row, the legacy run of each grain whose turn it is: the first, or the one that its bucket opens.
+_LEGACY_RUNS = {
+    "minute": f"greatest({cut('minute', 'ingest_time')}, TIMESTAMP '2024-12-28')",
+    "hour": f"greatest({cut('hour')}, TIMESTAMP '2024-12-28') + INTERVAL 1 MINUTE",
+    "day": f"greatest({cut('day')}, TIMESTAMP '2024-12-28') + INTERVAL 10 MINUTE",
+    "week": "greatest(date_trunc('week', sensed_time + INTERVAL 6 DAY), TIMESTAMP '2024-12-30') + INTERVAL 2 HOUR",
+}
+
+
+def _caught(grain: str, rows: str, values: str, label: str) -> str:
+    return f"""
+    SELECT sensor_id, sensor_name, {label} AS sensed_time, {values}, run AS written
+    FROM (SELECT *, {_LEGACY_RUNS[grain]} AS run FROM {rows}) AS source
+    WHERE source.written <= run GROUP BY sensor_id, sensor_name, source.sensed_time, run
+    """
+
+
+_LEGACY_TABLES = all_grains(
+    minutes=_caught("minute", f"(SELECT *, ingest_time AS written FROM {readings_of()})", OF_READINGS, cut("minute")),
+    hours=_caught("hour", "minutes", OF_ROWS, cut("hour")),
+    days=_caught("day", "hours", OF_ROWS, cut("day")),
+    weeks=_caught("week", "days", OF_ROWS, f"{cut('day', 'run')} - to_days(CAST(dayofweek(sensed_time) AS INTEGER))"),
+)
+LEGACY_TIMETABLE = f"SELECT * EXCLUDE (written) FROM ({_LEGACY_TABLES})"
+
 SCHEDULE_REACH = f"""
 SELECT CAST(sensed_time AS DATE) AS sensed_date, count(*) AS messages,
-    count(*) FILTER (ingest_time < {cut("hour")} + INTERVAL 61 MINUTE) AS before_hour_run,
-    count(*) FILTER (ingest_time < {cut("hour")} + INTERVAL 1 MINUTE) AS before_legacy_hour_run,
-    count(*) FILTER (ingest_time < {cut("day")} + INTERVAL '1 day 10 minutes') AS before_day_run,
-    count(*) FILTER (ingest_time < {cut("day")} + INTERVAL 10 MINUTE) AS before_legacy_day_run
-FROM {MESSAGES} GROUP BY 1
+    count(*) FILTER (ingest_time < {cut("hour")} + INTERVAL 61 MINUTE) AS in_hour_day_and_week,
+    {", ".join(f"count(*) FILTER (to_{grain}) AS in_legacy_{grain}" for grain in _LEGACY_RUNS)}
+FROM (
+    SELECT *, ingest_time <= {_LEGACY_RUNS["minute"]} AS to_minute,
+        to_minute AND {_LEGACY_RUNS["minute"]} <= {_LEGACY_RUNS["hour"]} AS to_hour,
+        to_hour AND {_LEGACY_RUNS["hour"]} <= {_LEGACY_RUNS["day"]} AS to_day,
+        to_day AND {_LEGACY_RUNS["day"]} <= {_LEGACY_RUNS["week"]} AS to_week
+    FROM {MESSAGES}
+) GROUP BY 1
 """
 
+MINUTES_BY_DELIVERY = with_steps(
+    f"""
+    SELECT run_no, sensor_id, sensor_name, {cut("minute")} AS sensed_time, {OF_READINGS}, count(*) // 60 AS messages
+    FROM {readings_of("delivered")} GROUP BY 1, 2, 3, 4
+    """,
+    runs=f"""
+    SELECT file_name, line_no, CASE
+        WHEN min({utc("file_time")}) < '2024-12-29' THEN 1
+        WHEN min({utc("file_time")}) < '2025-01-01' THEN 2
+        WHEN min({utc("file_time")}) < '2025-01-06 02:00:00' THEN 3
+        ELSE 4
+    END AS run_no FROM landing_lines GROUP BY 1, 2
+    """,
+    delivered=f"FROM ({LOADED_LINES}) JOIN runs USING (file_name, line_no)",
+)
+
+_ARRIVED = f"""(
+    SELECT *, ingest_time BETWEEN sensed_time AND sensed_time + INTERVAL 10 MINUTE AS on_time
+    FROM {MESSAGES} WHERE ingest_time < '2025-01-06 02:00:00'
+)"""
+
+REPAIRED_CASCADE = with_steps(
+    f"""
+    SELECT *, CASE grain
+        WHEN 'week' THEN sensed_time IN (SELECT {cut("week", "day")} FROM late_days)
+        ELSE {cut("day")} IN (FROM late_days)
+    END AS rebuilt FROM ({_cascade("counted")})
+    """,
+    late_days=f"SELECT DISTINCT {cut('day')} AS day FROM {_ARRIVED} WHERE NOT on_time AND sensed_time >= '2024-12-30'",
+    counted=f"FROM {_ARRIVED} WHERE on_time OR {cut('day')} IN (FROM late_days)",
+)
+
 BACKFILLED_HOURS = f"""
 SELECT *, {cut("day")} IN (SELECT {cut("day")} FROM {MESSAGES} WHERE ingest_time >= '2025-01-04') AS rebuilt
 FROM {rolled_up(minutes_of(), "hour")}

@@ -2,26 +2,31 @@
 
 from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugefold.functions.readings import list_count, list_sum, reading_count, reading_sum
-from gaugefold.functions.times import DAY, WEEK, utc
+from gaugefold.functions.times import DAY, LAST_INSTANT, MINUTE, WEEK, between, hour_of_day, is_one_of, utc
 from gaugefold.operators import inventory, rollup, traffic
 from gaugefold.operators.combine import labelled_union
 from gaugefold.plans import sizing, upkeep
+from gaugefold.plans.ingest import load_messages
+from gaugefold.plans.rollups import cascade_jobs
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.queries.common import loaded_warehouse
-from gaugefold.schemas import RAW, READING_SUM, ROLLUP_VALUES
+from gaugefold.schemas import RAW, READING_SUM, ROLLUP_VALUES, SENSOR
 from gaugefold.session import side_by_side
-from gaugefold.sources.files import materialized, work_folder
+from gaugefold.sources.files import OwnFolders, materialized, work_folder
 from gaugefold.sources.partitioned import PartitionedTable
-from gaugefold.sources.sharded import ShardedTable
+from gaugefold.sources.sharded import SHARD_KEY, ShardedTable
 from gaugefold.sources.tables import INPUT_SCHEMAS, read_table
 
 _DAILY_UPKEEP = utc("2025-01-06")
 _WEEKLY_UPKEEP = utc("2024-10-27")
+_RAW_RETENTION = timedelta(days=7)
+_TABLES = {"raw": "sensors", "minute": "minute_history", "hour": "hour_history", "day": "day_history"}
 
 
 def partition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +35,23 @@ def partition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.day_calendar(messages, date(2024, 12, 26), _DAILY_UPKEEP, upkeep.PLAN_AHEAD[DAY])
 
 
+def _value_totals(table: PartitionedTable) -> tuple[Column, Column]:
+    """The number and the sum of the non-null values in a raw or roll-up row."""
+    values = F.array(*ROLLUP_VALUES)
+    return (reading_count(), reading_sum()) if table.schema == RAW else (list_count(values), list_sum(values))
+
+
+def _extremes() -> list[Column]:
+    return [F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+
+
 def _store_and_compress(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = PartitionedTable(spark, work_folder(spark, name), INPUT_SCHEMAS[name])
     table.overwrite(read_table(spark, data_dir, name))
     upkeep.compress_old(table, _DAILY_UPKEEP)
 
     rows = sizing.with_files(table).withColumn("partition_date", table.partition())
-    values = F.array(*ROLLUP_VALUES)
-    count, total = (reading_count(), reading_sum()) if table.schema == RAW else (list_count(values), list_sum(values))
+    count, total = _value_totals(table)
     days = sizing.measured(rows, ["partition_date"], value_count=count, value_sum=total)
     return days.select(
         "partition_date",
@@ -61,7 +75,7 @@ def maintain_week_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table.overwrite(rollup.coarsen(read_table(spark, data_dir, "day_history"), WEEK))
     upkeep.compress_old(table, _WEEKLY_UPKEEP)
 
-    weeks = upkeep.partition_counts(table, F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    weeks = upkeep.partition_counts(table, *_extremes())
     planned = inventory.against_calendar(weeks, WEEK, utc("2023-11-26"), _WEEKLY_UPKEEP + upkeep.PLAN_AHEAD[WEEK])
     state = F.when(F.col("row_count") == 0, "empty").when(upkeep.is_compressed(table), "compressed").otherwise("recent")
     week_start = F.col("partition_date").alias("week_start")
@@ -72,10 +86,10 @@ def retention_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table, drop the days past a retention of seven, and count the rows before and after."""
     table = loaded_warehouse(spark, data_dir).raw
     before = materialized(upkeep.partition_counts(table), "counts").withColumnRenamed("row_count", "rows_before")
-    dropped = upkeep.drop_expired(table, utc("2025-01-06 02:00"), timedelta(days=7))
+    dropped = upkeep.drop_expired(table, utc("2025-01-06 02:00"), _RAW_RETENTION)
     return before.join(upkeep.partition_counts(table), "partition_date", "left").select(
         "partition_date",
-        F.when(F.col("partition_date").isin(dropped), "dropped").otherwise("kept").alias("action"),
+        F.when(is_one_of("partition_date", dropped), "dropped").otherwise("kept").alias("action"),
         "rows_before",
         F.zeroifnull("row_count").alias("rows_after"),
     )
@@ -97,14 +111,60 @@ def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sharded_copy(spark: SparkSession, data_dir: str, name: str, shards: int) -> DataFrame:
-    table = ShardedTable(spark, work_folder(spark, name), INPUT_SCHEMAS[name], shards)
-    table.write(read_table(spark, data_dir, name))
+    table = ShardedTable(spark, work_folder(spark, name), INPUT_SCHEMAS[name])
+    table.write(read_table(spark, data_dir, name), shards)
     return table.read()
 
 
 def colocated_sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw and roll-up tables with one shard per core, and count what each id has at every grain."""
-    tables = {"raw": "sensors", "minute": "minute_history", "hour": "hour_history", "day": "day_history"}
     shards = spark.sparkContext.defaultParallelism
-    copies = side_by_side(spark, *(partial(_sharded_copy, spark, data_dir, name, shards) for name in tables.values()))
-    return inventory.sensor_inventory(dict(zip(tables, copies)))
+    copies = side_by_side(spark, *(partial(_sharded_copy, spark, data_dir, name, shards) for name in _TABLES.values()))
+    return inventory.sensor_inventory(dict(zip(_TABLES, copies)), SHARD_KEY)
+
+
+def warehouse_scale_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and roll up twice, going from 32 to 64 shards in between, and list each sensor's days with their shard."""
+    warehouse, messages = Warehouse.fresh(spark), read_table(spark, data_dir, "sensors")
+    for shards, (start, end) in zip((32, 64), pairwise([None, utc("2025-01-01"), None])):
+        tables = warehouse.raw, warehouse.rollups[MINUTE]
+        side_by_side(spark, *(partial(upkeep.distribute, table, shards) for table in tables))
+        load_messages(warehouse, messages.where(between("ingest_time", start, end)), {"load with shards": shards})
+        cascade_jobs(warehouse)[0].run(end or LAST_INSTANT)
+
+    reopened = Warehouse(spark, warehouse.root)
+    place = [*SENSOR, F.col("sensed_date").alias("partition_date"), "shard"]
+    raw = reopened.raw.read_located().groupBy(*place).agg(F.count("*").alias("raw_rows"))
+    minutes = reopened.rollups[MINUTE].read_located().groupBy(*place).agg(F.count("*").alias("minute_rows"), *_extremes())
+    return raw.join(minutes, [*SENSOR, "partition_date", "shard"], "full")
+
+
+def _store_and_reclaim(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    opened = partial(PartitionedTable, spark, work_folder(spark, name), INPUT_SCHEMAS[name], own=OwnFolders())
+    rows = read_table(spark, data_dir, name)
+    for first_hour in range(0, 24, 6):
+        opened().append(rows.where(hour_of_day("sensed_time").between(first_hour, first_hour + 5)), {"hour": first_hour})
+
+    def measured(when: str, *aggregates: Column) -> DataFrame:
+        both = upkeep.partition_counts(opened(), *aggregates).join(sizing.files_in_storage(opened()), day, "full")
+        return both.withColumnsRenamed({"row_count": f"rows_{when}", "files": f"files_{when}", "bytes": f"bytes_{when}"})
+
+    day, (count, total) = "partition_date", _value_totals(opened())
+    before = materialized(measured("before"), "before-upkeep")
+    done = upkeep.tend(opened(), _DAILY_UPKEEP, _RAW_RETENTION if name == "sensors" else None)
+    after = measured("after", F.when(F.sum(count) > 0, F.sum(total)).cast(READING_SUM).alias("value_sum"))
+    action = (
+        F.when(is_one_of(day, done["dropped"]), "dropped")
+        .when(is_one_of(day, done["compressed"]), "compressed")
+        .when(F.col(day) < _DAILY_UPKEEP.date(), "merged")
+        .otherwise("untouched")
+    )
+    sizes = ("files_before", "files_after", "bytes_before", "bytes_after")
+    report = before.join(after, day, "left").fillna(0, ["rows_after", "files_after", "bytes_after"])
+    return report.select(day, action.alias("action"), "rows_before", "rows_after", "value_sum", *sizes)
+
+
+def warehouse_reclaim_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store four tables in small writes, then merge, compress and expire them, and measure the space each day frees."""
+    reports = side_by_side(spark, *(partial(_store_and_reclaim, spark, data_dir, name) for name in _TABLES.values()))
+    return labelled_union("table_name", dict(zip(_TABLES.values(), reports)))

@@ -1,6 +1,6 @@
 """What the queries in `gaugefold.queries.storage` return, in DuckDB SQL.
 
-The statements named ``..._CONTENTS`` leave out the measured sizes, which SQL cannot know.
+The statements named ``..._CONTENTS`` leave out the measured sizes and the shards, which SQL cannot know.
 """
 
 from gaugefold.queries.common_sql import MESSAGES, cut, history, readings_of, rolled_up, with_steps
@@ -79,3 +79,32 @@ SENSOR_INVENTORY = with_steps(
         for grain in ("minute", "hour", "day")
     ),
 )
+
+SCALED_OUT_CONTENTS = f"""
+SELECT sensor_id, sensor_name, CAST(sensed_time AS DATE) AS partition_date, count(*) AS raw_rows,
+    count(DISTINCT ({cut("minute")}, ingest_time < '2025-01-01')) AS minute_rows,
+    min(list_min(readings)) AS min_value, max(list_max(readings)) AS max_value
+FROM {MESSAGES} GROUP BY 1, 2, 3
+"""
+
+RECLAIMED_CONTENTS = with_steps(
+    """
+    SELECT table_name, partition_date, action, count(*) AS rows_before,
+        count(*) FILTER (action != 'dropped') AS rows_after,
+        sum(list_sum(readings)) FILTER (action != 'dropped') AS value_sum
+    FROM judged GROUP BY ALL
+    """,
+    stored=f"SELECT 'sensors' AS table_name, sensed_time, readings FROM {MESSAGES}"
+    + "".join(
+        f" UNION ALL SELECT '{grain}_history', sensed_time, [avg_value, min_value, max_value] FROM {history(grain)}"
+        for grain in ("minute", "hour", "day")
+    ),
+    judged="""
+    SELECT *, CAST(sensed_time AS DATE) AS partition_date, CASE
+        WHEN table_name = 'sensors' AND sensed_time < '2024-12-30' THEN 'dropped'
+        WHEN sensed_time < '2025-01-01' THEN 'compressed'
+        WHEN sensed_time < '2025-01-06' THEN 'merged'
+        ELSE 'untouched'
+    END AS action FROM stored
+    """,
+)

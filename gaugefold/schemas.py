@@ -23,6 +23,7 @@ MESSAGE_KEY = (*SENSOR, "sensed_time")
 MESSAGE_HEADER = (*MESSAGE_KEY, "ingest_time")
 SECONDS = tuple(f"sec_{second:02d}" for second in range(READINGS_PER_MESSAGE))
 LINE_KEY = ("file_name", "line_no")
+LOAD_STAMP = "loaded_at"
 ROLLUP_VALUES = ("avg_value", "min_value", "max_value")
 
 
@@ -80,8 +81,8 @@ DASHBOARD_REQUESTS = record(
     chart_points=IntegerType(),
 )
 
-# A stored message also names where it came from, if that was a line of a file or a change on the feed.
-ORIGIN = record(file_name=StringType(), line_no=LongType(), change_id=LongType())
+# A stored message also says when it was loaded, and from which line of a file or change on the feed, if any.
+ORIGIN = record(file_name=StringType(), line_no=LongType(), change_id=LongType(), **{LOAD_STAMP: TimestampType()})
 STORED_RAW = record(RAW, ORIGIN)
 
 REJECTED_LINES = record(LANDED_LINES, reason=StringType())

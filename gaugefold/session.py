@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_FUSED_COLUMNS = "spark.sql.codegen.maxFields"
+# Fusing all 64 columns of raw messages into one generated method overtaxes the JVM's compiler and
+# makes a job up to three times as slow. This has Spark generate many small ones. It affects no result.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "50"}
 
 _settings_lock = threading.Lock()
 _setting_users: Counter = Counter()
@@ -21,20 +23,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("gaugefold")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **WIDE_ROWS}
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def prepare_for_wide_rows(spark: SparkSession) -> None:
-    """Have Spark generate many small methods for raw messages, unless the session has its own setting.
-
-    Fusing all 64 columns into one method overtaxes the JVM's compiler and makes a job up to three
-    times as slow. The setting stays, because the job may run later. It affects no result.
-    """
-    if spark.conf.get(_FUSED_COLUMNS, None) is None:
-        spark.conf.set(_FUSED_COLUMNS, "50")
-
-
 @contextmanager
 def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold session settings for a block; the last thread to leave puts the former values back."""

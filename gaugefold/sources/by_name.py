@@ -37,7 +37,7 @@ class NameOrderedCopy:
         """Store ``messages`` in a new folder. Rebalancing splits the group of a flooding name."""
         grouped = balanced_by(messages.withColumn("name_group", _group_of(F.col("sensor_name"), groups)), "name_group")
         arranged = grouped.sortWithinPartitions("name_group", "sensor_name", "sensor_id", "sensed_time")
-        write_parquet(arranged, path, "name_group")
+        write_parquet(arranged, path, ["name_group"])
         Folder(messages.sparkSession, path).publish_text(_GROUP_COUNT_FILE, str(groups))
         return cls(messages.sparkSession, path)
 

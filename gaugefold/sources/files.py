@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections import deque
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from posixpath import dirname
-from urllib.parse import unquote
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.session import holding
+from gaugefold.session import WIDE_ROWS, holding
 
 FAST_CODEC = "snappy"
 COMPACT_CODEC = "zstd"
@@ -20,12 +23,14 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Opening a file costs the same however few rows it gets, so idle cores share even small writes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    **WIDE_ROWS,
 }
 
 # Readings have too many distinct values for a dictionary, which only makes writing slower.
 _ENCODING = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#sensor_name": "true"}
 # Delta encoding makes up for the fast codec's weakness. The compact one does better without it.
-_DELTA_ENCODING = {"parquet.writer.version": "v2"}
+# Recent rows are also the ones that small batches look up, so their pages are small enough to skip.
+_FAST_ENCODING = {"parquet.writer.version": "v2", "parquet.page.row.count.limit": "1000"}
 
 _BALANCE_SLOTS = 512
 
@@ -63,8 +68,15 @@ class Folder:
         names = f",{listing[1:-1]}".split(f",{folder.toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        return self._fs.getContentSummary(self._child()).getLength()
+    def size(self, name: str = "") -> int:
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def modified(self, name: str) -> datetime:
+        return datetime.fromtimestamp(self._fs.getFileStatus(self._child(name)).getModificationTime() / 1000, UTC)
+
+    def touch(self, name: str) -> None:
+        """Create an empty marker file, or give an existing one the present time."""
+        self._fs.create(self._child(name), True).close()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -88,12 +100,6 @@ class Folder:
             raise OSError(f"could not create {name} in {self.path}")
         return False
 
-    def move(self, name: str, new_name: str) -> None:
-        target = self._child(new_name)
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._child(name), target):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
-
 
 class NewFolder(Folder):
     """A uniquely named folder that this run creates: the only kind the library deletes from."""
@@ -105,6 +111,37 @@ class NewFolder(Folder):
     def remove(self, name: str) -> None:
         self._fs.delete(self._child(name), True)
 
+    def date_by_name(self, subfolder: str) -> list[str]:
+        """Give files rising modification times in the order of their names, as a file stream goes by those."""
+        names = self.names(subfolder)
+        for second, name in enumerate(names, 1):
+            self._fs.setTimes(self._child(f"{subfolder}/{name}"), 1000 * second, -1)
+        return names
+
+
+class OwnFolders:
+    """The folders that one run has created, and the parts of them that it has no more use for."""
+
+    def __init__(self):
+        self._folders: dict[str, NewFolder] = {}
+        self._retired: deque[tuple[float, NewFolder, str]] = deque()
+
+    def create(self, spark: SparkSession, parent: str, label: str) -> NewFolder:
+        folder = NewFolder(spark, parent, label)
+        self._folders[folder.name] = folder
+        return folder
+
+    def retire(self, folder: str, part: str) -> None:
+        """Note that a subfolder may go. Folders that this run did not create are ignored."""
+        if folder in self._folders:
+            self._retired.append((monotonic(), self._folders[folder], part))
+
+    def remove_retired(self, older_than: timedelta) -> None:
+        """Remove what was retired that long ago, and each folder that this leaves without parts."""
+        while self._retired and self._retired[0][0] + older_than.total_seconds() <= monotonic():
+            _, folder, part = self._retired.popleft()
+            folder.remove(part if set(folder.names()) - {part} else "")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, as the cluster names it in ``spark.checkpoint.dir``.
@@ -126,35 +163,25 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return NewFolder(spark, shared_root(spark), label).path
 
 
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file. No more tasks than that can read it."""
-    reader_class = _java(spark, "parquet.hadoop.ParquetFileReader")
-    reader = reader_class.open(spark._jsc.hadoopConfiguration(), _hadoop_path(spark, unquote(path)))
-    try:
-        return reader.getRowGroups().size()
-    finally:
-        reader.close()
-
-
-def balanced_by(rows: DataFrame, column: str) -> DataFrame:
-    """Gather the rows of each value of ``column`` for writing, in as many tasks as their size calls for.
+def balanced_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Gather the rows of each value of ``columns`` for writing, in as many tasks as their size calls for.
 
     Adaptive execution merges small values into one task and splits large ones over many, so files
     come out well sized however unevenly the rows fall. The many slots keep values from sharing one.
     """
     with holding(rows.sparkSession, WRITE_SETTINGS):
-        return rows.hint("rebalance", _BALANCE_SLOTS, F.col(column))
+        return rows.hint("rebalance", _BALANCE_SLOTS, *map(F.col, columns))
 
 
 def parquet_options(codec: str = FAST_CODEC) -> dict[str, str]:
     """Writer options that suit readings under the given codec."""
-    return {"compression": codec, **_ENCODING, **(_DELTA_ENCODING if codec == FAST_CODEC else {})}
+    return {"compression": codec, **_ENCODING, **(_FAST_ENCODING if codec == FAST_CODEC else {})}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, codec: str = FAST_CODEC) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str = FAST_CODEC) -> None:
     """Write to a folder that does not exist yet."""
     with holding(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.options(**parquet_options(codec)).parquet(path, partitionBy=partition_by)
+        rows.write.options(**parquet_options(codec)).parquet(path, partitionBy=list(partition_by))
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:

@@ -1,20 +1,48 @@
-"""Writes to a partitioned table that depend on what it already holds.
-
-Both read only the partitions that the new rows fall into, and both can be repeated safely.
-"""
+"""Writes to a partitioned table that depend on what it already holds. All can be repeated safely."""
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from itertools import batched, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugefold.session import cached
-from gaugefold.sources.partitioned import Marks, PartitionedTable
+from gaugefold.functions.times import MINUTE, around
+from gaugefold.operators.combine import among
+from gaugefold.session import cached, side_by_side
+from gaugefold.sources.partitioned import Marks, PartitionedTable, Version
 
 # A long-running job clears away its own replaced partitions once no reader can still be on them.
 _LONGEST_READ = timedelta(hours=1)
 
+# How many time ranges a filter for the scan spells out. Beyond that it lets more through; it never misses a row.
+_MOST_RANGES = 32
+
+
+def _in_minutes(column: str, minutes: Sequence[int]) -> Column:
+    """A few time ranges that cover the sorted minutes and leave out the widest gaps between them."""
+    gaps = sorted(pairwise(minutes), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = sorted([*minutes[:1], *(edge for gap in gaps if gap[1] - gap[0] > 1 for edge in gap), *minutes[-1:]])
+    ranges = (around(column, first * MINUTE.micros, (last + 1) * MINUTE.micros - 1) for first, last in batched(edges, 2))
+    return reduce(or_, ranges, F.lit(False))
+
+
+def stored_near(table: PartitionedTable, rows: DataFrame, base: Version) -> tuple[DataFrame, list[date]]:
+    """The stored rows that may share a time and name with one of ``rows``, and the partitions of ``rows``.
+
+    Their minutes and names are pushed into the scan, so a small batch reads a few pages of a large day.
+    The calendar bounds the minutes that are collected for it.
+    """
+    per_partition = rows.groupBy(table.partition()).agg(F.collect_set(MINUTE.number(table.time_column)))
+    has_names = "sensor_name" in table.schema.names
+    found, named = side_by_side(
+        table.spark, per_partition.collect, lambda: among(rows, "sensor_name") if has_names else F.lit(True)
+    )
+    touched, minutes = sorted(day for day, _ in found), sorted(minute for _, some in found for minute in some)
+    return table.read(touched, base).where(_in_minutes(table.time_column, minutes) & named), touched
+
 
 def append_missing(
     table: PartitionedTable, rows: DataFrame, keys: Sequence[str], also_equal: Sequence[str] = ()
@@ -22,7 +50,7 @@ def append_missing(
     """Add those of the distinct ``rows`` that the table lacks; returns the partitions of all ``rows``.
 
     Two rows are the same if they agree in their non-null ``keys`` and in the columns ``also_equal``,
-    where null equals null.
+    where null equals null. Such rows must also have the same time and sensor name.
     """
     base = table.version()
     if not base.partitions:
@@ -30,12 +58,13 @@ def append_missing(
         table.commit(base, staged, relies_on=staged.partitions)
         return list(staged.partitions)
     with cached(rows):
-        touched = table.partitions_of(rows)
-        # Spark broadcasts a small batch's keys, so that few of the stored rows have to be shuffled.
-        rivals = table.read(touched, base).join(rows.select(*keys), list(keys), "left_semi")
-        identity = F.struct(*keys, *also_equal).alias("identity")
-        missing = rows.select("*", identity).join(rivals.select(identity), "identity", "left_anti")
-        table.commit(base, table.stage(missing), relies_on=touched)
+        nearby, touched = stored_near(table, rows, base)
+        if touched:
+            # Spark broadcasts a small batch's keys, so that few of the stored rows have to be shuffled.
+            rivals = nearby.join(rows.select(*keys), list(keys), "left_semi")
+            identity = F.struct(*keys, *also_equal).alias("identity")
+            missing = rows.select("*", identity).join(rivals.select(identity), "identity", "left_anti")
+            table.commit(base, table.stage(missing), relies_on=touched)
     return touched
 
 
@@ -44,20 +73,21 @@ def merge_into(
     changes: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     marks: Marks | None = None,
-) -> None:
-    """Replace the partitions that ``changes`` fall into by ``merge(their rows, changes)``.
+) -> list[date]:
+    """Replace the partitions that ``changes`` fall into by ``merge(their rows, changes)``, and return them.
 
     Into an empty table, ``changes`` go as they are. With ``marks``, a repeat is skipped.
     """
     base = table.version()
     if base.has_reached(marks):
-        return
+        return []
     if not base.partitions:
         staged = table.stage(changes)
         table.commit(base, staged, relies_on=staged.partitions, marks=marks)
-        return
+        return list(staged.partitions)
     with cached(changes):
         touched = table.partitions_of(changes)
         staged = table.stage(merge(table.read(touched, base), changes)) if touched else None
         table.commit(base, staged, drop=touched, relies_on=touched, marks=marks)
     table.purge(older_than=_LONGEST_READ)
+    return touched

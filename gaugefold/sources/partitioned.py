@@ -3,36 +3,43 @@
 Overwriting Parquet partitions in place loses rows if a job stops half way, and cannot move a
 progress mark together with the rows. So every write goes to a folder of its own::
 
-    <table>/data/<codec>-<id>/sensed_date=2024-12-26/part-*.parquet
+    <table>/data/<label>-<id>/sensed_date=2024-12-26/[shard=17/]part-*.parquet
     <table>/versions/000000000/007.json
 
 and becomes visible when the next version file lists it. That file also holds the marks of the jobs
-that write to the table.
+that write to the table, and the number of shards if the table is distributed by sensor id.
 """
 
 import json
 import logging
-from collections import deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date, datetime, timedelta
-from time import monotonic
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
-from gaugefold.functions.times import DAY, WEEK, Grain, between, from_micros, midnight, to_micros
+from gaugefold.functions.shards import shard_of
+from gaugefold.functions.times import DAY, WEEK, Grain, between, from_micros, instant, midnight, to_micros
+from gaugefold.schemas import LOAD_STAMP, record
 from gaugefold.session import holding
-from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, NewFolder, balanced_by, write_parquet
+from gaugefold.sources.files import COMPACT_CODEC, FAST_CODEC, Folder, OwnFolders, balanced_by, write_parquet
 
 logger = logging.getLogger(__name__)
 
 Marks = Mapping[str, int]
 Piece = tuple[str, date]
+Clock = Callable[[], datetime]
+
+WALL_CLOCK = partial(datetime.now, UTC)
 
 # Up to two months of days are listed sooner one by one than by a Spark job with a task for each.
 _LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+# Lies in a write folder from the moment the table first lets go of one of its partitions.
+_RETIRED = "_retired"
 
 
 class ConcurrentChange(RuntimeError):
@@ -43,14 +50,16 @@ class ConcurrentChange(RuntimeError):
 class Version:
     """One state of a table.
 
-    ``partitions`` lists the write folders that make up each partition, and ``arrivals`` has each
-    folder's greatest ``ingest_time`` in microseconds, in tables with such a column.
+    ``partitions`` lists the write folders that make up each partition. ``arrivals`` and ``loads`` have
+    each folder's greatest ``ingest_time`` and ``loaded_at`` in microseconds, in tables with such columns.
     """
 
     number: int = 0
     partitions: Mapping[date, Sequence[str]] = field(default_factory=dict)
     arrivals: Mapping[str, int] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    loads: Mapping[str, int] = field(default_factory=dict)
+    shards: int | None = None
 
     def to_json(self) -> str:
         partitions = {day.isoformat(): folders for day, folders in self.partitions.items()}
@@ -83,15 +92,31 @@ class Version:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet visible."""
+    """Rows that are written but not yet visible, with their ``latest`` times and any load ``stamp`` they were given."""
 
     folder: str
     partitions: Sequence[date]
-    latest_arrival: int | None
+    latest: Mapping[str, int]
+    stamp: Marks
+    shards: int | None
+
+
+class Leftover(NamedTuple):
+    """A path that a table does not use. Unless it is ``retired``, it may belong to a write in progress."""
+
+    path: str
+    retired: bool
+    since: datetime
+    size: int
 
 
 class PartitionedTable:
-    """A table with one partition per UTC day or week of ``time_column``."""
+    """A table with one partition per UTC day or week of ``time_column``.
+
+    If it has a ``loaded_at`` column, rows that come without one are stamped by ``clock``, and the stamps
+    rise from commit to commit. If it holds several versions of a row, ``resolve`` picks the ones that
+    count on every read, so that a rewrite sheds the others. ``own`` knows what this run has written.
+    """
 
     def __init__(
         self,
@@ -100,6 +125,10 @@ class PartitionedTable:
         schema: StructType,
         period: Grain = DAY,
         time_column: str = "sensed_time",
+        *,
+        clock: Clock = WALL_CLOCK,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        own: OwnFolders | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -107,9 +136,10 @@ class PartitionedTable:
         self.period = period
         self.time_column = time_column
         self.partition_column = "week_start" if period == WEEK else f"{time_column.removesuffix('_time')}_date"
+        self._clock = clock
+        self._resolve = resolve
+        self._own = own or OwnFolders()
         self._files = Folder(spark, self.path)
-        self._written: dict[str, NewFolder] = {}
-        self._superseded: deque[tuple[float, NewFolder, date]] = deque()
 
     def version(self) -> Version:
         """The current state; an empty one if nothing was ever committed."""
@@ -120,7 +150,7 @@ class PartitionedTable:
 
     def partition(self) -> Column:
         """The partition that each row belongs to."""
-        return self.period.date(self.time_column)
+        return partition_name(self.period.date(self.time_column))
 
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
@@ -128,7 +158,24 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[date] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        return self._scan((version or self.version()).pieces(partitions))
+        return self.read_pieces((version or self.version()).pieces(partitions))
+
+    def read_pieces(self, pieces: Iterable[Piece]) -> DataFrame:
+        """The rows that some write folders hold of some partitions."""
+        rows = self._scan(pieces).drop(self.partition_column, "shard")
+        return self._resolve(rows).select(rows.columns) if self._resolve else rows
+
+    def read_located(self) -> DataFrame:
+        """All stored rows with their partition column and any ``shard``. Filters on those skip whole folders."""
+        version = self.version()
+        rows = self._scan(version.pieces())
+        return rows if version.shards else rows.drop("shard")
+
+    def read_sensor(self, sensor_id: int) -> DataFrame:
+        """The rows of one id, from its shard alone if the table is distributed."""
+        version, wanted = self.version(), F.lit(sensor_id).cast("long")
+        in_shard = F.col("shard") == shard_of(version.shards, wanted) if version.shards else F.lit(True)
+        return self._scan(version.pieces()).where(in_shard & (F.col("sensor_id") == wanted)).select(*self.schema.names)
 
     def read_between(self, column: str, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= column < end``, read only from folders that can hold such rows."""
@@ -139,25 +186,32 @@ class PartitionedTable:
                 return start - midnight(day) < self.period.length and midnight(day) < end
             return column != "ingest_time" or version.arrivals[folder] >= to_micros(start)
 
-        return self._scan(piece for piece in version.pieces() if may_match(*piece)).where(between(column, start, end))
+        pieces = (piece for piece in version.pieces() if may_match(*piece))
+        return self.read_pieces(pieces).where(between(column, start, end))
 
-    def stage(self, rows: DataFrame, codec: str = FAST_CODEC) -> Staged:
+    def stage(self, rows: DataFrame, codec: str = FAST_CODEC, label: str = "", shards: int | None = None) -> Staged:
         """Write rows to a new folder, where they stay invisible until `commit` names them.
 
-        Sorting keeps each sensor's rows together, for compression and for Parquet's statistics.
+        Sorting keeps each sensor's rows together, for compression and so that a read by name skips
+        most pages. The rows are distributed as the table is, unless ``shards`` is to change that.
         """
-        folder = NewFolder(self.spark, f"{self.path}/data", codec)
-        order = [name for name in ("sensor_name", "sensor_id") if name in self.schema.names]
-        dated = rows.selectExpr(*self.schema.names).withColumn(self.partition_column, self.partition())
-        arranged = balanced_by(dated, self.partition_column)
-        arrivals = Observation() if "ingest_time" in self.schema.names else None
-        if arrivals:
-            arranged = arranged.observe(arrivals, F.max(F.unix_micros("ingest_time")).alias("latest"))
-        in_order = arranged.sortWithinPartitions(self.partition_column, *order, self.time_column)
-        write_parquet(in_order, folder.path, self.partition_column, codec)
-        self._written[folder.name] = folder
+        version, names = self.version(), self.schema.names
+        stamp = max(to_micros(self._clock()), version.marks.get(LOAD_STAMP, -(2**63)) + 1)
+        if LOAD_STAMP in names:
+            rows = rows.withColumn(LOAD_STAMP, F.coalesce(LOAD_STAMP, instant(from_micros(stamp))))
+        shards = shards or version.shards
+        place = {self.partition_column: self.partition()} | ({"shard": shard_of(shards)} if shards else {})
+        arranged = balanced_by(rows.selectExpr(*names).withColumns(place), *place)
+        times = [F.max(F.unix_micros(name)).alias(name) for name in ("ingest_time", LOAD_STAMP) if name in names]
+        if times:
+            arranged = arranged.observe(observation := Observation(), *times)
+        order = [name for name in ("sensor_name", "sensor_id") if name in names]
+
+        folder = self._own.create(self.spark, f"{self.path}/data", codec + label)
+        write_parquet(arranged.sortWithinPartitions(*place, *order, self.time_column), folder.path, list(place), codec)
         days = [date.fromisoformat(name.partition("=")[2]) for name in folder.names()]
-        return Staged(folder.name, days, arrivals.get["latest"] if arrivals and days else None)
+        latest = observation.get if times and days else {}
+        return Staged(folder.name, days, latest, {LOAD_STAMP: stamp} if latest.get(LOAD_STAMP) == stamp else {}, shards)
 
     def commit(
         self,
@@ -172,24 +226,32 @@ class PartitionedTable:
 
         ``base`` is the version that the job started from. Rows that other jobs have appended since
         are kept, so a long rewrite is not undone by a late message. The commit is refused if they
-        replaced what it drops, moved its marks, or changed a partition that it ``relies_on``.
+        replaced what it drops, moved its marks, changed a partition that it ``relies_on``, loaded
+        rows with a later stamp, or left rows in another number of shards.
         """
         drop, marks = set(drop), dict(marks or {})
         dropped = base.pieces(drop)
         watched = (drop - base.partitions.keys()).union(relies_on)
+        for folder in {folder for folder, _ in dropped}:
+            self._files.touch(f"data/{folder}/{_RETIRED}")
         published = False
         while not published:
             current = self.version()
             changed = {day for _, day in dropped - current.pieces(drop)}
             changed |= {day for day in watched if current.partitions.get(day) != base.partitions.get(day)}
             changed |= {name for name in marks if current.marks.get(name) != base.marks.get(name)}
+            if staged and current.has_reached(staged.stamp):
+                changed.add(LOAD_STAMP)
+            if staged and staged.shards != current.shards and (current.shards != base.shards or current.pieces() - dropped):
+                changed.add("shards")
             if changed:
                 raise ConcurrentChange(f"{self.path}: {', '.join(sorted(map(str, changed)))} changed meanwhile")
             published = self._publish(_following(current, staged, dropped, marks))
         if staged or drop:
             written = len(staged.partitions) if staged else 0
             logger.info("%s: wrote to %d partitions, replaced or dropped %d", self.path, written, len(drop))
-        self._superseded += [(monotonic(), self._written[name], day) for name, day in dropped if name in self._written]
+        for folder, day in dropped:
+            self._own.retire(folder, f"{self.partition_column}={day}")
 
     def append(self, rows: DataFrame, marks: Marks | None = None, codec: str = FAST_CODEC) -> bool:
         """Add rows. With ``marks``, a repeat is skipped; returns whether the rows were added."""
@@ -206,31 +268,42 @@ class PartitionedTable:
         self.commit(base, staged, drop=[*base.partitions, *staged.partitions])
 
     def purge(self, older_than: timedelta = timedelta()) -> None:
-        """Delete the partition folders that this very object wrote and replaced long enough ago."""
-        while self._superseded and self._superseded[0][0] + older_than.total_seconds() <= monotonic():
-            _, folder, day = self._superseded.popleft()
-            folder.remove(f"{self.partition_column}={day}")
+        """Delete the partition folders that this very run wrote, and replaced or dropped long enough ago."""
+        self._own.remove_retired(older_than)
 
-    def leftovers(self) -> list[str]:
-        """Paths that the current version does not use, for the storage owner to clear away.
+    def leftovers(self) -> list[Leftover]:
+        """What the current version does not use, for the storage owner to clear away.
 
-        They include the folders of writes that are still running, so only old ones are safe to go.
+        A retired path was once part of the table and never will be again. It can go as soon as the reads
+        that began before ``since`` have ended. The others are failed writes, or writes still in progress.
         """
-        old_versions = [f"{self.path}/versions/{name}" for name in self._files.names("versions")[:-2]]
-        live = {self._location(*piece) for piece in self.version().pieces()}
-        stored = (
-            f"{self.path}/data/{folder}/{name}"
-            for folder in self._files.names("data")
-            for name in self._files.names(f"data/{folder}")
-        )
-        return [path for path in stored if path not in live] + old_versions
+        files, live = self._files, {self._location(*piece) for piece in self.version().pieces()}
+
+        def described(name: str, retired: bool, dated_by: str) -> Leftover:
+            return Leftover(f"{self.path}/{name}", retired, files.modified(dated_by), files.size(name))
+
+        found = [described(f"versions/{name}", True, f"versions/{name}") for name in files.names("versions")[:-2]]
+        for folder in (f"data/{name}" for name in files.names("data")):
+            unused = [name for part in files.names(folder) if (name := f"{folder}/{part}") not in live]
+            if unused and files.has(marker := f"{folder}/{_RETIRED}"):
+                # The folder may have been committed only after ``live`` was read.
+                live = {self._location(*piece) for piece in self.version().pieces()}
+                found += [described(name, True, marker) for name in unused if name not in live]
+            else:
+                found += [described(name, False, name) for name in unused]
+        return found
 
     def _location(self, folder: str, day: date) -> str:
-        return f"{self.path}/data/{folder}/{self.partition_column}={day}"
+        return f"data/{folder}/{self.partition_column}={day}"
 
     def _scan(self, pieces: Iterable[Piece]) -> DataFrame:
+        """Spark takes the partition column and ``shard`` from the paths, whichever write folder they lie in."""
+        paths = sorted(f"{self.path}/{self._location(*piece)}" for piece in pieces)
+        reader = self.spark.read.schema(record(self.schema, **{self.partition_column: DateType()}, shard=IntegerType()))
+        if paths:
+            reader = reader.options(basePath=f"{self.path}/data", ignoreInvalidPartitionPaths=True)
         with holding(self.spark, _LISTING_SETTINGS):
-            return self.spark.read.schema(self.schema).parquet(*sorted(self._location(*piece) for piece in pieces))
+            return reader.parquet(*paths)
 
     def _publish(self, version: Version) -> bool:
         """A thousand version files share a folder, so the newest is found quickly even after years."""
@@ -238,6 +311,11 @@ class PartitionedTable:
         return self._files.publish_text(f"versions/{thousand:09d}/{rest:03d}.json", version.to_json())
 
 
+def partition_name(first_day: Column) -> Column:
+    """A partition is named after its first day; the week that begins before the year 1, after that year's first."""
+    return F.greatest(first_day, F.expr(f"DATE '{date.min}'"))
+
+
 def rows_between(source: PartitionedTable | DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
     """The rows with ``start <= column < end`` of a stored table or of any other input."""
     if isinstance(source, PartitionedTable):
@@ -249,9 +327,13 @@ def _following(current: Version, staged: Staged | None, dropped: set[Piece], mar
     left = {day: [name for name in names if (name, day) not in dropped] for day, names in current.partitions.items()}
     partitions = {day: folders for day, folders in left.items() if folders}
     kept = set().union(*partitions.values())
-    arrivals = {folder: latest for folder, latest in current.arrivals.items() if folder in kept}
-    if staged:
-        partitions |= {day: [*partitions.get(day, ()), staged.folder] for day in staged.partitions}
-        if staged.latest_arrival is not None:
-            arrivals[staged.folder] = staged.latest_arrival
-    return Version(current.number + 1, partitions, arrivals, {**current.marks, **marks})
+    staged = staged or Staged("", (), {}, {}, current.shards)
+    partitions |= {day: [*partitions.get(day, ()), staged.folder] for day in staged.partitions}
+
+    def latest(known: Mapping[str, int], column: str) -> dict[str, int]:
+        added = {staged.folder: staged.latest[column]} if column in staged.latest else {}
+        return {folder: time for folder, time in known.items() if folder in kept} | added
+
+    arrivals, loads = latest(current.arrivals, "ingest_time"), latest(current.loads, LOAD_STAMP)
+    all_marks = {**current.marks, **marks, **staged.stamp}
+    return Version(current.number + 1, partitions, arrivals, all_marks, loads, staged.shards)

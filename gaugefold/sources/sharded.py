@@ -1,54 +1,60 @@
-"""Tables distributed alike by sensor id, as Spark's bucketed tables.
+"""Write-once copies distributed alike by sensor id, as Spark's bucketed tables.
 
-Aggregates and joins on ``sensor_id`` over such tables need no shuffle, because one task reads one
-shard of each. That is also their weakness: the shard of a flooding id is one task's work.
+Aggregates by ``sensor_id`` and ``spread`` over such tables need no shuffle at any size, because one task
+reads one shard. ``spread`` is 0, except that it deals the rows of a flooding id out over all shards.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from gaugefold.functions.shards import shard_of
+from gaugefold.schemas import record
 from gaugefold.session import holding
 from gaugefold.sources.files import WRITE_SETTINGS, Folder, balanced_by, parquet_options
 
-# Spark ends the name of a bucket's file with its number, as in part-00003-<id>_00017.c000.parquet.
-_SHARD_IN_FILE_NAME = r"_(\d+)\.c\d+[^/]*$"
-_SHARD_BYTES_PER_TASK = 1024**3
+SHARD_KEY = ("sensor_id", "spread")
+_SHARD_COUNT_FILE = "_shards"
 
 
 def _scratch_name() -> str:
     return f"gaugefold_{uuid.uuid4().hex}"
 
 
+def _with_spread(rows: DataFrame, shards: int) -> DataFrame:
+    """An id floods if it has more rows than a shard's share. Fewer ids than there are shards can."""
+    flooding = rows.groupBy("sensor_id").count().where(F.col("count") * shards > rows.count())
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(4 * shards)).cast("int")
+    marked = rows.join(F.broadcast(flooding), "sensor_id", "left")
+    return marked.select(*rows.columns, F.when(F.col("count").isNull(), 0).otherwise(lot).alias("spread"))
+
+
 class ShardedTable:
     """A folder of bucketed files. It is entered in the catalog only while being written or opened."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, shards: int):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.shards = shards
 
-    def write(self, rows: DataFrame) -> None:
-        """Fill the new table. Rebalancing lets many tasks write the shard of a flooding id."""
-        name = _scratch_name()
-        arranged = balanced_by(rows.withColumn("shard", shard_of(self.shards)), "shard").drop("shard")
-        writer = arranged.write.bucketBy(self.shards, "sensor_id").sortBy("sensor_id", "sensed_time")
+    def write(self, rows: DataFrame, shards: int) -> None:
+        """Fill the new table. Its number of shards is stored last, so an unfinished table cannot be opened."""
+        name, spread = _scratch_name(), _with_spread(rows, shards)
+        arranged = balanced_by(spread.withColumn("shard", shard_of(shards, *SHARD_KEY)), "shard").drop("shard")
+        writer = arranged.write.bucketBy(shards, *SHARD_KEY).sortBy("sensor_id", "sensed_time")
         with holding(self.spark, WRITE_SETTINGS):
             writer.saveAsTable(name, format="parquet", path=self.path, **parquet_options())
         self._forget(name)
+        Folder(self.spark, self.path).publish_text(_SHARD_COUNT_FILE, str(shards))
 
-    def read(self, task_bytes: int = _SHARD_BYTES_PER_TASK) -> DataFrame:
-        """The rows, shard by shard; in ordinary splits if a shard is larger than ``task_bytes``."""
-        if Folder(self.spark, self.path).size() > task_bytes and self.largest_shard() > task_bytes:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        name = _scratch_name()
+    def read(self) -> DataFrame:
+        """The rows with their ``spread``, shard by shard."""
+        name, shards = _scratch_name(), int(Folder(self.spark, self.path).read_text(_SHARD_COUNT_FILE))
         self.spark.sql(
-            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY (sensor_id) INTO {self.shards} BUCKETS LOCATION :path",
+            f"CREATE TABLE {name} ({record(self.schema, spread=IntegerType()).toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(SHARD_KEY)}) INTO {shards} BUCKETS LOCATION :path",
             args={"path": self.path},
         )
         try:
@@ -56,12 +62,6 @@ class ShardedTable:
         finally:
             self._forget(name)
 
-    def largest_shard(self) -> int:
-        """Its size in bytes, from the file listing alone."""
-        files = self.spark.read.format("binaryFile").load(self.path)
-        shards = files.groupBy(F.regexp_extract("path", _SHARD_IN_FILE_NAME, 1)).agg(F.sum("length").alias("size"))
-        return shards.agg(F.zeroifnull(F.max("size"))).first()[0]
-
     def _forget(self, name: str) -> None:
         """Remove the catalog entry. The table is external, so its files stay."""
         self.spark.sql(f"DROP TABLE {name}")

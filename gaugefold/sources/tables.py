@@ -1,11 +1,8 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugefold import schemas
-from gaugefold.session import prepare_for_wide_rows
-from gaugefold.sources.files import row_groups
 
 INPUT_SCHEMAS = {
     "sensors": schemas.RAW,
@@ -21,13 +18,6 @@ INPUT_SCHEMAS = {
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
 }
 
-# What spreads a table evenly, while keeping together the rows that are aggregated together.
-_SPREAD_BY = {
-    "sensors": ("sensor_id", "unix_seconds(ingest_time) div 3600"),
-    "landing_lines": schemas.LINE_KEY,
-    "chart_series": ("series_id",),
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies, as a file or a folder of files."""
@@ -36,18 +26,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which saves Spark a job to infer it."""
-    prepare_for_wide_rows(spark)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for a job whose work on each row far outweighs reading it.
-
-    A table with so few row groups that most cores would sit idle is shuffled over all of them
-    first. A table of any real size is left as it is.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    files, enough = rows.inputFiles(), cores // 4 + 1
-    if len(files) >= enough or sum(row_groups(spark, path) for path in files) >= enough:
-        return rows
-    return rows.repartition(cores, *map(F.expr, _SPREAD_BY[name]))

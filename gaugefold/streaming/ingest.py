@@ -1,7 +1,7 @@
 """Continuous loading.
 
 Copies and corrections may come any time later, so no watermark could bound the state of these jobs.
-They keep none: each batch is compared with the stored partitions that it falls into.
+They keep none: each batch is compared with the stored rows of its own minutes and names.
 """
 
 from datetime import timedelta
@@ -18,6 +18,7 @@ from gaugefold.plans.ingest import (
     checked_changes,
     checked_lines,
     load_messages,
+    not_quarantined,
     quarantine_changes,
     store_lines,
     with_origin,
@@ -26,7 +27,7 @@ from gaugefold.plans.warehouse import Warehouse
 from gaugefold.schemas import LINE_KEY, MESSAGE_KEY, SECONDS
 from gaugefold.session import cached, side_by_side
 from gaugefold.sources.csv_lines import located_text, numbered_lines
-from gaugefold.sources.merging import append_missing, merge_into
+from gaugefold.sources.merging import append_missing, merge_into, stored_near
 from gaugefold.sources.partitioned import Marks
 from gaugefold.sources.synthetic import synthetic_messages
 from gaugefold.streaming.sinks import Queries, start_batches
@@ -36,10 +37,11 @@ _LOAD_COUNTS = ("loaded_lines", "rejected_lines", "reading_count", "reading_sum"
 
 def _unseen(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     """The checked lines that neither the raw table nor the quarantine holds."""
-    if warehouse.raw.version().partitions:
-        loaded = warehouse.raw.read(warehouse.raw.partitions_of(accepted(checked)))
-        checked = checked.join(loaded.select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    return checked.join(warehouse.rejected_lines.read().select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    unseen = not_quarantined(warehouse, checked) if warehouse.rejected_lines.version().partitions else checked
+    if (base := warehouse.raw.version()).partitions:
+        loaded, _ = stored_near(warehouse.raw, accepted(checked), base)
+        unseen = unseen.join(loaded.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    return unseen
 
 
 def _load_and_record(warehouse: Warehouse, lines: DataFrame, receipt: Marks) -> None:
@@ -80,19 +82,18 @@ def load_record(warehouse: Warehouse) -> DataFrame:
     return warehouse.file_loads.read().groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _LOAD_COUNTS))
 
 
-def _keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return newest_changes(stored.unionByName(batch))
-
-
 def start_change_follower(warehouse: Warehouse, changes: DataFrame, every: timedelta | None = None) -> Queries:
-    """Keep the newest version of every message on the change feed, in whatever order they come."""
+    """Keep the newest version of every message on the change feed, in whatever order they come.
+
+    A batch only appends its versions, and reads none; the table lets the newest win when it is read.
+    """
 
     def store(batch: DataFrame, receipt: Marks) -> None:
         with cached(checked_changes(batch)) as checked:
             side_by_side(
                 batch.sparkSession,
                 lambda: quarantine_changes(warehouse, checked),
-                lambda: merge_into(warehouse.newest_messages, newest_changes(accepted(checked)), _keep_newest, receipt),
+                lambda: warehouse.newest_messages.append(newest_changes(accepted(checked)), receipt),
             )
 
     return [start_batches(changes, warehouse.checkpoint("change_follower"), store, every)]

@@ -3,10 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugefold.session import holding
+from gaugefold.session import WIDE_ROWS, holding
 from gaugefold.sources.files import Folder, NewFolder, shared_root, write_parquet
 from gaugefold.streaming.sinks import Queries, wait_for
 
@@ -17,24 +16,9 @@ _PLAIN_BATCH_BYTES = 1024**3
 
 
 def batches_for(spark: SparkSession, path: str, windowed: bool) -> int:
-    """How many batches the archive at ``path`` must be cut into for this cluster."""
+    """How many batches to cut the archive at ``path`` into for this cluster: two, and more as it grows."""
     per_core = _WINDOWED_BATCH_BYTES if windowed else _PLAIN_BATCH_BYTES
-    return 1 + Folder(spark, path).size() // (per_core * spark.sparkContext.defaultParallelism)
-
-
-def _as_glob(path: str) -> str:
-    """A file stream must be given a folder or a pattern, and a table may be a single file."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/{{{name}}}"
-
-
-def _cut_by_arrival(rows: DataFrame, arrival: str, pieces: int, path: str) -> None:
-    """Write the rows into ``piece=<n>`` folders of similar size that follow each other in time."""
-    micros = F.unix_micros(arrival)
-    shares = [piece / pieces for piece in range(1, pieces)]
-    ends = sorted(set(rows.agg(F.percentile_approx(micros, shares)).first()[0] or [0]))
-    later = F.filter(F.lit(ends), lambda end: end < micros)
-    write_parquet(rows.withColumn("piece", F.format_string("%09d", F.size(later))), path, "piece")
+    return 2 + Folder(spark, path).size() // (per_core * spark.sparkContext.defaultParallelism)
 
 
 def replay(
@@ -47,24 +31,16 @@ def replay(
 ) -> None:
     """Run the job that ``start`` starts over the Parquet table at ``path``, to its end.
 
-    The table is cut along its ``arrival`` column into ``batches`` of similar size, and the job is
-    stopped after each and resumed from its checkpoint. A single batch is read where it lies.
+    An archive has no order, so it is first sorted by its ``arrival`` column into a file per batch and
+    core. One stream then takes those files in order, and they are removed when it has ended.
     """
-    cores = spark.sparkContext.defaultParallelism
-
-    def run(files: str) -> None:
-        # A stream keeps the partition count it starts with, and each partition has state to save.
-        with holding(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            queries = start(spark.readStream.schema(schema).parquet(files))
-        wait_for(queries)
-
-    if batches == 1:
-        run(_as_glob(path))
-        return
-    folder = NewFolder(spark, shared_root(spark), "replay")
-    _cut_by_arrival(spark.read.schema(schema).parquet(path), arrival, batches, f"{folder.path}/waiting")
-    for piece in folder.names("waiting"):
-        arrived = f"arrived/{piece.replace('=', '-')}"
-        folder.move(f"waiting/{piece}", arrived)
-        run(f"{folder.path}/arrived/*")
-        folder.remove(arrived)
+    cores, folder = spark.sparkContext.defaultParallelism, NewFolder(spark, shared_root(spark), "replay")
+    inbox = f"{folder.path}/inbox"
+    write_parquet(spark.read.schema(schema).parquet(path).repartitionByRange(batches * cores, arrival), inbox)
+    files = folder.date_by_name("inbox")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", -(-len(files) // batches)).parquet(inbox)
+    # A stream keeps the settings it starts with, and each of its partitions has state to save.
+    with holding(spark, {"spark.sql.shuffle.partitions": str(cores), **WIDE_ROWS}):
+        queries = start(stream)
+    wait_for(queries)
+    folder.remove("inbox")

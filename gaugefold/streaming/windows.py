@@ -11,42 +11,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugefold.functions.times import DAY, EPOCH, HOUR, MINUTE, WEEK, between, from_micros, shifted
+from gaugefold.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK, from_micros, shifted
 from gaugefold.functions.totals import reading_totals, rollup_totals, rollup_values
 from gaugefold.operators.downsample import thin_hours
 from gaugefold.operators.points import minute_bids
 from gaugefold.operators.rollup import require_aligned
+from gaugefold.operators.schedule import ALLOWED_DELAY, is_on_time
 from gaugefold.plans.rollups import cascade_jobs
-from gaugefold.plans.warehouse import Warehouse
+from gaugefold.plans.warehouse import HOURLY_CHARTS, MINUTE_ROLLUP, ROLLUP_CHAIN, Warehouse
 from gaugefold.schemas import SENSOR
 from gaugefold.session import cached
 from gaugefold.sources.partitioned import Marks
 from gaugefold.streaming.sinks import Queries, append_closed, start_batches
 
-ALLOWED_DELAY = timedelta(minutes=10)
-
-# The names under which the jobs keep their checkpoints and the messages they set aside.
-MINUTE_ROLLUP, ROLLUP_CHAIN, HOURLY_CHARTS = "minute_rollup", "rollup_chain", "hourly_charts"
+# Spark's watermark starts at 1970 and would drop anything older. So the streams see all times this much
+# later, which is whole weeks to keep every window in its place, and long enough for the year 1.
+_AHEAD = timedelta(weeks=103_000)
 
 
 def _duration(length: timedelta) -> str:
     return f"{length // timedelta(seconds=1)} seconds"
 
 
-def _is_on_time(delay: timedelta) -> Column:
-    """A watermark starts at the epoch, so nothing sensed before it can be on time."""
-    is_prompt = F.col("ingest_time").between(F.col("sensed_time"), shifted("sensed_time", delay))
-    return is_prompt & between("sensed_time", EPOCH, None)
-
-
 def _on_time(messages: DataFrame, delay: timedelta) -> DataFrame:
-    return messages.where(_is_on_time(delay)).withWatermark("sensed_time", _duration(delay))
+    moved = {name: shifted(name, _AHEAD) for name in ("sensed_time", "ingest_time")}
+    return messages.where(is_on_time(delay)).withColumns(moved).withWatermark("sensed_time", _duration(delay))
 
 
 def _set_aside(
     warehouse: Warehouse, job: str, messages: DataFrame, delay: timedelta, every: timedelta | None
 ) -> StreamingQuery:
-    others = messages.where(~_is_on_time(delay))
+    others = messages.where(~is_on_time(delay))
     return start_batches(others, warehouse.checkpoint(f"{job}_set_aside"), warehouse.set_aside(job).append, every)
 
 
@@ -56,7 +51,7 @@ def _minute_windows(on_time: DataFrame) -> DataFrame:
 
 
 def _dated(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("sensed_time", F.col("window.start"))
+    return windows.withColumn("sensed_time", shifted("window.start", -_AHEAD))
 
 
 def start_minute_rollup(
@@ -98,7 +93,7 @@ def start_rollup_chain(
         is_midnight = F.col("count").isNotNull()
         with cached(closed):
             has_rows, last_midnight = closed.agg(
-                F.count("*") > 0, F.unix_micros(F.max(F.when(is_midnight, F.col("window.end"))))
+                F.count("*") > 0, F.unix_micros(F.max(F.when(is_midnight, shifted("window.end", -_AHEAD))))
             ).first()
             if has_rows:
                 warehouse.rollups[HOUR].append(require_aligned(_dated(closed.where(~is_midnight)), HOUR), receipt)
@@ -127,7 +122,9 @@ def start_hourly_charts(
     bids = minute_bids(_on_time(messages, delay), F.window("sensed_time", _duration(HOUR.length))).drop("window")
 
     def store(closed: DataFrame, receipt: Marks) -> None:
-        append_closed(warehouse.chart_points, thin_hours(closed, threshold), receipt)
+        first_second = F.col("first_second") - _AHEAD // SECOND.length
+        moved_back = closed.withColumns({"hour_start": shifted("hour_start", -_AHEAD), "first_second": first_second})
+        append_closed(warehouse.chart_points, thin_hours(moved_back, threshold), receipt)
 
     return [
         start_batches(bids, warehouse.checkpoint(job), store, every),

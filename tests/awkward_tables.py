@@ -8,7 +8,7 @@ from itertools import product
 
 from gaugefold.functions.times import RANGE_BOUNDS, utc
 from tests.rows import message, number, rollup_row
-from tests.wire_cases import BODIES, LINES, body
+from tests.wire_cases import BODIES, LINES, body, not_one_object
 
 FLOODING = (1, "TP-0")
 SENSORS = [
@@ -64,6 +64,9 @@ def _messages(chance: random.Random) -> list[tuple]:
     times += [(utc("1969-12-31 23:59:30.5"), EDGES[2]), (utc("1890-03-01"), EDGES[3]), (utc("2031-01-01"), EDGES[3])]
     rows = [message(sensed, _readings(chance), ingested, chance.choice(SENSORS)) for sensed, ingested in times]
 
+    reset_clocks = ("1969-12-31 15:00", "0001-01-01")
+    rows += [message(sensed, [1, 2], utc(sensed) + 30 * TICK, SENSORS[1]) for sensed in reset_clocks]
+
     saturday_night = utc("2024-12-28 23:20")
     for _ in range(400):
         sensed = saturday_night + chance.randrange(100) * MINUTE + chance.choice([0, 0, 0, 20.5]) * MINUTE / 60
@@ -78,7 +81,7 @@ def _messages(chance: random.Random) -> list[tuple]:
 
 
 def _history(chance: random.Random, start: str, step: timedelta, count: int) -> list[tuple]:
-    rows = [rollup_row("1969-12-31", 1, 0, 2)]
+    rows = [rollup_row("1969-12-31", 1, 0, 2), rollup_row("0001-01-01", 3, 2, 4)]
     for sensor, slot in product(SENSORS[:5], range(count)):
         for _ in range(chance.choice([1, 2, 3] if sensor == FLOODING else [0, 1, 1, 1])):
             if sensor == FLOODING or slot % 100 > slot // 100 + 4:
@@ -120,7 +123,9 @@ def _changes(messages: list[tuple]) -> list[tuple]:
     contested = next(row for row in reversed(messages) if row[:2] == FLOODING)
     for change_id, nudge in ((100, TICK), (101, TICK), (102, -DAY)):
         text = body(str(change_id), name='"TP-0"', sensed=f'"{contested[2].isoformat()}"')
-        rows.append((change_id, FLOODING[0], "west", written + nudge, text))
+        rows.append((change_id, FLOODING[0], ("west", "east")[change_id % 2], written + nudge, text))
+    forged = not_one_object(body("9", name='"TP-0"', sensed=f'"{contested[2].isoformat()}"'))
+    rows += [(200 + n, FLOODING[0], "north", written + DAY, text) for n, text in enumerate(forged)]
     return rows + rows[::3]
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gaugefold.plans.warehouse import Warehouse
+from gaugefold.session import WIDE_ROWS
 from tests import awkward_tables
 from tests.rows import write_tables
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **WIDE_ROWS,
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def plant_dir() -> str:
     """Tables that look like a real plant's."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Small hand-made rows and the tables made from them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -60,3 +61,20 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 def data_files(folder: str) -> dict[str, int]:
     """Every Parquet file below a folder, with the time it was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells, after the block, how many input rows all its Spark stages have read."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return int(context.dagScheduler().nextStageId())
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    first = next_stage()
+    yield total
+    stages = range(first, next_stage())

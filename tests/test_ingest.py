@@ -1,11 +1,12 @@
 """Parsing the wire formats, and loads that can be repeated."""
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from gaugefold.functions.times import HOUR, utc
+from gaugefold.functions.times import HOUR, MINUTE, utc
 from gaugefold.plans import ingest
 from gaugefold.schemas import CHANGE_FEED, LANDED_LINES, MASTER, RAW, RAW_ARRAYS, SECONDS
 from gaugefold.session import holding
@@ -63,6 +64,24 @@ def test_change_readings_are_rounded_as_written_not_as_doubles(spark):
     assert (sensed, readings[:3]) == (utc("2024-12-29 13:32"), [Decimal("1.0001"), 1, Decimal("-1.0001")])
 
 
+def test_change_readings_with_an_exponent_or_very_many_digits_are_rounded_exactly(spark):
+    texts = [body("1.000049999999999999999e0", "null", "1e-999999999"), body(f"1.00004{'9' * 50}", "null", "0")]
+    assert [row[0][:3] for row in tuples(parse_changes(feed(spark, texts)), "readings")] == [[1, None, 0]] * 2
+
+
+def test_a_stopped_or_repeated_delivery_ends_in_the_same_hours_and_spares_other_days(spark, warehouse):
+    ingest.load_and_roll_up(warehouse, landed(spark, [line("1"), line("2", sensed="2024-12-29 13:32:00+00")]))
+    tables = warehouse.raw, warehouse.rollups[MINUTE], warehouse.rollups[HOUR]
+    other_day = [table.read([date(2024, 12, 27)]).inputFiles() for table in tables]
+    newer, older = feed(spark, [body("9")], utc("2025-01-02")), feed(spark, ["junk", body("8")], utc("2025-01-01"))
+    with crashing_commit("hour"), pytest.raises(Crash):
+        ingest.merge_and_roll_up(warehouse, newer)
+    for changes in (newer, older):
+        ingest.merge_and_roll_up(warehouse, changes)
+    assert tuples(warehouse.rollups[HOUR].read(), "avg_value") == [(1,), (9,)]
+    assert [table.read([date(2024, 12, 27)]).inputFiles() for table in tables] == other_day
+
+
 @pytest.mark.parametrize("failing_table", ["raw", "rejected_lines"])
 def test_loading_the_same_lines_again_adds_only_what_a_failure_left_out(warehouse, lines, failing_table):
     with crashing_commit(failing_table), pytest.raises(Crash):

@@ -178,7 +178,7 @@ def test_faults_in_unseen_messages_are_found_and_named(spark):
 
 def test_an_outage_is_a_fault_even_if_it_fills_most_of_the_history(spark):
     rows = [message(START + timedelta(minutes=n), range(60) if n < 1 else []) for n in range(10)]
-    scored = tuples(faults.scored_against_own_past(frame(spark, rows, RAW)), "sensed_time", "fault_kind")
+    scored = tuples(faults.scored_against_themselves(frame(spark, rows, RAW)), "sensed_time", "fault_kind")
     assert [kind for _, kind in scored] == [None] + ["dropout"] * 9
 
 

@@ -41,6 +41,9 @@ STATEMENTS = {
     rollups.late_rows_report: rollups_sql.LATE_MESSAGES,
     rollups.legacy_schedule_loss: rollups_sql.SCHEDULE_REACH,
     rollups.rollup_backfill: rollups_sql.BACKFILLED_HOURS,
+    rollups.legacy_timetable_tables: rollups_sql.LEGACY_TIMETABLE,
+    rollups.rollup_as_files_land: rollups_sql.MINUTES_BY_DELIVERY,
+    rollups.rollup_backfill_cascade: rollups_sql.REPAIRED_CASCADE,
     rollups.rollup_hour_upsert: rollups_sql.WEIGHTED_HOURS,
     rollups.rollup_minute_arrays: rollups_sql.ARRAY_MINUTES,
     rollups.rollup_average_drift: rollups_sql.AVERAGE_DRIFT,
@@ -50,6 +53,7 @@ STATEMENTS = {
     ingest.ingest_csv_files: ingest_sql.LOADED_LINES,
     ingest.ingest_csv_quarantine: ingest_sql.QUARANTINED_LINES,
     ingest.ingest_change_feed_merge: ingest_sql.MERGED_MESSAGES,
+    ingest.change_feed_to_rollups: ingest_sql.HOURS_AFTER_CHANGES,
     ingest.load_raw_partitioned: ingest_sql.DAILY_CONTENTS,
     ingest.export_csv: ingest_sql.EXPORTED_LINES,
     ingest.files_to_hour_rollup: ingest_sql.HOURS_FROM_FILES,
@@ -65,6 +69,7 @@ STATEMENTS = {
     charts.lttb_shape_error: charts_sql.SHAPE_ERRORS,
     charts.lttb_fit_threshold: charts_sql.FITTED_THRESHOLDS,
     charts.lttb_hourly: charts_sql.HOURLY_POINTS,
+    charts.lttb_backfill: charts_sql.REDRAWN_POINTS,
     charts.lttb_full_history: charts_sql.OVERVIEW_POINTS,
     charts.lttb_dashboard_charts: charts_sql.REQUESTED_CHARTS,
     storage.partition_calendar: storage_sql.DAY_CALENDAR,
@@ -73,6 +78,8 @@ STATEMENTS = {
     storage.retention_drop: storage_sql.RETAINED_DAYS,
     storage.sizing_report: storage_sql.SIZING_CONTENTS,
     storage.layout_size_compare: storage_sql.LAYOUT_CONTENTS,
+    storage.warehouse_scale_out: storage_sql.SCALED_OUT_CONTENTS,
+    storage.warehouse_reclaim_space: storage_sql.RECLAIMED_CONTENTS,
     storage.colocated_sensor_inventory: storage_sql.SENSOR_INVENTORY,
     quality.raw_quality_report: quality_sql.RAW_QUALITY,
     quality.rollup_constraint_check: quality_sql.ROLLUP_VIOLATIONS,
@@ -105,7 +112,7 @@ STATEMENTS = {
     models.baseline_sigma_clipped: models_sql.CLIPPED_BASELINES,
     models.sensor_drift_trend: models_sql.DRIFT_LINES,
 }
-MEASURED_COLUMNS = ("stored_bytes", "size_text")
+MEASURED_COLUMNS = ("stored_bytes", "size_text", "shard", "files_before", "files_after", "bytes_before", "bytes_after")
 
 
 @pytest.fixture(scope="module")

@@ -3,24 +3,30 @@
 import re
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugefold.functions.times import utc
+from gaugefold.functions.times import DAY, utc
+from gaugefold.operators import dashboard
 from gaugefold.operators.combine import join_lookup
+from gaugefold.operators.dashboard import grain_series, range_summaries, thinned_charts
 from gaugefold.operators.downsample import overview_chart_points
 from gaugefold.operators.master import master_names
 from gaugefold.operators.rollup import minute_rollup
 from gaugefold.operators.trends import daily_percentiles
+from gaugefold.plans.backfill import rebuild_hours
+from gaugefold.plans.ingest import load_messages
+from gaugefold.plans.views import create_views
 from gaugefold.queries import charts, dashboards, models, quality, rollups
-from gaugefold.schemas import RAW
+from gaugefold.schemas import DASHBOARD_REQUESTS, RAW, ROLLUP
 from gaugefold.session import holding
 from gaugefold.sources.partitioned import PartitionedTable, rows_between
-from gaugefold.sources.sharded import ShardedTable
+from gaugefold.sources.sharded import SHARD_KEY, ShardedTable
 from gaugefold.sources.synthetic import synthetic_master, synthetic_messages
 from gaugefold.sources.tables import read_table
-from tests.rows import data_files, tuples
+from tests.rows import data_files, frame, message, rollup_row, tuples
 
 START = utc("2025-01-01")
 LARGEST_METHOD_THE_JVM_COMPILES = 8000
@@ -114,14 +120,46 @@ def test_a_large_day_is_written_by_many_tasks(spark, two_hours, tmp_path):
     assert len(data_files(str(tmp_path))) >= 4
 
 
-def test_sharded_tables_need_no_shuffle_unless_a_shard_is_too_large_for_one_task(spark, two_hours, tmp_path, plan):
-    left, right = (ShardedTable(spark, str(tmp_path / name), RAW, shards=4) for name in ("left", "right"))
-    left.write(two_hours)
-    right.write(two_hours)
-    by_shard, by_split = (
-        left.read(limit).groupBy("sensor_id").count().join(right.read(limit).hint("merge"), "sensor_id")
-        for limit in (10**9, 1000)
-    )
-    assert "Exchange" not in plan(by_shard) and "Exchange" in plan(by_split)
-    assert tuples(by_shard) == tuples(by_split)
+def test_sharded_tables_reopen_whole_need_no_shuffle_and_split_a_flooding_id(spark, two_hours, tmp_path, plan):
+    flooded = two_hours.withColumn("sensor_id", F.greatest("sensor_id", F.lit(25)))
+    for name in ("left", "right"):
+        ShardedTable(spark, str(tmp_path / name), RAW).write(flooded, shards=8)
+    left, right = (ShardedTable(spark, str(tmp_path / name), RAW).read() for name in ("left", "right"))
+    joined = left.groupBy(*SHARD_KEY).count().join(right.hint("merge"), list(SHARD_KEY))
+    assert "Exchange" not in plan(joined)
+    shards = joined.groupBy(F.spark_partition_id()).count()
+    assert sum(rows for _, rows in tuples(shards)) == 6000 and max(rows for _, rows in tuples(shards)) < 1500
     assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
+
+
+@pytest.mark.parametrize(
+    ("answer", "table"),
+    [(range_summaries, "sensors"), (grain_series, "minute_history"), (thinned_charts, "minute_history")],
+)
+def test_the_requested_names_and_times_reach_every_scan_of_a_dashboard(spark, plant_dir, plan, answer, table):
+    requests = frame(spark, [(1, "TP-0", START, START + timedelta(hours=1), "[)", 10)], DASHBOARD_REQUESTS)
+    filters = re.findall("PushedFilters: .*", plan(answer(requests, read_table(spark, plant_dir, table)), "formatted"))
+    wanted = ("EqualTo(sensor_name,TP-0)", "GreaterThanOrEqual(sensed_time", "LessThanOrEqual(sensed_time")
+    assert filters and all(part in pushed for pushed in filters for part in wanted)
+
+
+def test_a_stray_old_row_adds_one_page_to_an_open_request(spark):
+    rows = frame(spark, [rollup_row(time, 1) for time in ("1970-01-01", "2025-01-01", "2025-01-02")], ROLLUP)
+    spans = dashboard._spans(frame(spark, [(1, "TP-7", None, None, "[)", 10)], DASHBOARD_REQUESTS), rows)
+    assert spans.select(F.size(dashboard._pages(DAY.micros))).first()[0] == 3
+
+
+def test_a_backfill_of_hours_scans_only_its_days(spark, plant_dir, warehouse, plan):
+    with patch.object(PartitionedTable, "stage", autospec=True, side_effect=PartitionedTable.stage) as stage:
+        rebuild_hours(warehouse, read_table(spark, plant_dir, "sensors"), [START.date()])
+    written = plan(stage.call_args.args[1], "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sensed_time.*LessThanOrEqual\(sensed_time", written)
+
+
+def test_a_query_for_one_day_of_a_view_filters_partitions(spark, warehouse, plan):
+    for number, day in enumerate(("2025-01-01", "2025-01-02")):
+        load_messages(warehouse, frame(spark, [message(day)], RAW), {"load": number})
+    create_views(warehouse)
+    one_day = spark.sql("SELECT * FROM sensors WHERE sensed_date = '2025-01-02'")
+    assert one_day.count() == 1
+    assert re.search(r"PartitionFilters: .*sensed_date.* = 2025-01-02", plan(one_day, "formatted"))

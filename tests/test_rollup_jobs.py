@@ -4,14 +4,17 @@ from datetime import date, timedelta
 
 import pytest
 
-from gaugefold.functions.times import DAY, HOUR, MINUTE, ROLLUP_GRAINS, WEEK, utc
+from gaugefold.functions.times import DAY, HOUR, MICROSECOND, MINUTE, ROLLUP_GRAINS, WEEK, between, utc
+from gaugefold.operators.downsample import hourly_chart_points
 from gaugefold.operators.rollup import coarsen, hour_rollup, hour_totals, minute_rollup, require_aligned
 from gaugefold.operators.rules import LegacyRules, StandardRules
-from gaugefold.operators.schedule import RUN_DELAYS, scheduled_hours
+from gaugefold.operators.schedule import RUN_DELAYS, legacy_timetable_rows, schedule_reach, scheduled_hours
+from gaugefold.plans.backfill import backfill
 from gaugefold.plans.charts import chart_closed_hours
 from gaugefold.plans.ingest import load_messages
-from gaugefold.plans.rollups import RollupJob, RunBeforeMark, backfill, cascade_jobs, merge_hour_totals, run_cascade
+from gaugefold.plans.rollups import RollupJob, RunBeforeMark, cascade_jobs, merge_hour_totals, run_cascade
 from gaugefold.plans.upkeep import drop_expired
+from gaugefold.plans.warehouse import Warehouse
 from gaugefold.schemas import MASTER, RAW, ROLLUP
 from gaugefold.sources.partitioned import ConcurrentChange
 from gaugefold.sources.synthetic import synthetic_messages
@@ -190,3 +193,63 @@ def test_each_closed_hour_is_charted_once(warehouse, messages):
         chart_closed_hours(warehouse, utc(as_of), threshold=3)
         counts.append(warehouse.chart_points.read().count())
     assert counts == [0, 3, 3, 5]
+
+
+def test_messages_loaded_behind_the_mark_count_once_and_a_plain_backfill_finds_them(spark, tmp_path, messages):
+    def at(time):
+        return Warehouse(spark, str(tmp_path), clock=lambda: time)
+
+    def live(warehouse, rows, number):
+        load_messages(warehouse, rows, {"load": number})
+        run_cascade(warehouse, warehouse.clock() + MINUTE.length)
+        chart_closed_hours(warehouse, warehouse.clock())
+        return backfill(warehouse)
+
+    live(at(MONDAY), messages, 1)
+    warehouse = at(MONDAY + HOUR.length)
+    other_days = [table.read([date(2025, 1, 4)]) for table in (warehouse.rollups[HOUR], warehouse.chart_points)]
+    late = frame(spark, [message("2025-01-03 10:05", [50]), message("2025-01-03 10:06", [7], "2031-01-01")], RAW)
+    assert live(warehouse, late, 2) == [date(2025, 1, 3)]
+    run_cascade(warehouse, utc("2032-01-01"))
+    assert backfill(warehouse) == []
+
+    everything = messages.union(late)
+    days = coarsen(hour_rollup(everything), DAY)
+    in_one_go = (minute_rollup(everything), hour_rollup(everything), days, coarsen(days, WEEK))
+    assert contents(warehouse) == [tuples(rows) for rows in in_one_go]
+    assert tuples(warehouse.chart_points.read()) == tuples(hourly_chart_points(everything))
+    for table, before in zip((warehouse.rollups[HOUR], warehouse.chart_points), other_days):
+        assert table.read([date(2025, 1, 4)]).inputFiles() == before.inputFiles()
+
+
+@pytest.mark.parametrize("rule_sets", [(LegacyRules, StandardRules), (StandardRules, LegacyRules)])
+def test_a_change_of_rules_neither_doubles_nor_skips_a_message(spark, warehouse, rule_sets):
+    messages = frame(spark, [message("2025-01-03 10:00", [1], "2025-01-03 10:01:05")], RAW)
+    for rules, as_of in zip(rule_sets, ("2025-01-03 10:01:30", "2025-02-01")):
+        run_cascade(warehouse, utc(as_of), messages, rules)
+    assert [len(rows) for rows in contents(warehouse)] == [1, 1, 1, 1]
+
+
+def test_the_legacy_timetable_in_one_pass_equals_its_runs_one_by_one(spark, warehouse):
+    start = utc("2025-01-05 23:59")
+    arrivals = [
+        ("2025-01-04 10:00", "2025-01-04 10:01:05"),
+        ("2025-01-05 23:58", "2025-01-05 23:59:05"),
+        ("2025-01-06 00:00:30", "2025-01-06 00:01"),
+        ("2025-01-06 00:01", "2025-01-06 00:02"),
+        ("2025-01-06 01:00", "2025-01-06 01:01"),
+    ]
+    messages = frame(spark, [message(sensed, [n], ingested) for n, (sensed, ingested) in enumerate(arrivals)], RAW)
+    # The runs that matter: each one that finds a row, and the one before it, which sets its lower bound.
+    runs = [("00:00", MINUTE), ("00:01", MINUTE), ("00:01", HOUR), ("00:02", MINUTE), ("00:10", DAY)]
+    runs += [("01:00", MINUTE), ("01:01", MINUTE), ("01:01", HOUR), ("02:00", WEEK)]
+    for time, grain in [(start, MINUTE), *((utc(f"2025-01-06 {time}"), grain) for time, grain in runs)]:
+        arrived = messages.where(between("ingest_time", None, time + MICROSECOND))
+        cascade_jobs(warehouse, arrived, LegacyRules)[ROLLUP_GRAINS.index(grain)].run(time)
+
+    rows = messages
+    for grain, stored in zip(ROLLUP_GRAINS, tables := contents(warehouse)):
+        rows = legacy_timetable_rows(rows, grain, start)
+        assert tuples(rows, *ROLLUP.names) == stored
+    reached = schedule_reach(messages, start).groupBy().sum(*(f"in_legacy_{grain.name}" for grain in ROLLUP_GRAINS))
+    assert list(reached.first()) == [len(stored) for stored in tables] == [4, 3, 2, 2]

@@ -1,20 +1,26 @@
 """Changes to stored tables take effect whole or not at all, and reads touch only what they need."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gaugefold.functions.shards import shard_of
 from gaugefold.functions.times import LAST_INSTANT, WEEK, utc
+from gaugefold.plans import upkeep
+from gaugefold.plans.ingest import with_origin
 from gaugefold.plans.sizing import compare_layouts, sizing_run
-from gaugefold.plans.upkeep import compress_old, drop_expired
+from gaugefold.plans.upkeep import compress_old, distribute, drop_expired, merge_small_writes, tend
+from gaugefold.plans.warehouse import Warehouse
 from gaugefold.schemas import MASTER, RAW
+from gaugefold.session import WIDE_ROWS
 from gaugefold.sources.by_name import NameOrderedCopy
 from gaugefold.sources.files import work_folder
 from gaugefold.sources.partitioned import ConcurrentChange, PartitionedTable, Version
 from gaugefold.sources.snapshots import SnapshotTable
+from gaugefold.sources.tables import read_table
 from tests.failures import Crash, crashing_commit
 from tests.rows import data_files, frame, message, tuples
 
@@ -47,10 +53,11 @@ def test_rows_lie_sorted_in_one_folder_per_utc_day(table):
     assert stored.metadata.row_group(0).column(RAW.names.index("ingest_time")).statistics.has_min_max
 
 
-def test_staged_rows_are_invisible_and_listed_as_leftovers(spark, table):
+def test_staged_rows_are_invisible_and_listed_as_leftovers_that_are_not_retired(spark, table):
     staged = table.stage(frame(spark, TEN_DAYS[:1], RAW))
     assert tuples(reopened(table).read()) == sorted(TEN_DAYS)
-    assert table.leftovers() == [f"{table.path}/data/{staged.folder}/sensed_date=2025-01-01"]
+    (leftover,) = table.leftovers()
+    assert (leftover.path, leftover.retired) == (f"{table.path}/data/{staged.folder}/sensed_date=2025-01-01", False)
 
 
 def test_an_append_with_a_mark_already_reached_is_skipped(spark, table):
@@ -137,7 +144,83 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(table):
     drop_expired(later_run, AS_OF, timedelta(days=7))
     assert later_run.read().count() == len(TEN_DAYS) - 4
     assert data_files(table.path) == before
-    assert [path.split("=")[1] for path in later_run.leftovers()] == ["2025-01-01", "2025-01-02"]
+    leftovers = later_run.leftovers()
+    assert [leftover.path.split("=")[1] for leftover in leftovers] == ["2025-01-01", "2025-01-02"]
+    assert all(retired and size >= bytes_below(path) > 0 for path, retired, _, size in leftovers)
+    assert all(timedelta() <= datetime.now(UTC) - leftover.since < timedelta(hours=1) for leftover in leftovers)
+
+
+def test_small_writes_are_merged_but_an_open_day_only_when_it_has_many(spark, table, monkeypatch):
+    monkeypatch.setattr(upkeep, "MOST_SMALL_WRITES", 2)
+    closed, open_day, added = date(2025, 1, 9), date(2025, 1, 10), []
+
+    def folders_after_writes(count: int) -> list[int]:
+        for _ in range(count):
+            added.extend(rows := [message(f"{day} 13:00", [len(added)]) for day in (closed, open_day)])
+            table.append(frame(spark, rows, RAW))
+        merge_small_writes(table, AS_OF + timedelta(hours=14))
+        return [len(table.version().partitions[day]) for day in (closed, open_day)]
+
+    assert [folders_after_writes(count) for count in (1, 1, 3)] == [[1, 2], [1, 1], [1, 2]]
+    assert tuples(table.read()) == sorted(TEN_DAYS + added)
+    assert len(data_files(table.path)) == len(table.read().inputFiles()) == 11
+
+
+def test_upkeep_spares_a_write_in_progress_and_then_finds_nothing_to_do(spark, table):
+    table.append(frame(spark, TEN_DAYS, RAW))
+    base, running = table.version(), table.stage(frame(spark, TEN_DAYS[-1:], RAW))
+    done = tend(table, AS_OF, timedelta(days=7))
+    assert {action: len(days) for action, days in done.items()} == {"dropped": 2, "compressed": 2, "merged": 5}
+    assert [leftover.retired for leftover in table.leftovers()] == [False]
+    table.commit(base, running)
+    files = data_files(table.path)
+    assert not any(tend(reopened(table), AS_OF, timedelta(days=7)).values()) and data_files(table.path) == files
+    assert tuples(table.read()) == sorted(2 * TEN_DAYS[4:] + TEN_DAYS[-1:])
+
+
+FLEET = [message("2025-01-01", [n], sensor=(n, f"TP-{n}")) for n in range(12)]
+
+
+def test_a_distributed_table_keeps_its_shard_count_through_appends_stops_and_reopening(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), RAW)
+    distribute(table, 2)
+    reopened(table).append(frame(spark, FLEET, RAW))
+    with crashing_commit("table"), pytest.raises(Crash):
+        distribute(reopened(table), 4)
+    assert (table.version().shards, tuples(table.read())) == (2, FLEET)
+    distribute(reopened(table), 4)
+    reopened(table).append(frame(spark, FLEET, RAW))
+    assert tuples(table.read()) == sorted(2 * FLEET)
+    assert table.read_located().where(F.col("shard") == shard_of(4)).count() == 2 * len(FLEET)
+
+    # Deliberately ruin every file that does not hold the id.
+    for path in data_files(table.path):
+        if 5 not in pq.ParquetFile(path).read()["sensor_id"].to_pylist():
+            Path(path).write_bytes(b"not parquet")
+    assert tuples(reopened(table).read_sensor(5)) == 2 * [FLEET[5]]
+
+
+def test_rows_written_for_another_shard_count_are_refused(spark, tmp_path):
+    table, rows = PartitionedTable(spark, str(tmp_path), RAW), frame(spark, FLEET, RAW)
+    base, undistributed = table.version(), table.stage(rows)
+    distribute(table, 2)
+    with pytest.raises(ConcurrentChange, match="shards"):
+        table.commit(base, undistributed)
+    base, redistributed = table.version(), table.stage(table.read(), shards=3)
+    table.append(rows)
+    with pytest.raises(ConcurrentChange, match="shards"):
+        table.commit(base, redistributed)
+
+
+def test_load_stamps_rise_even_if_the_clock_stands_and_an_overtaken_load_is_refused(spark, tmp_path):
+    raw, rows = Warehouse(spark, str(tmp_path), clock=lambda: AS_OF).raw, with_origin(frame(spark, FLEET[:1], RAW))
+    base, slow = raw.version(), raw.stage(rows)
+    for _ in range(2):
+        raw.append(rows)
+    with pytest.raises(ConcurrentChange, match="loaded_at"):
+        raw.commit(base, slow)
+    compress_old(raw, AS_OF)
+    assert tuples(raw.read(), "loaded_at") == [(AS_OF,), (AS_OF + timedelta(microseconds=1),)]
 
 
 def test_a_failed_snapshot_leaves_the_last_one_in_force(spark, tmp_path):
@@ -178,3 +261,12 @@ def test_each_layout_is_measured_on_its_own_copy(spark, tmp_path):
 
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert Path(work_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_reading_and_writing_leave_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    for setting in WIDE_ROWS:
+        session.conf.unset(setting)
+    before = session.conf.getAll
+    Warehouse(session, str(tmp_path)).raw.append(with_origin(read_table(session, awkward_dir, "sensors").limit(1)))
+    assert session.conf.getAll == before

@@ -4,6 +4,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -12,15 +13,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import TimestampType
 
 from gaugefold.functions.times import DAY, EPOCH, MINUTE, WEEK, utc
+from gaugefold.plans.backfill import backfill_streamed
 from gaugefold.plans.ingest import load_messages
-from gaugefold.plans.rollups import backfill_streamed
+from gaugefold.plans.upkeep import compress_old
 from gaugefold.queries import ingest_sql, streams, streams_sql
-from gaugefold.schemas import CHANGE_FEED, MASTER, RAW, record
+from gaugefold.schemas import CHANGE_FEED, LANDED_LINES, MASTER, RAW, record
+from gaugefold.sources.synthetic import synthetic_messages
 from gaugefold.streaming import alerts, ingest, windows
 from gaugefold.streaming.sinks import wait_for
 from tests.comparing import assert_matches_sql
 from tests.failures import crashing_commits
-from tests.rows import arrow_table, frame, message, rollup_row, tuples
+from tests.rows import arrow_table, data_files, frame, message, rollup_row, rows_read, tuples
 from tests.wire_cases import body, line
 
 # Each streaming query with its statement and a table whose commit the job is made to die at.
@@ -88,7 +91,7 @@ def deliver(spark, warehouse, tmp_path):
 
 def test_a_minute_waits_for_the_watermark_and_untimely_messages_are_set_aside(warehouse, deliver):
     too_late = message("2025-01-01 10:00", [99], "2025-01-01 10:10:01")
-    untimely = [message("1969-12-31"), too_late, message("2030-01-01", [99], "2025-01-01")]
+    untimely = [message("1969-12-31", [99], "2025-01-01"), too_late, message("2030-01-01", [99], "2025-01-01")]
     deliver(windows.start_minute_rollup, [message("2025-01-01 10:00", [1]), message("2025-01-01 10:10:59"), *untimely])
     assert warehouse.rollups[MINUTE].read().isEmpty()
     just_in_time = message("2025-01-01 10:00:59", [3], "2025-01-01 10:10:59")
@@ -114,10 +117,20 @@ def test_days_and_weeks_close_even_if_no_hour_ends_with_them_and_can_be_backfill
     assert tuples(warehouse.rollups[WEEK].read()) == [rollup_row("2024-12-29", 1, 1, 1)]
 
     load_messages(warehouse, frame(spark, first + second, RAW), {"load": 1})
-    assert backfill_streamed(warehouse, warehouse.set_aside(windows.ROLLUP_CHAIN), EPOCH) == [date(2025, 1, 2)]
+    assert backfill_streamed(warehouse, EPOCH) == [date(2025, 1, 2)]
     assert tuples(warehouse.rollups[WEEK].read()) == [rollup_row("2024-12-29", 2, 1, 3)]
 
 
+def test_streamed_minutes_and_charts_are_backfilled_as_far_as_they_have_closed(spark, warehouse, deliver):
+    late = [message("2025-01-02 10:00", [None, 3], "2025-01-03"), message("2025-01-02 11:25", [9], "2025-01-03")]
+    rows = [message("2025-01-02 10:00", [1]), *late, message("2025-01-02 11:30")]
+    jobs = (windows.start_minute_rollup, windows.start_hourly_charts, ingest.start_resend_filter)
+    deliver(lambda *given: [query for start in jobs for query in start(*given)], rows)
+    assert backfill_streamed(warehouse) == [date(2025, 1, 2)]
+    assert tuples(warehouse.rollups[MINUTE].read()) == [rollup_row("2025-01-02 10:00", 2, 1, 3)]
+    assert tuples(warehouse.chart_points.read(), "reading") == [(1,), (3,)]
+
+
 def test_a_silence_alert_opens_once_and_closes_on_return(warehouse, deliver):
     def hear(time, sensor_id):
         deliver(alerts.start_silence_watch, [message("2025-01-01", [], f"2025-01-01 {time}", (sensor_id, "TP"))])
@@ -134,6 +147,37 @@ def test_an_older_change_that_arrives_later_does_not_win(warehouse, deliver):
         change = (change_id, 7, "east", utc(f"2025-01-0{day}"), body(str(change_id)))
         deliver(ingest.start_change_follower, [change], CHANGE_FEED)
     assert tuples(warehouse.newest_messages.read(), "change_id") == [(1,)]
+    compress_old(warehouse.newest_messages, utc("2025-02-01"))
+    assert tuples(warehouse.newest_messages.read_located(), "change_id") == [(1,)]
+
+
+def test_a_change_neither_reads_nor_rewrites_its_stored_day(warehouse, deliver):
+    deliver(ingest.start_change_follower, [(n, n, "east", utc("2025-01-01"), body("1")) for n in range(50)], CHANGE_FEED)
+    # Deliberately ruin the stored files, so that any read of them would fail.
+    for path in data_files(warehouse.newest_messages.path):
+        Path(path).write_bytes(b"not parquet")
+    stored = set(warehouse.newest_messages.read().inputFiles())
+    deliver(ingest.start_change_follower, [(99, 7, "east", utc("2025-01-02"), body("2"))], CHANGE_FEED)
+    (added,) = set(warehouse.newest_messages.read().inputFiles()) ^ stored
+    assert pq.ParquetFile(added).metadata.num_rows == 1
+
+
+@pytest.mark.parametrize(
+    ("start", "row", "schema"),
+    [
+        (ingest.start_resend_filter, message("2024-12-27 14:53", sensor=(7, "TP-7")), RAW),
+        (ingest.start_line_loader, ("gw/1.csv", 1, utc("2024-12-28"), line("1")), LANDED_LINES),
+    ],
+    ids=["messages", "lines"],
+)
+def test_one_new_row_reads_only_a_page_of_its_large_day(spark, warehouse, deliver, start, row, schema):
+    master = frame(spark, [(n, f"TP-{n}") for n in range(100)], MASTER)
+    load_messages(warehouse, synthetic_messages(master, utc("2024-12-27 14:00"), utc("2024-12-27 16:00")), {"day": 1})
+    stored = set(warehouse.raw.read().inputFiles())
+    with rows_read(spark) as read:
+        deliver(start, [row], schema)
+    assert read() < 12_000 / 4
+    assert stored < set(warehouse.raw.read().inputFiles()) and warehouse.raw.read().count() == 12_001
 
 
 def test_a_resend_months_later_is_dropped_but_a_correction_stays(warehouse, deliver):
