@@ -7,6 +7,7 @@ two documents open each; those walk on together, until a source's last two are r
 """
 
 from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -22,6 +23,8 @@ from gaugefold.operators.combine import union_all
 from gaugefold.sources.files import materialized
 
 _DECIDED_WITHIN = 1e-9
+# A unit with more than this share of its block's open words cannot be balanced by two others.
+_OUTSIZED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -139,28 +142,47 @@ def _walk(block: pa.Table) -> pa.Table:
 def flight(chances: list[float], words: list[int], rows: list[int], random: np.random.Generator) -> list[int]:
     """Move ``chances`` to 0 or 1 in place, keeping both totals and every expectation. Returns the units left open.
 
-    Units come largest first. Each step takes the two largest open ones and the smallest, so the large
-    ones are decided while there are still others to make up for them.
+    Units come largest first, and the large ones are decided while there are still others to make up for
+    them. An outsized unit moves against all others at once. After those, three units at a time are enough:
+    the two largest open ones and the smallest.
     """
     waiting = deque(unit for unit, chance in enumerate(chances) if 0 < chance < 1)
+    while len(waiting) > 2 and (direction := _against_all(waiting, chances, words, rows)):
+        _step(chances, dict(zip(waiting, direction)), random)
+        waiting = deque(unit for unit in waiting if 0 < chances[unit] < 1)
     while len(waiting) > 2:
         a, b, c = waiting.popleft(), waiting.popleft(), waiting.pop()
         # The cross product of the two constraints spans their null space, unless they are parallel.
         cross = [words[i] * rows[j] - words[j] * rows[i] for i, j in ((b, c), (c, a), (a, b))]
-        direction = cross if any(cross) else (rows[b], -rows[a], 0)
-        moving = [(unit, slope) for unit, slope in zip((a, b, c), direction) if slope]
-        forward = min(((slope > 0) - chances[unit]) / slope for unit, slope in moving)
-        backward = min((chances[unit] - (slope < 0)) / slope for unit, slope in moving)
-        step = forward if random.random() * (forward + backward) < backward else -backward
-        for unit, slope in moving:
-            chance = chances[unit] + step * slope
-            chances[unit] = chance if _DECIDED_WITHIN < chance < 1 - _DECIDED_WITHIN else float(round(chance))
+        _step(chances, dict(zip((a, b, c), cross if any(cross) else (rows[b], -rows[a]))), random)
         waiting.extendleft(unit for unit in (b, a) if 0 < chances[unit] < 1)
         if 0 < chances[c] < 1:
             waiting.append(c)
     return list(waiting)
 
 
+def _against_all(units: Sequence[int], chances: list[float], words: list[int], rows: list[int]) -> list[float]:
+    """A balanced direction that raises the first unit and spreads the cost; none unless that unit is outsized."""
+    amounts = np.array([(words[unit], rows[unit]) for unit in units], float).T
+    if amounts[0, 0] <= _OUTSIZED_SHARE * amounts[0].sum():
+        return []
+    amounts /= amounts[:, :1]
+    leeway = np.sqrt([chances[unit] * (1 - chances[unit]) for unit in units])[1:]
+    direction = np.r_[1, -leeway * np.linalg.lstsq(amounts[:, 1:] * leeway, amounts[:, 0])[0]]
+    return direction.tolist() if np.allclose(amounts @ direction, 0, atol=1e-12) else []
+
+
+def _step(chances: list[float], direction: Mapping[int, float], random: np.random.Generator) -> None:
+    """Go forward or backward until a chance is 0 or 1, with odds that leave every expectation as it is."""
+    moving = [(unit, slope) for unit, slope in direction.items() if slope]
+    forward = min(((slope > 0) - chances[unit]) / slope for unit, slope in moving)
+    backward = min((chances[unit] - (slope < 0)) / slope for unit, slope in moving)
+    length = forward if random.random() * (forward + backward) < backward else -backward
+    for unit, slope in moving:
+        chance = chances[unit] + length * slope
+        chances[unit] = chance if _DECIDED_WITHIN < chance < 1 - _DECIDED_WITHIN else float(round(chance))
+
+
 def landing(chances: list[float], words: list[int], rows: list[int], still_open: list[int]) -> None:
     """Round the last open chances in place, to the outcome nearest in words and then in documents."""
 

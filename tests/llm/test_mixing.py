@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gaugefold.llm import joins
+from gaugefold.llm import joins, mixing
 from gaugefold.llm.mixing import Mix, cyclic_weights, flight, landing, mix_sources, plan_mix
 from gaugefold.llm.ordering import numbered
 from gaugefold.llm.queries import source_mix
@@ -47,7 +47,9 @@ def assert_meets_targets(plan: list, rows: list[tuple]) -> None:
         assert abs(sum(row.copies for row in members) - len(members) * target / max(sizes[source], 1)) <= 3
 
 
-def test_the_flight_keeps_both_totals_and_every_chance():
+@pytest.mark.parametrize("outsized_share", [0.02, 1])
+def test_the_flight_keeps_both_totals_and_every_chance(monkeypatch, outsized_share):
+    monkeypatch.setattr(mixing, "_OUTSIZED_SHARE", outsized_share)
     sizes, rows, random_numbers = [90, 50, 50, 50, 21, 8, 3, 0], [1, 2, 1, 1, 1, 3, 1, 1], np.random.default_rng(0)
     start, outcomes = [0.3, 0.3, 0.9, 0.5, 0.1, 0.3, 1.0, 0.6], []
     for _ in range(3000):
@@ -59,6 +61,12 @@ def test_the_flight_keeps_both_totals_and_every_chance():
     np.testing.assert_allclose(np.mean(outcomes, axis=0), start, atol=0.03)
 
 
+def test_an_outsized_document_is_not_left_for_the_landing():
+    sizes = [5000, *range(1000, 0, -20)]
+    for seed in range(20):
+        assert 0 not in flight([0.45] * len(sizes), sizes, [1] * len(sizes), np.random.default_rng(seed))
+
+
 def test_the_landing_takes_the_outcome_nearest_in_words():
     chances = [1.0, 0.4, 0.45]
     landing(chances, [5, 100, 90], [1, 1, 1], [1, 2])
@@ -95,11 +103,12 @@ def test_odd_documents_are_repeated_as_planned(odd_docs, monkeypatch, broadcast_
 def test_a_source_without_a_weight_gets_nothing(spark):
     docs = documents(spark, [document(n, "a b", source="ab"[n % 2]) for n in range(20)])
     weights = spark.createDataFrame(pa.table({"source": ["a", "absent"], "weight": [1, 5]}))
-    assert counted(plan_mix(docs, weights, Mix(share=0.75)), "source", "copies") == {("a", 1): 5, ("a", 2): 5, ("b", 0): 10}
+    plan = plan_mix(docs, weights, Mix(share=0.75))
+    assert counted(plan, "source", "copies") == {("a", 1): 5, ("a", 2): 5, ("b", 0): 10}
 
 
 def test_keys_are_numbered_by_code_point_across_ranges(spark):
-    keys = [*(f"{n:x}" for n in range(3000)), "", "Z", "￿", "😀", '"\\']
+    keys = [*(f"{n:x}" for n in range(3000)), "", "Z", "\uffff", "😀", '"\\']
     found = numbered(spark.createDataFrame(pa.table({"source": [None, *keys]})), "source").orderBy("position").collect()
     assert found == [(key, position) for position, key in enumerate([*sorted(keys), None])]
 
