@@ -33,7 +33,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1: one minus the edit distance of two fingerprints' letters over the longer one's length.
 
     Letters are compared at each block size that both have, and the best counts; with none it is 0.
-    Equal fingerprints give 1, and a null one counts as that of the empty text.
+    Equal fingerprints give 1 and unrelated ones about 0.1. A null one counts as that of the empty text.
     """
     return arrow_function(_likenesses, "double")(*(F.coalesce(side, F.lit(_OF_NO_TEXT)) for side in (one, other)))
 

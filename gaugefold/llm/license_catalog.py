@@ -42,7 +42,7 @@ SENTENCES = {
     "rights_reserved": r"\ball rights reserved\b",
     "mit_grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "mit_notice": r"\babove copyright notice and this permission notice .{0,40}shall be included in all copies\b",
-    "isc_grant": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "isc_grant": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose\b",
     "bsd_grant": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
     "bsd_source": r"\bredistributions of source code must retain the above copyright notice\b",
     "bsd_binary": r"\bredistributions in binary form must reproduce the above copyright notice\b",
@@ -90,11 +90,13 @@ class Rule(NamedTuple):
     sentences: str
 
 
+_BSD_START = "rights_reserved? bsd_grant bsd_source bsd_binary"
+
 # Each rule uses up the sentences it matches, so the longer notices come before those they contain.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
-    Rule("BSD-3-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
-    Rule("BSD-2-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_START} bsd_advertising bsd_endorsement"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_START} bsd_endorsement"),
+    Rule("BSD-2-Clause", "permissive", _BSD_START),
     Rule("MIT", "permissive", "rights_reserved? mit_grant mit_notice as_is?"),
     Rule("MIT-0", "permissive", "mit_grant as_is"),
     Rule("ISC", "permissive", "rights_reserved? isc_grant as_is"),

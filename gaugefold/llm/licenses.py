@@ -83,8 +83,8 @@ def _matching_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
     """Each rule in turn replaces the identifiers it matches by its licence. One sentence of prose may intervene."""
 
     def pattern(rule: Rule) -> str:
-        steps = (f"(?: {name.rstrip('?')}\\b(?: {PROSE}\\b)?){'?' * name.endswith('?')}" for name in rule.sentences.split())
-        return "".join(steps)
+        steps = (step.partition("?") for step in rule.sentences.split())
+        return "".join(rf"(?: {name}\b(?: {PROSE}\b)?){optional}" for name, optional, _ in steps)
 
     def apply(rest: Column, rule: Column) -> Column:
         return F.regexp_replace(rest, rule[0], rule[1])

@@ -106,7 +106,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
     """The documents, with their classes so far, that share a bucket with a follower of another class."""
-    classed = with_roots(followers.select("bucket", "doc_id", F.col("doc_id").alias("class_id")), components, "class_id")
+    classed = with_roots(followers.selectExpr("bucket", "doc_id", "doc_id AS class_id"), components, "class_id")
     mixed = classed.groupBy("bucket").agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
     return join_lookup(classed, mixed, ["bucket"]).select("doc_id", "class_id").distinct()
 

@@ -177,4 +177,5 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def listed(spans: Column) -> Column:
     """Spans as one text of ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")

@@ -6,7 +6,8 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scores AS (
-    SELECT asked.vec_id AS query_id, found.vec_id, CAST(list_inner_product(asked.vector, found.vector) AS BIGINT) AS score
+    SELECT asked.vec_id AS query_id, found.vec_id,
+        CAST(list_inner_product(asked.vector, found.vector) AS BIGINT) AS score
     FROM vectors AS asked JOIN vectors AS found ON asked.vec_id % 20 = 0 AND asked.vec_id != found.vec_id
 )
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,

@@ -56,7 +56,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, search: Search
 
     Each block of queries meets each block of candidates in one task, so neither side has to fit in memory.
     """
-    queries, candidates = (side.groupBy("vec_id").agg(F.min("vector").alias("vector")) for side in (queries, candidates))
+    least_vector = F.min("vector").alias("vector")
+    queries, candidates = (side.groupBy("vec_id").agg(least_vector) for side in (queries, candidates))
     query_blocks = queries.count() // search.query_block + 1
     candidate_blocks = candidates.count() // search.candidate_block + 1
 
@@ -120,7 +121,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, search: Search) -> pa.
         best[rows], best_ids[rows] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_ids, order, 1)
 
     filled = best != _NO_SCORE
-    return pa.table({"query_id": query_ids.repeat(filled.sum(axis=1)), "vec_id": best_ids[filled], "score": best[filled]})
+    asking = query_ids.repeat(filled.sum(axis=1))
+    return pa.table({"query_id": asking, "vec_id": best_ids[filled], "score": best[filled]})
 
 
 def _exact_scores(asked: np.ndarray, stored: np.ndarray, open_pairs: np.ndarray) -> np.ndarray:

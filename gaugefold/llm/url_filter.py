@@ -37,7 +37,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     pattern = F.concat_ws("/", F.array_join(_host_labels("pattern"), "."), _path_segments("pattern"))
     strength = F.array_position(F.lit(list(ACTIONS)), F.lower("action"))
     usable = entries.where((F.size(_host_labels("pattern")) > 0) & (strength > 0) & F.col("listed_at").isNotNull())
-    dated = usable.groupBy("list_name", pattern.alias("pattern"), F.col("listed_at").cast("timestamp").alias("valid_from"))
+    valid_from = F.col("listed_at").cast("timestamp").alias("valid_from")
+    dated = usable.groupBy("list_name", pattern.alias("pattern"), valid_from)
     changes = dated.agg(F.max(strength).cast("int").alias("strength")).select(
         F.struct("list_name", "pattern").alias("subject"),
         F.shiftright(F.unix_micros("valid_from"), _ABOUT_A_DAY).alias("day"),
@@ -78,7 +79,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 def _host_labels(url: str) -> Column:
     """The parts of the host between its dots. An IP address has no parent domains and is one part."""
     host = F.lower(F.regexp_extract(url, _URL, 1))
-    return F.filter(F.when(host.rlike(_ADDRESS), F.array(host)).otherwise(F.split(host, r"\.")), lambda x: ~x.isin("", "*"))
+    labels = F.when(host.rlike(_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))
+    return F.filter(labels, lambda label: ~label.isin("", "*"))
 
 
 def _path_segments(url: str) -> Column:

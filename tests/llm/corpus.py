@@ -42,7 +42,7 @@ ODD_ROWS = [
     document(5, LONG_TEXT),
     document(6, prose(40, 2)),
     document(6, prose(40, 2)),
-    document(7, "Grüße 温度 🌡️   \x00 é <|endoftext|>", "de", ""),
+    document(7, "Grüße 温度 🌡️\u00a0\u2028 \x00 e\u0301 <|endoftext|>", "de", ""),
     document(-(2**62), "12345 !!! ???", source="books"),
     document(None, prose(30, 3)),
     (None,) * 5,

@@ -14,13 +14,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gaugefold.llm.bpe import SPLIT_PATTERN, BytePairCodec, encode_by_halves, encode_documents, merge_pairs, tokenizer_file
+from gaugefold.llm.bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    encode_by_halves,
+    encode_documents,
+    merge_pairs,
+    tokenizer_file,
+)
 from gaugefold.llm.queries import RANKS_FILE, bpe_round_trip
 from gaugefold.llm.texts import Texts, WordCache
 from tests.llm.corpus import ODD_ROWS, counted
 
-AWKWARD_PARTS = [*"as'd1.!_é温😀 \n\t\r\x0b\x1c\x7f\x85\xa0   　​", "  ", "\n\n", "'ll", "'re"]
+AWKWARD_PARTS = [*"as'd1.!_é温😀 \n\t\r\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000\u200b", "  ", "\n\n", "'ll", "'re"]
 awkward_texts = st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=25).map("".join), min_size=1, max_size=8)
+vocabularies = st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25)
 
 
 def library_encoding(name: str) -> tiktoken.Encoding:
@@ -43,7 +51,7 @@ def plain_merging(data: bytes, ranks: dict) -> tuple:
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", max_size=60), st.integers(1, 5))
+@given(vocabularies, st.text("ab", max_size=60), st.integers(1, 5))
 def test_halving_and_joining_gives_the_plain_merges_for_any_vocabulary(vocabulary, text, leaf_bytes):
     ranks = {token.encode(): rank for rank, token in enumerate(vocabulary)}
     found = encode_by_halves(text.encode(), partial(merge_pairs, ranks=ranks), leaf_bytes)
@@ -78,7 +86,7 @@ def test_odd_documents_go_there_and_back(spark, odd_docs, no_docs):
     assert encode_documents(no_docs, codec).isEmpty()
     # Deliberately not UTF-8.
     broken = codec.decode(codec.encode(F.unhex(F.lit("61FF")).cast("string"))).cast("string")
-    assert spark.range(1).select(broken).first()[0] == "a�"
+    assert spark.range(1).select(broken).first()[0] == "a\ufffd"
 
 
 def test_the_digests_of_a_corpus(spark, plant_dir, corpus):

@@ -67,4 +67,5 @@ def test_odd_and_no_documents_get_through(spark, stage_results, tmp_path, rows,
 def test_the_later_stages_take_null_texts_too(spark, odd_docs):
     masked = corpus_pipeline.mask_private_spans(spark, odd_docs, "")
     assert Counter(masked.collect()) == Counter(odd_docs.collect())
-    assert_encodes(corpus_pipeline.encode_to_ids(spark, odd_docs, "").toArrow().to_pylist(), odd_docs.toArrow().to_pylist())
+    encoded = corpus_pipeline.encode_to_ids(spark, odd_docs, "")
+    assert_encodes(encoded.toArrow().to_pylist(), odd_docs.toArrow().to_pylist())

@@ -16,6 +16,9 @@ from gaugefold.llm.texts import ODD, Texts, scrambled
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, document, documents, prose
 from tests.llm.test_near_duplicates import edit_distance
 
+# Unrelated sequences over 64 letters can be aligned in about a tenth of their places.
+BY_CHANCE = 0.1
+
 
 def polynomial(data: bytes) -> int:
     value = 0
@@ -44,7 +47,8 @@ def likenesses(spark, pairs) -> list[float]:
 
 def test_fingerprints_are_those_of_hashing_each_text_alone(spark, no_docs):
     rows = [row for row in ODD_ROWS if row[1] != LONG_TEXT]
-    rows += [document(100 + n, prose(n * n, n)) for n in range(25)] + [document(200, "ab " * 900), document(201, "a" * 999)]
+    rows += [document(100 + n, prose(n * n, n)) for n in range(25)]
+    rows += [document(200, "ab " * 900), document(201, "a" * 999)]
     docs = documents(spark, rows)
     found = fingerprint_documents(docs.withColumn("fingerprint", docs["doc_id"]))
     assert counted(found, "doc_id", "fingerprint") == Counter((row[0], plain_fingerprint(row[1])) for row in rows)
@@ -66,7 +70,7 @@ def test_likeness_is_on_average_the_share_that_was_left_unchanged(spark):
 
     pairs = [pair for seed in range(30) for pair in versions(prose(2000, seed), prose(2000, 100 + seed))]
     means = np.reshape(likenesses(spark, pairs), (30, -1)).mean(axis=0)
-    assert means[0] == 1 and means[1:] == pytest.approx([1, 0.75, 0.5, 0], abs=0.06)
+    assert means[0] == 1 and means[1:] == pytest.approx([1, 0.75, 0.5, BY_CHANCE], abs=0.06)
 
 
 def test_the_end_of_a_long_text_counts_and_far_block_sizes_do_not_compare(spark):

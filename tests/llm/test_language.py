@@ -18,7 +18,8 @@ def cyrillic(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [document(n, prose(60, n)) for n in range(40)] + [document(n, cyrillic(prose(60, n)), "ru") for n in range(4)]
+    rows = [document(n, prose(60, n)) for n in range(40)]
+    rows += [document(n, cyrillic(prose(60, n)), "ru") for n in range(4)]
     return train_language_model(documents(spark, rows), QUICK)
 
 
@@ -55,8 +56,8 @@ def test_every_byte_of_a_long_text_counts_alike(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(odd_docs, no_docs, model):
-    found = identify_languages(odd_docs, model)
-    assert counted(found.where("lang_pred = 'und'"), "doc_id", "score") == {(n, 0): 1 for n in (1, 2, 3, -(2**62), None)}
+    unnamed = identify_languages(odd_docs, model).where("lang_pred = 'und'")
+    assert counted(unnamed, "doc_id", "score") == {(n, 0): 1 for n in (1, 2, 3, -(2**62), None)}
     kept = keep_recognised(odd_docs, model)
     assert kept.columns == odd_docs.columns
     assert counted(kept, "doc_id") == {(4,): 1, (5,): 1, (6,): 2, (7,): 1, (None,): 1}

@@ -17,7 +17,7 @@ BINARY = "2. Redistributions in binary form must reproduce the above copyright n
 ADVERTISING = "3. All advertising materials mentioning features or use of this software must display a credit.\n"
 ENDORSEMENT = """4. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
-MIT_GRANT = " * Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software:\n *\n"
+MIT_GRANT = " * Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this work:\n *\n"
 MIT_NOTICE = " * The above copyright notice and this permission notice shall be included in\n * all copies.\n *\n"
 AS_IS = ' * THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """# This program is free software; you can redistribute it and/or modify it under the terms of

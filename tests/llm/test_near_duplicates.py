@@ -1,6 +1,7 @@
 """Order MinHash, banded alignment and the classes they lead to, against plain all-pairs versions."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -122,7 +123,7 @@ def test_one_row_of_each_class_of_odd_documents_stays(spark):
     docs = documents(spark, [*ODD_ROWS, document(8, edited(LONG_TEXT, 20, 1)), document(9, LONG_TEXT[:600_000])])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert counted(kept, "doc_id", "keep") == {(n, "extra"): 1 for n in (-(2**62), 1, 4, 5, 6, 7, 9)} | {(None, "extra"): 2}
+    assert counted(kept, "doc_id", "keep") == Counter((n, "extra") for n in (-(2**62), 1, 4, 5, 6, 7, 9, None, None))
 
 
 def test_no_documents_have_no_classes(no_docs):

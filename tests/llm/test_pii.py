@@ -53,13 +53,15 @@ def test_patterns_match_as_their_plain_definitions_do(text):
 
 def test_patterns_get_through_very_long_runs():
     text = f"{'a' * 10**6} {'1' * 10**6} {'0' * 9000}1.2.3.4 x@y.z_w@y.z"
-    assert [(kind, end - start) for kind, start, end in pattern_spans(text)] == [("email", 5), ("email", 6), ("ip", 9007)]
+    lengths = [(kind, end - start) for kind, start, end in pattern_spans(text)]
+    assert lengths == [("email", 5), ("email", 6), ("ip", 9007)]
 
 
 def random_field(seed: int, lengths: list[int]) -> tuple[Field, Chain]:
     random = np.random.default_rng(seed)
     field = Field(random.normal(0, 0.7, (5, 7, 3)) + [0.4, 0, 0], random.normal(0, 1, (3, 3)))
-    return field, Chain.of(random.integers(5, size=sum(lengths)), random.integers(1, 7, (5, 2)), np.cumsum([0, *lengths]))
+    forms, features = random.integers(5, size=sum(lengths)), random.integers(1, 7, (5, 2))
+    return field, Chain.of(forms, features, np.cumsum([0, *lengths]))
 
 
 def path_scores(field: Field, chain: Chain) -> dict[tuple, float]:
@@ -118,8 +120,8 @@ def test_personal_data_is_masked_and_look_alikes_are_not(spark, tagger):
         "was born on 1980-02-29 and published on 2020-01-31.": "was born on [BIRTH_DATE] and published on 2020-01-31.",
         f"{LONG_TEXT} Dr. Ada Example": f"{LONG_TEXT} Dr. [NAME]",
     }
-    clean = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "see commit 9f3a77c0"]
-    clean += ["A Long Headline In Title Case " * 20]
+    clean = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0."]
+    clean += ["see commit 9f3a77c0", "A Long Headline In Title Case " * 20]
     found = mask_personal_data(of_texts(spark, [*expected, *clean]), tagger).select("doc_id", "text").collect()
     assert [text for _, text in sorted(found)] == [*expected.values(), *clean]
 

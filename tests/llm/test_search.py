@@ -1,6 +1,7 @@
 """Pruned search against scoring every pair."""
 
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -24,7 +25,7 @@ def embeddings(spark, rows):
 def from_all_pairs(rows, query_ids, k: int) -> list[tuple]:
     vectors, found = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in rows}, []
     for query in sorted(query_ids):
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        scores = {other: sum(map(mul, vectors[query], vectors[other])) for other in vectors.keys() - {query}}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return found
@@ -38,7 +39,8 @@ def test_bounds_hold_and_tighten_from_coarse_to_fine():
 
 
 def test_few_pairs_of_smooth_vectors_are_scored_exactly(monkeypatch):
-    vectors, scored, exact_scores = np.random.default_rng(0).integers(-5, 6, (8000, 64)).cumsum(axis=1), [], search._exact_scores
+    vectors = np.random.default_rng(0).integers(-5, 6, (8000, 64)).cumsum(axis=1)
+    scored, exact_scores = [], search._exact_scores
 
     def counting(asked, stored, open_pairs):
         scored.append(open_pairs.sum())
@@ -58,7 +60,7 @@ def test_a_table_of_embeddings_against_its_statement(spark, plant_dir):
     assert sorted(map(tuple, nearest_embeddings(spark, plant_dir).collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("settings", [Search(), Search(k=3, segment_lengths=(5, 3), query_block=20, candidate_block=300)])
+@pytest.mark.parametrize("settings", [Search(), Search(3, (5, 3), query_block=20, candidate_block=300)])
 def test_ties_copies_and_extreme_vectors_in_any_blocks(spark, settings):
     random = np.random.default_rng(1)
     rows = [(n, [0.3] * 9 if n % 3 == 0 else random.uniform(-0.1, 0.1, 9).tolist()) for n in range(-10, 900)]
