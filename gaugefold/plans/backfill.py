@@ -87,7 +87,8 @@ def redraw_charts(warehouse: Warehouse, late: DataFrame, threshold: int = 120) -
     base = charts.version()
     late = _repairable(warehouse, late, base.time_mark(CHARTED_UNTIL) or _streamed_until(charts, base, HOUR))
     if days := _stored_days(warehouse, late):
-        hours, messages = sensor_hours(late), warehouse.raw.read(days).withColumn("hour_start", HOUR.start("sensed_time"))
+        hours = sensor_hours(late)
+        messages = warehouse.raw.read(days).withColumn("hour_start", HOUR.start("sensed_time"))
         redrawn = hourly_chart_points(join_lookup(messages, hours, SENSOR_HOUR, "left_semi"), threshold)
         others = join_lookup(charts.read(days, base), hours, SENSOR_HOUR, "left_anti")
         charts.commit(base, charts.stage(others.unionByName(redrawn)), drop=days)

@@ -134,20 +134,22 @@ def warehouse_scale_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reopened = Warehouse(spark, warehouse.root)
     place = [*SENSOR, F.col("sensed_date").alias("partition_date"), "shard"]
-    raw = reopened.raw.read_located().groupBy(*place).agg(F.count("*").alias("raw_rows"))
-    minutes = reopened.rollups[MINUTE].read_located().groupBy(*place).agg(F.count("*").alias("minute_rows"), *_extremes())
-    return raw.join(minutes, [*SENSOR, "partition_date", "shard"], "full")
+    raw, minutes = (table.read_located().groupBy(*place) for table in (reopened.raw, reopened.rollups[MINUTE]))
+    return raw.agg(F.count("*").alias("raw_rows")).join(
+        minutes.agg(F.count("*").alias("minute_rows"), *_extremes()), [*SENSOR, "partition_date", "shard"], "full"
+    )
 
 
 def _store_and_reclaim(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     opened = partial(PartitionedTable, spark, work_folder(spark, name), INPUT_SCHEMAS[name], own=OwnFolders())
     rows = read_table(spark, data_dir, name)
-    for first_hour in range(0, 24, 6):
-        opened().append(rows.where(hour_of_day("sensed_time").between(first_hour, first_hour + 5)), {"hour": first_hour})
+    for hour in range(0, 24, 6):
+        opened().append(rows.where(hour_of_day("sensed_time").between(hour, hour + 5)), {"first hour": hour})
 
     def measured(when: str, *aggregates: Column) -> DataFrame:
         both = upkeep.partition_counts(opened(), *aggregates).join(sizing.files_in_storage(opened()), day, "full")
-        return both.withColumnsRenamed({"row_count": f"rows_{when}", "files": f"files_{when}", "bytes": f"bytes_{when}"})
+        names = {"row_count": f"rows_{when}", "files": f"files_{when}", "bytes": f"bytes_{when}"}
+        return both.withColumnsRenamed(names)
 
     day, (count, total) = "partition_date", _value_totals(opened())
     before = materialized(measured("before"), "before-upkeep")

@@ -25,8 +25,8 @@ def _in_minutes(column: str, minutes: Sequence[int]) -> Column:
     """A few time ranges that cover the sorted minutes and leave out the widest gaps between them."""
     gaps = sorted(pairwise(minutes), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
     edges = sorted([*minutes[:1], *(edge for gap in gaps if gap[1] - gap[0] > 1 for edge in gap), *minutes[-1:]])
-    ranges = (around(column, first * MINUTE.micros, (last + 1) * MINUTE.micros - 1) for first, last in batched(edges, 2))
-    return reduce(or_, ranges, F.lit(False))
+    micros = ((first * MINUTE.micros, (last + 1) * MINUTE.micros - 1) for first, last in batched(edges, 2))
+    return reduce(or_, (around(column, *ends) for ends in micros), F.lit(False))
 
 
 def stored_near(table: PartitionedTable, rows: DataFrame, base: Version) -> tuple[DataFrame, list[date]]:

@@ -242,8 +242,8 @@ class PartitionedTable:
             changed |= {name for name in marks if current.marks.get(name) != base.marks.get(name)}
             if staged and current.has_reached(staged.stamp):
                 changed.add(LOAD_STAMP)
-            if staged and staged.shards != current.shards and (current.shards != base.shards or current.pieces() - dropped):
-                changed.add("shards")
+            if staged and staged.shards != current.shards:
+                changed |= {"shards"} if current.shards != base.shards or current.pieces() - dropped else set()
             if changed:
                 raise ConcurrentChange(f"{self.path}: {', '.join(sorted(map(str, changed)))} changed meanwhile")
             published = self._publish(_following(current, staged, dropped, marks))

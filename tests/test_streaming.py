@@ -152,7 +152,8 @@ def test_an_older_change_that_arrives_later_does_not_win(warehouse, deliver):
 
 
 def test_a_change_neither_reads_nor_rewrites_its_stored_day(warehouse, deliver):
-    deliver(ingest.start_change_follower, [(n, n, "east", utc("2025-01-01"), body("1")) for n in range(50)], CHANGE_FEED)
+    first_batch = [(n, n, "east", utc("2025-01-01"), body("1")) for n in range(50)]
+    deliver(ingest.start_change_follower, first_batch, CHANGE_FEED)
     # Deliberately ruin the stored files, so that any read of them would fail.
     for path in data_files(warehouse.newest_messages.path):
         Path(path).write_bytes(b"not parquet")
