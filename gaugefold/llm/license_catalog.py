@@ -17,10 +17,11 @@ LEGAL_WORDS = (
     "redistribut",
     "permission",
     "warrant",
-    "public domain",
-    "creative commons",
+    "domain",
     "advertising",
     "under",
+    "terms",
+    "governed",
 )
 # The ones that make a sentence worth a look by a person if the catalog does not know it.
 SUSPICIOUS = r"\b(?:license[ds]?|redistribut\w+)\b"

@@ -56,13 +56,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, search: Search
 
     Each block of queries meets each block of candidates in one task, so neither side has to fit in memory.
     """
-    least_vector = F.min("vector").alias("vector")
-    queries, candidates = (side.groupBy("vec_id").agg(least_vector) for side in (queries, candidates))
     query_blocks = queries.count() // search.query_block + 1
     candidate_blocks = candidates.count() // search.candidate_block + 1
 
     def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
+        one_per_id = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        placed = one_per_id.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         # A tile is small to shuffle but slow to search, so tiles must not be coalesced by their size.
         tasks = min(query_blocks * candidate_blocks, 64 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -34,6 +34,8 @@ CASES = [
     (GNU.format("", "2 of the License"), ["GPL-2.0"], "copyleft"),
     (GNU.format("Lesser ", "2.1"), ["LGPL-2.1"], "weak_copyleft"),
     (GNU.format("Affero ", "3"), ["AGPL-3.0"], "copyleft"),
+    ("Use is governed by the EPL 2.0.", ["EPL-2.0"], "weak_copyleft"),
+    ("This text is placed in the public\ndomain.", ["public-domain"], "public_domain"),
     ("Distributed under the GPLv3", ["GPL-3.0"], "copyleft"),
     ("Released under the GNU General Public Licence.", ["GPL"], "copyleft"),
     ("This file is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
