@@ -1,8 +1,8 @@
 """Storing a tokenised corpus as entropy-coded blocks that can be decoded in parallel.
 
-    <path>/blocks/     Parquet shards in ascending ``doc_id`` order. A row is one block of `gaugefold.llm.rans`,
-                       with the ids and lengths of its documents and its offset in its shard.
-    <path>/manifest/   One row: the frequencies that all blocks share, and where each shard starts.
+    <path>/blocks/shard=0000000/   Parquet, in ascending ``doc_id`` order. A row is one block of `gaugefold.llm.rans`,
+                                   with the ids and lengths of its documents and its offset in its shard.
+    <path>/manifest/               One row: the frequencies that all blocks share, and where each shard starts.
 
 Spark writes every file, so any file system works and a lost task leaves nothing half written. The manifest
 comes last; a folder without one is not a finished corpus.
@@ -21,11 +21,22 @@ from gaugefold.functions.batches import Batches
 from gaugefold.llm.bpe import BYTES_AT_ONCE, encode_by_words
 from gaugefold.llm.rans import Coder, normalised
 from gaugefold.llm.texts import Texts, WordCache, offsets_of, slices, whole_text
+from gaugefold.session import holding
+from gaugefold.sources.files import NewFolder, shared_root
 
 _ENCODED = "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 _BLOCKS = f"{_ENCODED}, first_doc_id long, last_doc_id long"
+_DRAFTS = f"{_ENCODED}, seen array<long>, counts array<long>"
 _MANIFEST = "frequencies array<long>, shard_starts array<long>, end_id int"
 
+# Payloads are so large that Parquet must measure its pages after every row.
+_BLOCK_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "64g", "spark.sql.files.openCostInBytes": "64g"}
+
 
 class _DocumentTokenizer:
     """A tokenizer file, broadcast, that turns batches of documents into ids with an end id after each."""
@@ -43,9 +54,9 @@ class _DocumentTokenizer:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
         # A byte-level token is spelled with one character for each of its bytes.
-        self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(self.id_count)], np.int32)
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        self._token_bytes = np.array([len(token or "") for token in tokens], np.int32)
         self._tokenizer, self._cache, self._end_id = spark.sparkContext.broadcast(tokenizer), WordCache(spark), end_id
 
     def blocks(self, batches: Batches, block_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -63,10 +74,11 @@ class _DocumentTokenizer:
 
         for batch in batches:
             for rows in slices(batch["text"], limit=block_bytes):
+                texts = batch["text"][rows]
                 if self._by_words:
-                    lists = encode_by_words(batch["text"][rows], self._cache, encode_words)
+                    lists = encode_by_words(texts, self._cache, encode_words)
                 else:
-                    whole = (tokenizer.encode(text, add_special_tokens=False) for text in batch["text"][rows].to_pylist())
+                    whole = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
                     lists = pa.array((encoding.ids for encoding in whole), pa.list_(pa.int32()))
                 lengths = lists.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), self._end_id)
@@ -78,30 +90,34 @@ def write_token_files(
 ) -> None:
     """Tokenise every whole text, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
-    One pass counts the ids of all documents, and a second one encodes them, so no uncompressed copy of the ids
-    is ever stored. ``docs`` must give the same rows both times. The names of special tokens are ordinary text.
+    Texts are tokenised only once, into draft blocks that are each coded by their own counts. Those counts add up
+    to the shared table, by which the drafts are then coded anew. The names of special tokens are ordinary text.
 
     Null and empty texts get the end id alone, and a long text is never split between blocks. Null ids come
     first; rows that share an id are all written, ordered by a hash of their text. Other columns are ignored,
     and no documents give a corpus without rows.
     """
     spark = docs.sparkSession
-    tokenizer = _DocumentTokenizer(spark, tokenizer_path, end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    frequencies = normalised(_id_counts(texts, tokenizer))
-
-    def encode_shard(batches: Batches) -> Batches:
-        coder, shard, offset = Coder(frequencies), np.int32(TaskContext.get().partitionId()), 0
-        for doc_ids, lengths, ids in tokenizer.blocks(batches, block_bytes):
-            listed = pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids)
-            block = {"shard": [shard], "offset": [offset], "n_tokens": [len(ids)], "doc_ids": listed}
-            yield pa.record_batch(block | {"lengths": [lengths], "payload": [coder.encode(ids)]})
-            offset += len(ids)
-
-    order = "doc_id", F.xxhash64("text")
-    blocks = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, _ENCODED)
+    folder = NewFolder(spark, shared_root(spark), "token-drafts")
+    drafted = _draft_blocks(docs, _DocumentTokenizer(spark, tokenizer_path, end_id), block_bytes)
+    drafted.write.options(**_BLOCK_OPTIONS).parquet(f"{folder.path}/blocks")
+    drafts = spark.read.schema(_DRAFTS).parquet(f"{folder.path}/blocks")
+    totals = drafts.select(F.inline(F.arrays_zip("seen", "counts"))).groupBy("seen").sum("counts").toArrow()
+    frequencies = _frequencies(*(column.to_numpy() for column in totals.columns))
+
+    def code_anew(batches: Batches) -> Batches:
+        shared = Coder(frequencies)
+        for draft in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            own = Coder(_frequencies(*(draft[name].flatten().to_numpy() for name in ("seen", "counts"))))
+            payload = pa.array([shared.encode(own.decode(draft["payload"][0].as_py()))])
+            yield draft.drop_columns(["payload", "seen", "counts"]).append_column("payload", payload)
+
+    blocks = drafts.mapInArrow(code_anew, _ENCODED)
     bounded = blocks.withColumns({"first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")})
-    bounded.write.options(**_block_options()).parquet(f"{path}/blocks")
+    named = bounded.withColumn("shard", F.format_string("%07d", "shard")).sortWithinPartitions("shard", "offset")
+    with holding(spark, _ONE_FILE_PER_TASK):
+        named.write.options(**_BLOCK_OPTIONS).parquet(f"{path}/blocks", partitionBy="shard")
+    folder.remove("blocks")
 
     sizes = dict(_blocks(spark, path).groupBy("shard").sum("n_tokens").collect())
     starts = offsets_of(np.array([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]))
@@ -147,26 +163,34 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
 
 
-def _block_options() -> dict[str, str]:
-    """Payloads are compressed already, and so large that Parquet must measure its pages after every row."""
-    return {
-        "compression": "none",
-        "parquet.enable.dictionary": "false",
-        "parquet.block.size": str(16 << 20),
-        "parquet.page.size.row.check.min": "1",
-    }
+def _draft_blocks(docs: DataFrame, tokenizer: _DocumentTokenizer, block_bytes: int) -> DataFrame:
+    """The blocks of each range of ids, with the token ids ``seen`` in each and their ``counts``."""
 
+    def draft_shard(batches: Batches) -> Batches:
+        shard, offset = np.int32(TaskContext.get().partitionId()), 0
+        for doc_ids, lengths, ids in tokenizer.blocks(batches, block_bytes):
+            counts = np.bincount(ids)
+            yield pa.record_batch(
+                {
+                    "shard": [shard],
+                    "offset": [offset],
+                    "n_tokens": [len(ids)],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                    "lengths": [lengths],
+                    "payload": [Coder(normalised(counts)).encode(ids)],
+                    "seen": [np.flatnonzero(counts)],
+                    "counts": [counts[counts > 0]],
+                }
+            )
+            offset += len(ids)
 
-def _id_counts(texts: DataFrame, tokenizer: _DocumentTokenizer) -> np.ndarray:
-    """How often each id occurs in all documents. Each task sends on one count per id it has seen."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    order = "doc_id", F.xxhash64("text")
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(draft_shard, _DRAFTS)
 
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(tokenizer.id_count, np.int64)
-        for _, _, ids in tokenizer.blocks(batches, BYTES_AT_ONCE):
-            counts += np.bincount(ids, minlength=len(counts))
-        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    totals = texts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(tokenizer.id_count, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+def _frequencies(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The coding table for the counts of some distinct ids. The vocabulary bounds its size."""
+    by_id = np.zeros(ids.max(initial=0) + 1, np.int64)
+    by_id[ids] = counts
+    return normalised(by_id)

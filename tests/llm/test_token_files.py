@@ -19,6 +19,8 @@ from gaugefold.session import holding
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, document, documents
 from tests.llm.test_bpe import AWKWARD_PARTS
 
+id_lists = st.lists(st.sampled_from([0, 0, 0, 0, 1, 5, 70_000]), max_size=300)
+
 
 def library_ids(texts, name: str = TOKENIZER_FILE) -> list[bytes]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -28,7 +30,7 @@ def library_ids(texts, name: str = TOKENIZER_FILE) -> list[bytes]:
 
 
 @settings(max_examples=80, deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 5, 70_000]), max_size=300), st.integers(1, 40), st.integers(1, 5), st.data())
+@given(id_lists, st.integers(1, 40), st.integers(1, 5), st.data())
 def test_any_stretch_of_a_block_decodes_from_its_checkpoints(values, steps, lanes, data):
     ids = np.array(values, np.int64)
     coder = Coder(normalised(np.bincount(ids, minlength=1)))
@@ -90,7 +92,7 @@ def test_odd_documents_in_many_shards_and_blocks(spark, tmp_path, name):
     assert sorted(zip(found["doc_id"], found["ids"]), key=repr) == sorted(expected, key=repr)
     assert found["doc_id"] == [None, None, *sorted(found["doc_id"][2:])]
     assert found["start"] == list(accumulate(found["n_tokens"][:-1], initial=0))
-    shards = [pq.read_table(file)["doc_ids"].to_pylist() for file in sorted(Path(path, "blocks").glob("*.parquet"))]
+    shards = [pq.read_table(file)["doc_ids"].to_pylist() for file in sorted(Path(path, "blocks").rglob("*.parquet"))]
     assert len(shards) > 4 and [n for shard in shards for block in shard for n in block] == found["doc_id"]
 
     some = read_token_files(spark, path, doc_ids=(130, 222)).toArrow().sort_by("start").to_pydict()
