@@ -56,7 +56,7 @@ def _chart(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the roll-ups and charts of the days that late messages belong to, and list those days."""
     repair = backfill.backfill_streamed if args.streamed else backfill.backfill
-    for day in repair(warehouse, args.arrived_since, args.points):
+    for day in repair(warehouse, args.arrived_since):
         print(day)
 
 
@@ -158,9 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     roll_up.add_argument("--legacy", action="store_true", help="use the rules that existing tables were filled by")
     roll_up.add_argument("--no-wait", action="store_true", help="close buckets at their end, not by the timetable")
 
-    chart, repair = job("chart", _chart, timed=True), job("backfill", _backfill)
-    for command in (chart, repair):
-        command.add_argument("--points", type=int, default=120, help="chart points per sensor and hour")
+    job("chart", _chart, timed=True).add_argument("--points", type=int, default=120, help="per sensor and hour")
+    repair = job("backfill", _backfill)
     repair.add_argument("--arrived-since", type=utc, help="default: since the last backfill; if streamed, ever")
     repair.add_argument("--streamed", action="store_true", help="for tables that 'follow' fills by windows")
     retention_help = "for raw messages (default: keep all)"

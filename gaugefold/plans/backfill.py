@@ -7,6 +7,7 @@ repeated ends in the same tables.
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +27,19 @@ from gaugefold.operators.combine import join_lookup
 from gaugefold.operators.downsample import hourly_chart_points
 from gaugefold.operators.points import SENSOR_HOUR
 from gaugefold.operators.rollup import minute_rollup
-from gaugefold.plans.charts import CHARTED_UNTIL
+from gaugefold.plans.charts import CHARTED_UNTIL, POINTS_PER_HOUR
 from gaugefold.plans.rollups import cascade_jobs
 from gaugefold.plans.upkeep import expired_until
 from gaugefold.plans.warehouse import HOURLY_CHARTS, MINUTE_ROLLUP, ROLLUP_CHAIN, Warehouse
 from gaugefold.schemas import SENSOR
+from gaugefold.session import side_by_side
 from gaugefold.sources.partitioned import PartitionedTable, Version
 from gaugefold.sources.progress import Reach, rows_since
 
 _REPAIRED = "repaired"
 
 
-def backfill(warehouse: Warehouse, arrived_since: datetime | None = None, threshold: int = 120) -> list[date]:
+def backfill(warehouse: Warehouse, arrived_since: datetime | None = None) -> list[date]:
     """Repair the four grains and the chart points that the batch jobs fill; returns the days it rebuilt.
 
     It covers the messages that the minute job has taken since the last backfill, however old their
@@ -52,7 +54,7 @@ def backfill(warehouse: Warehouse, arrived_since: datetime | None = None, thresh
         late = rows_since(warehouse.raw, "ingest_time", Reach.stored_in(base, _REPAIRED), taken)
     days = rebuild_days(warehouse, late)
     if warehouse.chart_points.version().time_mark(CHARTED_UNTIL):
-        redraw_charts(warehouse, late, threshold)
+        redraw_charts(warehouse, late)
     if not arrived_since and minute_job.mark():
         minute_job.target.commit(base, marks=taken.marks(_REPAIRED))
     return days
@@ -82,9 +84,13 @@ def sensor_hours(messages: DataFrame) -> DataFrame:
 
 
 def redraw_charts(warehouse: Warehouse, late: DataFrame, threshold: int = 120) -> list[date]:
-    """Draw the closed sensor-hours of the ``late`` messages anew from the raw table; returns their days."""
+    """Draw the closed sensor-hours of the ``late`` messages anew from the raw table; returns their days.
+
+    They get as many points as the batch job last gave an hour; ``threshold`` is for a table that a stream fills.
+    """
     charts = warehouse.chart_points
     base = charts.version()
+    threshold = base.marks.get(POINTS_PER_HOUR, threshold)
     late = _repairable(warehouse, late, base.time_mark(CHARTED_UNTIL) or _streamed_until(charts, base, HOUR))
     if days := _stored_days(warehouse, late):
         hours = sensor_hours(late)
@@ -105,9 +111,13 @@ def backfill_streamed(warehouse: Warehouse, arrived_since: datetime | None = Non
     def set_aside_by(stream: str) -> DataFrame:
         return warehouse.set_aside(stream).read_between("ingest_time", arrived_since or FIRST_INSTANT, LAST_INSTANT)
 
-    minutes = _rebuild_streamed_minutes(warehouse, set_aside_by(MINUTE_ROLLUP))
-    chain = _rebuild_streamed_chain(warehouse, set_aside_by(ROLLUP_CHAIN))
-    return sorted({*minutes, *chain, *redraw_charts(warehouse, set_aside_by(HOURLY_CHARTS), threshold)})
+    repaired = side_by_side(
+        warehouse.spark,
+        partial(_rebuild_streamed_minutes, warehouse, set_aside_by(MINUTE_ROLLUP)),
+        partial(_rebuild_streamed_chain, warehouse, set_aside_by(ROLLUP_CHAIN)),
+        partial(redraw_charts, warehouse, set_aside_by(HOURLY_CHARTS), threshold),
+    )
+    return sorted(set().union(*repaired))
 
 
 def _rebuild_streamed_minutes(warehouse: Warehouse, late: DataFrame) -> list[date]:

@@ -10,7 +10,7 @@ from gaugefold.operators.point_lists import refused_series, thin_series
 from gaugefold.plans.warehouse import Warehouse
 from gaugefold.sources.partitioned import rows_between
 
-CHARTED_UNTIL = "charted_until"
+CHARTED_UNTIL, POINTS_PER_HOUR = "charted_until", "points_per_hour"
 
 
 def chart_closed_hours(
@@ -26,7 +26,7 @@ def chart_closed_hours(
     if last < mark:
         closed = rows_between(warehouse.raw if messages is None else messages, "sensed_time", last, mark)
         staged = charts.stage(hourly_chart_points(closed, threshold))
-        charts.commit(base, staged, marks={CHARTED_UNTIL: to_micros(mark)})
+        charts.commit(base, staged, marks={CHARTED_UNTIL: to_micros(mark), POINTS_PER_HOUR: threshold})
 
 
 def thin_or_set_aside(warehouse: Warehouse, series: DataFrame, legacy: bool = False) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugefold.functions.times import DAY, HOUR, MINUTE, WEEK
 from gaugefold.operators.alerts import usual_ranges
 from gaugefold.operators.combine import labelled_union
+from gaugefold.plans.backfill import backfill_streamed
+from gaugefold.plans.ingest import load_messages
 from gaugefold.plans.warehouse import Warehouse
-from gaugefold.queries.common import stored_messages
+from gaugefold.queries.common import FIRST_LOAD, stored_messages
+from gaugefold.schemas import ROLLUP, SENSOR
 from gaugefold.sources.files import materialized
 from gaugefold.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from gaugefold.streaming import alerts, ingest, windows
@@ -25,13 +28,17 @@ _ARRIVAL_COLUMNS = {
 _WINDOWED_JOBS = (windows.start_minute_rollup, windows.start_rollup_chain, windows.start_hourly_charts)
 
 
+def _start_all_windowed(warehouse: Warehouse, messages: DataFrame) -> Queries:
+    return [query for start in _WINDOWED_JOBS for query in start(warehouse, messages)]
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, name: str, start: Callable[[Warehouse, DataFrame], Queries], batches: int | None
 ) -> Warehouse:
     """A fresh warehouse after a job has run over a table. Without ``batches``, its size sets their number."""
     warehouse = Warehouse.fresh(spark)
     path, arrival = table_path(data_dir, name), _ARRIVAL_COLUMNS[name]
-    batches = batches or batches_for(spark, path, windowed=start in _WINDOWED_JOBS)
+    batches = batches or batches_for(spark, path, windowed=start in (*_WINDOWED_JOBS, _start_all_windowed))
     replay(spark, path, INPUT_SCHEMAS[name], arrival, partial(start, warehouse), batches)
     return warehouse
 
@@ -73,6 +80,16 @@ def stream_lttb_hourly(spark: SparkSession, data_dir: str, batches: int | None =
     return _replayed(spark, data_dir, "sensors", windows.start_hourly_charts, batches).chart_points.read()
 
 
+def stream_backfill(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+    """Stream all four grains and the chart points, repair them with what was set aside, and return all five."""
+    warehouse = _replayed(spark, data_dir, "sensors", _start_all_windowed, batches)
+    load_messages(warehouse, read_table(spark, data_dir, "sensors"), FIRST_LOAD)
+    backfill_streamed(warehouse)
+    points = warehouse.chart_points.read().select(*SENSOR, "reading_time", *["reading"] * 3).toDF(*ROLLUP.names)
+    grains = {grain.name: table.read() for grain, table in warehouse.rollups.items()}
+    return labelled_union("grain", grains | {"point": points})
+
+
 def stream_silence_alerts(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """An alert for each silence of over ten minutes, closed when the sensor is heard again."""
     return _replayed(spark, data_dir, "sensors", alerts.start_silence_watch, batches).silence_alerts.read()

@@ -1,7 +1,7 @@
 """What the queries in `gaugefold.queries.streams` return, in DuckDB SQL."""
 
 from gaugefold.queries.charts_sql import hourly_points_of
-from gaugefold.queries.common_sql import ARRAY_MESSAGES, MASTER_NAMES, MESSAGES, minutes_of, rolled_up, with_steps
+from gaugefold.queries.common_sql import ARRAY_MESSAGES, MASTER_NAMES, MESSAGES, cut, minutes_of, rolled_up, with_steps
 from gaugefold.queries.ingest_sql import CHECKED_LINES
 from gaugefold.queries.rollups_sql import all_grains
 
@@ -39,6 +39,45 @@ CLOSED_HOURLY_POINTS = f"""
 SELECT * FROM ({hourly_points_of(_ON_TIME)}) WHERE hour_start + INTERVAL 1 HOUR <= {_WATERMARK}
 """
 
+# Minutes and charts have closed up to the last one that was streamed, and days up to the last midnight
+# before the watermark that has an on-time message in the week before it.
+_CLOSED_UNTIL = f"""
+SELECT any_value(watermark) AS watermark,
+    max(minute) FILTER (minute + INTERVAL 1 MINUTE <= watermark) AS last_minute,
+    max(hour) FILTER (hour + INTERVAL 1 HOUR <= watermark AND has_readings) AS last_chart,
+    coalesce(
+        max(least({cut("day", "watermark")}, day + INTERVAL 7 DAY)) FILTER (day + INTERVAL 1 DAY <= watermark),
+        '-infinity'
+    ) AS midnight
+FROM (
+    SELECT {cut("minute")} AS minute, {cut("hour")} AS hour, {cut("day")} AS day,
+        list_count(readings) > 0 AS has_readings, max(sensed_time) OVER () - INTERVAL 10 MINUTE AS watermark
+    FROM {_ON_TIME}
+)
+"""
+
+_REPAIRED_GRAINS = with_steps(
+    " UNION ALL ".join(f"SELECT '{grain}' AS grain, * FROM {grain}s" for grain in ("minute", "hour", "day", "week")),
+    closed=_CLOSED_UNTIL,
+    messages=f"FROM {MESSAGES}, closed",
+    counted=f"""
+    FROM messages WHERE sensed_time < midnight OR (
+        ingest_time BETWEEN sensed_time AND sensed_time + INTERVAL 10 MINUTE
+        AND {cut("hour")} + INTERVAL 1 HOUR <= watermark
+    )
+    """,
+    minutes=minutes_of(f"(FROM messages WHERE {cut('minute')} <= last_minute)"),
+    hours=rolled_up(minutes_of("counted"), "hour"),
+    days=f"FROM {rolled_up('hours', 'day')} WHERE sensed_time < (SELECT midnight FROM closed)",
+    weeks=f"FROM {rolled_up('days', 'week')} WHERE sensed_time + INTERVAL 7 DAY <= (SELECT midnight FROM closed)",
+)
+
+REPAIRED_STREAMS = f"""
+FROM ({_REPAIRED_GRAINS}) UNION ALL
+SELECT 'point', sensor_id, sensor_name, reading_time, reading, reading, reading
+FROM ({hourly_points_of(MESSAGES)}) WHERE hour_start <= (SELECT last_chart FROM ({_CLOSED_UNTIL}))
+"""
+
 SILENCES = with_steps(
     """
     SELECT *, lead(last_heard) OVER (PARTITION BY sensor_id, sensor_name ORDER BY last_heard) AS resumed_at

@@ -56,11 +56,12 @@ def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with holding(rows.sparkSession, WIDE_ROWS):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -25,6 +25,8 @@ def test_from_made_up_messages_to_rollups_charts_and_a_second_warehouse(spark, w
     assert [table.read().count() for table in warehouse.core_tables.values()] == [360, 360, 6, 6, 3]
     assert warehouse.chart_points.read().count() == 60
 
+    run("distribute", warehouse.root, 2)
+    assert {table.version().shards for table in warehouse.core_tables.values()} == {2}
     run("export", warehouse.root, tmp_path / "export")
     copy = Warehouse(spark, str(tmp_path / "copy"))
     run("load", copy.root, tmp_path / "export")

@@ -107,6 +107,7 @@ STATEMENTS = {
     streams.stream_rollup_minute: streams_sql.CLOSED_MINUTES,
     streams.stream_rollup_chain: streams_sql.CLOSED_BUCKETS,
     streams.stream_lttb_hourly: streams_sql.CLOSED_HOURLY_POINTS,
+    streams.stream_backfill: streams_sql.REPAIRED_STREAMS,
     streams.stream_silence_alerts: streams_sql.SILENCES,
     streams.stream_out_of_range_alerts: streams_sql.RANGE_ALERTS,
     models.baseline_sigma_clipped: models_sql.CLIPPED_BASELINES,
