@@ -171,12 +171,16 @@ class BytePairCodec:
         return _Windows(self._ranks.value)
 
     def decode_batch(self, lists: pa.ListArray) -> pa.Array:
-        """With the leaves' bytes laid end to end, each node up to a text's root is the span of its children."""
+        """Concatenate neighbours level by level. The leaves lie end to end, so a join only drops their seam."""
         tokens = self._tokens.value.take(lists.flatten())
         if tokens.null_count:
             raise ValueError("an id is null or not in the vocabulary")
-        leaves = Texts.of(tokens)
-        return Texts(leaves.data, leaves.offsets[offsets_of(lists.value_lengths().to_numpy())]).to_arrow()
+        (data, seams), nodes = Texts.of(tokens), lists.value_lengths().to_numpy()
+        while (nodes > 1).any():
+            parents = (nodes + 1) // 2
+            left_children = 2 * np.arange(parents.sum()) - np.repeat(offsets_of(nodes % 2)[:-1], parents)
+            seams, nodes = np.append(seams[left_children], seams[-1]), parents
+        return Texts(data, seams[offsets_of(nodes)]).to_arrow()
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
