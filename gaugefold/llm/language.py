@@ -5,6 +5,7 @@ and the document's probabilities are their mean over all of its bytes. So the sc
 languages is about the share of the larger one.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from gaugefold.llm.texts import Texts, offsets_of, on_texts, owners, ranges, str
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 512
+_OVERSAMPLING = 2
 
 
 @dataclass(frozen=True)
@@ -92,8 +94,6 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """
     sample = _training_sample(docs, training)
     languages, firsts, counts = np.unique(sample["lang"].to_numpy(), return_index=True, return_counts=True)
-    if len(languages) > training.max_languages:
-        raise ValueError(f"the documents have more than max_languages={training.max_languages} languages")
     random = np.random.default_rng(training.seed)
     network = Network.untrained(training.units, len(languages), random)
     if len(languages):
@@ -128,18 +128,25 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _training_sample(docs: DataFrame, training: Training) -> pa.Table:
-    """``lang`` and ``stretch``, sorted. Each task passes on only its own first rows of each language."""
-    rows = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"), "doc_id")
-    labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = labelled.withColumn("lot", F.xxhash64(F.lit(training.seed), "doc_id", "text"))
+    """``lang`` and ``stretch`` of each language's rows with the lowest hashes, sorted.
+
+    A count of the labels tells how low a hash must be to stand a chance, so that only about twice the
+    wanted rows are shuffled, however large a language is.
+    """
+    rows = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"), "doc_id").dropna(subset="lang")
+    counts = dict(rows.groupBy("lang").count().limit(training.max_languages + 1).collect())
+    if len(counts) > training.max_languages:
+        raise ValueError(f"the documents have more than max_languages={training.max_languages} languages")
+    count = F.from_json(F.lit(json.dumps(counts)), "map<string, long>")[F.col("lang")]
+    drawn = rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id", "text"), 1))
+    stands_a_chance = F.col("lot") / 2.0**63 * count < _OVERSAMPLING * training.rows_per_language
+
     places = F.greatest(F.length("text") - training.characters_per_row + 1, F.lit(1))
     stretch = F.substring("text", F.pmod("lot", places).cast("int") + 1, training.characters_per_row)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    ranked = drawn.select("lang", "lot", stretch.alias("stretch")).withColumn("rank", rank)
-    sample = ranked.where(F.col("rank") <= training.rows_per_language)
-    # One row more than the allowed languages can fill is enough to notice that there are too many.
-    bounded = sample.limit(training.max_languages * training.rows_per_language + 1)
-    return bounded.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
+    usable = drawn.where(stands_a_chance & F.col("text").rlike(_LETTER)).select("lang", "lot", stretch.alias("stretch"))
+    ranked = usable.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+    sample = ranked.where(F.col("rank") <= training.rows_per_language).toArrow()
+    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
 def _random_windows(texts: Texts, rows: np.ndarray, window: int, random: np.random.Generator) -> np.ndarray:
