@@ -8,13 +8,12 @@ texts whole, and turns no documents into no documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugefold.llm.bpe import BytePairCodec, encode_documents, tokenizer_file
 from gaugefold.llm.language import held_out, keep_recognised, train_language_model
 from gaugefold.llm.mixing import cyclic_weights, mix_sources
 from gaugefold.llm.near_duplicates import drop_near_duplicates
 from gaugefold.llm.pii import mask_personal_data, train_tagger
 from gaugefold.llm.pii_examples import labelled_examples
-from gaugefold.llm.queries import RANKS_FILE, read_documents, round_trip_digests
+from gaugefold.llm.queries import read_documents, round_trip_digests
 from gaugefold.sources.files import work_folder
 
 
@@ -53,9 +52,7 @@ def encode_to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no ids. Other columns are left behind.
     """
-    codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE))
-    checked = encode_documents(docs, codec).withColumn("digests", round_trip_digests(codec, "ids"))
-    return checked.select("doc_id", "digests.*", "ids")
+    return round_trip_digests(docs, with_ids=True)
 
 
 STAGES = [

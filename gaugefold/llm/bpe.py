@@ -29,8 +29,8 @@ Tokens = tuple[bytes, ...]
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 LEAF_BYTES = 4
-BYTES_AT_ONCE = 1 << 22
-_REMEMBERED_WINDOWS = 150_000
+_BYTES_AT_ONCE = 1 << 21
+_REMEMBERED_WINDOWS = 85_000
 
 # The bytes that a white-space character can start with in UTF-8.
 _STARTS_OF_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
@@ -147,7 +147,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, none for null. The names of special tokens are ordinary text."""
-        return on_texts(self.encode_batch, "array<int>", text, limit=BYTES_AT_ONCE)
+        return on_texts(self.encode_batch, "array<int>", text, limit=_BYTES_AT_ONCE)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for, none for null. An id that is null or not in the vocabulary is an error."""

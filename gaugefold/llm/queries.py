@@ -72,9 +72,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, as its number of tokens and digests of its ids and bytes."""
-    codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE))
-    encoded = encode_documents(read_documents(spark, data_dir), codec)
-    return encoded.select("doc_id", round_trip_digests(codec, "ids").alias("digests")).select("doc_id", "digests.*")
+    return round_trip_digests(read_documents(spark, data_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +88,12 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def round_trip_digests(codec: BytePairCodec, ids: str) -> Column:
-    """A struct of ``n_tokens``, ``ids_sha256`` (of the ids as little-endian u32) and ``decoded_sha256``."""
+def round_trip_digests(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` (as little-endian u32), ``decoded_sha256``, and if wanted the ``ids``.
+
+    The ids come back only by way of the digest function, so one Python worker does both steps.
+    """
+    codec = BytePairCodec(docs.sparkSession, tokenizer_file(RANKS_FILE))
 
     def hashed(texts: Texts) -> list[str]:
         return [sha256(texts.data[start:end]).hexdigest() for start, end in pairwise(texts.offsets.tolist())]
@@ -99,7 +101,9 @@ def round_trip_digests(codec: BytePairCodec, ids: str) -> Column:
     def digests(lists: pa.ListArray) -> pa.Array:
         lengths = lists.value_lengths().to_numpy().astype(np.int64)
         packed = Texts(lists.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * offsets_of(lengths))
-        decoded = Texts.of(codec.decode_batch(lists))
-        return struct_of(n_tokens=lengths, ids_sha256=hashed(packed), decoded_sha256=hashed(decoded))
+        decoded, ids = Texts.of(codec.decode_batch(lists)), {"ids": lists} if with_ids else {}
+        return struct_of(n_tokens=lengths, ids_sha256=hashed(packed), decoded_sha256=hashed(decoded), **ids)
 
-    return on_slices(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", F.col(ids))
+    result = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
+    checked = encode_documents(docs, codec).select("doc_id", on_slices(digests, result, F.col("ids")).alias("digests"))
+    return checked.select("doc_id", "digests.*")

@@ -105,10 +105,11 @@ class RollingHash:
 class WordCache:
     """Remembers in each Python worker what a costly function gave for the words it has met.
 
-    A full cache keeps its older half, where the frequent words are. That, or losing a worker, only costs time.
+    A word takes about 150 bytes. A full cache keeps its older half, where the frequent words are. That, or
+    losing a worker, only costs time.
     """
 
-    def __init__(self, spark: SparkSession, capacity: int = 800_000, longest: int = 48):
+    def __init__(self, spark: SparkSession, capacity: int = 280_000, longest: int = 48):
         self._per_worker = spark.sparkContext.broadcast({})
         self._capacity = capacity
         self._longest = longest
@@ -152,6 +153,7 @@ def on_slices(function: Callable[..., pa.Array], result: str, *columns: Column,
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             yield from (function(*(array[rows] for array in arrays)) for rows in slices(*arrays, limit=limit))
+            pa.default_memory_pool().release_unused()
 
     return arrow_function(slice_by_slice, result)(*columns)
 

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gaugefold.functions.batches import Batches
-from gaugefold.llm.bpe import BYTES_AT_ONCE, encode_by_words
+from gaugefold.llm.bpe import encode_by_words
 from gaugefold.llm.rans import Coder, normalised
 from gaugefold.llm.texts import Texts, WordCache, offsets_of, slices, whole_text
 from gaugefold.session import holding
 from gaugefold.sources.files import NewFolder, shared_root
 
+BLOCK_BYTES = 1 << 22
+_CACHED_WORDS = 800_000
+
 _ENCODED = "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 _BLOCKS = f"{_ENCODED}, first_doc_id long, last_doc_id long"
 _DRAFTS = f"{_ENCODED}, seen array<long>, counts array<long>"
@@ -57,7 +60,9 @@ class _DocumentTokenizer:
         # A byte-level token is spelled with one character for each of its bytes.
         tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
         self._token_bytes = np.array([len(token or "") for token in tokens], np.int32)
-        self._tokenizer, self._cache, self._end_id = spark.sparkContext.broadcast(tokenizer), WordCache(spark), end_id
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._cache = WordCache(spark, _CACHED_WORDS)
+        self._end_id = end_id
 
     def blocks(self, batches: Batches, block_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each run of documents with about ``block_bytes`` of text: their ids, lengths and token ids."""
@@ -86,7 +91,7 @@ class _DocumentTokenizer:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, block_bytes: int = BYTES_AT_ONCE
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, block_bytes: int = BLOCK_BYTES
 ) -> None:
     """Tokenise every whole text, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
