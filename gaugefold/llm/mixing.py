@@ -3,12 +3,14 @@
 A source that is to be taken 1.4 times gives each document once, and a second time with chance 0.4.
 Instead of tossing coins, the chances take a random walk towards 0 or 1 in directions that change neither
 the source's expected words nor its expected documents. Blocks of a source walk in parallel and leave
-two documents open each; those walk on together, until a source's last two are rounded.
+two documents open each; those walk on together, until a source's last two are rounded. If one of them is
+so long that this misses the target, the others make up for it and walk again.
 """
 
 from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -25,23 +27,28 @@ from gaugefold.sources.files import materialized
 _DECIDED_WITHIN = 1e-9
 # A unit with more than this share of its block's open words cannot be balanced by two others.
 _OUTSIZED_SHARE = 0.02
+_MOST_LANDINGS = 16
+# How many documents more or fewer than expected a source may give, to come nearer to its words.
+_SPARE_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
 class Mix:
     """The mix holds ``share`` times the words of the corpus, and no document more than ``max_repeats`` times.
 
-    About ``block_rows`` documents walk together in one task, however large their source is.
+    About ``block_rows`` documents walk together in one task, however large their source is. A source
+    that lands further from its target than ``tolerance`` times that target tries again; see `settle`.
     """
 
     share: float = 1.0
     max_repeats: int = 3
     seed: int = 0
     block_rows: int = 4096
+    tolerance: float = 0.01
 
     def __post_init__(self):
-        if self.share < 0 or self.max_repeats < 1 or self.block_rows < 4:
-            raise ValueError("share must be at least 0, max_repeats at least 1 and block_rows at least 4")
+        if not (self.share >= 0 and self.tolerance >= 0 and self.max_repeats >= 1 and self.block_rows >= 4):
+            raise ValueError("share and tolerance must be at least 0, max_repeats at least 1 and block_rows at least 4")
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -86,7 +93,8 @@ def _unit(mix: Mix) -> Column:
 def _source_rates(units: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Per source, its size and target, the ``copies`` to expect of each document, and its number of ``blocks``."""
     sizes = units.select("source", F.expr("size * rows AS words"), F.lit(0.0).alias("weight"))
-    wishes = weights.select(_source(), F.lit(None).cast("long").alias("words"), F.col("weight").cast("double"))
+    wished = F.nanvl(F.col("weight").cast("double"), F.lit(0.0))
+    wishes = weights.select(_source(), F.lit(None).cast("long").alias("words"), wished)
     totals = F.sum("words").alias("source_size"), F.count("words").alias("units"), F.max("weight").alias("weight")
     sources = materialized(sizes.union(wishes).groupBy("source").agg(*totals).where("units > 0"), "source-sizes")
 
@@ -117,26 +125,81 @@ def _decisions(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     rates = as_lookup(_source_rates(units, weights, mix))
     pending = units.join(rates, F.col("source").eqNullSafe(F.col("rated_source"))).drop("rated_source")
     decided, whole = [], F.col("copies") == F.floor("copies")
+
+    def walk(block: pa.Table) -> pa.Table:
+        return _walk(block, mix)
+
     while not decided or not pending.isEmpty():
         blocks = pending.withColumn("block", F.pmod("unit", "blocks"))
-        walked = materialized(blocks.groupBy("source", "block").applyInArrow(_walk, blocks.schema), "mix")
+        walked = materialized(blocks.groupBy("source", "block").applyInArrow(walk, blocks.schema), "mix")
         decided.append(walked.where(whole))
         pending = walked.where(~whole).withColumn("blocks", F.ceil(2 * F.col("blocks") / mix.block_rows))
     return union_all(decided).withColumn("copies", F.col("copies").cast("int"))
 
 
-def _walk(block: pa.Table) -> pa.Table:
+def _walk(block: pa.Table, mix: Mix) -> pa.Table:
     """Decide all but two units of a block, and those two as well if the block is its source's only one."""
     block = block.sort_by([("size", "descending"), ("unit", "ascending"), ("doc_id", "ascending")])
-    certain, fractions = np.divmod(block["copies"].to_numpy(), 1)
-    rows = block["rows"].to_numpy()
-    chances, words = fractions.tolist(), (block["size"].to_numpy() * rows).tolist()
-    random = np.random.default_rng([block["unit"][0].as_py() % (1 << 64), block["blocks"][0].as_py()])
-    still_open = flight(chances, words, rows.tolist(), random)
-    if block["blocks"][0].as_py() == 1:
-        landing(chances, words, rows.tolist(), still_open)
+    expected, sizes, rows = (block[name].to_numpy() for name in ("copies", "size", "rows"))
+    unit, blocks, target = (block[name][0].as_py() for name in ("unit", "blocks", "target"))
+    amounts, random = np.stack([sizes * rows, rows]), np.random.default_rng([unit % (1 << 64), blocks])
+    if blocks == 1:
+        copies = settle(expected, amounts, mix.max_repeats, mix.tolerance * target, random)
+    else:
+        chances = (expected % 1).tolist()
+        flight(chances, *amounts.tolist(), random)
+        copies = np.floor(expected) + chances
     position = block.schema.get_field_index("copies")
-    return block.set_column(position, block.field(position), pa.array(certain + chances))
+    return block.set_column(position, block.field(position), pa.array(copies))
+
+
+def settle(
+    expected: np.ndarray, amounts: np.ndarray, most: int, slack: float, random: np.random.Generator
+) -> np.ndarray:
+    """Whole numbers of copies, ``most`` at most, for units whose words and rows are the two rows of ``amounts``.
+
+    One `flight` and `landing` nearly always come within ``slack`` words. If they do not, the largest unit
+    of the landing is rounded for good, the others' expected copies make up for it, and they walk again.
+    That gives up their exact chances for the target. The result is the landing nearest in words, of the
+    first one and those that are within ``_SPARE_DOCUMENTS`` of the expected rows.
+    """
+    totals, free, outcomes = amounts @ expected, amounts[0] > 0, []
+
+    def miss(copies: np.ndarray) -> float:
+        return max(abs(amounts[0] @ copies - totals[0]), slack)
+
+    for _ in range(_MOST_LANDINGS):
+        chances = (expected % 1).tolist()
+        still_open = flight(chances, *amounts.tolist(), random)
+        landing(chances, *amounts.tolist(), still_open)
+        landed = np.floor(expected) + chances
+        if not outcomes or abs(amounts[1] @ landed - totals[1]) <= _SPARE_DOCUMENTS:
+            outcomes.append(landed)
+        if miss(outcomes[-1]) == slack or not still_open:
+            break
+        unit = max(still_open, key=amounts[0].item)
+        free[unit] = False
+        roundings = np.tile(expected, (2, 1))
+        roundings[:, unit] = np.floor(expected[unit]) + np.array([chances[unit], 1 - chances[unit]])
+        expected = min(map(partial(_restored, totals, amounts, free, most), roundings), key=miss)
+    return min(outcomes, key=miss)
+
+
+def _restored(totals: np.ndarray, amounts: np.ndarray, free: np.ndarray, most: int, expected: np.ndarray) -> np.ndarray:
+    """``expected`` after a least-squares move of its ``free`` units to the words, with rows as near as that allows."""
+    tries = []
+    for spare in sorted(range(1 - _SPARE_DOCUMENTS, _SPARE_DOCUMENTS), key=abs):
+        aim, moved, movable = totals + (0, spare), expected.copy(), free
+        while movable.any():
+            moved[movable] += np.linalg.lstsq(amounts[:, movable], aim - amounts @ moved)[0]
+            within = (moved >= 0) & (moved <= most)
+            moved, movable = moved.clip(0, most), movable & within
+            if within.all():
+                break
+        if np.allclose(amounts @ moved, aim):
+            return moved
+        tries.append(moved)
+    return min(tries, key=lambda moved: abs(amounts[0] @ moved - totals[0]))
 
 
 def flight(chances: list[float], words: list[int], rows: list[int], random: np.random.Generator) -> list[int]:

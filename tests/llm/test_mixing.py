@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from gaugefold.llm import joins, mixing
-from gaugefold.llm.mixing import Mix, cyclic_weights, flight, landing, mix_sources, plan_mix
+from gaugefold.llm.mixing import Mix, cyclic_weights, flight, landing, mix_sources, plan_mix, settle
 from gaugefold.llm.ordering import numbered
 from gaugefold.llm.queries import source_mix
 from tests.llm.corpus import ODD_ROWS, counted, document, documents
@@ -73,8 +73,28 @@ def test_the_landing_takes_the_outcome_nearest_in_words():
     assert chances == [1, 0, 1]
 
 
+@pytest.mark.parametrize("rate", [0.3, 0.5, 1.5, 2.2])
+def test_the_others_make_up_for_a_document_with_half_of_the_words(rate):
+    sizes = np.array([2100, *range(200, 0, -10)])
+    amounts, target = np.stack([sizes, np.ones_like(sizes)]), rate * sizes.sum()
+    for seed in range(20):
+        copies = settle(np.full(len(sizes), rate), amounts, 3, 0.01 * target, np.random.default_rng(seed))
+        assert set(copies) <= {0, 1, 2, 3} and copies @ sizes == pytest.approx(target, rel=0.01)
+        assert copies.sum() == pytest.approx(rate * len(sizes), abs=3)
+
+
+@pytest.mark.parametrize(("units", "rate", "taken"), [(1, 1.4, 1), (1, 2.6, 3), (500, 0.0026, 1)])
+def test_a_target_that_whole_documents_cannot_meet_gets_the_nearest_outcome(units, rate, taken):
+    amounts = np.tile([[100], [1]], units)
+    assert settle(np.full(units, rate), amounts, 3, 0.0, np.random.default_rng(0)).sum() == taken
+
+
 def test_each_source_of_a_corpus_meets_its_target(spark, plant_dir, corpus):
-    assert_meets_targets(source_mix(spark, plant_dir).collect(), [tuple(row.values()) for row in corpus])
+    plan, taken = source_mix(spark, plant_dir).collect(), Counter()
+    assert_meets_targets(plan, [tuple(row.values()) for row in corpus])
+    for row in plan:
+        taken[row.source] += row.taken
+    assert taken == pytest.approx({row.source: row.target for row in plan}, rel=Mix().tolerance)
 
 
 def test_a_hot_source_in_many_blocks_stays_balanced_whatever_the_order_of_its_rows(spark):
@@ -100,9 +120,10 @@ def test_odd_documents_are_repeated_as_planned(odd_docs, monkeypatch, broadcast_
     assert counted(mixed, "doc_id", "source", "copies") == planned
 
 
-def test_a_source_without_a_weight_gets_nothing(spark):
+@pytest.mark.parametrize("of_b", [[], [None], [-1.0], [np.nan]], ids=["unlisted", "null", "negative", "not a number"])
+def test_a_source_without_a_weight_gets_nothing(spark, of_b):
     docs = documents(spark, [document(n, "a b", source="ab"[n % 2]) for n in range(20)])
-    weights = spark.createDataFrame(pa.table({"source": ["a", "absent"], "weight": [1, 5]}))
+    weights = spark.createDataFrame(pa.table({"source": ["a", "absent", *"b" * len(of_b)], "weight": [1, 5, *of_b]}))
     plan = plan_mix(docs, weights, Mix(share=0.75))
     assert counted(plan, "source", "copies") == {("a", 1): 5, ("a", 2): 5, ("b", 0): 10}
 
