@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 32 << 20
 
 
 def as_lookup(stored: DataFrame) -> DataFrame:
-    """Prepare a stored table of a few short columns to be joined to a much wider one.
+    """Prepare a stored table of a few numbers, names and digests to be joined to a much wider one.
 
-    Its rows are counted. Up to ``BROADCAST_ROWS`` it is broadcast, so the wide rows stay where they
-    are. Beyond that both sides are shuffled, in a way that lets adaptive execution split a hot key.
+    It is measured first. Up to ``BROADCAST_ROWS`` rows with ``BROADCAST_TEXT_BYTES`` in their strings it is
+    broadcast, so the wide rows stay where they are. Beyond that both sides are shuffled, in a way that
+    lets adaptive execution split a hot key.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("rebalance")
+    lengths = (F.sum(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary"))
+    rows, *sizes = stored.agg(F.count("*"), *map(F.zeroifnull, lengths)).first()
+    is_small = rows <= BROADCAST_ROWS and sum(sizes) <= BROADCAST_TEXT_BYTES
+    return F.broadcast(stored) if is_small else stored.hint("rebalance")
