@@ -1,9 +1,12 @@
 """Fingerprints that survive edits: context-triggered piecewise hashing (Kornblum, 2006).
 
 A text is cut wherever the rolling hash of its last seven bytes falls below a threshold, so cuts move with
-the content, and each piece is hashed to one letter. A fingerprint reads ``block:fine:coarse``: the letters
-for an average piece of ``block`` bytes, and those for twice that. The block size is the smallest power
-of two at which the whole text has at most 64 pieces.
+the content, and each piece is hashed to one letter. A fingerprint reads ``block:fine:coarse:whole``: the
+letters for an average piece of ``block`` bytes, those for twice that, and a hash of the text as one piece.
+The block size is the smallest power of two at which the whole text has at most 64 pieces.
+
+A very short text has only a few pieces, and so has one that repeats a line more than 64 times. Their
+letters often agree by chance, so the last part tells them apart and `likeness` gives them little weight.
 """
 
 import numpy as np
@@ -17,11 +20,13 @@ from gaugefold.llm.texts import RollingHash, Texts, on_texts, owners
 
 CONTEXT_BYTES = 7
 MAX_PIECES = 64
+CONVINCING_PIECES = 8
 
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 # A cut of level k is one of every block size up to 2 ** k. No cut has the last level.
 _LOWEST_LEVEL, _LEVELS = 2, 34
-_OF_NO_TEXT = f"{1 << _LOWEST_LEVEL}::"
+_WHOLE_LETTERS = 10
+_OF_NO_TEXT = f"{1 << _LOWEST_LEVEL}:::{'A' * _WHOLE_LETTERS}"
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -32,7 +37,8 @@ def fingerprint(text: Column | str) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1: one minus the edit distance of two fingerprints' letters over the longer one's length.
 
-    Letters are compared at each block size that both have, and the best counts; with none it is 0.
+    Letters are compared at each block size that both have, and the best counts; with none it is 0. If
+    both have fewer letters than ``CONVINCING_PIECES``, those that are missing count as different.
     Equal fingerprints give 1 and unrelated ones about 0.1. A null one counts as that of the empty text.
     """
     return arrow_function(_likenesses, "double")(*(F.coalesce(side, F.lit(_OF_NO_TEXT)) for side in (one, other)))
@@ -62,19 +68,27 @@ def _fingerprints(strings: pa.Array) -> pa.Array:
 
     def signature(doublings: int) -> pa.Array:
         edges = np.union1d(cuts[above_chosen >= doublings], texts.offsets)
-        letters = _LETTERS[rolling.between(edges[:-1], edges[1:]) >> np.uint64(58)]
-        return Texts(letters, np.searchsorted(edges, texts.offsets)).to_arrow().cast(pa.string())
+        return _spelled(rolling.between(edges[:-1], edges[1:]), np.searchsorted(edges, texts.offsets), 1)
+
+    hashes = rolling.between(texts.offsets[:-1], texts.offsets[1:])
+    whole = _spelled(hashes, np.arange(len(strings) + 1), _WHOLE_LETTERS)
+    return pc.binary_join_element_wise(pa.array(1 << chosen).cast(pa.string()), signature(0), signature(1), whole, ":")
+
 
-    return pc.binary_join_element_wise(pa.array(1 << chosen).cast(pa.string()), signature(0), signature(1), ":")
+def _spelled(hashes: np.ndarray, offsets: np.ndarray, letters_each: int) -> pa.Array:
+    """A string for each run of hashes, with six of a hash's highest bits to a letter."""
+    sextets = hashes[:, None] << np.arange(0, 6 * letters_each, 6, np.uint64) >> np.uint64(58)
+    return Texts(_LETTERS[sextets.ravel()], offsets * letters_each).to_arrow().cast(pa.string())
 
 
 def _likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
-    best, theirs = np.zeros(len(ones)), _signatures(others)
+    best, theirs = pc.equal(ones, others).to_numpy(zero_copy_only=False).astype(float), _signatures(others)
     for block, letters in _signatures(ones):
         for other_block, other_letters in theirs:
             rows = np.flatnonzero(block == other_block)
-            found = edit_similarities(Texts.of(letters.take(rows)), Texts.of(other_letters.take(rows)))
-            best[rows] = np.maximum(best[rows], found)
+            pairs = Texts.of(letters.take(rows)), Texts.of(other_letters.take(rows))
+            evidence = np.maximum(*(np.diff(side.offsets) for side in pairs)) / CONVINCING_PIECES
+            best[rows] = np.maximum(best[rows], edit_similarities(*pairs) * np.minimum(evidence, 1))
     return pa.array(best)
 
 

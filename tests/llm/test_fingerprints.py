@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gaugefold.llm.fingerprints import edit_similarities, fingerprint, fingerprint_documents, likeness
 from gaugefold.llm.texts import ODD, Texts, scrambled
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, document, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, document, documents, of_texts, prose
 from tests.llm.test_near_duplicates import edit_distance
 
 # Unrelated sequences over 64 letters can be aligned in about a tenth of their places.
@@ -37,7 +38,8 @@ def plain_fingerprint(text: str | None) -> str:
         return "".join(base64.b64encode(int(value).to_bytes(8)).decode()[0] for value in hashes)
 
     block = next(4 << power for power in count() if len(letters(4 << power)) <= 64)
-    return f"{block}:{letters(block)}:{letters(2 * block)}"
+    (whole,) = scrambled(np.array([polynomial(data)], np.uint64)).tolist()
+    return f"{block}:{letters(block)}:{letters(2 * block)}:{base64.b64encode(whole.to_bytes(8)).decode()[:10]}"
 
 
 def likenesses(spark, pairs) -> list[float]:
@@ -84,3 +86,16 @@ def test_an_edited_document_is_more_like_its_original_than_like_another(spark, c
     strangers = list(pairwise(texts))
     edits = [(text, text[: len(text) * 3 // 4] + other[: len(text) // 4]) for text, other in strangers]
     assert np.mean(np.greater(likenesses(spark, edits), likenesses(spark, strangers))) > 0.97
+
+
+def test_texts_with_few_pieces_are_not_mistaken_for_each_other(spark):
+    texts = [*map(str, range(500)), *(f"{prose(8, seed)}\n" * 200 for seed in range(500))]
+    assert len(counted(fingerprint_documents(of_texts(spark, texts)), "fingerprint")) == len(texts)
+    assert max(likenesses(spark, list(pairwise(texts)))) < 0.5
+    assert set(likenesses(spark, list(zip(texts, texts)))) == {1}
+
+
+def test_a_null_fingerprint_is_that_of_the_empty_text(spark):
+    missing = F.lit(None).cast("string")
+    found = of_texts(spark, ["", "a"]).select("text", likeness(missing, fingerprint("text")))
+    assert dict(found.collect()) == {"": 1, "a": 0}
