@@ -5,6 +5,10 @@ the last return the columns they were given, extra ones included, whatever their
 texts whole, and turns no documents into no documents.
 """
 
+import logging
+from argparse import ArgumentParser
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,13 @@ from gaugefold.llm.near_duplicates import drop_near_duplicates
 from gaugefold.llm.pii import mask_personal_data, train_tagger
 from gaugefold.llm.pii_examples import labelled_examples
 from gaugefold.llm.queries import read_documents, round_trip_digests
-from gaugefold.sources.files import work_folder
+from gaugefold.session import build_session
+from gaugefold.sources.files import Folder, NewFolder, work_folder
+
+logger = logging.getLogger(__name__)
+
+# Small files beside the results: a digest of the input's file names, and the name of a stage's finished attempt.
+_INPUT, _FINISHED = "_input", "_finished"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +74,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``, storing each result in the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
+
+    Results are stored under ``output_dir``, by default a new folder in the shared one. A run that was cut
+    short goes on after its last finished stage when it is given the same input and ``output_dir`` again.
+    """
+    docs, folder = read_documents(spark, sf_dir), output_dir or work_folder(spark, "corpus")
+    _claim(Folder(spark, folder), docs)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        attempts = Folder(spark, f"{folder}/{name}")
+        if not _finished(attempts):
+            attempt = NewFolder(spark, attempts.path, "attempt")
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            attempts.publish_text(_FINISHED, attempt.name)
+        result = _finished(attempts)
+        logger.info("the result of %s is in %s", name, result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def _claim(output: Folder, docs: DataFrame) -> None:
+    """Tie a folder to the files of one input, so that results of another are never taken for its own."""
+    files = sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+    if not output.publish_text(_INPUT, files) and output.read_text(_INPUT) != files:
+        raise ValueError(f"{output.path} holds the results of other input files")
+
+
+def _finished(attempts: Folder) -> str | None:
+    """The path of the attempt at a stage that was written to its end, if there is one."""
+    return f"{attempts.path}/{attempts.read_text(_FINISHED)}" if attempts.has(_FINISHED) else None
+
+
+def main() -> None:
+    """Run the pipeline from the command line or by ``spark-submit``."""
+    parser = ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where each stage's result goes; name it again to resume a run")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    run(build_session(), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

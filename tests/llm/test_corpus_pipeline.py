@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from gaugefold.llm.pii_patterns import pattern_spans
 from gaugefold.sources.tables import table_path
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, counted, documents, of_texts
 from tests.llm.test_mixing import size, targets
 
 
@@ -69,3 +69,27 @@ def test_the_later_stages_take_null_texts_too(spark, odd_docs):
     assert Counter(masked.collect()) == Counter(odd_docs.collect())
     encoded = corpus_pipeline.encode_to_ids(spark, odd_docs, "")
     assert_encodes(encoded.toArrow().to_pylist(), odd_docs.toArrow().to_pylist())
+
+
+def test_a_run_that_was_cut_short_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, output_dir, calls = str(tmp_path), str(tmp_path / "stages"), []
+    of_texts(spark, "abcd").write.parquet(table_path(data_dir, "documents"))
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("shaky")
+        return docs.where(f"assert_true(doc_id = 0 OR {calls.count('shaky') > 1}, 'cut short') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("shaky", fail_once)])
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    for _ in range(2):
+        assert counted(corpus_pipeline.run(spark, data_dir, output_dir), "text") == {("a",): 1, ("c",): 1}
+    assert calls == ["even", "shaky", "shaky"]
+
+    of_texts(spark, "e").write.parquet(table_path(data_dir, "documents"), mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
