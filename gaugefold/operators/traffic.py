@@ -35,26 +35,21 @@ def shard_balance(messages: DataFrame, shards: int = 64) -> DataFrame:
 
 
 def load_and_delay(messages: DataFrame) -> DataFrame:
-    """Per hour of arrival, the messages, senders, busiest minute and exact delay percentiles."""
-    arrivals = messages.withColumn("ingest_hour", HOUR.start("ingest_time"))
-    delay = elapsed("sensed_time", "ingest_time", 1000 * MICROSECOND)
-    load = (
-        arrivals.groupBy("ingest_hour", MINUTE.start("ingest_time"))
-        .agg(F.count("*").alias("in_minute"), F.max(delay).alias("longest"))
-        .groupBy("ingest_hour")
-        .agg(
-            F.sum("in_minute").alias("messages"),
-            F.max("in_minute").alias("peak_minute_messages"),
-            F.max("longest").alias("delay_max_ms"),
-        )
-    )
-    senders = arrivals.groupBy("ingest_hour").agg(F.count_distinct("sensor_id").alias("sensor_ids"))
-    percentiles = {"delay_p50_ms": Fraction(1, 2), "delay_p99_ms": Fraction(99, 100)}
-    delays = exact_quantiles(arrivals, ["ingest_hour"], delay, percentiles)
-    report = load.join(senders, "ingest_hour").join(delays, "ingest_hour")
-    return report.select(
-        "ingest_hour", "messages", "sensor_ids", "peak_minute_messages", *percentiles, "delay_max_ms"
+    """Per hour of arrival, the messages, senders, busiest minute and exact delay percentiles.
+
+    One pass counts the messages per minute and per sender, and one counts them per delay.
+    """
+    arrivals = messages.withColumns({"ingest_hour": HOUR.start("ingest_time"), "minute": MINUTE.start("ingest_time")})
+    per_minute, per_sender = ["ingest_hour", "minute"], ["ingest_hour", "sensor_id"]
+    counts = arrivals.groupingSets([per_minute, per_sender], *per_minute, "sensor_id").count()
+    load = counts.groupBy("ingest_hour").agg(
+        F.count("sensor_id").alias("sensor_ids"),
+        F.max(F.when(F.col("minute").isNotNull(), F.col("count"))).alias("peak_minute_messages"),
     )
+    delay = elapsed("sensed_time", "ingest_time", 1000 * MICROSECOND)
+    ranks = {"delay_p50_ms": Fraction(1, 2), "delay_p99_ms": Fraction(99, 100), "delay_max_ms": Fraction(1)}
+    report = load.join(exact_quantiles(arrivals, ["ingest_hour"], delay, ranks), "ingest_hour")
+    return report.selectExpr("ingest_hour", "value_count AS messages", "sensor_ids", "peak_minute_messages", *ranks)
 
 
 def heavy_senders(messages: DataFrame, share: Fraction = Fraction(2, 100)) -> DataFrame:
