@@ -48,6 +48,7 @@ def numbered(keys: DataFrame, key: str) -> DataFrame:
     """Distinct keys with their ``position`` from 0 in ascending order, strings by code point, null last."""
     placed = keys.select(key, KeyRanges.of(keys, key).number(key).alias("range"))
     sizes = placed.groupBy("range").count()
+    # One row per range, so ``MAX_RANGES`` bounds both this single window and the broadcast.
     before = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("range").orderBy(key)) - 1
     return placed.join(F.broadcast(before), "range").select(key, (F.col("before") + within).alias("position"))
