@@ -5,8 +5,12 @@ segments of ``n * ((mean - mean')² + (deviation - deviation')²)`` (Hwang, Han
 ``(|q|² + |x|² - distance²) / 2``, so it is at most the sum of ``n * (mean * mean' + deviation * deviation')``.
 A pair is dropped as soon as this bound, taken over ever shorter segments, cannot beat the query's k-th
 best score so far. Only the survivors are scored exactly.
+
+The higher that score, the more pairs are dropped. So the candidates are searched in growing waves, and
+all tasks of a wave start from the k-th best scores of the waves before it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,25 +18,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugefold.sources.files import materialized
+
+_FOUND = "query_id long, vec_id long, score long"
 _NO_SCORE = np.iinfo(np.int64).min
+_LOTS = 1 << 62
+_TASKS_PER_CORE = 64
+_QUERIES_WORTH_A_TASK = 512
 _LARGEST_SQUARED_NORM = 9.2e18
 # Bounds are doubles. They are widened by this share of the norms' product, far more than rounding can take.
 _ROUNDING_SLACK = 1e-9
-_CANDIDATES_AT_ONCE, _PAIRS_AT_ONCE = 256, 1024
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _PAIRS_AT_ONCE = 1024, 256, 1024
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many results a query gets, the segment lengths from coarse to fine, and the size of a task's blocks."""
+    """How many results a query gets, the segment lengths from coarse to fine, and the size of a task's blocks.
+
+    Each wave multiplies the candidates searched so far by ``wave_growth``.
+    """
 
     k: int = 20
     segment_lengths: tuple[int, ...] = (16, 4, 2)
-    query_block: int = 1024
+    query_block: int = 16384
     candidate_block: int = 16384
+    wave_growth: int = 4
 
     def __post_init__(self):
         if min(self.k, self.query_block, self.candidate_block, *self.segment_lengths) < 1:
             raise ValueError("k, segment lengths and block sizes must be positive")
+        if self.wave_growth < 2:
+            raise ValueError("wave_growth must be at least 2")
+
+    def waves(self, blocks: int) -> Iterator[range]:
+        """The numbers of the candidate blocks in each wave, starting with a single one."""
+        start, stop = 0, 1
+        while start < blocks:
+            yield range(start, min(stop, blocks))
+            start, stop = stop, stop * self.wave_growth
+
+    def query_blocks(self, queries: int, wave: range, cores: int) -> int:
+        """As few blocks as keep the cores busy in a wave, whose candidates are shuffled once for each."""
+        return max(queries // self.query_block + 1, min(queries // _QUERIES_WORTH_A_TASK + 1, cores // len(wave)))
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """``count`` vectors with different ids, stored in the order of a hash, so that a range of it is read alone."""
+
+    stored: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "_Vectors":
+        one_per_id = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        drawn = one_per_id.withColumn("lot", F.pmod(F.xxhash64("vec_id"), F.lit(_LOTS)))
+        stored = materialized(drawn.sortWithinPartitions("lot"), "vectors")
+        return cls(stored, stored.count())
+
+    def in_blocks(self, blocks: int, wanted: range, column: str) -> DataFrame:
+        """The ``wanted`` ones of so many blocks of about equal size, with their number in ``column``."""
+        width = _LOTS // blocks + 1
+        chosen = self.stored.where(F.col("lot").between(wanted.start * width, wanted.stop * width - 1))
+        return chosen.select("vec_id", "vector", F.expr(f"lot div {width}").cast("int").alias(column))
 
 
 def quantised(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -56,26 +104,40 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, search: Search
 
     Each block of queries meets each block of candidates in one task, so neither side has to fit in memory.
     """
-    query_blocks = queries.count() // search.query_block + 1
-    candidate_blocks = candidates.count() // search.candidate_block + 1
-
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        one_per_id = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        placed = one_per_id.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        # A tile is small to shuffle but slow to search, so tiles must not be coalesced by their size.
-        tasks = min(query_blocks * candidate_blocks, 64 * rows.sparkSession.sparkContext.defaultParallelism)
+    asking, offered = _Vectors.of(queries), _Vectors.of(candidates)
+    blocks = offered.count // search.candidate_block + 1
+    best = _highest(queries.sparkSession.createDataFrame([], _FOUND).limit(0), search.k)
+    for wave in search.waves(blocks):
+        found = _search_wave(asking, offered.in_blocks(blocks, wave, "candidate_block"), wave, best, search)
+        best = materialized(_highest(found.unionByName(best.drop("rank")), search.k), "nearest")
+    return best
+
+
+def _highest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_wave(asking: _Vectors, candidates: DataFrame, wave: range, best: DataFrame, search: Search) -> DataFrame:
+    """The candidates of a wave that come before a query's last result in ``best``, at most ``k`` from each block."""
+    cores = best.sparkSession.sparkContext.defaultParallelism
+    blocks = range(search.query_blocks(asking.count, wave, cores))
+    last = best.where(F.col("rank") == search.k).drop("rank").toDF("vec_id", "last_id", "last_score")
+    queries = asking.in_blocks(len(blocks), blocks, "query_block").join(last, "vec_id", "left")
+    # A tile is small to shuffle but slow to search, so tiles must not be coalesced by their size.
+    tasks = min(len(blocks) * len(wave), _TASKS_PER_CORE * cores)
+
+    def tiled(rows: DataFrame, other: str, numbers: range):
+        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
         return copied.repartition(tasks, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
 
     def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return _search_tile(some_queries, some_candidates, search)
+        firsts = range(0, max(len(some_queries), 1), _QUERIES_AT_ONCE)
+        parts = (some_queries.slice(first, _QUERIES_AT_ONCE) for first in firsts)
+        return pa.concat_tables(_search_tile(part, some_candidates, search) for part in parts)
 
-    tiles = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).cogroup(
-        tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    )
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    tiles = tiled(queries, "candidate_block", wave).cogroup(tiled(candidates, "query_block", blocks))
+    return tiles.applyInArrow(search_tile, _FOUND)
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -97,14 +159,19 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, search: Search) -> pa.Table:
-    """Candidates come by rising id, so one that only ties with a query's k-th best can be dropped too."""
+    """Each query's ``k`` best of the candidates that come before its ``last_score`` and ``last_id``, unless null.
+
+    Candidates come by rising id, so one that only ties with a query's k-th best in this tile can be dropped too.
+    """
     candidates = candidates.sort_by("vec_id")
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     asked, stored = _matrices(queries, candidates)
     levels = [(segment_statistics(asked, n), segment_statistics(stored, n)) for n in search.segment_lengths]
     slack = _ROUNDING_SLACK * np.linalg.norm(asked, axis=1) * np.linalg.norm(stored, axis=1).max(initial=0)
 
-    best, best_ids = np.full((len(asked), search.k), _NO_SCORE), np.zeros((len(asked), search.k), np.int64)
+    last_scores = queries["last_score"].fill_null(_NO_SCORE + 1).to_numpy()[:, None]
+    last_ids = queries["last_id"].fill_null(0).to_numpy()[:, None]
+    best, best_ids = (last_scores - 1).repeat(search.k, axis=1), np.zeros((len(asked), search.k), np.int64)
     for first in range(0, len(stored), _CANDIDATES_AT_ONCE):
         alive = np.arange(first, min(first + _CANDIDATES_AT_ONCE, len(stored)))
         open_pairs = query_ids[:, None] != ids[alive]
@@ -119,7 +186,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, search: Search) -> pa.
         order = np.argsort(~all_scores, axis=1, kind="stable")[:, : search.k]
         best[rows], best_ids[rows] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_ids, order, 1)
 
-    filled = best != _NO_SCORE
+    filled = (best > last_scores) | ((best == last_scores) & (best_ids < last_ids))
     asking = query_ids.repeat(filled.sum(axis=1))
     return pa.table({"query_id": asking, "vec_id": best_ids[filled], "score": best[filled]})
 

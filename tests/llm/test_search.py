@@ -19,7 +19,7 @@ from gaugefold.sources.tables import table_path
 def embeddings(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
     table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
-    return table.withColumns(dict.fromkeys(("vector", "score", "rank", "query_block"), F.lit("extra")))
+    return table.withColumns(dict.fromkeys(("vector", "score", "rank", "query_block", "lot", "last_id"), F.lit("extra")))
 
 
 def from_all_pairs(rows, query_ids, k: int) -> list[tuple]:
@@ -38,21 +38,70 @@ def test_bounds_hold_and_tighten_from_coarse_to_fine():
     np.testing.assert_allclose(bounds[-1], vectors @ vectors.T, atol=1e-9)
 
 
-def test_few_pairs_of_smooth_vectors_are_scored_exactly(monkeypatch):
-    vectors = np.random.default_rng(0).integers(-5, 6, (8000, 64)).cumsum(axis=1)
-    scored, exact_scores = [], search._exact_scores
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
+    """Grows by the number of pairs whenever some are scored exactly."""
+    counts, exact_scores = [], search._exact_scores
 
     def counting(asked, stored, open_pairs):
-        scored.append(open_pairs.sum())
+        counts.append(open_pairs.sum())
         return exact_scores(asked, stored, open_pairs)
 
     monkeypatch.setattr(search, "_exact_scores", counting)
+    return counts
+
+
+def with_last_results(queries: pa.Table, scores, ids) -> pa.Table:
+    with_scores = queries.append_column("last_score", pa.array(scores, pa.int64()))
+    return with_scores.append_column("last_id", pa.array(ids, pa.int64()))
+
+
+def test_few_pairs_of_smooth_vectors_are_scored_exactly(scored):
+    vectors = np.random.default_rng(0).integers(-5, 6, (8000, 64)).cumsum(axis=1)
     table = pa.table({"vec_id": range(len(vectors)), "vector": list(vectors)})
-    found = search._search_tile(table[:10], table[10:], Search(k=5))
+    found = search._search_tile(with_last_results(table[:10], [None] * 10, [None] * 10), table[10:], Search(k=5))
     assert found["score"].to_pylist() == np.sort(vectors[:10] @ vectors[10:].T)[:, :-6:-1].ravel().tolist()
     assert sum(scored) < 0.05 * 10 * len(vectors)
 
 
+def test_the_scores_of_earlier_waves_prune_even_noise(scored):
+    vectors = np.random.default_rng(0).normal(0, 8, (260_000, 64)).astype(np.int64)
+    table = pa.table({"vec_id": range(4000), "vector": list(vectors[:4000])})
+    last_scores = np.sort(vectors[:10] @ vectors[4000:].T)[:, -20]
+    found = search._search_tile(with_last_results(table[:10], last_scores, [0] * 10), table[10:], Search())
+    scores = vectors[:10] @ vectors[10:4000].T
+    assert sorted(found["score"].to_pylist()) == sorted(scores[scores > last_scores[:, None]])
+    assert sum(scored) < 0.15 * scores.size
+
+
+def test_a_tie_with_an_earlier_wave_counts_only_for_a_smaller_id():
+    table = pa.table({"vec_id": [-2, 1, 3, 5, 7], "vector": [[2], [1], [2], [2], [3]]})
+    query = with_last_results(pa.table({"vec_id": [100], "vector": [[1]]}), [2], [4])
+    assert search._search_tile(query, table, Search())["vec_id"].to_pylist() == [7, -2, 3]
+
+
+@pytest.mark.parametrize(("blocks", "count"), [(1, 1), (2, 2), (4, 2), (5, 3), (60_000, 9)])
+def test_few_waves_cover_every_block_once(blocks, count):
+    waves = list(Search().waves(blocks))
+    assert len(waves) == count and [block for wave in waves for block in wave] == list(range(blocks))
+
+
+def test_queries_are_split_further_only_to_keep_the_cores_busy():
+    assert Search().query_blocks(100_000, range(0, 1), cores=64) == 64
+    assert Search().query_blocks(100_000, range(64, 256), cores=64) == 7
+    assert Search().query_blocks(10, range(0, 1), cores=64) == 1
+
+
+def test_a_task_with_more_queries_than_it_takes_at_once(spark):
+    whole = np.random.default_rng(2).integers(-8, 9, (2500, 6))
+    vectors = quantised(embeddings(spark, enumerate((whole / 64).tolist())))
+    found = top_inner_products(vectors, vectors, Search(k=2, candidate_block=100, wave_growth=32))
+    scores = whole @ whole.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :2]
+    assert [row.vec_id for row in sorted(found.collect())] == expected.ravel().tolist()
+
+
 def test_a_table_of_embeddings_against_its_statement(spark, plant_dir):
     with duckdb.connect() as database:
         database.read_parquet(table_path(plant_dir, "embeddings")).create_view("embeddings")
@@ -60,7 +109,10 @@ def test_a_table_of_embeddings_against_its_statement(spark, plant_dir):
     assert sorted(map(tuple, nearest_embeddings(spark, plant_dir).collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("settings", [Search(), Search(3, (5, 3), query_block=20, candidate_block=300)])
+@pytest.mark.parametrize(
+    "settings",
+    [Search(), Search(3, (5, 3), query_block=20, candidate_block=300), Search(candidate_block=15, wave_growth=8)],
+)
 def test_ties_copies_and_extreme_vectors_in_any_blocks(spark, settings):
     random = np.random.default_rng(1)
     rows = [(n, [0.3] * 9 if n % 3 == 0 else random.uniform(-0.1, 0.1, 9).tolist()) for n in range(-10, 900)]
