@@ -27,7 +27,7 @@ LEGAL_WORDS = (
 SUSPICIOUS = r"\b(?:license[ds]?|redistribut\w+)\b"
 
 _GRANT = (
-    r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it) under"
+    r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify (?:it|this document)) under"
     r"|subject to the terms|governed by|spdx license identifier|^license)\b.{0,120}\b"
 )
 _COMMONS = _GRANT + r"(?:cc by|creative commons attribution)"
@@ -38,40 +38,63 @@ _NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:nc|non ?commercial)", "(?:s
 # A sentence that denies a grant gets this identifier and no other.
 DENIAL = r"\b(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|published|available) under\b"
 
+# The headings of the GNU licences' full texts.
+_GNU_TITLES = {
+    "title_gpl_2": "general public license 2 june 1991",
+    "title_gpl_3": "general public license 3 29 june 2007",
+    "title_library_gpl": "library general public license 2 june 1991",
+    "title_lgpl_2": "lesser general public license 2 1 february 1999",
+    "title_lgpl_3": "lesser general public license 3 29 june 2007",
+    "title_agpl_3": "affero general public license 3 19 november 2007",
+}
+
 SENTENCES = {
+    **{name: rf"\bgnu {title}\b" for name, title in _GNU_TITLES.items()},
     "copyright": r"\bcopyright (?:c )?[0-9]{4}\b",
     "rights_reserved": r"\ball rights reserved\b",
     "mit_grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "mit_notice": r"\babove copyright notice and this permission notice .{0,40}shall be included in all copies\b",
     "isc_grant": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose\b",
+    "isc_unconditional": r"\bfor any purpose with or without fee is hereby granted$",
     "bsd_grant": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
     "bsd_source": r"\bredistributions of source code must retain the above copyright notice\b",
     "bsd_binary": r"\bredistributions in binary form must reproduce the above copyright notice\b",
     "bsd_advertising": r"\ball advertising materials mentioning features or use of this software must display\b",
     "bsd_endorsement": r"\bto endorse or promote products derived from this software without .{0,30}permission\b",
     "as_is": r"\b(?:is provided .{0,80}as is|on an as is basis)\b.{0,60}\bwarrant",
+    "zlib_grant": r"\bpermission is granted to anyone to use this software for any purpose including commercial\b",
+    "boost_grant": r"\bpermission is hereby granted free of charge to any person or organization obtaining a copy\b",
+    "psf_grant": r"\bpsf hereby grants licensee a nonexclusive royalty free world wide license\b",
+    "apache_title": r"\bapache license 2 0 january 2004\b",
+    "apache_heading": r"\bterms and conditions for use reproduction and distribution\b",
     "apache_compliance": r"\byou may not use this file except in compliance with the license\b",
     "apache_copy": r"\byou may obtain a copy of the license at\b",
     "apache_link": r"\bapache org licenses license 2 0\b",
     "apache_terms": r"\bsee the license for the specific language governing permissions\b",
+    "gnu_verbatim": r"\beveryone is permitted to copy and distribute verbatim copies of this license document\b",
     "gnu_no_warranty": r"\bdistributed in the hope that it will be useful but without any warranty\b",
     "gnu_details": r"\bsee the gnu (?:\w+ )?general public license for more details\b",
     "gnu_copy": r"\byou should have received a copy of the gnu (?:\w+ )?general public license\b",
     "unlicense_grant": r"\bfree and unencumbered software released into the public domain\b",
     "dedication": r"\b(?:is|are|hereby|been) (?:dedicated to|placed in|released into) the public domain\b",
-    "names_mit": _GRANT + r"(?:mit license|(?<=under |identifier |license |or )mit)\b",
+    "names_mit": _GRANT + r"(?:mit (?:style )?license|(?<=under |identifier |license |or )mit)\b",
     "names_isc": _GRANT + r"isc\b",
     "names_apache_2": _GRANT + r"apache (?:software )?(?:license )?2\b",
     "names_bsd_2": _GRANT + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "names_bsd_3": _GRANT + r"(?:bsd 3 clause|3 clause bsd|new bsd)\b",
+    "names_bsd": _GRANT + r"(?<= a | the )bsd (?:style )?license\b",
+    "names_boost": _GRANT + r"(?:boost software license|bsl 1 0)\b",
+    "names_mpl_1": rf"(?:{_GRANT}|\bsubject to the )(?:mozilla public license|mpl) 1 1\b",
     "names_mpl_2": _GRANT + r"(?:mozilla public license|mpl) 2\b",
     "names_epl_2": _GRANT + r"(?:eclipse public license|epl) 2\b",
+    "names_library_gpl": _GRANT + rf"(?:library general public license{_PUBLISHED} 2|lgpl 2 0)\b",
     "names_lgpl_2": _GRANT + rf"(?:lesser general public license|lgpl){_PUBLISHED} 2 1\b",
     "names_lgpl_3": _GRANT + rf"(?:lesser general public license|lgpl){_PUBLISHED} 3\b",
     "names_agpl_3": _GRANT + rf"(?:affero general public license|agpl){_PUBLISHED} 3\b",
     "names_gpl_2": rf"{_GNU}{_PUBLISHED} 2\b",
     "names_gpl_3": rf"{_GNU}{_PUBLISHED} 3\b",
     "names_gpl": rf"{_GNU}\b(?!(?: gpl)?{_PUBLISHED} [23]\b)",
+    "names_gfdl": _GRANT + r"(?:gnu free documentation license|gfdl)\b",
     "names_cc0": _GRANT + r"(?:cc0|creative commons zero)\b",
     "names_cc_by": rf"{_COMMONS}\b(?! (?:{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)",
     "names_cc_by_sa": rf"{_COMMONS} {_SHARE_ALIKE}\b",
@@ -84,40 +107,61 @@ SENTENCES = {
 
 
 class Rule(NamedTuple):
-    """A licence is present where these sentences follow each other. One that ends in ``?`` may be missing."""
+    """A licence is present where these sentences follow each other.
+
+    ``a|b`` is either sentence. A step that ends in ``?`` may be missing, and one that ends in ``*`` may also repeat.
+    """
 
     license: str
     category: str
     sentences: str
 
 
-_BSD_START = "rights_reserved? bsd_grant bsd_source bsd_binary"
+# Right before the grant of a software licence, "All rights reserved" is part of its notice and takes nothing back.
+_HOLDERS = "copyright|rights_reserved*"
+_BSD_START = f"{_HOLDERS} bsd_grant bsd_source bsd_binary"
+_GNU_OPENING = "copyright? gnu_verbatim"
 
 # Each rule uses up the sentences it matches, so the longer notices come before those they contain.
 RULES = (
     Rule("BSD-4-Clause", "permissive", f"{_BSD_START} bsd_advertising bsd_endorsement"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD_START} bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", _BSD_START),
-    Rule("MIT", "permissive", "rights_reserved? mit_grant mit_notice as_is?"),
-    Rule("MIT-0", "permissive", "mit_grant as_is"),
-    Rule("ISC", "permissive", "rights_reserved? isc_grant as_is"),
-    Rule("Apache-2.0", "permissive", "rights_reserved? apache_compliance names_apache_2 apache_copy"),
+    Rule("MIT", "permissive", f"{_HOLDERS} mit_grant mit_notice as_is?"),
+    Rule("MIT-0", "permissive", f"{_HOLDERS} mit_grant as_is"),
+    Rule("0BSD", "permissive", f"{_HOLDERS} isc_grant isc_unconditional as_is"),
+    Rule("ISC", "permissive", f"{_HOLDERS} isc_grant as_is"),
+    Rule("Zlib", "permissive", f"{_HOLDERS} as_is zlib_grant"),
+    Rule("BSL-1.0", "permissive", f"{_HOLDERS} boost_grant|names_boost"),
+    Rule("PSF-2.0", "permissive", f"{_HOLDERS} psf_grant"),
+    Rule("Apache-2.0", "permissive", f"{_HOLDERS} apache_title apache_heading"),
+    Rule("Apache-2.0", "permissive", f"{_HOLDERS} apache_compliance names_apache_2 apache_copy"),
+    Rule("LGPL-2.0", "weak_copyleft", f"title_library_gpl {_GNU_OPENING}"),
+    Rule("LGPL-2.1", "weak_copyleft", f"title_lgpl_2 {_GNU_OPENING}"),
+    Rule("LGPL-3.0", "weak_copyleft", f"title_lgpl_3 {_GNU_OPENING}"),
+    Rule("AGPL-3.0", "copyleft", f"title_agpl_3 {_GNU_OPENING}"),
+    Rule("GPL-2.0", "copyleft", f"title_gpl_2 {_GNU_OPENING}"),
+    Rule("GPL-3.0", "copyleft", f"title_gpl_3 {_GNU_OPENING}"),
     Rule("Unlicense", "public_domain", "unlicense_grant"),
     Rule("public-domain", "public_domain", "dedication"),
     Rule("CC0-1.0", "public_domain", "names_cc0"),
-    Rule("MIT", "permissive", "names_mit"),
-    Rule("ISC", "permissive", "names_isc"),
-    Rule("Apache-2.0", "permissive", "names_apache_2"),
-    Rule("BSD-2-Clause", "permissive", "names_bsd_2"),
-    Rule("BSD-3-Clause", "permissive", "names_bsd_3"),
-    Rule("MPL-2.0", "weak_copyleft", "names_mpl_2"),
-    Rule("EPL-2.0", "weak_copyleft", "names_epl_2"),
-    Rule("LGPL-2.1", "weak_copyleft", "names_lgpl_2"),
-    Rule("LGPL-3.0", "weak_copyleft", "names_lgpl_3"),
-    Rule("AGPL-3.0", "copyleft", "names_agpl_3"),
-    Rule("GPL-2.0", "copyleft", "names_gpl_2"),
-    Rule("GPL-3.0", "copyleft", "names_gpl_3"),
-    Rule("GPL", "copyleft", "names_gpl"),
+    Rule("MIT", "permissive", f"{_HOLDERS} names_mit"),
+    Rule("ISC", "permissive", f"{_HOLDERS} names_isc"),
+    Rule("Apache-2.0", "permissive", f"{_HOLDERS} names_apache_2"),
+    Rule("BSD-2-Clause", "permissive", f"{_HOLDERS} names_bsd_2"),
+    Rule("BSD-3-Clause", "permissive", f"{_HOLDERS} names_bsd_3"),
+    Rule("BSD", "permissive", f"{_HOLDERS} names_bsd"),
+    Rule("MPL-1.1", "weak_copyleft", f"{_HOLDERS} names_mpl_1"),
+    Rule("MPL-2.0", "weak_copyleft", f"{_HOLDERS} names_mpl_2"),
+    Rule("EPL-2.0", "weak_copyleft", f"{_HOLDERS} names_epl_2"),
+    Rule("LGPL-2.0", "weak_copyleft", f"{_HOLDERS} names_library_gpl"),
+    Rule("LGPL-2.1", "weak_copyleft", f"{_HOLDERS} names_lgpl_2"),
+    Rule("LGPL-3.0", "weak_copyleft", f"{_HOLDERS} names_lgpl_3"),
+    Rule("AGPL-3.0", "copyleft", f"{_HOLDERS} names_agpl_3"),
+    Rule("GPL-2.0", "copyleft", f"{_HOLDERS} names_gpl_2"),
+    Rule("GPL-3.0", "copyleft", f"{_HOLDERS} names_gpl_3"),
+    Rule("GPL", "copyleft", f"{_HOLDERS} names_gpl"),
+    Rule("GFDL", "copyleft", "names_gfdl"),
     *(
         Rule(f"CC-{terms}{suffix}", category, f"names_cc_{terms.lower().replace('-', '_')}{version}")
         for suffix, version in (("-4.0", " cc_version_4"), ("", ""))

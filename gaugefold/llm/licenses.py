@@ -20,6 +20,8 @@ PROSE, UNKNOWN, DENIED = "prose", "unknown", "denial"
 
 # Notices are wrapped over lines, so a line break alone ends no sentence; a line without words does.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)(?<!\b(?:Inc|Ltd)\.)\s|:[ \t\r]*\n|\n[ \t\r*#/;-]*\n"
+# How often a step of a rule may occur, by its last character. The bound keeps matching linear on repeated lines.
+_REPEATS = {"?": "?", "*": "{0,16}"}
 
 
 def scan_licenses(
@@ -83,13 +85,17 @@ def _matching_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
     """Each rule in turn replaces the identifiers it matches by its licence. One sentence of prose may intervene."""
 
     def pattern(rule: Rule) -> str:
-        steps = (step.partition("?") for step in rule.sentences.split())
-        return "".join(rf"(?: {name}\b(?: {PROSE}\b)?){optional}" for name, optional, _ in steps)
+        steps = ((step.rstrip("?*"), _REPEATS.get(step[-1], "")) for step in rule.sentences.split())
+        return "".join(rf"(?: (?:{names})\b(?: {PROSE}\b)?){repeats}" for names, repeats in steps)
+
+    def needed(rule: Rule) -> str:
+        """A sentence without which the rule cannot match, and need not be tried; empty if there is none."""
+        return next(filter(str.isidentifier, rule.sentences.split()), "")
 
     def apply(rest: Column, rule: Column) -> Column:
-        return F.regexp_replace(rest, rule[0], rule[1])
+        return F.when(rest.contains(rule[2]), F.regexp_replace(rest, rule[0], rule[1])).otherwise(rest)
 
-    table = F.lit([[pattern(rule), f" <{rule.license}>"] for rule in rules])
+    table = F.lit([[pattern(rule), f" <{rule.license}>", needed(rule)] for rule in rules])
     rewritten = F.when(sequence != "", F.aggregate(table, F.concat(F.lit(" "), sequence), apply)).otherwise("")
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit("<([^>]+)>")))
 

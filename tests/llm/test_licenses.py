@@ -1,5 +1,7 @@
 """Licences are told by their sentences and the order of those. The holders' names are made up."""
 
+import re
+
 import pytest
 
 from gaugefold.llm.license_catalog import RULES, SENTENCES
@@ -22,6 +24,14 @@ MIT_NOTICE = " * The above copyright notice and this permission notice shall be
 AS_IS = ' * THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """# This program is free software; you can redistribute it and/or modify it under the terms of
 # the GNU {}General Public License as published by the Free Software Foundation; either version {}."""
+HOLDER = "Copyright 2019 The Example Authors. All rights reserved.\n"
+GNU_TEXT = """GNU {}GENERAL PUBLIC LICENSE\n  Version {}\n\n Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies\n of this license document."""
+APACHE_TITLE = "Apache License\n  Version 2.0, January 2004\n\n"
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted{}.\n"""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. Nobody is liable.
+Permission is granted to anyone to use this software for any purpose, including commercial applications."""
 
 CASES = [
     (BSD_HEAD + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
@@ -44,6 +54,25 @@ CASES = [
     ("Licensed under CC BY 4.0. Photos licensed under CC BY-NC-ND.", ["CC-BY-4.0", "CC-BY-NC-ND"], "restricted"),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
     (f"{LONG_TEXT} released under the MIT License", ["MIT"], "permissive"),
+    (HOLDER + "\nCopyright 2021 Others.\n\n" + BSD_HEAD + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
+    (HOLDER + "Use of this source code is governed by a BSD-style license.", ["BSD"], "permissive"),
+    (HOLDER + "Licensed under the MIT License.", ["MIT"], "permissive"),
+    (HOLDER + "It rained. We left. Licensed under the MIT License.", ["all-rights-reserved", "MIT"], "proprietary"),
+    (HOLDER + "The photo is licensed under CC BY 4.0.", ["all-rights-reserved", "CC-BY-4.0"], "proprietary"),
+    (HOLDER * 20_000 + "It rained. We left. Released under the GPL.", ["all-rights-reserved", "GPL"], "proprietary"),
+    (HOLDER + ZLIB, ["Zlib"], "permissive"),
+    (APACHE_TITLE + "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0"], "permissive"),
+    (APACHE_TITLE + "That was the subject of our talk.", [], "none"),
+    (GNU_TEXT.format("", "2, June 1991"), ["GPL-2.0"], "copyleft"),
+    (GNU_TEXT.format("LIBRARY ", "2, June 1991"), ["LGPL-2.0"], "weak_copyleft"),
+    (GNU_TEXT.format("LESSER ", "3, 29 June 2007"), ["LGPL-3.0"], "weak_copyleft"),
+    (GNU_TEXT.format("AFFERO ", "3, 19 November 2007"), ["AGPL-3.0"], "copyleft"),
+    (GNU.format("Library ", "2 of the License"), ["LGPL-2.0"], "weak_copyleft"),
+    (ISC_GRANT.format(", provided that this notice appears in all copies") + AS_IS, ["ISC"], "permissive"),
+    (ISC_GRANT.format("") + AS_IS, ["0BSD"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("The contents are subject to the Mozilla Public License Version 1.1.", ["MPL-1.1"], "weak_copyleft"),
+    ("You may modify this document under the GNU Free Documentation License.", ["GFDL"], "copyleft"),
     ("This work is not licensed under the MIT License.", [], "none"),
     ("Licensed under the Example Community Terms.", [], "unknown"),
     ("Er kam mit dem Hund, under the bridge.", [], "none"),
@@ -65,7 +94,7 @@ def test_the_evidence_lists_the_known_sentences_in_order(scanned):
 
 
 def test_rules_name_only_known_sentences():
-    assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} <= SENTENCES.keys()
+    assert {name for rule in RULES for name in re.findall(r"[^ |?*]+", rule.sentences)} <= SENTENCES.keys()
 
 
 def test_every_licence_line_of_a_corpus_is_found_and_nothing_else(spark, plant_dir, corpus):
