@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugefold.llm.crf import FIRST_FEATURE, UNSEEN_FEATURE, Chain, Field
 from gaugefold.llm.pii_patterns import PATTERN_KINDS, TELLTALE_BYTES, Span, pattern_spans
-from gaugefold.llm.texts import WHITE_SPACE, Texts, WordCache, Words, offsets_of, on_texts
+from gaugefold.llm.texts import WHITE_SPACE, Texts, WordCache, Words, offsets_of, on_texts, whole_text
 
 TAGGED_KINDS = ("name", "address", "secret", "local_phone", "id_number", "birth_date")
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -118,12 +118,18 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000, max_characters: int
     """Learn from a table of ``text`` and ``spans`` (``kind``, ``start``, ``end`` in code points).
 
     It uses at most ``max_rows`` rows, drawn by hash from those of at most ``max_characters``. Null texts are
-    skipped, null spans mean none, and the kinds that patterns find are not learned.
+    skipped, and null spans mean none. A span that is null, has a null part or covers nothing is ignored, and
+    the kinds that patterns find are not learned.
     """
-    usable = labelled.select("text", "spans").where(F.length("text") <= max_characters)
+
+    def is_sound(span: Column) -> Column:
+        return span["kind"].isNotNull() & (span["start"] >= 0) & (span["start"] < span["end"])
+
+    short = labelled.where(F.length("text") <= max_characters)
+    usable = short.select(whole_text("text").alias("text"), F.filter("spans", is_sound).alias("spans"))
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
     strings, known = sample["text"].combine_chunks(), [spans or () for spans in sample["spans"].to_pylist()]
-    kinds = tuple(sorted({span["kind"] for spans in known for span in spans} - {*PATTERN_KINDS, None}))
+    kinds = tuple(sorted({span["kind"] for spans in known for span in spans} - set(PATTERN_KINDS)))
 
     texts = Texts.of(strings)
     byte_labels = np.zeros(len(texts.data), np.int64)

@@ -144,6 +144,15 @@ def test_odd_documents_have_no_spans_and_stay_as_they_are(odd_docs, no_docs, tag
     assert find_personal_data(no_docs, tagger).isEmpty()
 
 
+def test_null_and_empty_spans_in_the_labelled_table_teach_nothing(spark):
+    broken = [None, (None, 0, 3), ("name", None, 3), ("address", 0, None), ("secret", 4, 4), ("secret", -2, 3)]
+    rows = [(f"ask Mr. Ab{'c' * n} now", [("name", 8, 10 + n), *broken]) for n in range(30)]
+    rows += [(None, broken), ("no labels", None), ("", [])]
+    learned = train_tagger(spark.createDataFrame(rows, labelled_examples(spark, rows=0).schema))
+    assert learned.kinds == ("name",)
+    assert mask_personal_data(of_texts(spark, ["ask Mr. Xyz now"]), learned).first().text == "ask Mr. [NAME] now"
+
+
 def test_a_tagger_that_saw_no_rows_leaves_the_patterns_in_force(spark):
     untrained = train_tagger(labelled_examples(spark, rows=0))
     docs = of_texts(spark, ["Mr. Ab Cd, a@b.c", ""])
