@@ -24,6 +24,7 @@ from gaugefold.llm.texts import (
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 _CACHE_SIZED = 1 << 18
+_NARROW_MARGINS = 256, 4096
 # Keeps 0.2 * 10 from being rounded down to 1.
 _ROUNDING_SLACK = 1e-9
 
@@ -73,20 +74,23 @@ def _common_start(one: np.ndarray, other: np.ndarray) -> int:
     return shortest
 
 
-def banded_distance(one: np.ndarray, other: np.ndarray, limit: int) -> int:
+def banded_distance(one: np.ndarray, other: np.ndarray, limit: int, margin: int | None = None) -> int:
     """The edit distance of two non-empty sequences, or ``limit + 1`` if it is greater than ``limit``.
 
     For each number of edits it tracks how far the alignment gets on each diagonal, within the band
-    from which the last cell can still be reached.
+    from which the last cell can still be reached. A ``margin`` narrows the band to so many diagonals
+    around those of the first and the last cell; the result may then be too high, but never too low.
     """
     goal, centre = len(other) - len(one), limit + 1
     if abs(goal) > limit:
         return limit + 1
+    margin = limit if margin is None else margin
+    lowest, highest = max(min(goal, 0) - margin, -len(one)), min(max(goal, 0) + margin, len(other))
     reach = np.full(2 * limit + 3, -2)
     reach[centre] = -1
     for edits in range(limit + 1):
-        low = max(-edits, goal - (limit - edits), -len(one))
-        high = min(edits, goal + (limit - edits), len(other))
+        low = max(-edits, goal - (limit - edits), lowest)
+        high = min(edits, goal + (limit - edits), highest)
         diagonals, around = np.arange(low, high + 1), reach[centre + low - 1 : centre + high + 2]
         rows = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
         rows = np.minimum(np.minimum(rows, len(one)), len(other) - diagonals)
@@ -99,6 +103,16 @@ def banded_distance(one: np.ndarray, other: np.ndarray, limit: int) -> int:
     return limit + 1
 
 
+def within_distance(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
+    """Whether the edit distance is at most ``limit``.
+
+    The whole band costs the square of the edits. Scattered edits hardly leave the diagonal, so long
+    sequences try narrow bands first, and the whole one only if those hold no alignment.
+    """
+    margins = (*(margin for margin in _NARROW_MARGINS if 4 * margin < limit), None)
+    return any(banded_distance(one, other, limit, margin) <= limit for margin in margins)
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """What counts as a near copy, and how hard to look for one.
@@ -165,6 +179,6 @@ class OrderMinHash:
             longest = max(len(plain[one]), len(plain[other]))
             limit = int((1 - self.similarity) * longest + _ROUNDING_SLACK)
             shared = len(np.intersect1d(labelled[one], labelled[other], assume_unique=True))
-            return longest - shared <= limit and banded_distance(plain[one], plain[other], limit) <= limit
+            return longest - shared <= limit and within_distance(plain[one], plain[other], limit)
 
         return pa.array(map(close, texts.indices.to_numpy().reshape(2, -1).T), pa.bool_())

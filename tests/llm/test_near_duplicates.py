@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from gaugefold.llm import near_duplicates
 from gaugefold.llm.components import connected_components
 from gaugefold.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from gaugefold.llm.order_minhash import OrderMinHash, Shingles, banded_distance
+from gaugefold.llm.order_minhash import OrderMinHash, Shingles, banded_distance, within_distance
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, document, documents, of_texts, prose, words
 
 
@@ -59,6 +59,27 @@ def edited(text: str, edits: int, seed: int) -> str:
 symbols = st.lists(st.integers(0, 2), min_size=1, max_size=14)
 
 
+@settings(max_examples=1000, deadline=None)
+@given(symbols, symbols, st.integers(0, 14), st.integers(0, 3))
+def test_a_narrow_band_never_understates_the_distance(one, other, limit, margin):
+    found = banded_distance(np.array(one), np.array(other), limit, margin)
+    assert min(edit_distance(one, other), limit + 1) <= found <= limit + 1
+
+
+def test_a_passage_moved_beyond_the_narrow_bands_is_aligned_in_the_whole_one():
+    text = np.arange(10_000)
+    moved = np.roll(text, 700)
+    assert banded_distance(text, moved, 1400, margin=256) > 1400
+    assert within_distance(text, moved, 1400) and not within_distance(text, moved, 1399)
+
+
+def test_scattered_edits_of_a_long_text_fit_a_narrow_band():
+    text = np.arange(30_000)
+    changed = np.delete(np.where(text % 10 == 0, -1, text), np.s_[5::100])
+    assert banded_distance(text, changed, 6000, margin=0) == 3300
+    assert within_distance(text, changed, 3300) and not within_distance(text, changed, 3299)
+
+
 @settings(max_examples=400, deadline=None)
 @given(symbols, symbols, st.integers(0, 16))
 def test_banded_distance_is_the_edit_distance_up_to_its_limit(one, other, limit):
