@@ -124,12 +124,14 @@ def _search_wave(asking: _Vectors, candidates: DataFrame, wave: range, best: Dat
     blocks = range(search.query_blocks(asking.count, wave, cores))
     last = best.where(F.col("rank") == search.k).drop("rank").toDF("vec_id", "last_id", "last_score")
     queries = asking.in_blocks(len(blocks), blocks, "query_block").join(last, "vec_id", "left")
-    # A tile is small to shuffle but slow to search, so tiles must not be coalesced by their size.
+    # A tile is small to shuffle but slow to search, so tiles are dealt out in turn, not hashed or coalesced by size.
     tasks = min(len(blocks) * len(wave), _TASKS_PER_CORE * cores)
+    task = ((F.col("query_block").cast("long") * len(wave) + F.col("candidate_block")) % tasks).cast("int")
 
     def tiled(rows: DataFrame, other: str, numbers: range):
         copied = rows.withColumn(other, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
-        return copied.repartition(tasks, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
+        dealt = copied.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "query_block", "candidate_block")
 
     def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         firsts = range(0, max(len(some_queries), 1), _QUERIES_AT_ONCE)
